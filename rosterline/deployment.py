@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.operators.packing import pack_responses
 from rosterline.operators.summaries import number_panels, panel_totals, panels
-from rosterline.sources.stores import Console, account_table, cassandra_accounts, collection_table, mongodb_collection, record_table
+from rosterline.sources.connectors import Console, cassandra_accounts, mongodb_collection
+from rosterline.sources.stores import account_table, collection_table, record_table
 from rosterline.sources.topics import EARLIEST, FolderTopic, KafkaTopic
 from rosterline.streaming.ingest import account_feed, collection_feed, preview_feed, start_ingest
 

@@ -21,11 +21,26 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def _json_array(first: Column, *others: Column) -> Column:
+    separated = (part for other in others for part in (F.lit(","), other))
+    return F.concat(F.lit("["), first, *separated, F.lit("]"))
+
+
 def is_json(text: Column) -> Column:
     """True if the text is exactly one well-formed JSON value, of any type; never null."""
     seal = F.xxhash64(text).cast("string")
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "ARRAY<STRING>", _STRICT)
-    return F.equal_null(F.get(values, 1), seal)
+    return F.equal_null(F.get(F.from_json(_json_array(text, seal), "ARRAY<STRING>", _STRICT), 1), seal)
+
+
+def untyped_elements(text: Column, field: str) -> Column:
+    """The elements of one array field as variants, or null unless the text is one well-formed JSON object."""
+    seal = F.xxhash64(text).cast("string")
+
+    def elements(pair: Column) -> Column:
+        is_one_value = F.try_variant_get(pair, "$[1]", "STRING") == seal
+        return F.when(is_one_value, F.try_variant_get(pair, f"$[0].{field}", "ARRAY<VARIANT>"))
+
+    return _with_value(F.try_parse_json(_json_array(text, seal)), elements)
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -36,7 +51,7 @@ def parse_object(text: Column, schema: str) -> Column:
     """
     digest = F.xxhash64(text)
     seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit('{"sealed":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    sealed = F.concat(F.lit('{"sealed":'), _json_array(seal, text, seal), F.lit("}"))
     options = {**_STRICT, "columnNameOfCorruptRecord": "trouble"}
 
     def checked(parsed: Column) -> Column:
@@ -81,4 +96,4 @@ def _parse_one_by_one(text: Column, field: str, schema: str) -> Column:
 
 def on_one_line(text: Column) -> Column:
     """Well-formed JSON without line breaks. Raw ones can only stand between tokens, so no value changes."""
-    return F.regexp_replace(text, r"[\r\n]\s*", "")
+    return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))

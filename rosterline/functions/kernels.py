@@ -6,7 +6,7 @@ import json
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,16 @@ def search_from_seeds(edges: pa.Table, seeds: pa.Table) -> pa.Table:
     return pa.table(list(map(list, zip(*queue))), schema=schema) if queue else schema.empty_table()
 
 
+def edit_lines(payload: str | None, kept: Iterable[int], removals: Iterable[Sequence[int]], field: str) -> str | None:
+    """The `kept` lines of a payload, less the array elements that `removals` give as (line, place)."""
+    if payload is None:
+        return None
+    lines, places = payload.split("\n"), defaultdict(list)
+    for line, place in removals:
+        places[line].append(place)
+    return "\n".join(without_elements(lines[n], field, places[n]) if n in places else lines[n] for n in kept)
+
+
 def without_elements(document: str, field: str, places: Iterable[int]) -> str:
     """A well-formed JSON object with some elements cut out of one array field.
 
@@ -86,8 +96,7 @@ def without_elements(document: str, field: str, places: Iterable[int]) -> str:
 
 def _value_spans(text: str, opening: int) -> list[slice]:
     """Where the names and values lie that are directly inside the bracket at `opening`."""
-    decoder = json.JSONDecoder(parse_int=str)
-    spans = []
+    decoder, spans = json.JSONDecoder(), []
     start = _SEPARATORS.match(text, opening + 1).end()
     while text[start] not in "]}":
         _, end = decoder.raw_decode(text, start)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.dates import readable_date
 from rosterline.models.holdout import IS_TEST, IS_TRAIN, holdout_split
-from rosterline.operators.skew import lookup
+from rosterline.operators.skew import lookup_each
 from rosterline.workspace import pin
 
 _EXACT_TRAITS = ("email", "phone", "gender", "city", "state", "country", "nationality")
@@ -29,11 +29,11 @@ def score_pairs(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
         *(F.lower(F.trim(name)).alias(name) for name in _SPELLED_TRAITS),
         readable_date("birthday").cast("string").alias("birth_date"),
     )
-    for side in ("left", "right"):
-        side_traits = accounts.select(F.col("id").alias(f"{side}_id"), traits.alias(side))
-        pairs = lookup(pairs, side_traits, f"{side}_id", costly=side == "right")
+    sides = {
+        f"{side}_id": accounts.select(F.col("id").alias(f"{side}_id"), traits.alias(side)) for side in ("left", "right")
+    }
     rows = pin(
-        pairs.select(
+        lookup_each(pairs, sides).select(
             "pair_id",
             holdout_split(F.isnotnull("same_person"), F.least("left_id", "right_id")),
             "same_person",

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.kernels import contract_edges, search_from_seeds
-from rosterline.operators.skew import lookup
+from rosterline.operators.skew import lookup, lookup_each
 from rosterline.session import EDGES_PER_TASK, tuning
 from rosterline.workspace import stage
 
+_ENDS = ("a", "b")
 _STEPS_BETWEEN_SPLITS = 4
 
 
@@ -32,10 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.count() <= most_edges:
             break
         merges.append(stage(_merge_neighbours(edges, seed, most_edges)))
-        for end in ("a", "b"):
-            renamed = merges[-1].withColumnRenamed("node", end)
-            edges = lookup(edges, renamed, end).drop(end).withColumnRenamed("component", end)
-        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        renamed = lookup_each(edges, {end: merges[-1].toDF(end, f"new_{end}") for end in _ENDS})
+        between = renamed.where("new_a != new_b")
+        edges = between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
     # What is left is known to fit in one task, which merges it completely.
     components = stage(_merge_neighbours(edges.coalesce(1), seed, most_edges))
@@ -62,7 +62,7 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     most_edges = tuning(edges.sparkSession, EDGES_PER_TASK)
     found, depth = [], 0
     while True:
-        edges, seeds = stage(edges), stage(seeds)
+        edges, seeds = stage(edges), stage(seeds.select("node", "origin"))
         small_edges, small_seeds, edges, seeds = _split_by_size(edges, seeds, most_edges)
         searched = (
             small_edges.groupBy("bucket")
@@ -103,9 +103,7 @@ def _split_by_size(
 
 def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges that do not touch the frontier, and the next frontier."""
-    for end in ("a", "b"):
-        edges = lookup(edges, frontier.selectExpr(f"node AS {end}", f"origin AS {end}_origin"), end, "left")
-    edges = stage(edges)
+    edges = stage(lookup_each(edges, {end: frontier.toDF(end, f"{end}_origin") for end in _ENDS}, "left"))
     reached = (
         edges.where("(a_origin IS NULL) != (b_origin IS NULL)")
         .groupBy(F.expr("if(a_origin IS NULL, a, b)").alias("node"))

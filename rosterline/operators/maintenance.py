@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.operators.messages import leaves, parse_profiles
+from rosterline.operators.messages import first_document_line, leaves, parse_profiles
 from rosterline.operators.ordered import count_after, count_before, first_after, last_before, latest_by_key, scan_groups
 from rosterline.operators.profiles import (
     ACCOUNT_FIELDS,
@@ -20,7 +20,7 @@ from rosterline.operators.profiles import (
 )
 from rosterline.operators.skew import lookup
 from rosterline.schemas import DOCUMENT_COLUMNS, DOCUMENT_FIELDS, POSITION
-from rosterline.workspace import pin, stage
+from rosterline.workspace import pin
 
 TRACKED_FIELDS = ("nationality", "city", "state", "country", "email")
 
@@ -57,16 +57,17 @@ def skipped_documents(messages: DataFrame, accounts: DataFrame) -> DataFrame:
 
     `account_missing` marks ids that neither the keyed table nor that reader has ever seen.
     """
-    profiles = stage(parse_profiles(messages, "id", *DOCUMENT_FIELDS))
+    parsed = parse_profiles(messages.withColumn("first_line", first_document_line()), "id", *DOCUMENT_FIELDS)
+    profiles = pin(parsed.withColumn("was_skipped", F.expr("line_no > first_line")).drop("first_line"))
     never_seen = (
         with_account_id(profiles)
-        .select("id", "document_no")
-        .union(accounts.select("id", F.lit(0)))
+        .select("id", "was_skipped")
+        .union(accounts.select("id", F.lit(False)))
         .groupBy("id")
-        .agg(F.expr("min(document_no) > 0 AS account_missing"))
+        .agg(F.every("was_skipped").alias("account_missing"))
         .where("account_missing")
     )
-    skipped = as_documents(profiles.where("document_no > 0"), keep=(*POSITION, "id"))
+    skipped = as_documents(profiles.where("was_skipped"), keep=(*POSITION, "id"))
     return lookup(skipped, never_seen, "id", "left").fillna({"account_missing": False})
 
 

@@ -6,6 +6,8 @@ A message's value holds one JSON *document* per line. A well-formed document is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +37,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def first_document_line() -> Column:
+    """The `line_no` of a message's first document, which is the number of blank lines before it."""
+    return F.expr(r"regexp_count(regexp_extract(string(msg_value), '^[ \t\r\n]*', 0), '\n')")
+
+
 def split_documents(messages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """One row per line that is not blank, with the message's other columns.
 
     `line_no` counts all lines from 0 and `document_no` only the documents. With `keep_empty`, a message
     without documents gives one row in which both, and `document`, are null.
     """
-    carried = [name for name in messages.columns if name not in ("topic", "msg_key", "msg_value")]
+    carried = _carried(messages)
     explode = "posexplode_outer" if keep_empty else "posexplode"
     return (
         messages.withColumn("payload", utf8_text("msg_value"))
@@ -55,19 +62,26 @@ def parse_envelopes(messages: DataFrame, *fields: str, keep_empty: bool = False)
 
     `profiles` is null for a malformed document and empty for an envelope that carries no array.
     """
-    profiles = parse_object_array(F.col("document"), RESULTS, profile_schema(fields))
-    return split_documents(messages, keep_empty=keep_empty).withColumn("profiles", profiles)
+    return split_documents(messages, keep_empty=keep_empty).withColumn("profiles", _profiles(fields))
 
 
 def parse_profiles(messages: DataFrame, *fields: str) -> DataFrame:
     """One row per profile, with its place in the log and the named fields as flat columns."""
-    envelopes = parse_envelopes(messages, *fields)
-    carried = [name for name in envelopes.columns if name not in ("document", "profiles")]
-    # The inner form of explode makes Spark add a size filter, which would parse each document again.
-    items = envelopes.selectExpr(*carried, "posexplode_outer(profiles) AS (item_no, profile)")
-    return items.where("item_no IS NOT NULL").select(*carried, "item_no", *leaves(*fields, root="profile."))
+    # The parser itself passes over blank lines and replaces invalid bytes.
+    carried = _carried(messages)
+    lines = messages.selectExpr(*carried, r"posexplode(split(string(msg_value), '\n')) AS (line_no, document)")
+    items = lines.select(*carried, "line_no", F.posexplode(_profiles(fields)).alias("item_no", "profile"))
+    return items.select(*carried, "line_no", "item_no", *leaves(*fields, root="profile."))
 
 
 def leaves(*fields: str, root: str = "") -> list[Column]:
     """The named fields of a nested profile as flat columns."""
     return [F.expr(f"{root}{PROFILE_FIELDS[field]} AS `{field}`") for field in fields]
+
+
+def _profiles(fields: Sequence[str]) -> Column:
+    return parse_object_array(F.col("document"), RESULTS, profile_schema(fields))
+
+
+def _carried(messages: DataFrame) -> list[str]:
+    return [name for name in messages.columns if name not in ("topic", "msg_key", "msg_value")]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.operators.skew import PIECES, find_crowded_keys
+from rosterline.session import shuffle_partitions
 from rosterline.workspace import pin
 
 _GROUP = "_group"
@@ -102,12 +103,10 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **sc
     """
     rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
     if not keys:
-        return _scan_slices(rows.repartitionByRange(*order), keys, order, scans)
+        return _scan_slices(rows, shuffle_partitions(rows.sparkSession), keys, order, scans)
 
     def scan_whole(groups: DataFrame) -> DataFrame:
-        return groups.withColumns(
-            {name: scan.combine(scan.over(name, keys, order)) for name, scan in scans.items()}
-        )
+        return groups.withColumns({name: scan.combine(scan.over(name, keys, order)) for name, scan in scans.items()})
 
     crowded = find_crowded_keys(rows, keys)
     if not crowded:
@@ -115,27 +114,25 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **sc
     marked = crowded.mark(rows)
     ordinary = marked.where(F.isnull(PIECES)).drop(PIECES)
     large = marked.where(F.isnotnull(PIECES)).drop(PIECES)
-    ranges = large.repartitionByRange(sum(crowded.pieces.values()), *keys, *order)
-    return scan_whole(ordinary).unionByName(_scan_slices(ranges, keys, order, scans))
+    return scan_whole(ordinary).unionByName(_scan_slices(large, sum(crowded.pieces.values()), keys, order, scans))
 
 
 def _scan_slices(
-    ranges: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+    rows: DataFrame, slices: int, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
 ) -> DataFrame:
-    # Range boundaries are sampled anew in every evaluation, so the slices have to be pinned.
     # The keys go into a struct because a join on it treats nulls as equal.
     group = F.struct(*keys) if keys else F.lit(0)
+    # Range boundaries are sampled anew in every evaluation, so the slices have to be pinned.
+    ranges = rows.repartitionByRange(slices, *keys, *order)
     sliced = pin(ranges.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}))
-    place = [_GROUP, _SLICE]
-    summaries = sliced.groupBy(*place).agg(
-        *(scan.of_slice(name, order).alias(name) for name, scan in scans.items())
-    )
+    place = [_SLICE, _GROUP]
+    summaries = sliced.groupBy(*place).agg(*(scan.of_slice(name, order).alias(name) for name, scan in scans.items()))
     carried = summaries.select(
         *place, *(scan.over(name, [_GROUP], [_SLICE]).alias(f"_carried_{name}") for name, scan in scans.items())
     )
     results = {
-        name: scan.combine(scan.over(name, place, order), F.col(f"_carried_{name}"))
-        for name, scan in scans.items()
+        name: scan.combine(scan.over(name, place, order), F.col(f"_carried_{name}")) for name, scan in scans.items()
     }
     # One row per slice plus one per crowded group: a small multiple of the number of shuffle partitions.
-    return sliced.join(F.broadcast(carried), place).withColumns(results).select(*ranges.columns)
+    with_carry = sliced.repartitionById(slices, _SLICE).join(F.broadcast(carried), place)
+    return with_carry.withColumns(results).select(*rows.columns)

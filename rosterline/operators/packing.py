@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterline.functions.json import is_json, on_one_line
 from rosterline.operators.messages import RESULTS
 from rosterline.operators.ordered import count_before, scan_groups
-from rosterline.workspace import pin, stage
+from rosterline.workspace import pin
 
 MESSAGE_SIZE = 5
 MAX_WAIT = timedelta(seconds=10)
@@ -53,17 +53,17 @@ def pack_responses(
     See `assign_messages` for when a message is sent. Each producer's last batch may still be open; it is
     published only with `flush_open`. The headers `first_id` and `last_id` hold response ids.
     """
-    body = F.col("body")
-    documents = stage(
-        responses.where(is_json(body))
-        .groupBy("response_id", "producer", "fetched_at")
-        .agg(F.any_value(on_one_line(body)).alias("document"))
+    fetches = pin(responses.where(is_json(F.col("body"))).select("producer", "fetched_at", "response_id").distinct())
+    assigned = pin(assign_messages(fetches, size, max_wait))
+    # Bodies stay out of the ordering, and repeated ones are dropped before they are shuffled.
+    documents = responses.groupBy("response_id").agg(
+        F.any_value("fetched_at").alias("fetched_at"), on_one_line(F.any_value("body")).alias("document")
     )
-    assigned = pin(assign_messages(documents.drop("document"), size, max_wait))
+    closing = [F.max("fetched_at").alias("msg_time"), F.max("flushes").alias("is_sent")]
     messages = (
         documents.join(assigned, "response_id")
         .groupBy(F.col("producer").cast("binary").alias("msg_key"), "message_no")
-        .agg(*_message_body("response_id"), F.max("fetched_at").alias("msg_time"), F.max("flushes").alias("is_sent"))
+        .agg(*_message_body("response_id"), *closing)
     )
     return (messages if flush_open else messages.where("is_sent")).drop("is_sent")
 
@@ -120,6 +120,7 @@ def assign_messages(
         "producer", "block", "place", F.col("response_id").alias("label"), F.array(*map(move, range(size))).alias("moves")
     ).where(f"block = place DIV {block_rows}")
     return _enter_slots(steps, fetches.count(), size, block_rows).selectExpr(
+        "producer",
         "label AS response_id",
         f"slot DIV {size} + 1 AS message_no",
         "slot AS place",

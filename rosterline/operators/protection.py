@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterline.functions.dates import band, readable_date, utc_midnight
 from rosterline.functions.text import contains_email, email_domain, insertion_time, is_pseudonym, pseudonym
 from rosterline.operators.skew import lookup
-from rosterline.workspace import pin
+from rosterline.workspace import pin, stage
 
 # The steps of a k-anonymous release, finest first: (width of the age band, the other grouping columns).
 # Each width divides the next, and each step uses only columns of the step before.
@@ -24,7 +24,7 @@ RELEASE_LEVELS = (
 )
 
 # An audit draw is ranked within buckets named by this many leading hex digits of its hash.
-_DRAW_BUCKET_DIGITS = 4
+_DRAW_BUCKET_DIGITS = 3
 
 
 def registered_within(days: int, as_of: date) -> Column:
@@ -124,7 +124,7 @@ def draw_audit_sample(accounts: DataFrame, label: str, one_in: int) -> DataFrame
     )
     place = F.row_number().over(Window.partitionBy("stratum", "bucket").orderBy("draw", "id"))
     return (
-        drawn.join(reached, ["stratum", "bucket"])
+        drawn.join(stage(reached), ["stratum", "bucket"])
         .select("id", "stratum.country", "stratum_size", (F.col("earlier") + place).alias("draw_no"))
         .where(f"draw_no {within_quota}")
     )

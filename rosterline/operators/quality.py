@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.dates import age_by_days, readable_date, utc_date
-from rosterline.functions.json import element_texts, is_json
+from rosterline.functions.json import element_texts, untyped_elements
 from rosterline.functions.text import is_uuid, pseudonym, utf8_text
 from rosterline.operators.messages import RESULTS, leaves, parse_envelopes, parse_profiles, split_documents
 from rosterline.operators.ordered import last_before, scan_groups
@@ -112,18 +112,12 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def observed_fields(messages: DataFrame) -> DataFrame:
     """Every path and JSON type that occurs in a profile, at any depth, and whether the schema declares it."""
-    document = F.col("document")
-    profiles = F.try_variant_get(F.try_parse_json(document), f"$.{RESULTS}", "ARRAY<VARIANT>")
-    objects = (
-        split_documents(messages)
-        .where(is_json(document))
-        .select(
-            F.lit(None).cast("string").alias("field_path"),
-            F.explode(profiles).alias("value"),
-            F.lit(1).alias("occurrences"),
-            F.col("msg_time").alias("first_seen"),
-            F.col("msg_time").alias("last_seen"),
-        )
+    objects = split_documents(messages).select(
+        F.lit(None).cast("string").alias("field_path"),
+        F.explode(untyped_elements(F.col("document"), RESULTS)).alias("value"),
+        F.lit(1).alias("occurrences"),
+        F.col("msg_time").alias("first_seen"),
+        F.col("msg_time").alias("last_seen"),
     )
     passes = []
     # An object that repeats a name is well-formed; as at ingest, its last value counts.

@@ -1,88 +1,114 @@
-"""An exact join of accounts whose names are at most two edits apart, without comparing all pairs.
+"""An exact join of accounts whose names are at most two edits apart, without listing all pairs.
 
 Cut a name into segments. Two edits can damage at most two of them, so a near name contains all the others,
 in order and shifted by at most two places. Each name therefore gets one signature per choice of two
-segments, made of the rest, and only names that share a signature are compared. Where many names share a
-country and birth date, the segments are made shorter, so that more of the name has to agree.
+segments, made of its length and the other segments, and only names that share a signature are compared.
+The more names share a country and birth date, the more segments are used, so that more has to agree.
 """
 
 from __future__ import annotations
 
+import itertools
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.dates import readable_date
 from rosterline.operators.skew import join_many_to_many, lookup
-from rosterline.workspace import pin, stage
+from rosterline.session import shuffle_partitions
+from rosterline.workspace import pin
 
 MAX_EDITS = 2
 _BLOCK = ("country", "birth_date")
+_FEWEST_SEGMENTS, _MOST_SEGMENTS = 2, 10
 
-# How much longer the first and the second damaged segment can be in a name that is not shorter overall.
-_GROWTHS = [
-    (first, second)
-    for first in range(-MAX_EDITS, MAX_EDITS + 1)
-    for second in range(-MAX_EDITS, MAX_EDITS + 1)
-    if abs(first) + abs(second) <= MAX_EDITS and first + second >= 0
-]
+# The characters of a name as 64 bits. An edit sets at most one of them and clears at most one.
+_LETTERS = "aggregate(split(name, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter)))"
 
 
 def near_duplicates(accounts: DataFrame) -> DataFrame:
     """`left_id`, `right_id` and `name_distance` of all pairs with one country and birth date and near names."""
-    people = stage(
+    people = (
         accounts.where("full_name != ''")
         .select("id", "country", readable_date("birthday").alias("birth_date"), F.col("full_name").alias("name"))
         .dropna()
     )
-    names = people.groupBy(*_BLOCK, "name").count()
+    names = pin(people.groupBy(*_BLOCK, "name").count())
     repeated = names.where("count > 1").selectExpr(*_BLOCK, "name", "name AS other_name", "0 AS name_distance")
     name_pairs = pin(near_names(names.drop("count")).unionByName(repeated))
 
     others = people.withColumnsRenamed({"id": "other_id", "name": "other_name"})
-    with_one = join_many_to_many(name_pairs, people, [*_BLOCK, "name"])
+    with_one = join_many_to_many(name_pairs, people, ["name", *_BLOCK])
     return (
-        join_many_to_many(with_one, others, [*_BLOCK, "other_name"])
+        join_many_to_many(with_one, others, ["other_name", *_BLOCK])
         .where("name_distance > 0 OR id < other_id")
         .selectExpr("least(id, other_id) AS left_id", "greatest(id, other_id) AS right_id", "name_distance")
     )
 
 
-def near_names(names: DataFrame) -> DataFrame:
-    """Each unordered pair of different names of one block that are near: `name`, `other_name`, `name_distance`."""
-    blocks = names.groupBy(*_BLOCK).count().where("count > 1")
-    segments = blocks.selectExpr(*_BLOCK, "greatest(3, int(ceil(log(4, count)))) AS segments")
-    names = pin(lookup(names, segments, _BLOCK))
-    shorter = _signatures(names, [(0, 0)])
-    longer = _signatures(names, _GROWTHS).withColumnRenamed("name", "other_name")
+def near_names(names: DataFrame, growth_per_segment: float = 12) -> DataFrame:
+    """Each unordered pair of different names of one block that are near: `name`, `other_name`, `name_distance`.
+
+    A block gets one more segment for each factor of `growth_per_segment` in its size. Only speed depends on it.
+    """
+    segments = f"least(greatest(ceil(log({growth_per_segment}, count)), {_FEWEST_SEGMENTS}), {_MOST_SEGMENTS})"
+    blocks = names.groupBy(*_BLOCK).count().where("count > 1").selectExpr(*_BLOCK, f"{segments} AS segments")
+    # Names multiply into signatures, so they are spread over more tasks than their own size would call for.
+    spread = lookup(names, blocks, _BLOCK).repartition(shuffle_partitions(names.sparkSession), "name", *_BLOCK)
+    names = pin(spread.withColumn("letters", F.expr(_LETTERS)))
+
+    signed = _signatures(names)
+    shorter = signed.where("growth = 0 AND shift = 0").drop("growth", "shift")
+    longer = signed.withColumnsRenamed({"name": "other_name", "letters": "other_letters"})
     return (
-        join_many_to_many(longer, shorter, [*_BLOCK, "signature"], may_broadcast=False)
-        .where("char_length(name) < char_length(other_name) OR name < other_name")
-        .select(*_BLOCK, "name", "other_name", F.levenshtein("name", "other_name", MAX_EDITS).alias("name_distance"))
+        join_many_to_many(longer, shorter, ["signature", *_BLOCK], may_broadcast=False)
+        .where(f"greatest(bit_count(letters & ~other_letters), bit_count(other_letters & ~letters)) <= {MAX_EDITS}")
+        .where("growth > 0 OR shift > 0 OR name < other_name")
+        .selectExpr(
+            *_BLOCK,
+            f"levenshtein(name, other_name, {MAX_EDITS}) AS name_distance",
+            "least(name, other_name) AS name",
+            "greatest(name, other_name) AS other_name",
+        )
         .where("name_distance > 0")
         .distinct()
     )
 
 
-def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """The signatures that a name shares with any name from which it grew by one of the `growths`.
-
-    Segment `k` of a name of `n` characters starts at `k * n DIV segments`; `i` and `j` are left out.
-    """
-    shapes = ", ".join(
-        f"struct(char_length(name) - {first + second} AS n, {first} AS shift, {first + second} AS end_shift)"
-        for first, second in growths
-    )
+def _signatures(names: DataFrame) -> DataFrame:
+    """One row per name and damage pattern, with the `signature` of the name that it would have come from."""
+    length = "(char_length(name) - growth)"
 
     def start(segment: str) -> str:
-        return f"int(({segment}) * shape.n DIV segments)"
+        return f"({segment}) * {length} DIV segments"
 
     signature = f"""xxhash64(
-        shape.n, i, j,
+        {", ".join(_BLOCK)}, {length}, i, j,
         left(name, {start("i")}),
-        substr(name, {start("i + 1")} + shape.shift + 1, {start("j")} - {start("i + 1")}),
-        substr(name, {start("j + 1")} + shape.end_shift + 1))"""
-    signatures = f"""flatten(transform(sequence(1, segments - 1), j ->
-        flatten(transform(sequence(0, j - 1), i -> transform(shapes, shape -> {signature})))))"""
-    return names.withColumn("shapes", F.expr(f"array({shapes})")).selectExpr(
-        *_BLOCK, "name", f"explode(array_distinct({signatures})) AS signature"
+        substr(name, {start("i + 1")} + shift + 1, {start("j")} - {start("i + 1")}),
+        substr(name, {start("j + 1")} + growth + 1))"""
+    # A fixed table of less than a thousand rows.
+    patterns = F.broadcast(names.sparkSession.createDataFrame(_damage_patterns()))
+    return names.join(patterns, "segments").selectExpr(
+        f"{signature} AS signature", *_BLOCK, "name", "letters", "growth", "shift"
+    )
+
+
+def _damage_patterns() -> pa.Table:
+    """The ways in which two edits, in segments `i` and `j`, can turn a name into one that is not shorter.
+
+    `shift` is how far the segments between them move, and `growth` how far those after them do. A deletion
+    followed by an insertion is left out, being an insertion followed by a deletion from the other name's side.
+    """
+    # Two edits in a single segment count as damage to it and to its neighbour.
+    neighbouring = [(0, 0), (0, 1), (0, 2)]
+    apart = [(0, 0), (1, 0), (0, 1), (1, 1), (1, 2)]
+    return pa.Table.from_pylist(
+        [
+            {"segments": segments, "i": i, "j": j, "shift": shift, "growth": growth}
+            for segments in range(_FEWEST_SEGMENTS, _MOST_SEGMENTS + 1)
+            for i, j in itertools.combinations(range(segments), 2)
+            for shift, growth in (neighbouring if j == i + 1 else apart)
+        ]
     )

@@ -7,7 +7,7 @@ when one of them was just aggregated by the join key. These joins find the crowd
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ from rosterline.workspace import pin
 
 PIECES = "_pieces"
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
 _PIECES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_PIECE = 100
 
@@ -74,16 +75,22 @@ def lookup(
     `how` is inner, left, left_semi or left_anti. A table that passes Spark's own size check is broadcast.
     Otherwise `rows` are read one extra time to find crowded keys; pass `costly` to have them pinned first.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if _will_be_broadcast(table):
-        return rows.join(table, keys, how)
-    if costly:
-        rows = pin(rows)
-    crowded = find_crowded_keys(rows, keys)
-    if not crowded:
-        return rows.join(table, keys, how)
-    rows, table = _salt(rows, table, crowded, "_salt")
-    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+    return lookup_each(rows, {on if isinstance(on, str) else tuple(on): table}, how, costly=costly)
+
+
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], how: str = "inner", *, costly: bool = False
+) -> DataFrame:
+    """A `lookup` in each table by its key. Crowded keys are sought in `rows`, so no join is run twice."""
+    large = [on for on, table in tables.items() if not _will_be_broadcast(table)]
+    joined = rows = pin(rows) if costly and large else rows
+    for on, table in tables.items():
+        keys = _as_list(on)
+        if on in large and (crowded := find_crowded_keys(rows, keys)):
+            joined, table = _salt(joined, table, crowded, _SALT)
+            keys = [*keys, _SALT]
+        joined = joined.join(table, keys, how).drop(_SALT)
+    return joined
 
 
 def join_many_to_many(
@@ -93,7 +100,7 @@ def join_many_to_many(
 
     Turn `may_broadcast` off for exploded inputs, whose size Spark underestimates.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     if may_broadcast and (_will_be_broadcast(right) or _will_be_broadcast(left)):
         return left.join(right, keys)
     crowded_left, crowded_right = find_crowded_keys(left, keys), find_crowded_keys(right, keys)
@@ -107,17 +114,22 @@ def join_many_to_many(
     return left.join(right if may_broadcast else right.hint("merge"), [*keys, *salts]).drop(*salts)
 
 
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _salt(
     split: DataFrame, copied: DataFrame, crowded: CrowdedKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each crowded key's rows of one side into pieces, and copy the other side's rows to every piece.
 
-    The salt is a hash of the row, so a task that is run again deals its rows the same way.
+    The salt hashes the row and the number of its partition. That spreads even exact copies, and a task that
+    is run again deals its rows the same way.
     """
     for key in crowded.keys:
         if dict(split.dtypes)[key] != dict(copied.dtypes)[key]:
             raise TypeError(f"join key {key!r} must have the same type on both sides")
-    row_hash = F.xxhash64(*(name for name, kind in split.dtypes if "map<" not in kind))
+    row_hash = F.xxhash64(F.spark_partition_id(), *(name for name, kind in split.dtypes if "map<" not in kind))
     every_piece = F.expr(f"explode(sequence(0L, coalesce({PIECES} - 1, 0L)))")
     return (
         crowded.mark(split).withColumn(salt, F.zeroifnull(F.pmod(row_hash, PIECES))).drop(PIECES),

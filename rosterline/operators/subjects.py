@@ -7,18 +7,18 @@ pseudonyms, so a request's email is hashed before it is compared.
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.dates import MICROS_PER_DAY, utc_date, utc_midnight
-from rosterline.functions.kernels import without_elements
+from rosterline.functions.kernels import edit_lines
 from rosterline.functions.text import pseudonym, utf8_text
 from rosterline.operators.messages import RESULTS, leaves, parse_envelopes, parse_profiles
 from rosterline.operators.ordered import scan_groups, sum_after, sum_before
 from rosterline.operators.profiles import DERIVED_FROM, derived_columns, pseudonymise
-from rosterline.operators.skew import join_many_to_many, lookup
+from rosterline.operators.skew import join_many_to_many, lookup, lookup_each
 from rosterline.schemas import ACCOUNT_COLUMNS, MESSAGE_KEY
 from rosterline.workspace import pin, stage
 
@@ -26,6 +26,7 @@ ACCESS = "access"
 ERASURE = "erasure"
 OBJECTION = "objection"
 
+EDIT_COUNTS = ("kept_profiles", "removed_profiles", "dropped_lines")
 CORRECTABLE_COLUMNS = ("first", "last", "email", "phone", "birthday", "city", "state", "country")
 
 
@@ -36,11 +37,16 @@ def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
 
 def mark_named(rows: DataFrame, subjects: DataFrame, *, costly: bool = False) -> DataFrame:
     """Add `is_named` and the least `request_id` among the `subjects` that have the row's `id` or its `email`."""
-    for key in ("id", "email"):
-        named = subjects.where(F.isnotnull(key)).groupBy(key).agg(F.min("request_id").alias(f"_by_{key}"))
-        rows = lookup(rows, named, key, "left", costly=costly)
+    named = {
+        key: subjects.where(F.isnotnull(key)).groupBy(key).agg(F.min("request_id").alias(f"_by_{key}"))
+        for key in ("id", "email")
+    }
     first = F.least("_by_id", "_by_email")
-    return rows.withColumns({"is_named": F.isnotnull(first), "request_id": first}).drop("_by_id", "_by_email")
+    return (
+        lookup_each(rows, named, "left", costly=costly)
+        .withColumns({"is_named": F.isnotnull(first), "request_id": first})
+        .drop("_by_id", "_by_email")
+    )
 
 
 def first_request_per_account(accounts: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
@@ -87,48 +93,42 @@ def erase_archive(archive: DataFrame, requests: DataFrame) -> DataFrame:
     return marked.where("NOT is_named").select(*archive.columns)
 
 
-def erase_messages(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """The messages without the profiles that erasure requests name, and without lines that cannot be checked.
+def plan_message_edits(messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """What erasure does to each message. Only ids and emails meet the requests, never the payloads.
 
-    Adds `kept_profiles`, `removed_profiles` and `dropped_lines`. Only ids and emails meet the requests; the
-    payloads are joined once, with the list of edits for their message.
+    Gives the `EDIT_COUNTS`, the `kept_lines`, which are those that could be checked, and the `removals` as
+    pairs of line and item number.
     """
-    items = parse_envelopes(messages.drop("msg_time"), "id", "email").selectExpr(
-        *MESSAGE_KEY, "line_no", "profiles IS NOT NULL AS is_checked", "posexplode_outer(profiles) AS (item_no, profile)"
+    envelopes = parse_envelopes(messages, "id", "email", keep_empty=True)
+    items = envelopes.withColumn("is_checked", F.isnotnull("profiles")).selectExpr(
+        *MESSAGE_KEY, "line_no", "is_checked", "posexplode_outer(profiles) AS (item_no, profile)"
     )
-    identities = items.select(*MESSAGE_KEY, "line_no", "is_checked", "item_no", *leaves("id", "email", root="profile."))
-    edits = (
+    identities = items.select("*", *leaves("id", "email", root="profile.")).drop("profile")
+    return (
         mark_named(identities, requests_of_kind(requests, ERASURE), costly=True)
         .groupBy(*MESSAGE_KEY)
         .agg(
             F.expr("int(count(item_no) - count_if(is_named)) AS kept_profiles"),
             F.expr("int(count_if(is_named)) AS removed_profiles"),
-            F.expr("int(count_if(NOT is_checked)) AS dropped_lines"),
+            F.expr("int(count(line_no) - count_if(is_checked)) AS dropped_lines"),
             F.expr("sort_array(collect_set(if(is_checked, line_no, NULL))) AS kept_lines"),
             F.expr("collect_list(if(is_named, array(line_no, item_no), NULL)) AS removals"),
         )
     )
 
-    @F.udf("string", useArrow=True)
-    def cut_out(lines, kept_lines, removals):
-        if lines is None:
-            return None
-        places = {}
-        for line_no, item_no in removals:
-            places.setdefault(line_no, []).append(item_no)
-        return "\n".join(without_elements(lines[n], RESULTS, places[n]) if n in places else lines[n] for n in kept_lines)
 
+def apply_message_edits(messages: DataFrame, edits: DataFrame) -> DataFrame:
+    """The messages with their values edited as `plan_message_edits` says."""
     # Python sees only the payloads that lose a profile.
-    edited = cut_out(F.expr("if(removed_profiles > 0, lines, NULL)"), "kept_lines", "removals")
-    untouched = F.expr(r"array_join(transform(kept_lines, n -> lines[n]), '\n')")
-    payload = F.when(F.isnotnull("msg_value"), F.coalesce(edited, untouched, F.lit("")))
-    counts = ("kept_profiles", "removed_profiles", "dropped_lines")
+    cut = F.udf(partial(edit_lines, field=RESULTS), "string", useArrow=True)
+    edited = cut(F.expr("if(removed_profiles > 0, payload, NULL)"), "kept_lines", "removals")
+    whole_lines = F.expr(r"array_join(transform(kept_lines, n -> lines[n]), '\n')")
     return (
-        messages.join(edits, list(MESSAGE_KEY), "left")
-        .withColumn("lines", F.split(utf8_text("msg_value"), "\n"))
-        .withColumn("msg_value", payload.cast("binary"))
-        .select(*messages.columns, *counts)
-        .fillna(0, counts)
+        messages.join(edits, list(MESSAGE_KEY))
+        .withColumn("payload", utf8_text("msg_value"))
+        .withColumn("lines", F.expr(r"if(removed_profiles > 0, NULL, split(payload, '\n'))"))
+        .withColumn("msg_value", F.when(F.isnotnull("payload"), F.coalesce(edited, whole_lines)).cast("binary"))
+        .select(*messages.columns)
     )
 
 
@@ -186,29 +186,24 @@ def count_subject_records(
         "topic_profiles": parse_profiles(messages, "id", "email").select("id", pseudonym("email")),
     }
     records = reduce(DataFrame.union, (rows.withColumn("store", F.lit(name)) for name, rows in stores.items()))
-    terms = """explode(array_compact(array(
-        if(id IS NULL, NULL, struct(id, string(NULL) AS email)),
-        if(email IS NULL, NULL, struct(string(NULL) AS id, email)),
-        if(id IS NULL OR email IS NULL, NULL, struct(id, email))))) AS term"""
+    # A term is null if an identifier that it needs is.
+    by_id, by_email, by_both = "'i' || id", "'e' || email", "char_length(id) || ':' || id || email"
     counts = (
-        records.selectExpr("store", terms)
+        records.selectExpr("store", f"explode(array({by_id}, {by_email}, {by_both})) AS term")
+        .where("term IS NOT NULL")
         .groupBy("term")
         .agg(*(F.count_if(F.col("store") == name).alias(name) for name in stores))
     )
 
-    subjects = requests.select("request_id", F.col("profile_id").alias("id"), pseudonym("email").alias("email")).distinct()
-    own_terms = subjects.selectExpr("request_id", terms.replace("explode", "explode_outer")).selectExpr(
-        "request_id", "term", "if(term.id IS NULL OR term.email IS NULL, 1, -1) AS weight"
-    )
-    # The collection has no ids, so it is also searched under the email stored for the request's account.
-    stored_emails = (
-        lookup(subjects.where("id IS NOT NULL"), accounts.selectExpr("id", "email AS stored"), "id")
-        .where("stored IS NOT NULL AND NOT stored <=> email")
-        .selectExpr("request_id", "struct(string(NULL) AS id, stored AS email) AS term", "0 AS weight")
+    subjects = pseudonymise(requests.selectExpr("request_id", "profile_id AS id", "email").distinct(), ["email"])
+    # The collection has no ids, so it alone is also searched under the email stored for the named account.
+    by_stored_email = "'e' || nullif(stored_email, email)"
+    terms = lookup(subjects, accounts.selectExpr("id", "email AS stored_email"), "id", "left").selectExpr(
+        "request_id", f"stack(4, {by_id}, 1, {by_email}, 1, {by_both}, -1, {by_stored_email}, 0) AS (term, weight)"
     )
-    weights = {name: "1" if name == "collection_docs" else "weight" for name in stores}
+    weights = dict.fromkeys(stores, "weight") | {"collection_docs": "1"}
     return (
-        lookup(own_terms.union(stored_emails), counts, "term", "left")
+        lookup(terms, counts, "term", "left", costly=True)
         .groupBy("request_id")
         .agg(*(F.expr(f"coalesce(sum({name} * {weight}), 0) AS {name}") for name, weight in weights.items()))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterline.operators import summaries
 from rosterline.operators.messages import parse_profiles
-from rosterline.plans.defaults import CUT_OFF, EXISTING, output_folder
+from rosterline.plans.defaults import CUT_OFF, output_folder
 from rosterline.sources.stores import FolderTable
 from rosterline.sources.tables import read_messages, read_table
 
@@ -96,7 +96,7 @@ def incremental_summary_merge(
     schema = f"nationality STRING, country STRING, {summaries.TOTALS_SCHEMA}, new_count BIGINT"
     stored = FolderTable(spark, output_folder(spark, output, "summary"), schema)
     base = summaries.age_totals(read_table(spark, data_dir, "user_collection"), *keys)
-    stored.replace(base.withColumn("new_count", F.lit(0)), EXISTING)
+    stored.seed(base.withColumn("new_count", F.lit(0)))
 
     messages, is_early = read_messages(spark, data_dir), F.col("msg_time") < cut_off
     for label, increment in (("before-cut-off", is_early), ("after-cut-off", ~is_early)):

@@ -18,9 +18,6 @@ CUT_OFF = datetime(2024, 1, 16, tzinfo=UTC)
 # How long an account is kept after its registration.
 RETENTION_DAYS = 3650
 
-# The batch label under which a job loads the rows that a store starts with.
-EXISTING = "existing"
-
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""

@@ -11,7 +11,7 @@ from rosterline.functions.text import utf8_text
 from rosterline.operators.messages import decode_messages
 from rosterline.operators.packing import pack_responses
 from rosterline.operators.summaries import panel_totals, panels
-from rosterline.plans.defaults import AS_OF, CUT_OFF, EXISTING, output_folder
+from rosterline.plans.defaults import AS_OF, CUT_OFF, output_folder
 from rosterline.schemas import (
     ACCOUNT_COLUMNS,
     DOCUMENT_FIELDS,
@@ -20,7 +20,8 @@ from rosterline.schemas import (
     POSITION,
     POSITION_SCHEMA,
 )
-from rosterline.sources.stores import BATCH, Console, FolderTable, account_table, collection_table, record_table
+from rosterline.sources.connectors import Console
+from rosterline.sources.stores import BATCH, SEED, FolderTable, account_table, collection_table, record_table
 from rosterline.sources.tables import message_log, read_table
 from rosterline.sources.topics import EARLIEST, FolderTopic, Start
 from rosterline.streaming.batches import await_all, start_appends
@@ -65,7 +66,7 @@ def keyed_upsert_sink(spark: SparkSession, data_dir: str, *, output: str | None
     """Stream pseudonymised profiles into a copy of the keyed table; per id, the last in the log wins."""
     folder = output_folder(spark, output, "accounts")
     accounts = account_table(spark, f"{folder}/accounts")
-    accounts.write(read_table(spark, data_dir, "user_profiles"), EXISTING)
+    accounts.seed(read_table(spark, data_dir, "user_profiles"))
     messages = message_log(spark, data_dir).subscribe()
     start_ingest(messages, [account_feed(accounts, as_of)], f"{folder}/checkpoint").awaitTermination()
     return accounts.read().select(*ACCOUNT_COLUMNS)
@@ -75,10 +76,10 @@ def append_sink(spark: SparkSession, data_dir: str, *, output: str | None = None
     """Append one document per streamed profile to a copy of the collection, exactly once."""
     folder = output_folder(spark, output, "collection")
     collection = collection_table(spark, f"{folder}/collection")
-    collection.write(read_table(spark, data_dir, "user_collection"), EXISTING)
+    collection.seed(read_table(spark, data_dir, "user_collection"))
     messages = message_log(spark, data_dir).subscribe()
     start_ingest(messages, [collection_feed(collection)], f"{folder}/checkpoint").awaitTermination()
-    return collection.read_batches().select(*DOCUMENT_FIELDS, (F.col(BATCH) != EXISTING).alias("is_new"))
+    return collection.read_batches().select(*DOCUMENT_FIELDS, (F.col(BATCH) != SEED).alias("is_new"))
 
 
 def console_sink(

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from rosterline.operators import subjects
 from rosterline.operators.protection import registered_within
-from rosterline.plans.defaults import AS_OF, EXISTING, RETENTION_DAYS, output_folder
+from rosterline.plans.defaults import AS_OF, RETENTION_DAYS, output_folder
 from rosterline.schemas import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, MESSAGE_KEY
 from rosterline.sources.stores import FolderTable, publish_table
 from rosterline.sources.tables import message_log, read_messages, read_table, stream_table
 from rosterline.streaming.privacy import SuppressingStore
-from rosterline.workspace import stage
+from rosterline.workspace import pin, stage
 
 
 def subject_access(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -45,8 +45,7 @@ def subject_objection(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_erasure(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the keyed table into a working store and erase the requested accounts from all of its files."""
     store = FolderTable(spark, output_folder(spark, output, "accounts"), ACCOUNT_SCHEMA)
-    if not store.batch_count():
-        store.write(read_table(spark, data_dir, "user_profiles"), EXISTING)
+    store.seed(read_table(spark, data_dir, "user_profiles"))
     store.rewrite(subjects.without_subjects(store.read(), read_table(spark, data_dir, "subject_requests")))
     return store.read()
 
@@ -76,10 +75,10 @@ def message_log_erasure(spark: SparkSession, data_dir: str, *, output: str | Non
     Keys, offsets, times and everyone else's profiles stay, so the cleaned log can still be replayed.
     """
     messages = read_messages(spark, data_dir)
-    cleaned = stage(subjects.erase_messages(messages, read_table(spark, data_dir, "subject_requests")))
-    publish_table(cleaned.select(*messages.columns), output_folder(spark, output, "log"))
-    return cleaned.selectExpr(
-        *MESSAGE_KEY, "kept_profiles", "removed_profiles", "dropped_lines", "string(msg_value) AS payload"
+    edits = pin(subjects.plan_message_edits(messages, read_table(spark, data_dir, "subject_requests")))
+    cleaned = publish_table(subjects.apply_message_edits(messages, edits), output_folder(spark, output, "log"))
+    return cleaned.join(edits, list(MESSAGE_KEY)).selectExpr(
+        *MESSAGE_KEY, *subjects.EDIT_COUNTS, "string(msg_value) AS payload"
     )
 
 

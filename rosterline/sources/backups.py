@@ -38,7 +38,9 @@ def project_backup(lines: DataFrame, fields: str = DOCUMENT_FIELD_SCHEMA) -> Dat
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the non-null values of `doc` to a new folder of text files."""
-    lines.select("doc").where("doc IS NOT NULL").write.text(path, lineSep="\n")
+    # JSON makes no difference between the two line-break characters, and only one of them ends a line here.
+    on_one_line = F.replace("doc", F.lit("\n"), F.lit("\r"))
+    lines.where("doc IS NOT NULL").select(on_one_line).write.text(path, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

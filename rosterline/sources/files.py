@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,16 +40,26 @@ class Folder:
         """Total bytes below a name."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
+    def read_text(self, name: str) -> str:
+        """The contents of a small file."""
+        with closing(self._fs.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file."""
+        with closing(self._fs.create(self._at(name), False)) as stream:
+            stream.write(text.encode())
+
     @contextmanager
     def building(self, name: str) -> Iterator[str]:
-        """Yield a hidden path to write to, and rename it to `name` if the block succeeds.
+        """Yield the name of a hidden folder to write to, and rename it to `name` if the block succeeds.
 
         Readers see all of the new folder or none of it, and nothing that exists is replaced.
         """
         draft = f"_draft-{uuid.uuid4().hex}"
         try:
             self._fs.mkdirs(self._at(draft))
-            yield self.child(draft)
+            yield draft
             if self._fs.exists(self._at(name)) or not self._fs.rename(self._at(draft), self._at(name)):
                 raise FileExistsError(f"cannot publish {self.child(name)}: is another writer at work?")
         except BaseException:

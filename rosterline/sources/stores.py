@@ -1,4 +1,4 @@
-"""Stores that jobs write to: Parquet folders, Spark connectors and the console.
+"""Parquet folders that jobs can append to, upsert into and replace safely.
 
 Every write carries a batch label, and writing a label twice has no further effect. That is what turns
 Structured Streaming's at-least-once replay into exactly-once results.
@@ -6,11 +6,12 @@ Structured Streaming's at-least-once replay into exactly-once results.
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,13 @@ from rosterline.sources.files import Folder
 
 BATCH = "batch"
 DELETED = "is_deleted"
+# The label of the rows that a table starts with.
+SEED = "seed"
 # Routine clean-up leaves the version before the newest, for readers that are still at work on it.
 VERSIONS_FOR_READERS = 2
-_MIN_BATCHES_TO_COMPACT = 16
+
+_DEFINITION = "_table.json"
+_BATCHES_BETWEEN_SIZE_CHECKS = 16
 
 logger = logging.getLogger(__name__)
 
@@ -57,24 +62,35 @@ class FolderTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self._folder = Folder(spark, path)
+        self._definition = {"schema": self.schema.toDDL()}
 
     def create(self) -> None:
-        if not self._versions():
-            with self._folder.building(self._next_version()):
+        """Make the table with its declared schema if it is absent, and otherwise check that it has that schema."""
+        if not self._check_existing():
+            with self._next_version():
                 pass
 
     def holds(self, batch: str | None) -> bool:
         """Whether a batch with this label has been written."""
         return batch is not None and bool(self._folder.names(f"version=*/{batch_folder(batch)}"))
 
+    def batch_count(self) -> int:
+        """The number of batches in the newest version."""
+        return len(self._batches())
+
+    def seed(self, rows: DataFrame) -> None:
+        """Load the rows that the table starts with, unless something has been written to it."""
+        if not self._batches():
+            self.replace(rows, SEED)
+
     def write(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Append the declared columns of `rows`, with null for absent ones. False if the batch was there."""
         if self.holds(batch):
             return False
         self.create()
-        with self._folder.building(f"{self._versions()[-1]}/{batch_folder(batch)}") as draft:
+        with self._folder.building(f"{_versions(self._folder)[-1]}/{batch_folder(batch)}") as draft:
             self._save(rows, draft)
         return True
 
@@ -82,7 +98,8 @@ class FolderTable:
         """Make `rows`, which may be derived from this table, its next version. False if the batch was there."""
         if self.holds(batch):
             return False
-        with self._folder.building(self._next_version()) as draft:
+        self._check_existing()
+        with self._next_version() as draft:
             self._save(rows, f"{draft}/{batch_folder(batch)}")
         return True
 
@@ -94,6 +111,14 @@ class FolderTable:
             logger.warning("Old rows remain in folders from earlier runs; remove them: %s", left_over)
         return left_over
 
+    def purge(self, keep: int = 1) -> list[str]:
+        """Delete all but the newest `keep` versions, as far as this object wrote them.
+
+        Versions from earlier runs are never deleted. Their paths are returned, for an operator to remove.
+        """
+        superseded = _versions(self._folder)[:-keep]
+        return [self._folder.child(name) for name in superseded if not self._folder.discard(name)]
+
     def read(self) -> DataFrame:
         """The table's rows as they are now; later writes do not show in the result."""
         return self.read_batches().drop(BATCH)
@@ -101,39 +126,36 @@ class FolderTable:
     def read_batches(self) -> DataFrame:
         """All rows of the newest version as they were written, with their label in the column `batch`."""
         labelled = StructType([*self.schema.fields, StructField(BATCH, StringType())])
-        return self.spark.read.schema(labelled).parquet(*map(self._folder.child, self._versions()[-1:]))
+        return self.spark.read.schema(labelled).parquet(*map(self._folder.child, _versions(self._folder)[-1:]))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one batch of the newest version. No other batch is listed or opened."""
-        return self.spark.read.schema(self.schema).parquet(
-            self._folder.child(f"{self._versions()[-1]}/{batch_folder(batch)}")
-        )
+        name = f"{_versions(self._folder)[-1]}/{batch_folder(batch)}"
+        return self.spark.read.schema(self.schema).parquet(self._folder.child(name))
 
-    def batch_count(self) -> int:
-        """The number of batches in the newest version."""
-        return sum(len(self._folder.names(f"{version}/{BATCH}=*")) for version in self._versions()[-1:])
+    def _save(self, rows: DataFrame, name: str) -> None:
+        rows.to(self.schema).write.mode("append").parquet(self._folder.child(name))
 
-    def purge(self, keep: int = 1) -> list[str]:
-        """Delete all but the newest `keep` versions, as far as this object wrote them.
+    def _batches(self) -> list[str]:
+        newest = _versions(self._folder)[-1:]
+        return [f"{version}/{name}" for version in newest for name in self._folder.names(f"{version}/{BATCH}=*")]
 
-        Versions from earlier runs are never deleted. Their paths are returned, for an operator to remove.
-        """
-        superseded = self._versions()[:-keep]
-        return [self._folder.child(name) for name in superseded if not self._folder.discard(name)]
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.to(self.schema.toNullable()).write.mode("append").parquet(path)
+    def _check_existing(self) -> bool:
+        stored = _stored_definition(self._folder)
+        if stored not in (None, self._definition):
+            raise ValueError(f"{self._folder.path} is defined as {stored}, not as {self._definition}")
+        return stored is not None
 
-    def _versions(self) -> list[str]:
-        return self._folder.names("version=*")
-
-    def _next_version(self) -> str:
-        newest = max((int(name.partition("=")[2]) for name in self._versions()), default=0)
-        return f"version={newest + 1:010d}"
+    @contextmanager
+    def _next_version(self) -> Iterator[str]:
+        newest = max((int(name.partition("=")[2]) for name in _versions(self._folder)), default=0)
+        with self._folder.building(f"version={newest + 1:010d}") as draft:
+            self._folder.write_text(f"{draft}/{_DEFINITION}", json.dumps(self._definition))
+            yield draft
 
 
 class KeyedTable(FolderTable):
-    """A folder table in which the row with the greatest `order` per key wins.
+    """A folder table in which the row with the greatest `order` per key wins. A batch holds each key once.
 
     An upsert is an append, so it costs as much as the batch and not as much as the table. Reads settle the
     winners. If the schema has an `is_deleted` column, a winner in which it is true removes its key.
@@ -143,8 +165,8 @@ class KeyedTable(FolderTable):
         self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], order: Sequence[str]
     ):
         super().__init__(spark, path, schema)
-        self.keys = keys
-        self.order = order
+        self.keys, self.order = list(keys), list(order)
+        self._definition |= {"keys": self.keys, "order": self.order}
 
     def write(self, rows: DataFrame, batch: str | None = None) -> bool:
         written = super().write(rows, batch)
@@ -153,40 +175,40 @@ class KeyedTable(FolderTable):
             self.purge(VERSIONS_FOR_READERS)
         return written
 
-    def read(self) -> DataFrame:
-        return self._winners(super().read())
-
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of some keys. Other rows are dropped before the winners are settled."""
-        return self._winners(super().read().join(wanted.select(*self.keys), list(self.keys), "left_semi"))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        winners = latest_by_key(rows, self.keys, self.order)
-        return winners.where(f"{DELETED} IS NOT TRUE") if DELETED in self.schema.names else winners
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or `only` of the keys in another DataFrame."""
+        batches = self._batches()
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder.child, batches))
+        if only is not None:
+            rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
+        if len(batches) > 1:
+            rows = latest_by_key(rows, self.keys, self.order)
+        return rows.where(f"{DELETED} IS NOT TRUE") if DELETED in self.schema.names else rows
 
     def _needs_compaction(self) -> bool:
         """True once the small batches outweigh the largest, which keeps rewriting in step with new data."""
-        version = self._versions()[-1]
-        batches = self._folder.names(f"{version}/{BATCH}=*")
-        if len(batches) % _MIN_BATCHES_TO_COMPACT:
+        batches = self._batches()
+        if len(batches) % _BATCHES_BETWEEN_SIZE_CHECKS:
             return False
-        sizes = [self._folder.size(f"{version}/{name}") for name in batches]
+        sizes = [self._folder.size(name) for name in batches]
         return sum(sizes) >= 2 * max(sizes)
 
 
-def account_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The keyed table of account records. A row loaded without a position loses to any row from the log."""
-    return KeyedTable(spark, path, f"{ACCOUNT_SCHEMA}, {POSITION_SCHEMA}", ["id"], POSITION)
+def _versions(folder: Folder) -> list[str]:
+    return folder.names("version=*")
 
 
-def record_table(spark: SparkSession, path: str) -> FolderTable:
-    """An append-only table of account records with their positions, one per profile."""
-    return FolderTable(spark, path, f"{POSITION_SCHEMA}, {ACCOUNT_SCHEMA}")
+def _stored_definition(folder: Folder) -> dict | None:
+    versions = _versions(folder)
+    return json.loads(folder.read_text(f"{versions[-1]}/{_DEFINITION}")) if versions else None
 
 
-def collection_table(spark: SparkSession, path: str) -> FolderTable:
-    """The append-only analytics collection."""
-    return FolderTable(spark, path, DOCUMENT_SCHEMA)
+def open_table(spark: SparkSession, path: str) -> FolderTable:
+    """An existing folder table, with the schema and keys that it was made with."""
+    definition = _stored_definition(Folder(spark, path))
+    if definition is None:
+        raise FileNotFoundError(f"there is no table at {path}")
+    return (KeyedTable if "keys" in definition else FolderTable)(spark, path, **definition)
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -196,72 +218,16 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-@dataclass(frozen=True)
-class ConnectorTable:
-    """A table behind any Spark data source.
-
-    Batch labels are not recorded, so a replay is harmless only if the target upserts by key.
-    `stored_names` maps columns to the names they have in the target, and `setup` holds SQL that creates it.
-    """
-
-    spark: SparkSession
-    format: str
-    options: Mapping[str, str]
-    schema: str
-    stored_names: Mapping[str, str] = field(default_factory=dict)
-    setup: Sequence[str] = ()
-
-    def create(self) -> None:
-        for statement in self.setup:
-            self.spark.sql(statement)
-
-    def write(self, rows: DataFrame, batch: str | None = None) -> bool:
-        stored = rows.to(StructType.fromDDL(self.schema)).withColumnsRenamed(dict(self.stored_names))
-        stored.write.save(format=self.format, mode="append", **self.options)
-        return True
-
-    def read(self) -> DataFrame:
-        declared = StructType.fromDDL(self.schema)
-        stored = StructType(
-            [StructField(self.stored_names.get(column.name, column.name), column.dataType) for column in declared]
-        )
-        return self.spark.read.load(format=self.format, schema=stored, **self.options).toDF(*declared.names)
-
-
-def cassandra_accounts(
-    spark: SparkSession, keyspace: str, table: str, catalog: str | None = None, **options: str
-) -> ConnectorTable:
-    """Account records in Cassandra, keyed by `id`. Across batches, the later write wins.
-
-    Name a configured Cassandra `catalog` to have the table created if it is absent.
-    """
-    create = (
-        f"CREATE TABLE IF NOT EXISTS `{catalog}`.`{keyspace}`.`{table}` ({ACCOUNT_SCHEMA}) "
-        "USING cassandra PARTITIONED BY (id)"
-    )
-    options = {"keyspace": keyspace, "table": table, **options}
-    setup = [create] if catalog else []
-    return ConnectorTable(spark, "org.apache.spark.sql.cassandra", options, ACCOUNT_SCHEMA, setup=setup)
-
-
-def mongodb_collection(
-    spark: SparkSession, uri: str, database: str, collection: str, **options: str
-) -> ConnectorTable:
-    """The analytics collection in MongoDB. `doc_id` is stored as `_id`, so a replay replaces its own writes."""
-    options = {"connection.uri": uri, "database": database, "collection": collection, **options}
-    return ConnectorTable(spark, "mongodb", options, DOCUMENT_SCHEMA, stored_names={"doc_id": "_id"})
-
+def account_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The keyed table of account records. A row loaded without a position loses to any row from the log."""
+    return KeyedTable(spark, path, f"{ACCOUNT_SCHEMA}, {POSITION_SCHEMA}", ["id"], POSITION)
 
-@dataclass(frozen=True)
-class Console:
-    """Prints the first rows of every batch, for watching a stream by eye."""
 
-    rows: int = 20
+def record_table(spark: SparkSession, path: str) -> FolderTable:
+    """An append-only table of account records with their positions, one per profile."""
+    return FolderTable(spark, path, f"{POSITION_SCHEMA}, {ACCOUNT_SCHEMA}")
 
-    def create(self) -> None:
-        """The console is always there."""
 
-    def write(self, rows: DataFrame, batch: str) -> bool:
-        print(f"Batch {batch}")
-        rows.show(self.rows)
-        return True
+def collection_table(spark: SparkSession, path: str) -> FolderTable:
+    """The append-only analytics collection."""
+    return FolderTable(spark, path, DOCUMENT_SCHEMA)

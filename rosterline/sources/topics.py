@@ -90,7 +90,7 @@ class FolderTopic:
         if self._holds(batch):
             return False
         with self._folder.building(batch_folder(batch)) as draft:
-            messages.write.mode("append").parquet(draft)
+            messages.write.mode("append").parquet(self._folder.child(draft))
         return True
 
     def _holds(self, batch: str | None) -> bool:

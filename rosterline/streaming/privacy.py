@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.operators.consent import decisions
 from rosterline.operators.messages import parse_profiles
+from rosterline.operators.ordered import latest_by_key
 from rosterline.operators.profiles import ACCOUNT_FIELDS, curate, current_profiles, pseudonymise, with_account_id
 from rosterline.operators.skew import lookup
 from rosterline.operators.subjects import ERASURE, requests_of_kind
@@ -60,11 +62,11 @@ class SuppressingStore:
         self, messages: DataFrame, requests: DataFrame, checkpoint: str, as_of: date | None = None, every: str | None = None
     ) -> StreamingQuery:
         """Ingest profiles and apply erasure requests, each as they come."""
-        records = curate(with_account_id(parse_profiles(messages, *ACCOUNT_FIELDS)), as_of)
-        erasures = pseudonymise(requests_of_kind(requests, ERASURE), ["email"])
+        profiles = with_account_id(parse_profiles(messages, *ACCOUNT_FIELDS)).drop("msg_time")
+        arrivals = profiles.unionByName(requests_of_kind(requests, ERASURE), allowMissingColumns=True)
         for table in (self.accounts, self.aliases, self.suppressed):
             table.create()
-        return start_batches(records.unionByName(erasures, allowMissingColumns=True), self._apply, checkpoint, every)
+        return start_batches(arrivals, partial(self._apply, as_of=as_of), checkpoint, every)
 
     def scrub(self) -> list[str]:
         """Rewrite the files so that erased accounts, which reads already hide, are physically gone.
@@ -74,26 +76,30 @@ class SuppressingStore:
         aliases = self._unsuppressed(self.aliases.read().distinct())
         return self.accounts.rewrite(self.accounts.read()) + self.aliases.rewrite(aliases)
 
-    def _apply(self, arrivals: DataFrame, batch: Batch) -> None:
-        with cached(arrivals):
-            records = arrivals.where("request_id IS NULL")
-            erasures = arrivals.where("request_id IS NOT NULL")
-            new_aliases = records.select("id", "email").dropna().distinct()
-            new_emails = erasures.select("email").dropna().distinct()
-            all_emails = self.suppressed.read().select("email").dropna().union(new_emails).distinct()
-            erased_ids = (
-                erasures.select("id")
-                .dropna()
-                .union(lookup(self.aliases.read(), new_emails, "email", "left_semi").select("id"))
-                .union(lookup(new_aliases, all_emails, "email", "left_semi").select("id"))
-                .distinct()
-            )
+    def _apply(self, arrivals: DataFrame, batch: Batch, as_of: date | None) -> None:
+        marked = arrivals.withColumn("is_request", F.isnotnull("request_id"))
+        with cached(latest_by_key(marked, ["id", "email", "is_request"], POSITION), measured=True) as distinct:
+            profiles = distinct.where("NOT is_request")
+            aliases = pseudonymise(profiles.select("id", "email").dropna(), ["email"])
+            erasures = pseudonymise(distinct.where("is_request").select("id", "email"), ["email"])
             # The list goes first, so that a batch which stops half way has stored nothing that it forbids.
-            self.suppressed.write(erased_ids.unionByName(new_emails, allowMissingColumns=True), batch.label)
+            self.suppressed.write(self._entries_for(erasures, aliases), batch.label)
             deletions = self.suppressed.read_batch(batch.label).select("id", F.lit(True).alias(DELETED)).dropna()
-            upserts = self._unsuppressed(current_profiles(records))
+            upserts = curate(current_profiles(self._unsuppressed(profiles)), as_of)
             self.accounts.write(upserts.unionByName(deletions, allowMissingColumns=True), batch.label)
-            self.aliases.write(self._unsuppressed(new_aliases), batch.label)
+            self.aliases.write(self._unsuppressed(aliases), batch.label)
+
+    def _entries_for(self, erasures: DataFrame, aliases: DataFrame) -> DataFrame:
+        """What new requests and new aliases add to the list. Old ones have met each other before."""
+        new_emails = erasures.select("email").dropna().distinct()
+        all_emails = self.suppressed.read().select("email").dropna().union(new_emails).distinct()
+        ids = (
+            erasures.select("id")
+            .dropna()
+            .union(lookup(self.aliases.read(), new_emails, "email", "left_semi").select("id"))
+            .union(lookup(aliases, all_emails, "email", "left_semi").select("id"))
+        )
+        return ids.distinct().unionByName(new_emails, allowMissingColumns=True)
 
     def _unsuppressed(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.suppressed.read().select("id").dropna().distinct(), "id", "left_anti")

@@ -21,8 +21,6 @@ from rosterline.sources.stores import VERSIONS_FOR_READERS, FolderTable, KeyedTa
 from rosterline.streaming.batches import Batch, advance_state, start_batches, start_upserts
 from rosterline.workspace import cached
 
-_BASELINE = "baseline"
-
 
 def sliding_arrivals(messages: DataFrame, length: str, step: str) -> DataFrame:
     """Profiles and their mean age per nationality and sliding window of message time."""
@@ -44,8 +42,8 @@ def start_dashboard(
     The documents are read once, on the first start, and their totals kept in `baseline`. A batch writes the
     points that it changed in all panels at once.
     """
-    baseline.write(panel_totals(documents), _BASELINE)
-    table.write(panels(baseline.read()), _BASELINE)
+    baseline.seed(panel_totals(documents))
+    table.seed(panels(baseline.read()))
 
     def with_baseline(changed: DataFrame) -> DataFrame:
         earlier = baseline.read().select("dimension", "label", F.struct(*TOTALS).alias("earlier"))
@@ -65,8 +63,8 @@ def start_country_census(
     """
 
     def update(profiles: DataFrame, batch: Batch) -> None:
-        with cached(current_profiles(profiles.select(*residences.schema.names))) as arrived:
-            replaced = residences.read_keys(arrived)
+        with cached(current_profiles(profiles.select(*residences.schema.names)), measured=True) as arrived:
+            replaced = residences.read(only=arrived)
             leaving = age_totals(replaced, "country").withColumns({name: -F.col(name) for name in TOTALS})
             entering = age_totals(current_profiles(arrived.unionByName(replaced)), "country")
             # Totals go first: should the job stop in between, the replay must not see the new residences

@@ -5,15 +5,22 @@ Everything here lives in the shared folder that the cluster names in `spark.chec
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterline.session import configured
+from rosterline.sources.files import Folder
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_staged: list[tuple[Folder, str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach. Only a local session may leave it unset."""
@@ -28,8 +35,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/rosterline-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/rosterline-{spark.sparkContext.applicationId}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -42,16 +52,39 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like `pin`, but as Parquet: later passes read only their columns, and Spark knows the true size."""
-    path = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder, name = Folder(spark, _application_folder(spark)), f"staged-{uuid.uuid4().hex}"
+    with folder.building(name) as draft:
+        rows.write.mode("append").parquet(folder.child(draft))
+    _staged.append((folder, name))
+    return spark.read.schema(rows.schema).parquet(folder.child(name))
+
+
+@atexit.register
+def discard_staged() -> None:
+    """Delete all that this process has staged, since it holds personal data. Results that read it go stale.
+
+    This happens when the process ends; a long-lived one can call it between jobs.
+    """
+    # At exit the JVM may be gone already.
+    with suppress(Py4JError, ConnectionError):
+        while _staged:
+            folder, name = _staged.pop()
+            folder.discard(name)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached during a block that writes them more than once. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def cached(rows: DataFrame, *, measured: bool = False) -> Iterator[DataFrame]:
+    """Keep rows cached during a block that uses them more than once. Lost blocks are recomputed.
+
+    `measured` fills the cache at once, so that joins with the rows are planned on their true size.
+    """
+    # Compressing the cache costs more than the one or two further reads would win back.
+    with configured(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+        try:
+            if measured:
+                rows.count()
+            yield rows
+        finally:
+            rows.unpersist()

@@ -18,7 +18,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        # Thousands of tiny jobs finish before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)

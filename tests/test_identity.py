@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from rosterline.operators.graph import connected_components, nearest_seeds
-from rosterline.operators.similarity import near_duplicates
+from rosterline.operators.similarity import near_names
 from rosterline.plans import identity
 from rosterline.session import EDGES_PER_TASK, configured
 from tests.made_up import sha256
@@ -16,11 +16,11 @@ from tests.support import bag, frame, records, table_rows
 
 
 def account_links(accounts):
-    links = defaultdict(set)
-    for one, other in itertools.permutations(accounts, 2):
-        if one["email"] == other["email"] is not None or one["phone"] == other["phone"] is not None:
-            links[one["id"]].add(other["id"])
-    return links
+    holders = defaultdict(list)
+    for account, contact in itertools.product(accounts, ("email", "phone")):
+        if account[contact] is not None:
+            holders[contact, account[contact]].append(account["id"])
+    return edge_links(pair for ids in holders.values() for pair in itertools.combinations(ids, 2))
 
 
 def edge_links(edges):
@@ -125,20 +125,22 @@ def test_near_duplicates_are_all_near_pairs(spark, data_dir):
     assert bag(identity.near_duplicate_accounts(spark, data_dir)) == all_near_pairs(table_rows(data_dir, "user_profiles"))
 
 
-def test_signatures_miss_no_typo_at_any_place_or_block_size(spark, either_size):
-    chance, letters = random.Random(0), "ab é🌿"
+@pytest.mark.parametrize("growth_per_segment", [12, 1.8])
+def test_signatures_miss_no_typo_at_any_place_and_for_any_number_of_segments(spark, growth_per_segment):
+    chance, letters = random.Random(0), "abcdefg é🌿"
 
     def with_typos(name):
         for _ in range(chance.randrange(4)):
             place = chance.randrange(len(name) + 1)
-            name = name[:place] + chance.choice(["", *letters]) + name[place + chance.randrange(2) :]
+            name = name[:place] + chance.choice(["", chance.choice(letters)]) + name[place + chance.randrange(2) :]
         return name
 
-    accounts = []
-    for block_size in (2, 40, 200, 700):
-        stems = ["".join(chance.choices(letters, k=length)) for length in (1, 2, 3, 5, 8, 13, 21, 300)]
-        for _ in range(block_size):
-            name = with_typos(chance.choice(stems))
-            accounts.append({"id": str(len(accounts)), "country": str(block_size), "birthday": "1900-01-01", "full_name": name})
-    rows = frame(spark, [tuple(row.values()) for row in accounts], "id STRING, country STRING, birthday STRING, full_name STRING")
-    assert bag(near_duplicates(rows)) == all_near_pairs(accounts)
+    names, expected = [], Counter()
+    for size in (3, 5, 9, 16, 30, 55, 110, 200, 500):
+        stems = ["".join(chance.choices(letters, k=length)) for length in (13, 5, 8, 2, 21, 3, 1, 300)]
+        block = sorted({with_typos(chance.choice(stems[: 1 + size // 20])) for _ in range(size)} - {""})
+        names += [(str(size), date(1900, 1, 1), name) for name in block]
+        measured = ((str(size), *pair, edit_distance(*pair)) for pair in itertools.combinations(block, 2))
+        expected.update(row for row in measured if row[-1] <= 2)
+    found = near_names(frame(spark, names, "country STRING, birth_date DATE, name STRING"), growth_per_segment)
+    assert bag(found.select("country", "name", "other_name", "name_distance")) == expected

@@ -9,8 +9,7 @@ from rosterline.operators import subjects as rights
 from rosterline.operators.summaries import panel_totals, panels
 from rosterline.plans import subjects
 from rosterline.plans.defaults import AS_OF
-from rosterline.schemas import ACCOUNT_SCHEMA, MESSAGE_SCHEMA, TABLE_SCHEMAS
-from rosterline.sources.stores import FolderTable
+from rosterline.sources.stores import open_table
 from rosterline.sources.tables import read_table
 from tests.support import SQL, assert_matches_sql, bag, envelopes_of, leaf, records, results_of, stored_text, table_rows
 
@@ -21,7 +20,7 @@ def test_erased_people_are_cut_out_of_the_log_and_all_else_stays(spark, data_dir
     report = subjects.message_log_erasure(spark, data_dir, output=tmp_path)
     reported, written = (
         {(row["msg_partition"], row["msg_offset"]): row for row in records(rows)}
-        for rows in (report, FolderTable(spark, tmp_path, MESSAGE_SCHEMA).read())
+        for rows in (report, open_table(spark, tmp_path).read())
     )
     originals = table_rows(data_dir, "profile_messages")
     assert report.count() == len(written) == len(originals)
@@ -53,7 +52,7 @@ def test_no_file_of_the_store_keeps_an_erased_account(spark, sample_dir, tmp_pat
 
 def test_every_access_request_is_answered_or_listed_as_unmatched(spark, odd_dir, tmp_path):
     answered = {row["request_id"] for row in records(subjects.subject_access(spark, odd_dir, output=tmp_path))}
-    unmatched = FolderTable(spark, tmp_path / "unmatched", TABLE_SCHEMAS["subject_requests"]).read()
+    unmatched = open_table(spark, tmp_path / "unmatched").read()
     asked = {row["request_id"] for row in table_rows(odd_dir, "subject_requests") if row["kind"] == "access"}
     assert sorted(row["request_id"] for row in records(unmatched)) == sorted(asked - answered) != []
 
@@ -63,8 +62,8 @@ def test_maintenance_publishes_the_corrected_survivors_and_an_audit_record(spark
         subjects.privacy_maintenance_run(spark, odd_dir, output=tmp_path)
     outcomes = SQL["privacy_maintenance_run"]
     survivors = f"FROM ({SQL['subject_rectification']}) SEMI JOIN (FROM ({outcomes}) WHERE outcome IN ('kept', 'corrected')) USING (id)"
-    assert_matches_sql(FolderTable(spark, tmp_path / "accounts", ACCOUNT_SCHEMA).read(), survivors, odd_dir)
-    audit = FolderTable(spark, tmp_path / "audit", "outcome STRING, accounts BIGINT").read()
+    assert_matches_sql(open_table(spark, tmp_path / "accounts").read(), survivors, odd_dir)
+    audit = open_table(spark, tmp_path / "audit").read().drop("as_of")
     assert_matches_sql(audit, f"SELECT outcome, count(*) AS accounts FROM ({outcomes}) GROUP BY outcome", odd_dir)
 
 

@@ -7,9 +7,10 @@ import pytest
 
 from rosterline.schemas import DOCUMENT_SCHEMA, MESSAGE_SCHEMA
 from rosterline.session import configured
-from rosterline.sources.stores import ConnectorTable, FolderTable, KeyedTable, cassandra_accounts, mongodb_collection
+from rosterline.sources.connectors import ConnectorTable, cassandra_accounts, mongodb_collection
+from rosterline.sources.stores import FolderTable, KeyedTable, open_table
 from rosterline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
-from rosterline.workspace import SHARED_FOLDER, shared_folder, stage
+from rosterline.workspace import SHARED_FOLDER, discard_staged, shared_folder, stage
 from tests.made_up import NEW_YEAR
 from tests.support import bag, frame, records, stored_text
 
@@ -32,6 +33,19 @@ def test_a_table_without_rows_reads_with_its_schema(spark, tmp_path):
     assert table.read().isEmpty() and table.read().schema == table.schema
 
 
+def test_a_table_remembers_its_definition_and_refuses_another(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], ["turn"])
+    table.seed(rows(("a", 1, "old")))
+    table.write(rows(("a", 2, "new")))
+    table.seed(rows(("b", 1, "too late to be the first rows")))
+    assert values(open_table(spark, tmp_path)) == ["new"]
+    for other in (FolderTable(spark, tmp_path, SCHEMA), KeyedTable(spark, tmp_path, "key INT", ["key"], ["turn"])):
+        with pytest.raises(ValueError, match="defined"):
+            other.write(rows())
+    with pytest.raises(FileNotFoundError):
+        open_table(spark, tmp_path / "nothing")
+
+
 def test_a_label_is_written_once_also_by_a_later_run(spark, rows, tmp_path):
     assert FolderTable(spark, tmp_path, SCHEMA).write(rows(("a", 1, "first")), "one")
     table = FolderTable(spark, tmp_path, SCHEMA)
@@ -69,7 +83,7 @@ def test_the_greatest_order_wins_whenever_it_was_written(spark, rows, tmp_path):
     table.write(rows(("a", 5, "new a"), ("b", 1, "old b"), ("c", 1, "old c"), (None, 1, "old null")))
     table.write(rows(("a", 2, "late a"), ("b", 2, "new b"), ("c", 2, None, True), (None, 2, "new null")))
     assert values(table) == ["new a", "new b", "new null"]
-    assert bag(table.read_keys(rows(("b",), ("c",))).select("value")) == {("new b",): 1}
+    assert bag(table.read(only=rows(("b",), ("c",))).select("value")) == {("new b",): 1}
 
 
 def test_many_upserts_are_compacted_and_a_replay_stays_harmless(spark, rows, tmp_path):
@@ -120,6 +134,9 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with configured(spark, {SHARED_FOLDER: str(tmp_path)}):
             assert all(str(tmp_path) in path for path in stage(spark.range(3)).inputFiles())
+    (tmp_path / "other.txt").write_text("made by someone else")
+    discard_staged()
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["other.txt"]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "k8s://https://host"])

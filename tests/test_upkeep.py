@@ -5,10 +5,9 @@ import json
 from rosterline.operators import maintenance
 from rosterline.plans import dashboards, profiles, upkeep
 from rosterline.plans.defaults import AS_OF
-from rosterline.plans.shared_sql import ACCOUNT, WITH_TOPIC, age_on
-from rosterline.schemas import ACCOUNT_SCHEMA, TABLE_SCHEMAS
+from rosterline.plans.shared_sql import WITH_TOPIC, age_on
 from rosterline.sources.backups import parse_backup
-from rosterline.sources.stores import FolderTable
+from rosterline.sources.stores import open_table
 from rosterline.sources.tables import read_table
 from tests.support import SQL, assert_matches_sql, bag, envelopes_of, leaf, records, results_of, strict_loads, table_rows
 
@@ -28,7 +27,7 @@ def test_a_restore_sets_unusable_lines_aside_and_a_second_adds_nothing(spark, od
     restored = upkeep.collection_restore(spark, odd_dir, output=tmp_path)
     lines = table_rows(odd_dir, "collection_dump")
     unusable = {(row["line_id"], row["doc"]) for row in lines if not isinstance(leaf(strict_loads(row["doc"])[1], "_id.$oid"), str)}
-    assert set(bag(FolderTable(spark, tmp_path / "unusable", TABLE_SCHEMAS["collection_dump"]).read())) == unusable
+    assert set(bag(open_table(spark, tmp_path / "unusable").read())) == unusable
     again = maintenance.restore_documents(restored, parse_backup(read_table(spark, odd_dir, "collection_dump")))
     assert again.where("is_restored").isEmpty()
 
@@ -43,12 +42,12 @@ def test_backfill_and_compaction_are_done_after_one_run(spark, odd_dir):
 def test_the_refreshed_table_differs_only_in_age(spark, odd_dir, tmp_path):
     upkeep.refresh_stored_ages(spark, odd_dir, output=tmp_path, as_of=AS_OF.replace(year=2030))
     expected = f"""SELECT * REPLACE ({age_on("birthday", "DATE '2030-02-01'")} AS age) FROM user_profiles"""
-    assert_matches_sql(FolderTable(spark, tmp_path, ACCOUNT_SCHEMA).read(), expected, odd_dir)
+    assert_matches_sql(open_table(spark, tmp_path).read(), expected, odd_dir)
 
 
 def test_the_snapshot_holds_whole_records(spark, odd_dir, tmp_path):
     profiles.latest_profile_per_id(spark, odd_dir, output=tmp_path)
-    assert_matches_sql(FolderTable(spark, tmp_path, ACCOUNT_SCHEMA).read(), f"{WITH_TOPIC} SELECT {ACCOUNT} FROM current_records", odd_dir)
+    assert_matches_sql(open_table(spark, tmp_path).read(), f"{WITH_TOPIC} FROM current_records", odd_dir)
 
 
 def test_the_fields_of_a_backup_scan_are_a_setting(spark, odd_dir):
