@@ -24,11 +24,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterline.operators.messages import as_single_documents
 from rosterline.operators.packing import pack_responses
 from rosterline.operators.summaries import number_panels, panel_totals, panels
 from rosterline.sources.connectors import Console, cassandra_accounts, mongodb_collection
 from rosterline.sources.stores import account_table, collection_table, record_table
 from rosterline.sources.topics import EARLIEST, FolderTopic, KafkaTopic
+from rosterline.streaming.dedup import drop_resent
 from rosterline.streaming.ingest import account_feed, collection_feed, preview_feed, start_ingest
 
 _KINDS = {
@@ -37,7 +39,7 @@ _KINDS = {
     "collection": {"folder": collection_table, "mongodb": mongodb_collection},
     "preview": {"folder": record_table, "console": lambda spark, **settings: Console(**settings)},
 }
-_OTHER_SETTINGS = ("checkpoint", "every", "start", "as_of")
+_OTHER_SETTINGS = ("checkpoint", "every", "start", "as_of", "packed", "drop_resent")
 
 
 class Deployment:
@@ -61,7 +63,8 @@ class Deployment:
     def start_ingest(self) -> StreamingQuery:
         """Stream the topic into those of `accounts`, `collection` and `preview` that are configured.
 
-        Ages are taken on the day of each batch unless `as_of` is set.
+        Ages are taken on the day of each batch unless `as_of` is set. `drop_resent = true` leaves out
+        retried messages, and `packed = false` reads each message as one document.
         """
         as_of = self.settings.get("as_of")
         makers = {
@@ -73,6 +76,10 @@ class Deployment:
         if not feeds or "checkpoint" not in self.settings:
             raise ValueError(f"ingest needs a checkpoint and at least one of {list(makers)}")
         messages = self._open("topic").subscribe(self.settings.get("start", EARLIEST))
+        if self.settings.get("drop_resent", False):
+            messages = drop_resent(messages)
+        if not self.settings.get("packed", True):
+            messages = as_single_documents(messages)
         return start_ingest(messages, feeds, self.settings["checkpoint"], self.settings.get("every"))
 
     def dashboard(self) -> DataFrame:

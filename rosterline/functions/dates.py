@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
+_SECONDS_PER_DAY = 86_400
+
+
+def micros(duration: timedelta) -> int:
+    """A duration in microseconds, the unit of Spark's timestamps."""
+    return duration // timedelta(microseconds=1)
 
 
 def readable_date(text: Column | str) -> Column:
@@ -20,7 +23,7 @@ def readable_date(text: Column | str) -> Column:
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def utc_midnight(day: date) -> Column:

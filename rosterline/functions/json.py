@@ -61,7 +61,8 @@ def parse_object(text: Column, schema: str) -> Column:
         is_well_formed = F.isnull(parsed["trouble"]) | is_json(text)
         return F.when(is_one_value & is_well_formed, F.get(parsed["sealed"], 1))
 
-    return _with_value(F.from_json(sealed, f"sealed ARRAY<STRUCT<{schema}, _seal BIGINT>>, trouble STRING", options), checked)
+    sealed_schema = f"sealed ARRAY<STRUCT<{schema}, _seal BIGINT>>, trouble STRING"
+    return _with_value(F.from_json(sealed, sealed_schema, options), checked)
 
 
 def parse_object_array(text: Column, field: str, schema: str) -> Column:
@@ -89,11 +90,16 @@ def _parse_one_by_one(text: Column, field: str, schema: str) -> Column:
 
     def parse(element: Column, value: Column) -> Column:
         is_string = F.equal_null(F.schema_of_variant(value), F.lit("STRING"))
-        return F.when(~is_string, F.from_json(element, schema))
+        return F.when(~is_string, F.from_json(element, f"STRUCT<{schema}>"))
 
     return F.zip_with(element_texts(text, field), F.coalesce(values, F.array()), parse)
 
 
+def without_line_feeds(text: Column) -> Column:
+    """Any text with carriage returns for its line feeds. As JSON it is valid, and means, just what it did."""
+    return F.replace(text, F.lit("\n"), F.lit("\r"))
+
+
 def on_one_line(text: Column) -> Column:
     """Well-formed JSON without line breaks. Raw ones can only stand between tokens, so no value changes."""
     return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))

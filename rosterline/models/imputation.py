@@ -84,7 +84,7 @@ def predict_age(accounts: DataFrame) -> DataFrame:
     if rows.where(IS_TRAIN).isEmpty():
         return rows.select("id", "split", "age", F.lit((MIN_AGE + MAX_AGE) / 2).alias("predicted_age"))
 
-    hashed = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 10).transform(rows)
+    hashed = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1 << 9).transform(rows)
     ridge = LinearRegression(labelCol="age", solver="normal", regParam=0.1, standardization=False)
     within_range = F.least(F.greatest("prediction", F.lit(MIN_AGE)), F.lit(MAX_AGE))
     predictions = ridge.fit(hashed.where(IS_TRAIN)).transform(hashed)

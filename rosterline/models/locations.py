@@ -79,14 +79,16 @@ def _best_start(cells: np.ndarray, clusters: int) -> np.ndarray:
 
 def _spread_out(places: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: draw a few far-off candidates for each centre and keep the one that helps most."""
-    centres = places[random.choice(len(places), 1, p=weights / weights.sum())]
+    centres = [places[random.choice(len(places), p=weights / weights.sum())]]
+    nearest = _squared_distances(places, np.array(centres))[:, 0]
     while len(centres) < clusters:
-        nearest = _squared_distances(places, centres).min(axis=1)
         cost = weights * nearest
         candidates = places[random.choice(len(places), _CANDIDATES_PER_CENTRE, p=cost / cost.sum())]
-        remaining = weights @ np.minimum(nearest[:, None], _squared_distances(places, candidates))
-        centres = np.vstack([centres, candidates[remaining.argmin()]])
-    return centres
+        outcomes = np.minimum(nearest[:, None], _squared_distances(places, candidates))
+        best = (weights @ outcomes).argmin()
+        centres.append(candidates[best])
+        nearest = outcomes[:, best]
+    return np.array(centres)
 
 
 def _settle(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -102,4 +104,4 @@ def _settle(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
 
 
 def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((places[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return sum(np.subtract.outer(places[:, axis], centres[:, axis]) ** 2 for axis in (0, 1))

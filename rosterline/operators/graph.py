@@ -84,7 +84,8 @@ def _split_by_size(
     """The edges and seeds of small components, dealt into task-sized buckets, and those of the large ones."""
     buckets = math.ceil(edges.select().union(seeds.select()).count() / most_edges)
     if buckets <= 1:
-        return edges.withColumn("bucket", F.lit(0)), seeds.withColumn("bucket", F.lit(0)), edges.limit(0), seeds.limit(0)
+        bucket = F.lit(0).alias("bucket")
+        return edges.select("*", bucket), seeds.select("*", bucket), edges.limit(0), seeds.limit(0)
 
     components = connected_components(edges)
     edges = stage(lookup(edges, components.withColumnRenamed("node", "a"), "a"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.json import parse_object_array
+from rosterline.functions.json import parse_object_array, without_line_feeds
 from rosterline.functions.text import utf8_text
 from rosterline.schemas import MESSAGE_KEY, PROFILE_FIELDS, profile_schema
 
@@ -37,6 +37,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def as_single_documents(messages: DataFrame) -> DataFrame:
+    """For a producer that does not pack: make each value one document, even if it is printed over many lines."""
+    return messages.withColumn("msg_value", without_line_feeds(F.col("msg_value").cast("string")).cast("binary"))
+
+
 def first_document_line() -> Column:
     """The `line_no` of a message's first document, which is the number of blank lines before it."""
     return F.expr(r"regexp_count(regexp_extract(string(msg_value), '^[ \t\r\n]*', 0), '\n')")

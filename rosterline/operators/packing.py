@@ -1,36 +1,34 @@
-"""The producer's side: encode profiles as envelopes and pack documents into messages."""
+"""The producer's side: encode profiles as envelopes and pack documents into outgoing messages.
+
+Each message has the headers `message_no`, `doc_count`, and `first_id` and `last_id` of its source rows.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.json import is_json, on_one_line
+from rosterline.operators.flushing import assign_messages
 from rosterline.operators.messages import RESULTS
 from rosterline.operators.ordered import count_before, scan_groups
 from rosterline.workspace import pin
 
 MESSAGE_SIZE = 5
 MAX_WAIT = timedelta(seconds=10)
-_BLOCK_ROWS = 256
-
-
-def envelope(profile: Column) -> Column:
-    """A nested profile as a one-line JSON envelope. Null fields are left out."""
-    return F.to_json(F.struct(F.array(profile).alias(RESULTS)))
 
 
 def archive_envelope(archive: DataFrame) -> Column:
-    """The envelope of an archive row: all its columns but `archive_id`."""
-    return envelope(F.struct(*(name for name in archive.columns if name != "archive_id")))
+    """An archive row, less its `archive_id`, as a one-line JSON envelope. Null fields are left out."""
+    profile = F.struct(*(name for name in archive.columns if name != "archive_id"))
+    return F.to_json(F.struct(F.array(profile).alias(RESULTS)))
 
 
-def pack_archive(archive: DataFrame, key: Column, size: int = MESSAGE_SIZE) -> DataFrame:
-    """Outgoing messages that hold the archive in export order, `size` envelopes each, numbered from 0.
+def pack_archive(archive: DataFrame, key: str, size: int = MESSAGE_SIZE) -> DataFrame:
+    """Messages that hold the archive in export order, `size` envelopes each, numbered from 0.
 
-    `key` may refer to `message_no`. The headers `first_id` and `last_id` bound each run of archive ids.
     Only the ids are put in order; the profiles join them afterwards.
     """
     _require_size(size)
@@ -41,18 +39,19 @@ def pack_archive(archive: DataFrame, key: Column, size: int = MESSAGE_SIZE) -> D
         .withColumn("message_no", F.expr(f"place DIV {size}"))
         .groupBy("message_no")
         .agg(*_message_body("archive_id"))
-        .withColumns({"msg_key": key.cast("string").cast("binary"), "msg_time": F.current_timestamp()})
+        .withColumns({"msg_key": F.lit(key.encode()), "msg_time": F.current_timestamp()})
     )
 
 
 def pack_responses(
     responses: DataFrame, size: int = MESSAGE_SIZE, max_wait: timedelta = MAX_WAIT, *, flush_open: bool = False
 ) -> DataFrame:
-    """Outgoing messages, keyed by producer and numbered from 1, from the responses whose body is JSON.
+    """Messages keyed by producer and numbered from 1, from the responses whose body is well-formed JSON.
 
-    See `assign_messages` for when a message is sent. Each producer's last batch may still be open; it is
-    published only with `flush_open`. The headers `first_id` and `last_id` hold response ids.
+    A message is sent when it has `size` documents, or `max_wait` has passed since the one before. Each
+    producer's last batch may still be open; it is included only with `flush_open`.
     """
+    _require_size(size)
     fetches = pin(responses.where(is_json(F.col("body"))).select("producer", "fetched_at", "response_id").distinct())
     assigned = pin(assign_messages(fetches, size, max_wait))
     # Bodies stay out of the ordering, and repeated ones are dropped before they are shuffled.
@@ -73,9 +72,9 @@ def _message_body(source_id: str) -> list[Column]:
     lines = F.sort_array(F.collect_list(F.struct("place", "document")))["document"]
     headers = {
         "message_no": F.col("message_no"),
+        "doc_count": F.count("*"),
         "first_id": F.min_by(source_id, "place"),
         "last_id": F.max_by(source_id, "place"),
-        "doc_count": F.count("*"),
     }
     entries = [part for name, value in headers.items() for part in (F.lit(name), value.cast("string"))]
     return [F.array_join(lines, "\n").cast("binary").alias("msg_value"), F.create_map(*entries).alias("headers")]
@@ -84,77 +83,3 @@ def _message_body(source_id: str) -> list[Column]:
 def _require_size(size: int) -> None:
     if size < 1:
         raise ValueError(f"a message holds at least one document, not {size}")
-
-
-def assign_messages(
-    fetches: DataFrame, size: int, max_wait: timedelta, block_rows: int = _BLOCK_ROWS
-) -> DataFrame:
-    """For each fetch (producer, fetched_at, response_id): `message_no`, `place` and whether it `flushes`.
-
-    A producer sends its batch when the document just added fills it, or was fetched at least `max_wait`
-    after the previous message (at first: after the producer's first document).
-
-    Each flush depends on the one before, yet no task sees a whole producer. Think of every message as
-    `size` slots. A document moves the producer on by one slot or, if the wait is over, to the first slot of
-    the next message. That move depends only on how full the batch is, so it is a table of `size` numbers;
-    and such tables compose. Blocks of documents are thus summarised on their own, and `_enter_slots` works
-    out where each block begins.
-    """
-    _require_size(size)
-    block_rows = max(block_rows, size, 2)
-    wait = max_wait // timedelta(microseconds=1)
-    numbered = scan_groups(fetches, ["producer"], ["fetched_at", "response_id"], place=count_before())
-
-    # The last fetches of a block are repeated in the next one, whose first fetches look back at them.
-    blocks = f"array_distinct(array(place DIV {block_rows}, (place + {size}) DIV {block_rows}))"
-    spread = numbered.selectExpr(
-        "producer", "place", "response_id", "unix_micros(fetched_at) AS time", f"explode({blocks}) AS block"
-    )
-    in_block = Window.partitionBy("producer", "block").orderBy("place")
-
-    def move(filled: int) -> Column:
-        last_sent = F.coalesce(F.lag("time", filled + 1).over(in_block), F.first("time").over(in_block))
-        return F.when(F.col("time") - last_sent >= wait, size - filled).otherwise(1).cast("long")
-
-    steps = spread.select(
-        "producer", "block", "place", F.col("response_id").alias("label"), F.array(*map(move, range(size))).alias("moves")
-    ).where(f"block = place DIV {block_rows}")
-    return _enter_slots(steps, fetches.count(), size, block_rows).selectExpr(
-        "producer",
-        "label AS response_id",
-        f"slot DIV {size} + 1 AS message_no",
-        "slot AS place",
-        f"next_slot % {size} = 0 AS flushes",
-    )
-
-
-def _enter_slots(steps: DataFrame, most_steps: int, size: int, block_rows: int) -> DataFrame:
-    """The `slot` at which each step begins and the `next_slot` at which it ends, by producer and `label`.
-
-    A whole block is again a step, one level up. No producer has more than `most_steps` steps, which sets
-    the number of levels.
-    """
-    blocks = steps.groupBy("producer", "block").agg(
-        F.sort_array(F.collect_list(F.struct("place", "label", "moves"))).alias("steps")
-    )
-    if most_steps <= block_rows:
-        entered = blocks.withColumn("slot", F.expr("0L"))
-    else:
-        blocks = pin(blocks)
-        after_block = f"aggregate(steps, filled, (slot, step) -> slot + step.moves[int(slot % {size})])"
-        block_steps = blocks.selectExpr(
-            "producer",
-            f"block DIV {block_rows} AS block",
-            "block AS place",
-            "block AS label",
-            f"transform(sequence(0L, {size - 1}L), filled -> {after_block} - filled) AS moves",
-        )
-        starts = _enter_slots(block_steps, -(-most_steps // block_rows), size, block_rows)
-        entered = blocks.join(starts.selectExpr("producer", "label AS block", "slot"), ["producer", "block"])
-
-    latest = "element_at(slots, -1)"
-    slots = f"aggregate(steps, array(slot), (slots, step) -> slots || array({latest} + step.moves[int({latest} % {size})]))"
-    return entered.selectExpr("producer", "steps", f"{slots} AS slots").selectExpr(
-        "producer",
-        "inline(transform(steps, (step, i) -> struct(step.label AS label, slots[i] AS slot, slots[i + 1] AS next_slot)))",
-    )

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rosterline.functions.dates import age_by_days, readable_date
 from rosterline.functions.text import document_id, full_address, full_name, pseudonym

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.dates import band, readable_date, utc_midnight
 from rosterline.functions.text import contains_email, email_domain, insertion_time, is_pseudonym, pseudonym
+from rosterline.operators.profiles import pseudonymise
 from rosterline.operators.skew import lookup
 from rosterline.workspace import pin, stage
 
@@ -32,7 +33,9 @@ def registered_within(days: int, as_of: date) -> Column:
     return F.coalesce(readable_date("inscription") >= F.lit(as_of - timedelta(days)), F.lit(False))
 
 
-def age_out_documents(documents: DataFrame, as_of: date, anonymise_after_days: int, delete_after_days: int) -> DataFrame:
+def age_out_documents(
+    documents: DataFrame, as_of: date, anonymise_after_days: int, delete_after_days: int
+) -> DataFrame:
     """Delete old documents, and those whose id gives no time; take the email off the middle-aged ones."""
     inserted_at = F.col("inserted_at")
     is_anonymised = inserted_at < utc_midnight(as_of - timedelta(anonymise_after_days))
@@ -87,7 +90,7 @@ def audit_columns(rows: DataFrame) -> DataFrame:
 
 def identifiability(accounts: DataFrame, documents: DataFrame) -> DataFrame:
     """Per country, the accounts that their clear fields single out and those whose email hash can be undone."""
-    known = documents.select("email").distinct().select(pseudonym("email").alias("email"), F.lit(True).alias("is_known"))
+    known = pseudonymise(documents.select("email").distinct(), ["email"]).withColumn("is_known", F.lit(True))
     traits = accounts.selectExpr("country", "city", "gender", "left(birthday, 4) AS birth_year", "id", "email")
     look_alikes = (
         lookup(traits, known, "email", "left")

@@ -1,58 +1,63 @@
-"""Checks on what arrives and what is stored: losses at ingest, gaps, drift and disagreement between stores."""
+"""Checks on what arrives and what is stored: losses at ingest, gaps and disagreement between stores."""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.dates import age_by_days, readable_date, utc_date
-from rosterline.functions.json import element_texts, untyped_elements
+from rosterline.functions.json import element_texts
 from rosterline.functions.text import is_uuid, pseudonym, utf8_text
-from rosterline.operators.messages import RESULTS, leaves, parse_envelopes, parse_profiles, split_documents
+from rosterline.operators.messages import RESULTS, leaves, parse_envelopes, parse_profiles
 from rosterline.operators.ordered import last_before, scan_groups
 from rosterline.schemas import MESSAGE_KEY, POSITION, PROFILE_LEAVES
-from rosterline.session import configured
-from rosterline.workspace import pin
 
-# The declared profile is three objects deep, so one pass usually reaches every field.
-_LEVELS_PER_PASS = 3
+# Over the rows of `parse_envelopes`, each message is counted by its first document or by its lack of any.
+_MESSAGES = "count_if(coalesce(document_no, 0) = 0) AS messages"
+_DOCUMENTS = "count(document_no) AS documents"
 
 
 def ingest_counts(messages: DataFrame, period: Column) -> DataFrame:
     """Per `period` of `msg_time`, how many messages, documents and profiles came and how many were unusable."""
 
-    def profiles_where(condition) -> Column:
-        return F.coalesce(F.sum(F.array_size(F.filter("profiles", condition))), F.lit(0))
+    def profiles_without(value: Callable[[Column], Column]) -> Column:
+        return F.zeroifnull(F.sum(F.array_size(F.filter("profiles", lambda profile: F.isnull(value(profile))))))
 
     envelopes = parse_envelopes(messages, "id", "birthday", keep_empty=True)
     return envelopes.groupBy(period).agg(
-        F.expr("count_if(coalesce(document_no, 0) = 0) AS messages"),
+        F.expr(_MESSAGES),
         F.expr("count_if(document_no IS NULL) AS empty_messages"),
-        F.expr("count(document_no) AS documents"),
+        F.expr(_DOCUMENTS),
         F.expr("count(document_no) - count(profiles) AS malformed_documents"),
         F.expr("count_if(array_size(profiles) = 0) AS empty_documents"),
-        F.expr("coalesce(sum(array_size(profiles)), 0) AS profiles"),
-        profiles_where(lambda profile: F.isnull(profile["login"]["uuid"])).alias("null_id_profiles"),
-        profiles_where(lambda profile: F.isnull(readable_date(profile["dob"]["date"]))).alias("bad_birthday_profiles"),
+        F.expr("zeroifnull(sum(array_size(profiles))) AS profiles"),
+        profiles_without(lambda profile: profile["login"]["uuid"]).alias("null_id_profiles"),
+        profiles_without(lambda profile: readable_date(profile["dob"]["date"])).alias("bad_birthday_profiles"),
     )
 
 
 def hourly_quality(messages: DataFrame, alert_share: float) -> DataFrame:
     """Per UTC hour, the share of documents that yield no profile, flagged if above `alert_share`."""
-    hour = F.expr("timestamp_seconds(unix_seconds(msg_time) - pmod(unix_seconds(msg_time), 3600))")
     counts = (
-        parse_envelopes(messages, "gender", keep_empty=True)
-        .groupBy(hour.alias("hour_start"))
+        parse_envelopes(messages, keep_empty=True)
+        .groupBy(F.window("msg_time", "1 hour"))
         .agg(
-            F.expr("count_if(coalesce(document_no, 0) = 0) AS messages"),
-            F.expr("count(document_no) AS documents"),
+            F.expr(_MESSAGES),
+            F.expr(_DOCUMENTS),
             F.expr("count(document_no) - count_if(array_size(profiles) > 0) AS bad_documents"),
         )
     )
     share = F.try_divide("bad_documents", "documents")
-    return counts.withColumns({"bad_share": share, "is_alert": F.coalesce(share > alert_share, F.lit(False))})
+    return counts.select(
+        F.col("window.start").alias("hour_start"),
+        "messages",
+        "documents",
+        "bad_documents",
+        share.alias("bad_share"),
+        F.coalesce(share > alert_share, F.lit(False)).alias("is_alert"),
+    )
 
 
 def screen_messages(messages: DataFrame, *fields: str) -> DataFrame:
@@ -61,37 +66,45 @@ def screen_messages(messages: DataFrame, *fields: str) -> DataFrame:
     `reason` says why the row cannot enter a table keyed by UUID, and `raw_text` holds what was sent. Both
     are null for an acceptable profile. `fields`, which must include `id`, come as flat columns.
     """
-
-    def has_uuid(profile: Column) -> Column:
-        return F.coalesce(is_uuid(profile["login"]["uuid"]), F.lit(False))
-
-    text = utf8_text("msg_value")
-    marked = messages.withColumn("blank_text", F.when(F.ltrim(text, F.lit(" \t\r\n")) == "", text))
-    envelopes = parse_envelopes(marked, *fields, keep_empty=True)
-    texts = F.when(~F.forall("profiles", has_uuid), element_texts(F.col("document"), RESULTS)).otherwise(F.array())
-    fault = """CASE WHEN document IS NULL THEN 'empty_message'
-                    WHEN profiles IS NULL THEN 'malformed_document'
-                    WHEN array_size(profiles) = 0 THEN 'no_profiles' END"""
-    items = envelopes.withColumns(
-        {
-            "fault": F.expr(fault),
-            "faulty_text": F.expr("if(array_size(profiles) > 0, NULL, coalesce(document, blank_text))"),
-            "texts": texts,
-        }
-    ).selectExpr(
-        *MESSAGE_KEY, "line_no", "fault", "faulty_text", "posexplode_outer(arrays_zip(profiles, texts)) AS (item_no, item)"
+    items = _screen_documents(messages, fields).selectExpr(
+        *MESSAGE_KEY,
+        "line_no",
+        "reason",
+        "raw_text",
+        "posexplode_outer(arrays_zip(profiles, profile_texts)) AS (item_no, item)",
     )
-    profile = F.col("item.profiles")
-    bad_id = F.when(F.isnull("item.profiles.login.uuid"), "missing_id").when(~has_uuid(profile), "invalid_id")
-    bad_item = F.when(F.isnull("fault") & ~has_uuid(profile), F.coalesce("item.texts", F.lit("null")))
+    is_rejected = F.isnotnull("item_no") & ~_has_uuid(F.col("item.profiles"))
+    bad_id = F.when(F.isnull("item.profiles.login.uuid"), "missing_id").otherwise("invalid_id")
+    profile_text = F.coalesce("item.profile_texts", F.lit("null"))
     return items.select(
         *POSITION,
-        F.coalesce("fault", bad_id).alias("reason"),
-        F.coalesce("faulty_text", bad_item).alias("raw_text"),
+        F.when(is_rejected, bad_id).otherwise(F.col("reason")).alias("reason"),
+        F.when(is_rejected, profile_text).otherwise(F.col("raw_text")).alias("raw_text"),
         *leaves(*fields, root="item.profiles."),
     )
 
 
+def _screen_documents(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Envelopes with `reason` and `raw_text` if they have no profile, and `profile_texts` if one is bad."""
+    payload = utf8_text("msg_value")
+    marked = messages.withColumn("blank_payload", F.when(F.ltrim(payload, F.lit(" \t\r\n")) == "", payload))
+    reason = """CASE WHEN document IS NULL THEN 'empty_message'
+                     WHEN profiles IS NULL THEN 'malformed_document'
+                     WHEN array_size(profiles) = 0 THEN 'no_profiles' END"""
+    texts = element_texts(F.col("document"), RESULTS)
+    return parse_envelopes(marked, *fields, keep_empty=True).withColumns(
+        {
+            "reason": F.expr(reason),
+            "raw_text": F.expr("if(array_size(profiles) > 0, NULL, coalesce(document, blank_payload))"),
+            "profile_texts": F.when(~F.forall("profiles", _has_uuid), texts).otherwise(F.array()),
+        }
+    )
+
+
+def _has_uuid(profile: Column) -> Column:
+    return F.coalesce(is_uuid(profile["login"]["uuid"]), F.lit(False))
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between neighbouring messages of a partition."""
     places = messages.select(*MESSAGE_KEY, "msg_time")
@@ -110,63 +123,6 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def observed_fields(messages: DataFrame) -> DataFrame:
-    """Every path and JSON type that occurs in a profile, at any depth, and whether the schema declares it."""
-    objects = split_documents(messages).select(
-        F.lit(None).cast("string").alias("field_path"),
-        F.explode(untyped_elements(F.col("document"), RESULTS)).alias("value"),
-        F.lit(1).alias("occurrences"),
-        F.col("msg_time").alias("first_seen"),
-        F.col("msg_time").alias("last_seen"),
-    )
-    passes = []
-    # An object that repeats a name is well-formed; as at ingest, its last value counts.
-    with configured(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        while not passes or not objects.isEmpty():
-            visits = pin(_visit_fields(_one_per_shape(objects)))
-            passes.append(visits.drop("value"))
-            objects = visits.where("value IS NOT NULL")
-
-    declared = {".".join(path.split(".")[:depth]) for path in PROFILE_LEAVES.values() for depth in (1, 2, 3)}
-    return (
-        reduce(DataFrame.unionByName, passes)
-        .groupBy("field_path", "json_type")
-        .agg(*_sightings())
-        .withColumn("is_declared", F.col("field_path").isin(sorted(declared)))
-    )
-
-
-def _sightings() -> list[Column]:
-    return [
-        F.sum("occurrences").alias("occurrences"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    ]
-
-
-def _one_per_shape(objects: DataFrame) -> DataFrame:
-    """One example for all objects with the same names and types, so that only a few have to be walked."""
-    return objects.groupBy("field_path", F.schema_of_variant("value")).agg(
-        F.any_value("value").alias("value"), *_sightings()
-    )
-
-
-def _visit_fields(objects: DataFrame) -> DataFrame:
-    """The fields in the next few levels of each object. `value` is set on objects that are still unopened."""
-    json_type = """CASE regexp_extract(schema_of_variant(field.value), '^[A-Z]+', 0)
-        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'STRING' THEN 'string'
-        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
-    children = f"""transform(
-        coalesce(map_entries(try_variant_get(value, '$', 'MAP<STRING, VARIANT>')), array()),
-        field -> struct(concat_ws('.', field_path, field.key) AS field_path, {json_type} AS json_type, field.value AS value)
-    )"""
-    itself = "array(struct(field_path, json_type, CAST(NULL AS VARIANT) AS value))"
-    visits = objects.withColumn("json_type", F.lit(None).cast("string"))
-    for _ in range(_LEVELS_PER_PASS):
-        visits = visits.selectExpr("occurrences", "first_seen", "last_seen", f"inline({itself} || {children})")
-    return visits.where("json_type IS NOT NULL").withColumn("value", F.expr("if(json_type = 'object', value, NULL)"))
-
-
 def leaf_statistics(archive: DataFrame) -> DataFrame:
     """Nulls, blanks, exact distinct values and the longest value of every leaf of nested profiles."""
     paths = ", ".join(f"'{path}'" for path in PROFILE_LEAVES.values())

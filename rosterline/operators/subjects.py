@@ -1,4 +1,4 @@
-"""The rights of the people behind the data: access, rectification and erasure.
+"""Privacy requests: whom they name, what is held about them, and how promptly they are answered.
 
 A request names its subject by account id, by raw email or by both. The keyed table holds emails only as
 pseudonyms, so a request's email is hashed before it is compared.
@@ -7,34 +7,34 @@ pseudonyms, so a request's email is hashed before it is compared.
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.dates import MICROS_PER_DAY, utc_date, utc_midnight
-from rosterline.functions.kernels import edit_lines
-from rosterline.functions.text import pseudonym, utf8_text
-from rosterline.operators.messages import RESULTS, leaves, parse_envelopes, parse_profiles
+from rosterline.functions.dates import micros, utc_date, utc_midnight
+from rosterline.functions.text import pseudonym
+from rosterline.operators.messages import leaves, parse_profiles
 from rosterline.operators.ordered import scan_groups, sum_after, sum_before
-from rosterline.operators.profiles import DERIVED_FROM, derived_columns, pseudonymise
+from rosterline.operators.profiles import pseudonymise
 from rosterline.operators.skew import join_many_to_many, lookup, lookup_each
-from rosterline.schemas import ACCOUNT_COLUMNS, MESSAGE_KEY
-from rosterline.workspace import pin, stage
+from rosterline.workspace import pin
 
 ACCESS = "access"
 ERASURE = "erasure"
 OBJECTION = "objection"
 
-EDIT_COUNTS = ("kept_profiles", "removed_profiles", "dropped_lines")
-CORRECTABLE_COLUMNS = ("first", "last", "email", "phone", "birthday", "city", "state", "country")
-
 
 def requests_of_kind(requests: DataFrame, kind: str) -> DataFrame:
     """The requests of one kind, open or closed, as `request_id`, `id` and raw `email`."""
     return requests.where(F.col("kind") == kind).selectExpr("request_id", "profile_id AS id", "email")
 
 
+def hashed_requests(requests: DataFrame, kind: str) -> DataFrame:
+    """`requests_of_kind` with each email as the keyed table would hold it."""
+    return pseudonymise(requests_of_kind(requests, kind), ["email"])
+
+
 def mark_named(rows: DataFrame, subjects: DataFrame, *, costly: bool = False) -> DataFrame:
     """Add `is_named` and the least `request_id` among the `subjects` that have the row's `id` or its `email`."""
     named = {
@@ -51,13 +51,13 @@ def mark_named(rows: DataFrame, subjects: DataFrame, *, costly: bool = False) ->
 
 def first_request_per_account(accounts: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
     """`id` and least `request_id` of every account that a request of the given kind names."""
-    subjects = pseudonymise(requests_of_kind(requests, kind), ["email"])
+    subjects = hashed_requests(requests, kind)
     return mark_named(accounts.select("id", "email"), subjects).where("is_named").select("id", "request_id")
 
 
 def accounts_named_by(accounts: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
     """One row per request of a kind and account that it names: `request_id` and the account's columns."""
-    subjects = pseudonymise(requests_of_kind(requests, kind), ["email"]).distinct()
+    subjects = hashed_requests(requests, kind).distinct()
     by_id = lookup(subjects.drop("email").dropna(), accounts, "id")
     with_email = subjects.where("email IS NOT NULL").withColumnRenamed("id", "_named_id")
     by_email = join_many_to_many(accounts, with_email, "email").where("NOT id <=> _named_id")
@@ -73,103 +73,11 @@ def unmatched_requests(requests: DataFrame, kind: str, matches: DataFrame) -> Da
 
 def without_subjects(accounts: DataFrame, requests: DataFrame, kind: str = ERASURE) -> DataFrame:
     """The accounts that no request of the given kind names."""
-    subjects = pseudonymise(requests_of_kind(requests, kind), ["email"])
+    subjects = hashed_requests(requests, kind)
     by_email = lookup(accounts, subjects.select("email").distinct(), "email", "left_anti")
     return by_email.join(subjects.select("id").distinct(), "id", "left_anti").select(*accounts.columns)
 
 
-def erase_documents(documents: DataFrame, accounts: DataFrame, requests: DataFrame) -> DataFrame:
-    """The documents whose email no erasure request gives, directly or through the account that it names."""
-    subjects = requests_of_kind(requests, ERASURE)
-    through_accounts = accounts.join(subjects.select("id").distinct(), "id", "left_semi").select("email")
-    erased = subjects.select(pseudonym("email").alias("_email_hash")).union(through_accounts).distinct()
-    hashed = documents.withColumn("_email_hash", pseudonym("email"))
-    return lookup(hashed, stage(erased), "_email_hash", "left_anti").drop("_email_hash")
-
-
-def erase_archive(archive: DataFrame, requests: DataFrame) -> DataFrame:
-    """The nested profiles whose id and raw email no erasure request gives."""
-    marked = mark_named(archive.select("*", *leaves("id")), requests_of_kind(requests, ERASURE))
-    return marked.where("NOT is_named").select(*archive.columns)
-
-
-def plan_message_edits(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """What erasure does to each message. Only ids and emails meet the requests, never the payloads.
-
-    Gives the `EDIT_COUNTS`, the `kept_lines`, which are those that could be checked, and the `removals` as
-    pairs of line and item number.
-    """
-    envelopes = parse_envelopes(messages, "id", "email", keep_empty=True)
-    items = envelopes.withColumn("is_checked", F.isnotnull("profiles")).selectExpr(
-        *MESSAGE_KEY, "line_no", "is_checked", "posexplode_outer(profiles) AS (item_no, profile)"
-    )
-    identities = items.select("*", *leaves("id", "email", root="profile.")).drop("profile")
-    return (
-        mark_named(identities, requests_of_kind(requests, ERASURE), costly=True)
-        .groupBy(*MESSAGE_KEY)
-        .agg(
-            F.expr("int(count(item_no) - count_if(is_named)) AS kept_profiles"),
-            F.expr("int(count_if(is_named)) AS removed_profiles"),
-            F.expr("int(count(line_no) - count_if(is_checked)) AS dropped_lines"),
-            F.expr("sort_array(collect_set(if(is_checked, line_no, NULL))) AS kept_lines"),
-            F.expr("collect_list(if(is_named, array(line_no, item_no), NULL)) AS removals"),
-        )
-    )
-
-
-def apply_message_edits(messages: DataFrame, edits: DataFrame) -> DataFrame:
-    """The messages with their values edited as `plan_message_edits` says."""
-    # Python sees only the payloads that lose a profile.
-    cut = F.udf(partial(edit_lines, field=RESULTS), "string", useArrow=True)
-    edited = cut(F.expr("if(removed_profiles > 0, payload, NULL)"), "kept_lines", "removals")
-    whole_lines = F.expr(r"array_join(transform(kept_lines, n -> lines[n]), '\n')")
-    return (
-        messages.join(edits, list(MESSAGE_KEY))
-        .withColumn("payload", utf8_text("msg_value"))
-        .withColumn("lines", F.expr(r"if(removed_profiles > 0, NULL, split(payload, '\n'))"))
-        .withColumn("msg_value", F.when(F.isnotnull("payload"), F.coalesce(edited, whole_lines)).cast("binary"))
-        .select(*messages.columns)
-    )
-
-
-def rectify(accounts: DataFrame, corrections: DataFrame, as_of: date | None) -> DataFrame:
-    """The accounts with each column's latest corrected value, and `is_corrected` if any correction names them.
-
-    A derived column is rebuilt only when one of its inputs got a value.
-    """
-    latest = [
-        F.expr(f"max_by({name}, if({name} IS NULL, NULL, struct(submitted_at, correction_id))) AS {name}")
-        for name in CORRECTABLE_COLUMNS
-    ]
-    fixes = pseudonymise(corrections.groupBy(F.col("profile_id").alias("id")).agg(*latest))
-    rebuilt = {
-        name: F.when(F.isnull(F.coalesce(*(f"_fix.{source}" for source in DERIVED_FROM[name]))), F.col(name)).otherwise(value)
-        for name, value in derived_columns(as_of).items()
-    }
-    return (
-        accounts.join(fixes.select("id", F.struct(*CORRECTABLE_COLUMNS).alias("_fix")), "id", "left")
-        .withColumns({name: F.coalesce(f"_fix.{name}", name) for name in CORRECTABLE_COLUMNS})
-        .withColumns(rebuilt)
-        .selectExpr(*accounts.columns, "_fix IS NOT NULL AS is_corrected")
-    )
-
-
-def apply_duties(
-    accounts: DataFrame, requests: DataFrame, corrections: DataFrame, is_retained: Column, as_of: date | None
-) -> DataFrame:
-    """Erasure, retention and rectification in one pass, in that order of precedence.
-
-    Every account gets an `outcome`: erased, expired, corrected or kept. The first two keep only their id.
-    Erasure and `is_retained` are judged on the stored values, before any correction.
-    """
-    subjects = pseudonymise(requests_of_kind(requests, ERASURE), ["email"])
-    judged = mark_named(accounts, subjects).withColumn("is_retained", is_retained)
-    outcome = """CASE WHEN is_named THEN 'erased' WHEN NOT is_retained THEN 'expired'
-                      WHEN is_corrected THEN 'corrected' ELSE 'kept' END AS outcome"""
-    values = [f"if(is_retained AND NOT is_named, {name}, NULL) AS {name}" for name in ACCOUNT_COLUMNS[1:]]
-    return rectify(judged, corrections, as_of).selectExpr("id", outcome, *values)
-
-
 def count_subject_records(
     requests: DataFrame, accounts: DataFrame, documents: DataFrame, archive: DataFrame, messages: DataFrame
 ) -> DataFrame:
@@ -224,15 +132,14 @@ def response_times(requests: DataFrame, as_of: date, deadline: timedelta) -> Dat
         )
         .count()
     )
-    # The middle durations are those with no more than half of the group on either side.
     count = F.col("count")
-    ranked = scan_groups(
-        durations, ["received_month", "kind", "is_closed"], ["micros"], shorter=sum_before(count), longer=sum_after(count)
-    )
+    group = ["received_month", "kind", "is_closed"]
+    ranked = scan_groups(durations, group, ["micros"], shorter=sum_before(count), longer=sum_after(count))
+    # The one or two middle durations are those with no more than half of the group on either side.
     is_middle = "is_closed AND abs(shorter - longer) <= count"
     return ranked.groupBy("received_month", "kind").agg(
         F.expr("sum(count) AS requests"),
         F.expr("sum(if(is_closed, 0, count)) AS still_open"),
-        F.expr(f"sum(if(micros > {deadline // timedelta(microseconds=1)}L, count, 0)) AS overdue"),
-        F.expr(f"avg(micros) FILTER (WHERE {is_middle}) / {MICROS_PER_DAY}L AS median_days"),
+        F.expr(f"sum(if(micros > {micros(deadline)}L, count, 0)) AS overdue"),
+        F.expr(f"avg(micros) FILTER (WHERE {is_middle}) / {micros(timedelta(days=1))}L AS median_days"),
     )

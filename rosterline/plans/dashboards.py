@@ -61,7 +61,8 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the documents of every email domain, the most common first."""
-    return summaries.domain_counts(read_table(spark, data_dir, "user_collection")).orderBy(F.desc("count"), "email_domain")
+    counts = summaries.domain_counts(read_table(spark, data_dir, "user_collection"))
+    return counts.orderBy(F.desc("count"), "email_domain")
 
 
 def email_domain_share(spark: SparkSession, data_dir: str) -> DataFrame:

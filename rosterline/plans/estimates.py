@@ -25,7 +25,9 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str, *, output: str | No
     return sketches.rolling_reach(publish_table(daily, output_folder(spark, output, "reach")), days)
 
 
-def approx_age_quantiles(spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def approx_age_quantiles(
+    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (10, 25, 50, 75, 90)
+) -> DataFrame:
     """Estimate each country's median age and spread, which absurd ages distort less than the mean."""
     return sketches.age_quantiles(read_table(spark, data_dir, "user_collection"), percents)
 

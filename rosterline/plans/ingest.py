@@ -62,7 +62,9 @@ def stream_fanout(spark: SparkSession, data_dir: str, *, output: str | None = No
     return stored.select("sink", "id", "nationality", "country", "email", "age")
 
 
-def keyed_upsert_sink(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def keyed_upsert_sink(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Stream pseudonymised profiles into a copy of the keyed table; per id, the last in the log wins."""
     folder = output_folder(spark, output, "accounts")
     accounts = account_table(spark, f"{folder}/accounts")
@@ -104,7 +106,8 @@ def stream_checkpoint_resume(
     folder = output_folder(spark, output, "restart")
     topic = FolderTopic(spark, f"{folder}/topic")
     accounts = account_table(spark, f"{folder}/accounts")
-    collection = FolderTable(spark, f"{folder}/collection", f"{DOCUMENT_SCHEMA}, {POSITION_SCHEMA}, id STRING, run_no INT")
+    traceable_documents = f"{DOCUMENT_SCHEMA}, {POSITION_SCHEMA}, id STRING, run_no INT"
+    collection = FolderTable(spark, f"{folder}/collection", traceable_documents)
     feeds = [account_feed(accounts, as_of), collection_feed(collection, keep=(*POSITION, "id", "run_no"))]
 
     def run(run_no: int) -> None:
@@ -123,7 +126,9 @@ def stream_checkpoint_resume(
     return stored.join(current, list(POSITION), "left").fillna({"is_current": False})
 
 
-def ingest_quarantine(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def ingest_quarantine(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Sort the stream into accepted profiles and a quarantine, and list each reject's place and reason."""
     folder = output_folder(spark, output, "screening")
     accepted = record_table(spark, f"{folder}/accepted")

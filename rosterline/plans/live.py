@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from rosterline.schemas import POSITION, POSITION_SCHEMA
 from rosterline.sources.stores import FolderTable, KeyedTable
 from rosterline.sources.tables import message_log, read_table, stream_table
 from rosterline.streaming.batches import live_table, read_live, start_upserts
-from rosterline.streaming.summaries import sliding_arrivals, start_country_census, start_dashboard, start_producer_sessions
+from rosterline.streaming.sessions import session_table, start_producer_sessions
+from rosterline.streaming.summaries import sliding_arrivals, start_country_census, start_dashboard
 
 
 def stream_running_summary(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -66,12 +69,11 @@ def stream_current_user_summary(spark: SparkSession, data_dir: str, *, output: s
 
 
 def stream_producer_sessions(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, gap: str = "5 minutes"
+    spark: SparkSession, data_dir: str, *, output: str | None = None, gap_minutes: float = 5
 ) -> DataFrame:
-    """Keep each producer's stretches of activity. A silence longer than `gap` between two is an outage."""
-    folder = output_folder(spark, output, "sessions")
-    schema = "producer STRING, first_time TIMESTAMP, last_time TIMESTAMP, messages BIGINT, payload_bytes BIGINT"
-    sessions = FolderTable(spark, f"{folder}/sessions", schema)
+    """Keep each producer's stretches of activity. A silence of more than `gap_minutes` is an outage."""
+    checkpoint = f"{output_folder(spark, output, 'sessions')}/checkpoint"
+    sessions = session_table(spark, f"{checkpoint}/sessions")
     messages = stream_table(spark, data_dir, "profile_messages")
-    start_producer_sessions(messages, sessions, f"{folder}/checkpoint", gap).awaitTermination()
-    return sessions.read()
+    start_producer_sessions(messages, sessions, checkpoint, timedelta(minutes=gap_minutes)).awaitTermination()
+    return read_live(sessions)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterline.operators.messages import leaves
 from rosterline.operators.packing import MAX_WAIT, MESSAGE_SIZE, archive_envelope, pack_archive, pack_responses
@@ -60,7 +59,7 @@ def pack_messages(
     """Replay the archive onto a topic in export order, `size` envelopes to a message, and list the messages."""
     archive = read_table(spark, data_dir, "profile_archive")
     target = FolderTopic(spark, output_folder(spark, output, "topic"), topic)
-    target.publish(pack_archive(archive, F.lit(key), size))
+    target.publish(pack_archive(archive, key, size))
     return target.read_with_headers().selectExpr(
         "bigint(headers.message_no) AS message_no",
         "bigint(headers.first_id) AS first_archive_id",

@@ -97,7 +97,8 @@ def hash_contact_fields(spark: SparkSession, data_dir: str, *, salt: str = "hand
 
 def age_from_birth_date(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Give each archived profile's age on a day, by the keyed table's 365-day rule and by the calendar."""
-    births = read_table(spark, data_dir, "profile_archive").select("archive_id", readable_date("dob.date").alias("birth_date"))
+    archive = read_table(spark, data_dir, "profile_archive")
+    births = archive.select("archive_id", readable_date("dob.date").alias("birth_date"))
     birth = F.col("birth_date")
     return births.withColumns({"age_days365": age_by_days(birth, as_of), "age_calendar": age_by_calendar(birth, as_of)})
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.functions.dates import utc_date
 from rosterline.operators import quality
+from rosterline.operators.drift import observed_fields
 from rosterline.sources.tables import read_messages, read_table
 
 
@@ -21,7 +22,7 @@ def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that really arrive, since when, and whether the schema knows them."""
-    return quality.observed_fields(read_messages(spark, data_dir))
+    return observed_fields(read_messages(spark, data_dir))
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

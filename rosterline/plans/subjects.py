@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.operators import subjects
+from rosterline.operators import erasure, rectification, subjects
 from rosterline.operators.protection import registered_within
 from rosterline.plans.defaults import AS_OF, RETENTION_DAYS, output_folder
 from rosterline.schemas import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, MESSAGE_KEY
@@ -32,7 +32,7 @@ def subject_rectification(
 ) -> DataFrame:
     """Write the keyed table with each field's latest correction applied and derived columns rebuilt."""
     accounts = read_table(spark, data_dir, "user_profiles")
-    corrected = subjects.rectify(accounts, read_table(spark, data_dir, "profile_corrections"), as_of)
+    corrected = rectification.rectify(accounts, read_table(spark, data_dir, "profile_corrections"), as_of)
     return publish_table(corrected.select(*ACCOUNT_COLUMNS), output_folder(spark, output, "accounts"))
 
 
@@ -52,7 +52,7 @@ def subject_erasure(spark: SparkSession, data_dir: str, *, output: str | None =
 
 def collection_erasure(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the collection without erased people, finding their emails through the keyed table if need be."""
-    remaining = subjects.erase_documents(
+    remaining = erasure.erase_documents(
         read_table(spark, data_dir, "user_collection"),
         read_table(spark, data_dir, "user_profiles"),
         read_table(spark, data_dir, "subject_requests"),
@@ -63,7 +63,7 @@ def collection_erasure(spark: SparkSession, data_dir: str, *, output: str | None
 def archive_erasure(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the archive without erased people, so that no backfill brings them back; list what remains."""
     archive = read_table(spark, data_dir, "profile_archive")
-    remaining = subjects.erase_archive(archive, read_table(spark, data_dir, "subject_requests"))
+    remaining = erasure.erase_archive(archive, read_table(spark, data_dir, "subject_requests"))
     return publish_table(remaining, output_folder(spark, output, "archive")).selectExpr(
         "archive_id", "login.uuid AS id", "email"
     )
@@ -75,10 +75,10 @@ def message_log_erasure(spark: SparkSession, data_dir: str, *, output: str | Non
     Keys, offsets, times and everyone else's profiles stay, so the cleaned log can still be replayed.
     """
     messages = read_messages(spark, data_dir)
-    edits = pin(subjects.plan_message_edits(messages, read_table(spark, data_dir, "subject_requests")))
-    cleaned = publish_table(subjects.apply_message_edits(messages, edits), output_folder(spark, output, "log"))
+    edits = pin(erasure.plan_message_edits(messages, read_table(spark, data_dir, "subject_requests")))
+    cleaned = publish_table(erasure.apply_message_edits(messages, edits), output_folder(spark, output, "log"))
     return cleaned.join(edits, list(MESSAGE_KEY)).selectExpr(
-        *MESSAGE_KEY, *subjects.EDIT_COUNTS, "string(msg_value) AS payload"
+        *MESSAGE_KEY, *erasure.EDIT_COUNTS, "string(msg_value) AS payload"
     )
 
 
@@ -97,7 +97,12 @@ def stream_erasure_suppression(
 
 
 def privacy_maintenance_run(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF, retention_days: int = RETENTION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Erase, expire and correct accounts in one scheduled run, and give every account's outcome.
 
@@ -105,7 +110,7 @@ def privacy_maintenance_run(
     """
     folder = output_folder(spark, output, "maintenance")
     outcomes = stage(
-        subjects.apply_duties(
+        rectification.apply_duties(
             read_table(spark, data_dir, "user_profiles"),
             read_table(spark, data_dir, "subject_requests"),
             read_table(spark, data_dir, "profile_corrections"),
@@ -130,6 +135,8 @@ def subject_data_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_deadline_report(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, deadline_days: int = 30) -> DataFrame:
+def request_deadline_report(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, deadline_days: int = 30
+) -> DataFrame:
     """Show per month and kind how many requests are open or overdue, and the median days to close one."""
     return subjects.response_times(read_table(spark, data_dir, "subject_requests"), as_of, timedelta(deadline_days))

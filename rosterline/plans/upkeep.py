@@ -53,10 +53,13 @@ def archive_backfill_merge(
 ) -> DataFrame:
     """Write the keyed table with the archived accounts that it lacks. Stored rows are newer, and stay."""
     accounts, archive = read_table(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "profile_archive")
-    return publish_table(maintenance.backfill_accounts(accounts, archive, as_of), output_folder(spark, output, "accounts"))
+    merged = maintenance.backfill_accounts(accounts, archive, as_of)
+    return publish_table(merged, output_folder(spark, output, "accounts"))
 
 
-def refresh_stored_ages(spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def refresh_stored_ages(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Write the keyed table with ages brought up to `as_of`, and list each account's old and new age."""
     accounts = read_table(spark, data_dir, "user_profiles")
     refreshed = maintenance.refresh_ages(accounts.withColumn("old_age", F.col("age")), as_of)
@@ -69,7 +72,8 @@ def recover_skipped_profiles(spark: SparkSession, data_dir: str, *, output: str
 
     Profiles that an earlier run recovered into the same folder are not added again.
     """
-    skipped = maintenance.skipped_documents(read_messages(spark, data_dir), read_table(spark, data_dir, "user_profiles"))
+    accounts = read_table(spark, data_dir, "user_profiles")
+    skipped = maintenance.skipped_documents(read_messages(spark, data_dir), accounts)
     recovered = FolderTable(spark, output_folder(spark, output, "recovered"), skipped.schema)
     if recovered.batch_count():
         skipped = skipped.join(recovered.read().select(*POSITION), list(POSITION), "left_anti")

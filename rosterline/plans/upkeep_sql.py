@@ -1,6 +1,14 @@
 """What the jobs in `upkeep` return with their default settings, as DuckDB SQL."""
 
-from rosterline.plans.shared_sql import ACCOUNT, POSITION, WITH_TOPIC, account_records, age_on, json_integer, strict_json
+from rosterline.plans.shared_sql import (
+    ACCOUNT,
+    POSITION,
+    WITH_TOPIC,
+    account_records,
+    age_on,
+    json_integer,
+    strict_json,
+)
 from rosterline.schemas import PROFILE_LEAVES
 
 _WITH_BACKUP = f"""

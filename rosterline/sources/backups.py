@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterline.functions.json import parse_object
+from rosterline.functions.json import parse_object, without_line_feeds
 from rosterline.schemas import DOCUMENT_FIELD_SCHEMA, DOCUMENT_FIELDS
 
 
@@ -38,9 +38,7 @@ def project_backup(lines: DataFrame, fields: str = DOCUMENT_FIELD_SCHEMA) -> Dat
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the non-null values of `doc` to a new folder of text files."""
-    # JSON makes no difference between the two line-break characters, and only one of them ends a line here.
-    on_one_line = F.replace("doc", F.lit("\n"), F.lit("\r"))
-    lines.where("doc IS NOT NULL").select(on_one_line).write.text(path, lineSep="\n")
+    lines.where("doc IS NOT NULL").select(without_line_feeds(F.col("doc"))).write.text(path, lineSep="\n")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

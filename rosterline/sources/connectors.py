@@ -73,6 +73,6 @@ class Console:
         """The console is always there."""
 
     def write(self, rows: DataFrame, batch: str) -> bool:
-        print(f"Batch {batch}")
+        print(f"Batch {batch}: {rows.count()} rows")
         rows.show(self.rows)
         return True

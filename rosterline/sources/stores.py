@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterline.operators.ordered import latest_by_key
@@ -175,10 +175,15 @@ class KeyedTable(FolderTable):
             self.purge(VERSIONS_FOR_READERS)
         return written
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or `only` of the keys in another DataFrame."""
+    def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current row of every key, or `only` of the keys in another DataFrame.
+
+        `where` reaches the scan. It must hold for a key's current row whenever it holds for an earlier one.
+        """
         batches = self._batches()
         rows = self.spark.read.schema(self.schema).parquet(*map(self._folder.child, batches))
+        if where is not None:
+            rows = rows.where(where)
         if only is not None:
             rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
         if len(batches) > 1:
@@ -228,6 +233,6 @@ def record_table(spark: SparkSession, path: str) -> FolderTable:
     return FolderTable(spark, path, f"{POSITION_SCHEMA}, {ACCOUNT_SCHEMA}")
 
 
-def collection_table(spark: SparkSession, path: str) -> FolderTable:
-    """The append-only analytics collection."""
-    return FolderTable(spark, path, DOCUMENT_SCHEMA)
+def collection_table(spark: SparkSession, path: str, minimised: bool = False) -> FolderTable:
+    """The append-only analytics collection. A `minimised` one stores `email_domain` and never the email."""
+    return FolderTable(spark, path, DOCUMENT_SCHEMA.replace("email", "email_domain") if minimised else DOCUMENT_SCHEMA)

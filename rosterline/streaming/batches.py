@@ -73,7 +73,7 @@ def start_appends(stream: DataFrame, sink: Sink, checkpoint: str, every: str | N
 
 
 def live_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-    """A table for `start_upserts`, in which a later batch replaces an earlier one. It serves one checkpoint."""
+    """A keyed table in which a later batch replaces the rows of an earlier one. It serves one checkpoint."""
     return KeyedTable(spark, path, f"{schema}, {_BATCH_NO} BIGINT", keys, [_BATCH_NO])
 
 
@@ -90,13 +90,18 @@ def start_upserts(
     """
 
     def upsert(changed: DataFrame, batch: Batch) -> None:
-        if not table.write(finish(changed).withColumn(_BATCH_NO, F.lit(batch.number)), batch.label):
+        if not write_live(table, finish(changed), batch):
             advance_state(changed)
 
     table.create()
     return start_batches(aggregated, upsert, checkpoint, every, "update")
 
 
+def write_live(table: KeyedTable, rows: DataFrame, batch: Batch) -> bool:
+    """Upsert one batch into a `live_table`. False if it was there already."""
+    return table.write(rows.withColumn(_BATCH_NO, F.lit(batch.number)), batch.label)
+
+
 def read_live(table: KeyedTable) -> DataFrame:
     """The current rows of a `live_table`, without its bookkeeping."""
     return table.read().drop(_BATCH_NO, DELETED)

@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterline.operators.messages import parse_profiles
 from rosterline.operators.profiles import ACCOUNT_FIELDS, as_documents, curate, current_profiles
 from rosterline.operators.quality import screen_messages
+from rosterline.operators.summaries import with_domain
 from rosterline.schemas import DOCUMENT_FIELDS, POSITION, POSITION_SCHEMA, column_names
 from rosterline.sources.stores import Sink
-from rosterline.streaming.batches import Batch, start_batches
+from rosterline.streaming.batches import Batch, advance_state, start_batches
 from rosterline.workspace import cached
 
 REJECT_SCHEMA = f"{POSITION_SCHEMA}, reason STRING, raw_text STRING"
@@ -37,8 +38,8 @@ def account_feed(sink: Sink, as_of: date | None = None) -> Feed:
 
 
 def collection_feed(sink: Sink, keep: Sequence[str] = POSITION) -> Feed:
-    """One analytics document per profile, and the columns in `keep` for a sink that declares them."""
-    return Feed("collection", DOCUMENT_FIELDS, lambda profiles: as_documents(profiles, keep), sink)
+    """One analytics document per profile, with `email_domain` and `keep` for a sink that declares them."""
+    return Feed("collection", DOCUMENT_FIELDS, lambda profiles: with_domain(as_documents(profiles, keep)), sink)
 
 
 def preview_feed(sink: Sink, as_of: date | None = None) -> Feed:
@@ -46,7 +47,9 @@ def preview_feed(sink: Sink, as_of: date | None = None) -> Feed:
     return Feed("preview", ACCOUNT_FIELDS, lambda profiles: curate(profiles, as_of), sink)
 
 
-def start_ingest(messages: DataFrame, feeds: Sequence[Feed], checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    messages: DataFrame, feeds: Sequence[Feed], checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Create the sinks if they are absent and write every batch of profiles to all of them.
 
     A batch counts as done only when every sink has it. If one fails the query stops with its error, and
@@ -56,8 +59,9 @@ def start_ingest(messages: DataFrame, feeds: Sequence[Feed], checkpoint: str, ev
 
     def fan_out(profiles: DataFrame, batch: Batch) -> None:
         with cached(profiles) if len(feeds) > 1 else nullcontext():
-            for feed in feeds:
-                feed.sink.write(feed.shape(profiles), batch.label)
+            written = [feed.sink.write(feed.shape(profiles), batch.label) for feed in feeds]
+        if not any(written):
+            advance_state(profiles)
 
     for feed in feeds:
         feed.sink.create()

@@ -59,7 +59,12 @@ class SuppressingStore:
         self.suppressed = FolderTable(spark, f"{path}/suppressed", "id STRING, email STRING")
 
     def start(
-        self, messages: DataFrame, requests: DataFrame, checkpoint: str, as_of: date | None = None, every: str | None = None
+        self,
+        messages: DataFrame,
+        requests: DataFrame,
+        checkpoint: str,
+        as_of: date | None = None,
+        every: str | None = None,
     ) -> StreamingQuery:
         """Ingest profiles and apply erasure requests, each as they come."""
         profiles = with_account_id(parse_profiles(messages, *ACCOUNT_FIELDS)).drop("msg_time")
@@ -78,10 +83,11 @@ class SuppressingStore:
 
     def _apply(self, arrivals: DataFrame, batch: Batch, as_of: date | None) -> None:
         marked = arrivals.withColumn("is_request", F.isnotnull("request_id"))
-        with cached(latest_by_key(marked, ["id", "email", "is_request"], POSITION), measured=True) as distinct:
-            profiles = distinct.where("NOT is_request")
-            aliases = pseudonymise(profiles.select("id", "email").dropna(), ["email"])
-            erasures = pseudonymise(distinct.where("is_request").select("id", "email"), ["email"])
+        distinct = latest_by_key(marked, ["id", "email", "is_request"], POSITION)
+        profiles = distinct.where("NOT is_request")
+        aliases = pseudonymise(profiles.select("id", "email").dropna(), ["email"])
+        erasures = pseudonymise(distinct.where("is_request").select("id", "email"), ["email"])
+        with cached(distinct), cached(erasures, measured=True):
             # The list goes first, so that a batch which stops half way has stored nothing that it forbids.
             self.suppressed.write(self._entries_for(erasures, aliases), batch.label)
             deletions = self.suppressed.read_batch(batch.label).select("id", F.lit(True).alias(DELETED)).dropna()

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterline.functions.text import email_domain, utf8_text
+from rosterline.functions.text import email_domain
 from rosterline.operators.messages import parse_profiles
 from rosterline.operators.profiles import current_profiles
 from rosterline.operators.sketches import fold_into_counters
 from rosterline.operators.summaries import TOTALS, add_up, age_totals, panel_totals, panels, summarise_by
 from rosterline.schemas import DOCUMENT_FIELDS
-from rosterline.session import configured
 from rosterline.sources.stores import VERSIONS_FOR_READERS, FolderTable, KeyedTable
-from rosterline.streaming.batches import Batch, advance_state, start_batches, start_upserts
+from rosterline.streaming.batches import Batch, start_batches, start_upserts
 from rosterline.workspace import cached
 
 
@@ -79,37 +78,6 @@ def start_country_census(
     return start_batches(parse_profiles(messages, "id", "country", "age"), update, checkpoint, every)
 
 
-def start_producer_sessions(
-    messages: DataFrame, table: FolderTable, checkpoint: str, gap: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep in `table` each producer's stretches of messages that are at most `gap` apart.
-
-    A late message can join two sessions, so every batch replaces the table.
-    """
-    sessions = (
-        messages.where("msg_key IS NOT NULL")
-        .select(utf8_text("msg_key").alias("producer"), "msg_time", F.octet_length("msg_value").alias("size"))
-        .groupBy("producer", F.session_window("msg_time", gap))
-        .agg(
-            F.min("msg_time").alias("first_time"),
-            F.max("msg_time").alias("last_time"),
-            F.count("*").alias("messages"),
-            F.sum(F.zeroifnull("size")).alias("payload_bytes"),
-        )
-    )
-
-    def replace(rows: DataFrame, batch: Batch) -> None:
-        if not table.replace(rows, batch.label):
-            advance_state(rows)
-        table.purge(VERSIONS_FOR_READERS)
-
-    table.create()
-    # Merging sessions inside each task first keeps a busy producer's messages out of the shuffle.
-    pre_merge = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    with configured(messages.sparkSession, pre_merge):
-        return start_batches(sessions, replace, checkpoint, every, "complete")
-
-
 def start_domain_counters(
     messages: DataFrame, counters: FolderTable, checkpoint: str, capacity: int, every: str | None = None
 ) -> StreamingQuery:

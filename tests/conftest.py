@@ -9,7 +9,7 @@ from rosterline.schemas import TABLE_SCHEMAS
 from rosterline.session import EDGES_PER_TASK, MIN_CROWDED_ROWS, build_session, configured
 from tests.made_up import OddTables, add_rows
 
-pytest.register_assert_rewrite("tests.support")
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_CROWDED_ROWS: "4", EDGES_PER_TASK: "12"}
 
 
 @pytest.fixture(scope="session")
@@ -18,12 +18,14 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.driver.memory": "2g",
-        # Thousands of tiny jobs finish before the optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs: let them share generated code, and keep checkpoint bookkeeping short.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -31,8 +33,7 @@ def spark():
 @pytest.fixture
 def as_if_large(spark):
     """Make a few rows take the paths that very many would: no broadcasts, salted keys, sliced groups."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_CROWDED_ROWS: "4", EDGES_PER_TASK: "12"}
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

@@ -26,26 +26,40 @@ COUNTRIES = ["Veld", "Veld", "Veld", "VELD", " veld ", "Ávra", "ÁVRA", "ávra"
 NATIONALITIES = ["QM", "QM", "QM", "qm", "QM ", "XA", "XB", "", None]
 AGES = [-3, 0, 9, 10, 31, 33, 34, 38, 47, 110, 999, 2**31 - 1, None]
 ODD_EMAILS = ["", "nobody", "a@", "@b", "a@b@c", "UP@Mail.example", " pad@mail.example ", "é@ü.example", None]
-ODD_IDS = ["", " ", "not-a-uuid", "0" * 8 + "-0000-4000-8000-" + "A" * 12, "0" * 8 + "-0000-4000-8000-" + "a" * 12 + "\n"]
-DATES = [
-    "1994-02-05T10:00:00.000Z", "1994-02-01T23:59:59+14:00", "1994-02-02", "2000-02-29T00:00:00Z", "2014-02-03x",
-    "2014-02-02T23:59:59Z", "2020-12-31", "2020-12-01", "2024-06-01", "2031-01-01", "1900-01-01", "0001-01-01",
-    "1582-10-10", "2023-02-29", "2020-1-1", "2020-01-1 ", " 2020-01-01", "0000-00-00", "01/02/1990", "", "unknown", None,
+ODD_IDS = [
+    "", " ", "not-a-uuid", "0" * 8 + "-0000-4000-8000-" + "A" * 12, "0" * 8 + "-0000-4000-8000-" + "a" * 12 + "\n"
 ]
+READABLE_DATES = ["1994-02-05T10:00:00.000Z", "1994-02-01T23:59:59+14:00", "1994-02-02", "2000-02-29T00:00:00Z"]
+LIMIT_DATES = ["2014-02-03x", "2014-02-02T23:59:59Z", "2020-12-31", "2020-12-01"]
+FAR_DATES = ["2024-06-01", "2031-01-01", "1900-01-01", "0001-01-01", "1582-10-10"]
+BAD_DATES = ["2023-02-29", "2020-1-1", "2020-01-1 ", " 2020-01-01", "0000-00-00", "01/02/1990", "", "unknown", None]
+DATES = READABLE_DATES + LIMIT_DATES + FAR_DATES + BAD_DATES
 
 # Lines that are no envelope, or an unusual one.
 ODD_LINES = [
-    "", "  \t\r", "\x0b", "null", "503", '"text"', "[]", "{}", "<html>down</html>", '{"error": "busy"}',
-    '{"results": null}', '{"results": []}', '{"results": "none"}', '{"results": {"email": "x@y"}}',
-    '{"results": [null]}', '{"Results": [{"email": "x@y"}]}', '[{"results": [{"email": "x@y"}]}]',
-    '{"results": [{"email": "x@y"}]} trailing', '{"results": [{"email": "x@y"}]}{"results": []}',
-    '{"results": [{"email": "x@y"}]},{"_seal":1}]', '{"results": [{"email": "x@y"}],}', '{"results": [{"email": "x@y"}]',
-    '{}],"sealed":[{"_seal":1},{"results": [{}]}', '{}],"sealed":[{"_seal":1},{"results": [{}]},{"_seal":1}]}',
-    '{"results": [ull]}', '{"results": [{"dob": {"age": tru}, "email": "x@y"}]}',
-    "{'results': [{'email': 'x@y'}]}", '{"results": [{"email": "x@y", "score": NaN}]}', '{"results": [{"email": "x\\qy"}]}',
+    *("", "  \t\r", "\x0b", "null", "503", '"text"', "[]", "{}", "<html>down</html>", '{"error": "busy"}'),
+    '{"results": null}',
+    '{"results": []}',
+    '{"results": "none"}',
+    '{"results": {"email": "x@y"}}',
+    '{"results": [null]}',
+    '{"Results": [{"email": "x@y"}]}',
+    '[{"results": [{"email": "x@y"}]}]',
+    '{"results": [{"email": "x@y"}]} trailing',
+    '{"results": [{"email": "x@y"}]}{"results": []}',
+    '{"results": [{"email": "x@y"}]},{"_seal":1}]',
+    '{"results": [{"email": "x@y"}],}',
+    '{"results": [{"email": "x@y"}]',
+    '{}],"sealed":[{"_seal":1},{"results": [{}]}',
+    '{}],"sealed":[{"_seal":1},{"results": [{}]},{"_seal":1}]}',
+    '{"results": [ull]}',
+    '{"results": [{"dob": {"age": tru}, "email": "x@y"}]}',
+    "{'results': [{'email': 'x@y'}]}",
+    '{"results": [{"email": "x@y", "score": NaN}]}',
+    '{"results": [{"email": "x\\qy"}]}',
     '{"results": [7, {"email": "x@y", "dob": {"age": 41.0}}, "{\\"email\\": \\"inner@y\\"}", [{"nat": "XA"}], true]}',
-    ' {"_seal": "x", "results": [{"Email": "x@y", "login": "flat", "dob": [1], "location": {"street": 4, "city": 12}}]} ',
-    '{"results": [{"a": {"b": {"c": {"d": {"e": {"f": {"g": 1.5, "h": [{"i": 1}], "j": {}}}}}}}, "": false, "x.y": 1}]}',
+    ' {"_seal": "x", "results": [{"Email": "x", "login": "flat", "dob": [1], "location": {"street": 4, "city": 1}}]} ',
+    '{"results": [{"a": {"b": {"c": {"d": {"e": {"f": {"g": 1.5, "h": [{"i": 1}], "j": {}}}}}}}, "": true, "x.y": 1}]}',
 ]
 
 
@@ -53,7 +67,9 @@ def sha256(text: str | None) -> str | None:
     return None if text is None else hashlib.sha256(text.encode()).hexdigest()
 
 
-def message(offset: int, *lines: str | list, partition: int = 0, key: bytes | None = b"poller", seconds: float = 0) -> dict:
+def message(
+    offset: int, *lines: str | list, partition: int = 0, key: bytes | None = b"poller", seconds: float = 0
+) -> dict:
     """A message whose lines are given as text, or as the list of profiles of an envelope."""
     text = "\n".join(line if isinstance(line, str) else json.dumps({"results": line}) for line in lines)
     return {
@@ -66,7 +82,9 @@ def message(offset: int, *lines: str | list, partition: int = 0, key: bytes | No
     }
 
 
-def person(account_id: str | None, email: str | None = None, country: str | None = None, age: int | None = None) -> dict:
+def person(
+    account_id: str | None, email: str | None = None, country: str | None = None, age: int | None = None
+) -> dict:
     """A nested profile with only the fields that most tests need."""
     return {"login": {"uuid": account_id}, "email": email, "location": {"country": country}, "dob": {"age": age}}
 
@@ -90,7 +108,9 @@ class OddTables:
         self.ids = [str(uuid.UUID(int=self.random.getrandbits(128))) for _ in range(150)] + ODD_IDS
         self.emails = [f"user{n}@mail{n % 9}.example" for n in range(120)] + ODD_EMAILS
         seconds = [1643673599, 1643673600, 1675209599, 1675209600, 1610000000, 1650000000, 1700000000, 2**32 - 1]
-        self.doc_ids = [f"{self.pick(seconds):08x}{n:016x}" for n in range(300)] + ["", "6553F100", "zz53f100ab", "-553f100"]
+        self.doc_ids = [
+            f"{self.pick(seconds):08x}{n:016x}" for n in range(300)
+        ] + ["", "6553F100", "zz53f100ab", "-553f100"]
 
     def all(self) -> dict[str, list[dict]]:
         return {table: getattr(self, table)() for table in TABLE_SCHEMAS}
@@ -102,7 +122,9 @@ class OddTables:
     def instant(self) -> datetime:
         """Times that often tie, and often lie on or next to the edge of a day, a window or a session."""
         day = self.pick([0, 1, 2, 6, 7, 14, 15, 15, 15, 30])
-        return NEW_YEAR + timedelta(days=day, minutes=5 * self.random.randrange(-3, 14), microseconds=self.pick([0, 0, 0, 1, -1]))
+        return NEW_YEAR + timedelta(
+            days=day, minutes=5 * self.random.randrange(-3, 14), microseconds=self.pick([0, 0, 0, 1, -1])
+        )
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         rows = rows + [self.crowded(rows) for _ in range(len(rows) // 4)]
@@ -120,10 +142,14 @@ class OddTables:
                 "state": pick(["Vale", None]),
                 "country": pick(COUNTRIES),
                 "postcode": pick(["AB1 2CD", "00417", "  ", None]),
-                "coordinates": {"latitude": pick(["1.5", "-90", "n/a", "4,2"]), "longitude": pick(["180", "3.25", "181"])},
+                "coordinates": {
+                    "latitude": pick(["1.5", "-90", "n/a", "4,2"]), "longitude": pick(["180", "3.25", "181"])
+                },
             },
             "email": self.crowded(self.emails),
-            "login": {"uuid": self.crowded([*self.ids, None, None]), "username": pick(ODD_EMAILS), "password": "made-up"},
+            "login": {
+                "uuid": self.crowded([*self.ids, None, None]), "username": pick(ODD_EMAILS), "password": "made-up"
+            },
             "dob": {"date": pick(DATES), "age": pick(AGES)},
             "registered": {"date": pick(DATES), "age": pick(AGES)},
             "phone": pick(["555-0100", "", None]),
@@ -139,7 +165,9 @@ class OddTables:
         profiles = [self.profile() for _ in range(self.pick([1, 1, 1, 2, 5]))]
         for profile in profiles:
             if self.random.random() < 0.15:
-                profile["dob"] = {"age": self.pick(["42", 41.5, True, 2**31, [3], {"years": 3}, ""]), "date": self.pick(DATES)}
+                profile["dob"] = {
+                    "age": self.pick(["42", 41.5, True, 2**31, [3], {"years": 3}, ""]), "date": self.pick(DATES)
+                }
             if profile["location"] and self.random.random() < 0.3:
                 profile["location"]["postcode"] = 14368
         return json.dumps({"results": profiles, "info": {"page": 1}}, ensure_ascii=self.random.random() < 0.5, **layout)
@@ -150,14 +178,21 @@ class OddTables:
         special += [f"{line}\n{self.envelope()}".encode() for line in ODD_LINES]
         rows = []
         for number in range(160):
-            lines = [self.pick(ODD_LINES) if self.random.random() < 0.15 else self.envelope() for _ in range(self.pick([1, 2, 5]))]
+            lines = [
+                self.pick(ODD_LINES) if self.random.random() < 0.15 else self.envelope()
+                for _ in range(self.pick([1, 2, 5]))
+            ]
             value = special[number] if number < len(special) else self.pick(["\n", "\r\n"]).join(lines).encode()
             if number >= len(special) and self.random.random() < 0.2:
                 value = self.crowded(rows[10:])["msg_value"]
             partition = self.crowded(list(next_offsets))
             next_offsets[partition] += self.pick([1, 1, 1, 1, 2, 5, 3 * 10**9])
             key = self.crowded([b"main", b"side", b"", "pöller".encode(), b"\xfe", None])
-            rows.append(message(next_offsets[partition], partition=partition, key=key) | {"msg_value": value, "msg_time": self.instant()})
+            rows.append(
+                message(
+                    next_offsets[partition], partition=partition, key=key
+                ) | {"msg_value": value, "msg_time": self.instant()}
+            )
         return self.random.sample(rows, len(rows))
 
     def api_responses(self) -> list[dict]:
@@ -166,9 +201,17 @@ class OddTables:
         for response_id in self.random.sample(range(-50, 10_000), 200):
             producer = self.crowded(list(clocks))
             clocks[producer] += timedelta(seconds=self.pick([0, 0, 1, 1, 2, 2.5, 5, 9.999999, 10, 60]))
-            body = self.pick([self.envelope()] * 5 + [self.envelope(indent=2).replace("\n", "\r\n"), self.pick([*ODD_LINES, None])])
+            body = self.pick(
+                [self.envelope()] * 5 + [self.envelope(indent=2).replace("\n", "\r\n"), self.pick([*ODD_LINES, None])]
+            )
             rows.append(
-                {"response_id": response_id, "producer": producer, "fetched_at": clocks[producer], "http_status": self.pick([200, 500, None]), "body": body}
+                {
+                    "response_id": response_id,
+                    "producer": producer,
+                    "fetched_at": clocks[producer],
+                    "http_status": self.pick([200, 500, None]),
+                    "body": body,
+                }
             )
         return self.with_repeats(rows)
 
@@ -177,7 +220,9 @@ class OddTables:
 
     def user_profiles(self) -> list[dict]:
         pick = self.pick
-        phones = [sha256(f"555-{n:04d}") for n in range(200)] + ["555-0100", sha256(self.emails[1]), "a" * 64 + "\n", None]
+        phones = [sha256(f"555-{n:04d}") for n in range(200)] + [
+            "555-0100", sha256(self.emails[1]), "a" * 64 + "\n", None
+        ]
         return [
             {
                 "id": account_id,
@@ -203,7 +248,12 @@ class OddTables:
 
     def document(self) -> dict:
         pick = self.pick
-        return {"email": self.crowded(self.emails), "nationality": pick(NATIONALITIES), "country": pick(COUNTRIES), "age": pick(AGES)}
+        return {
+            "email": self.crowded(self.emails),
+            "nationality": pick(NATIONALITIES),
+            "country": pick(COUNTRIES),
+            "age": pick(AGES),
+        }
 
     def user_collection(self) -> list[dict]:
         ageless = {"doc_id": "ageless", "email": NAMES[-2], "nationality": "ZZ", "country": "Ageless", "age": None}
@@ -211,8 +261,13 @@ class OddTables:
 
     def collection_dump(self) -> list[dict]:
         lines = [json.dumps({"_id": {"$oid": self.crowded(self.doc_ids[:80])}, **self.document()}) for _ in range(90)]
-        lines += [*ODD_LINES, None, '{"_id": {"$oid": 5}, "age": 4}', '{"_id": "flat", "age": "4"}', '{"_id": {"$oid": "cut"']
-        lines += ['{"_id": {"$oid": "new"}, "Email": "x@y", "country": 7, "age": 4.5}\r', '{"_id": {"$oid": null},\r"age": true}']
+        lines += [
+            *ODD_LINES, None, '{"_id": {"$oid": 5}, "age": 4}', '{"_id": "flat", "age": "4"}', '{"_id": {"$oid": "cut"'
+        ]
+        lines += [
+            '{"_id": {"$oid": "new"}, "Email": "x@y", "country": 7, "age": 4.5}\r',
+            '{"_id": {"$oid": null},\r"age": true}',
+        ]
         return [{"line_id": number, "doc": line} for number, line in enumerate(lines)]
 
     def subject_requests(self) -> list[dict]:
@@ -263,7 +318,12 @@ class OddTables:
 
     def reviewed_pairs(self) -> list[dict]:
         return [
-            {"pair_id": number, "left_id": self.crowded(self.ids), "right_id": self.crowded(self.ids), "same_person": self.pick([True, False, None])}
+            {
+                "pair_id": number,
+                "left_id": self.crowded(self.ids),
+                "right_id": self.crowded(self.ids),
+                "same_person": self.pick([True, False, None]),
+            }
             for number in range(100)
         ]
 

@@ -34,7 +34,9 @@ SQL = _statements()
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A DataFrame of tuples, sent through Arrow so that no Python worker has to start."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    )
 
 
 def strict_loads(text: str | None) -> tuple[bool, object]:
@@ -49,19 +51,22 @@ def strict_loads(text: str | None) -> tuple[bool, object]:
         return False, None
 
 
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as a multiset of tuples, with timestamps in UTC and without their zone."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
 
     def plain(value):
         is_zoned = isinstance(value, datetime) and value.tzinfo
         return value.astimezone(UTC).replace(tzinfo=None) if is_zoned else value
 
-    return Counter(tuple(map(plain, row.values())) for row in table.to_pylist())
+    return Counter(tuple(map(plain, row.values())) for row in _as_table(rows).to_pylist())
 
 
 def table_rows(data_dir: str | Path, table: str) -> list[dict]:
@@ -99,14 +104,14 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
     """Column names, their types and the multiset of rows must all be equal."""
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
         return [(column.name, str(column.type).partition("[")[0]) for column in table.schema]
 
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert columns(actual) == columns(expected)
+    actual, expected = _as_table(result), run_sql(sql, data_dir)
+    assert columns(actual) == columns(expected), f"{columns(actual)} instead of {columns(expected)}"
     actual_rows, expected_rows = bag(actual), bag(expected)
     unexpected, missing = actual_rows - expected_rows, expected_rows - actual_rows
     assert not unexpected and not missing, f"unexpected {list(unexpected)[:3]}, missing {list(missing)[:3]}"

@@ -1,12 +1,15 @@
 """The command line and the configured system."""
 
+import json
+
 import pytest
 
 from rosterline.cli import main
 from rosterline.deployment import Deployment
 from rosterline.plans import all_jobs
 from rosterline.plans.shared_sql import leading_date
-from tests.support import SQL, assert_matches_sql
+from tests.made_up import add_rows, message, person
+from tests.support import SQL, assert_matches_sql, bag, stored_text
 
 
 @pytest.fixture(autouse=True)
@@ -21,7 +24,19 @@ def test_every_job_is_listed(capsys):
 
 
 def test_a_job_runs_with_typed_settings(spark, odd_dir, tmp_path):
-    main(["run", "retention_expiry", odd_dir, "--set", "as_of=2021-01-10", "--set", "days=10", "--save", str(tmp_path / "result")])
+    main(
+        [
+            "run",
+            "retention_expiry",
+            odd_dir,
+            "--set",
+            "as_of=2021-01-10",
+            "--set",
+            "days=10",
+            "--save",
+            str(tmp_path / "result"),
+        ]
+    )
     expected = f"FROM user_profiles WHERE {leading_date('inscription')} >= DATE '2020-12-31'"
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), expected, odd_dir)
 
@@ -34,15 +49,39 @@ def test_an_unknown_setting_is_refused_before_any_work(odd_dir, capsys):
 
 def test_the_configured_system_publishes_ingests_and_charts(spark, odd_dir, tmp_path):
     config = tmp_path / "system.toml"
-    sections = [f'[{name}]\nkind = "folder"\npath = "{tmp_path / name}"' for name in ("topic", "accounts", "collection")]
-    config.write_text("\n".join([f'checkpoint = "{tmp_path / "checkpoint"}"', *sections, '[preview]\nkind = "console"']))
+    sections = [
+        f'[{name}]\nkind = "folder"\npath = "{tmp_path / name}"' for name in ("topic", "accounts", "collection")
+    ]
+    config.write_text(
+        "\n".join([f'checkpoint = "{tmp_path / "checkpoint"}"', *sections, '[preview]\nkind = "console"'])
+    )
     main(["publish", str(config), odd_dir])
     main(["ingest", str(config)])
     main(["dashboard", str(config), "--save", str(tmp_path / "charts")])
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "charts")).drop("sort_no"), SQL["responses_to_dashboard"], odd_dir)
+    assert_matches_sql(
+        spark.read.parquet(str(tmp_path / "charts")).drop("sort_no"), SQL["responses_to_dashboard"], odd_dir
+    )
+
+
+def test_ingest_can_drop_retries_read_unpacked_messages_and_store_no_email(spark, tmp_path):
+    printed = json.dumps({"results": [person("a", "ana@mail.example")]}, indent=2)
+    add_rows(tmp_path, "profile_messages", [message(0, printed), message(1, printed)])
+    settings = {
+        "checkpoint": str(tmp_path / "checkpoint"),
+        "packed": False,
+        "drop_resent": True,
+        "topic": {"kind": "folder", "path": tmp_path / "profile_messages.parquet"},
+        "collection": {"kind": "folder", "path": tmp_path / "collection", "minimised": True},
+    }
+    deployment = Deployment(spark, settings)
+    deployment.start_ingest().awaitTermination()
+    assert bag(deployment.dashboard()) == {("email_domain_counts", "mail.example", 1, 1): 1}
+    assert "ana@" not in stored_text(tmp_path / "collection")
 
 
-@pytest.mark.parametrize("settings", [{"chekpoint": "x"}, {"checkpoint": "x"}, {"checkpoint": "x", "accounts": {"kind": "mongodb"}}])
+@pytest.mark.parametrize(
+    "settings", [{"chekpoint": "x"}, {"checkpoint": "x"}, {"checkpoint": "x", "accounts": {"kind": "mongodb"}}]
+)
 def test_a_mistaken_configuration_is_refused(spark, settings):
     with pytest.raises(ValueError):
         Deployment(spark, settings).start_ingest()

@@ -86,7 +86,9 @@ def assert_frequent_domains(found, messages):
 
 
 def test_frequent_domains(spark, data_dir):
-    assert_frequent_domains(records(estimates.approx_frequent_domains(spark, data_dir)), table_rows(data_dir, "profile_messages"))
+    assert_frequent_domains(
+        records(estimates.approx_frequent_domains(spark, data_dir)), table_rows(data_dir, "profile_messages")
+    )
 
 
 def test_domain_counters_stay_few_while_rare_domains_flood_in(spark, tmp_path):

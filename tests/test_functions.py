@@ -74,7 +74,9 @@ def test_age_is_taken_today_unless_a_day_is_given(spark):
 
 
 def test_bands_round_down(spark):
-    check(spark, dates.band("v", 10), {-3: -10, 0: 0, 19: 10, 2**31 - 1: 2147483640, -(2**31): None, None: None}, "v INT")
+    check(
+        spark, dates.band("v", 10), {-3: -10, 0: 0, 19: 10, 2**31 - 1: 2147483640, -(2**31): None, None: None}, "v INT"
+    )
 
 
 def test_a_repeated_name_takes_its_last_value(spark):
@@ -89,7 +91,9 @@ JSON_VALUES = st.recursive(
     max_leaves=6,
 )
 PROFILES = JSON_VALUES | st.fixed_dictionaries({"dob": st.fixed_dictionaries({"age": JSON_VALUES})})
-ENVELOPES = st.fixed_dictionaries({"before": JSON_VALUES, "results": st.lists(PROFILES, max_size=4), "after": JSON_VALUES})
+ENVELOPES = st.fixed_dictionaries(
+    {"before": JSON_VALUES, "results": st.lists(PROFILES, max_size=4), "after": JSON_VALUES}
+)
 
 
 def expected_ages(line):
@@ -104,12 +108,21 @@ def expected_ages(line):
     return ages
 
 
-@settings(max_examples=25, deadline=None, derandomize=True, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=25,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
 @given(st.lists(ENVELOPES | JSON_VALUES, min_size=4, max_size=4))
 def test_parsing_agrees_with_a_strict_parser_on_every_cut_and_gap(spark, values):
     texts = [json.dumps(value) for value in values]
     lines = [*ODD_LINES, *texts]
-    lines += [damaged for whole in texts for n in range(len(whole)) for damaged in (whole[:n], whole[:n] + whole[n + 1 :])]
+    lines += [
+        damaged for whole in texts for n in range(len(whole)) for damaged in (whole[:n], whole[:n] + whole[n + 1 :])
+    ]
     line = F.col("v")
     parsed = F.struct(is_json(line), parse_object_array(line, "results", "dob STRUCT<age INT>")["dob"]["age"])
     for sent, result in zip(lines, evaluate(spark, parsed, lines)):
@@ -132,4 +145,5 @@ def test_cutting_elements_out_leaves_all_else(envelope, places, indent):
 
 def test_cutting_elements_out_keeps_numbers_as_written():
     document = '{"n": 1e999, "r\\u0065sults" : [ {"age": 41.0} , 2, 0.12345678901234567890123 ] }'
-    assert without_elements(document, "results", [1]) == '{"n": 1e999, "r\\u0065sults" : [{"age": 41.0}, 0.12345678901234567890123] }'
+    edited = without_elements(document, "results", [1])
+    assert edited == '{"n": 1e999, "r\\u0065sults" : [{"age": 41.0}, 0.12345678901234567890123] }'

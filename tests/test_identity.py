@@ -93,7 +93,9 @@ def test_components_that_span_many_tasks(spark, awkward_edges):
 def test_search_in_components_too_large_for_a_task(spark, awkward_edges):
     seeds = [("c020", 9), ("c050", 2), ("s5", 7), ("r0", 4), ("r4", 3), ("x\0a", 1), ("alone", 5)]
     with configured(spark, {EDGES_PER_TASK: "40"}):
-        found = nearest_seeds(frame(spark, awkward_edges, "a STRING, b STRING"), frame(spark, seeds, "node STRING, origin BIGINT"))
+        found = nearest_seeds(
+            frame(spark, awkward_edges, "a STRING, b STRING"), frame(spark, seeds, "node STRING, origin BIGINT")
+        )
     assert bag(found) == nearest(edge_links(awkward_edges), seeds)
 
 
@@ -122,7 +124,9 @@ def all_near_pairs(accounts):
 
 
 def test_near_duplicates_are_all_near_pairs(spark, data_dir):
-    assert bag(identity.near_duplicate_accounts(spark, data_dir)) == all_near_pairs(table_rows(data_dir, "user_profiles"))
+    assert bag(
+        identity.near_duplicate_accounts(spark, data_dir)
+    ) == all_near_pairs(table_rows(data_dir, "user_profiles"))
 
 
 @pytest.mark.parametrize("growth_per_segment", [12, 1.8])

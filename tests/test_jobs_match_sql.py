@@ -1,29 +1,45 @@
 """Every job that has a SQL statement must return exactly what DuckDB makes of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rosterline.plans import all_jobs
+from rosterline.session import configured
+from tests.conftest import AS_IF_LARGE
 from tests.support import SQL, assert_matches_sql, bag, run_sql
 
 JOBS = all_jobs()
+ORDERED = ("users_by_nationality", "avg_age_by_nationality", "avg_age_by_country", "email_domain_counts")
+CASES = [(tables, name) for tables in ("sample", "odd") for name in SQL] + [("empty", name) for name in JOBS]
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in SQL:
-        assert_matches_sql(result, SQL[name], empty_dir)
-    else:
-        assert result.isEmpty()
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of each selected case. Small jobs mostly wait for planning, so a few run at once."""
+
+    def run(tables, name):
+        session = spark.newSession()
+        with configured(session, AS_IF_LARGE if tables == "odd" else {}):
+            return JOBS[name](session, folders[tables]).toArrow()
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(
-    "name", ["users_by_nationality", "avg_age_by_nationality", "avg_age_by_country", "email_domain_counts"]
-)
-def test_single_charts_come_in_chart_order(spark, odd_dir, name):
-    assert list(bag(JOBS[name](spark, odd_dir))) == list(bag(run_sql(SQL[name], odd_dir)))
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_job_matches_its_sql(results, folders, tables, name):
+    result = results[tables, name].result()
+    if name in SQL:
+        assert_matches_sql(result, SQL[name], folders[tables])
+    else:
+        assert result.num_rows == 0
+    if name in ORDERED:
+        assert list(bag(result)) == list(bag(run_sql(SQL[name], folders[tables])))

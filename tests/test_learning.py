@@ -38,7 +38,9 @@ def stored_quality(spark, output):
 
 
 def test_nationality(spark, data_dir, tmp_path):
-    rows = joined(learning.nationality_imputation(spark, data_dir, output=tmp_path), table_rows(data_dir, "user_profiles"), "id")
+    rows = joined(
+        learning.nationality_imputation(spark, data_dir, output=tmp_path), table_rows(data_dir, "user_profiles"), "id"
+    )
     by_country = defaultdict(Counter)
     for row in rows["train"]:
         by_country[row["country"]][row["nationality"]] += 1
@@ -55,7 +57,9 @@ def test_nationality(spark, data_dir, tmp_path):
 
 
 def test_age(spark, data_dir, tmp_path):
-    rows = joined(learning.age_imputation(spark, data_dir, output=tmp_path), table_rows(data_dir, "user_profiles"), "id")
+    rows = joined(
+        learning.age_imputation(spark, data_dir, output=tmp_path), table_rows(data_dir, "user_profiles"), "id"
+    )
     for row in sum(rows.values(), []):
         assert row["split"] == split_of(1 <= (row["age"] or 0) <= 110, row["id"]) and 1 <= row["predicted_age"] <= 110
 
@@ -75,14 +79,18 @@ def test_duplicates(spark, data_dir, tmp_path):
         assert row["split"] == split_of(row["same_person"] is not None, min(row["left_id"], row["right_id"]))
         assert 0 <= row["score"] <= 1
 
-    same, different = ([row["score"] for row in rows["test"] if row["same_person"] is verdict] for verdict in (True, False))
+    same, different = (
+        [row["score"] for row in rows["test"] if row["same_person"] is verdict] for verdict in (True, False)
+    )
     area = mean((high > low) + (high == low) / 2 for high in same for low in different)
     assert stored_quality(spark, tmp_path).area_under_roc == pytest.approx(area, abs=0.01)
     if min(len(same), len(different)) >= 20:
         assert area >= 0.9
 
 
-@pytest.mark.parametrize("predict, label, wrong", [(predict_nationality, "nationality", "'ZZ'"), (predict_age, "age", 99)])
+@pytest.mark.parametrize(
+    "predict, label, wrong", [(predict_nationality, "nationality", "'ZZ'"), (predict_age, "age", 99)]
+)
 def test_held_out_labels_and_birthdays_change_no_prediction(spark, sample_dir, predict, label, wrong):
     accounts = read_table(spark, sample_dir, "user_profiles")
     changed = accounts.withColumns({label: F.expr(f"if({HELD_OUT}, {wrong}, {label})"), "birthday": F.lit("")})
@@ -94,7 +102,9 @@ def test_scores_ignore_held_out_verdicts_and_the_order_within_a_pair(spark, samp
     changed = pairs.withColumn("id", F.least("left_id", "right_id")).selectExpr(
         "pair_id", "right_id AS left_id", "left_id AS right_id", f"same_person != ({HELD_OUT}) AS same_person"
     )
-    before, after = (dict(score_pairs(rows, accounts).select("pair_id", "score").collect()) for rows in (pairs, changed))
+    before, after = (
+        dict(score_pairs(rows, accounts).select("pair_id", "score").collect()) for rows in (pairs, changed)
+    )
     assert after == pytest.approx(before, abs=1e-9)
 
 
@@ -130,7 +140,10 @@ def test_locations(spark, data_dir):
     points = {}
     for row in table_rows(data_dir, "profile_archive"):
         texts = [leaf(row, f"location.coordinates.{axis}") or "" for axis in ("latitude", "longitude")]
-        if all(re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) and abs(float(text)) <= most for text, most in zip(texts, (90, 180))):
+        if all(
+            re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) and abs(float(text)) <= most
+            for text, most in zip(texts, (90, 180))
+        ):
             points[row["archive_id"]] = [float(text) for text in texts]
     rows = records(learning.location_clusters(spark, data_dir))
     assert sorted(row["archive_id"] for row in rows) == sorted(points)

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from rosterline.operators import protection
-from rosterline.operators import subjects as rights
+from rosterline.operators.rectification import rectify
 from rosterline.operators.summaries import panel_totals, panels
 from rosterline.plans import subjects
 from rosterline.plans.defaults import AS_OF
@@ -30,12 +30,15 @@ def test_erased_people_are_cut_out_of_the_log_and_all_else_stays(spark, data_dir
         envelopes = [envelope for envelope in documents if envelope is not None]
         before = sum(len(results_of(envelope)) for envelope in envelopes)
         for results in map(results_of, envelopes):
-            results[:] = [item for item in results if leaf(item, "login.uuid") not in ids and leaf(item, "email") not in emails]
+            results[:] = [
+                item for item in results if leaf(item, "login.uuid") not in ids and leaf(item, "email") not in emails
+            ]
         kept = sum(len(results_of(envelope)) for envelope in envelopes)
 
         place = original["msg_partition"], original["msg_offset"]
         *_, kept_profiles, removed_profiles, dropped_lines, payload = reported[place].values()
-        assert (kept_profiles, removed_profiles, dropped_lines) == (kept, before - kept, len(documents) - len(envelopes))
+        assert (kept_profiles, removed_profiles) == (kept, before - kept)
+        assert dropped_lines == len(documents) - len(envelopes)
         assert (payload is None) == (original["msg_value"] is None)
         assert [json.loads(line) for line in (payload.split("\n") if payload else [])] == envelopes
         assert written[place] == original | {"msg_value": None if payload is None else payload.encode()}
@@ -61,7 +64,8 @@ def test_maintenance_publishes_the_corrected_survivors_and_an_audit_record(spark
     for _ in range(2):
         subjects.privacy_maintenance_run(spark, odd_dir, output=tmp_path)
     outcomes = SQL["privacy_maintenance_run"]
-    survivors = f"FROM ({SQL['subject_rectification']}) SEMI JOIN (FROM ({outcomes}) WHERE outcome IN ('kept', 'corrected')) USING (id)"
+    staying = f"FROM ({outcomes}) WHERE outcome IN ('kept', 'corrected')"
+    survivors = f"FROM ({SQL['subject_rectification']}) SEMI JOIN ({staying}) USING (id)"
     assert_matches_sql(open_table(spark, tmp_path / "accounts").read(), survivors, odd_dir)
     audit = open_table(spark, tmp_path / "audit").read().drop("as_of")
     assert_matches_sql(audit, f"SELECT outcome, count(*) AS accounts FROM ({outcomes}) GROUP BY outcome", odd_dir)
@@ -69,8 +73,8 @@ def test_maintenance_publishes_the_corrected_survivors_and_an_audit_record(spark
 
 def test_correcting_twice_is_correcting_once(spark, odd_dir):
     corrections = read_table(spark, odd_dir, "profile_corrections")
-    once = rights.rectify(read_table(spark, odd_dir, "user_profiles"), corrections, AS_OF)
-    assert bag(rights.rectify(once.drop("is_corrected"), corrections, AS_OF)) == bag(once)
+    once = rectify(read_table(spark, odd_dir, "user_profiles"), corrections, AS_OF)
+    assert bag(rectify(once.drop("is_corrected"), corrections, AS_OF)) == bag(once)
 
 
 def test_the_dashboard_is_the_same_after_minimisation(spark, odd_dir):
@@ -82,7 +86,9 @@ def test_the_dashboard_is_the_same_after_minimisation(spark, odd_dir):
 
 def test_a_policy_drops_what_it_does_not_keep(spark, odd_dir):
     accounts = read_table(spark, odd_dir, "user_profiles")
-    assert protection.anonymise(accounts, {"age": "hash", "city": "drop", "state": "keep"}, "salt").columns == ["age", "state"]
+    assert protection.anonymise(
+        accounts, {"age": "hash", "city": "drop", "state": "keep"}, "salt"
+    ).columns == ["age", "state"]
 
 
 @pytest.mark.parametrize("policy", [{"age": "blur"}, {"age": "band:0"}, {"age": "band"}, {"agee": "keep"}])

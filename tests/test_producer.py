@@ -31,7 +31,9 @@ def batches_one_by_one(fetches, size=5, max_wait=timedelta(seconds=10)):
 
 
 def test_published_messages_are_those_of_a_sequential_producer(spark, data_dir, tmp_path):
-    responses = {row["response_id"]: row for row in table_rows(data_dir, "api_responses") if strict_loads(row["body"])[0]}
+    responses = {
+        row["response_id"]: row for row in table_rows(data_dir, "api_responses") if strict_loads(row["body"])[0]
+    }
     expected = [
         {
             "msg_key": name,
@@ -46,7 +48,9 @@ def test_published_messages_are_those_of_a_sequential_producer(spark, data_dir,
         for number, batch in enumerate(batches, 1)
     ]
     published = records(producer.publish_messages(spark, data_dir, output=tmp_path).orderBy("msg_key", "message_no"))
-    assert [row | {"payload": [json.loads(line) for line in row["payload"].split("\n")]} for row in published] == expected
+    assert [
+        row | {"payload": [json.loads(line) for line in row["payload"].split("\n")]} for row in published
+    ] == expected
 
     topic = FolderTopic(spark, tmp_path)
     log = records(topic.read_with_headers().orderBy("msg_key", "msg_offset"))
@@ -62,7 +66,9 @@ def test_flushes_carry_across_blocks_in_a_burst_that_never_pauses(spark, as_if_l
     for response_id in range(500):
         now += timedelta(seconds=chance.choice([0, 1, 1, 2, 4]))
         fetches.append({"response_id": response_id, "producer": chance.choice("aaaaab"), "fetched_at": now})
-    rows = frame(spark, [tuple(row.values()) for row in fetches], "response_id BIGINT, producer STRING, fetched_at TIMESTAMP")
+    rows = frame(
+        spark, [tuple(row.values()) for row in fetches], "response_id BIGINT, producer STRING, fetched_at TIMESTAMP"
+    )
     max_wait = timedelta(seconds=wait_seconds)
     assigned = {row["response_id"]: row for row in records(assign_messages(rows, size, max_wait, block_rows=8))}
 
@@ -70,7 +76,9 @@ def test_flushes_carry_across_blocks_in_a_burst_that_never_pauses(spark, as_if_l
     for batches in batches_one_by_one(fetches, size, max_wait).values():
         for number, batch in enumerate(batches, 1):
             found = [assigned.pop(row["response_id"]) for row in batch]
-            assert [(row["message_no"], row["flushes"]) for row in found] == [(number, row is batch[-1]) for row in batch]
+            assert [
+                (row["message_no"], row["flushes"]) for row in found
+            ] == [(number, row is batch[-1]) for row in batch]
     assert not any(row["flushes"] for row in assigned.values())
 
 

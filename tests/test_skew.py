@@ -6,7 +6,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rosterline.operators.ordered import count_after, count_before, first_after, last_before, latest_by_key, scan_groups, sum_before
+from rosterline.operators.ordered import (
+    count_after,
+    count_before,
+    first_after,
+    last_before,
+    latest_by_key,
+    scan_groups,
+    sum_before,
+)
 from rosterline.operators.skew import find_crowded_keys, join_many_to_many, lookup
 from rosterline.session import configured
 from tests.support import bag, frame
@@ -15,7 +23,10 @@ from tests.support import bag, frame
 def skewed_rows(count, seed=0):
     chance = random.Random(seed)
     keys = ["crowded"] * 12 + [None] * 8 + list("abcdefghijklmnop")
-    return [(chance.choice(keys), place, chance.choice([None, None, None, place])) for place in chance.sample(range(10**6), count)]
+    return [
+        (chance.choice(keys), place, chance.choice([None, None, None, place]))
+        for place in chance.sample(range(10**6), count)
+    ]
 
 
 def largest_task_share(rows):
@@ -25,7 +36,9 @@ def largest_task_share(rows):
 
 @pytest.fixture
 def many_tasks(spark, as_if_large):
-    with configured(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(
+        spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         yield
 
 
@@ -92,5 +105,7 @@ def test_even_keys_are_not_crowded(spark, as_if_large):
 
 
 def test_the_latest_row_wins_with_its_nulls(spark):
-    rows = frame(spark, [("a", None, "unordered"), ("a", 1, "old"), ("a", 2, None)], "key STRING, place INT, value STRING")
+    rows = frame(
+        spark, [("a", None, "unordered"), ("a", 1, "old"), ("a", 2, None)], "key STRING, place INT, value STRING"
+    )
     assert bag(latest_by_key(rows, ["key"], ["place"], count_as="rows")) == {("a", 2, None, 3): 1}

@@ -113,7 +113,9 @@ def test_connector_settings(spark):
 
 
 def test_kafka_rows_are_translated_both_ways(spark):
-    kafka_schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    kafka_schema = (
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    )
     incoming = from_kafka_records(frame(spark, [(b"k", b"v", "t", 3, 7, NEW_YEAR, 0)], kafka_schema))
     assert records(incoming) == records(frame(spark, [(7, 3, "t", b"k", b"v", NEW_YEAR)], MESSAGE_SCHEMA))
 

@@ -10,10 +10,10 @@ from rosterline.plans import all_jobs, consent, ingest, live, subjects
 from rosterline.plans.defaults import AS_OF
 from rosterline.plans.shared_sql import ACCOUNT, POSITION, WITH_TOPIC
 from rosterline.schemas import ACCOUNT_COLUMNS, DOCUMENT_FIELDS
-from rosterline.sources.stores import FolderTable, account_table, collection_table, record_table
+from rosterline.sources.stores import FolderTable, account_table, collection_table, open_table, record_table
 from rosterline.sources.tables import message_log
 from rosterline.sources.topics import FolderTopic
-from rosterline.streaming.ingest import REJECT_SCHEMA, account_feed, collection_feed, start_ingest
+from rosterline.streaming.ingest import account_feed, collection_feed, start_ingest
 from tests.made_up import NEW_YEAR, add_rows, message, person, sha256
 from tests.support import SQL, assert_matches_sql, bag, profiles_of, records, run_sql, stored_text, table_rows
 
@@ -84,7 +84,9 @@ def test_late_deliveries_a_restart_and_a_replay_give_the_result_of_one_batch(spa
 
 
 @pytest.mark.parametrize("name", ["stream_fanout", "stream_current_user_summary", "stream_erasure_suppression"])
-def test_a_failure_between_two_stores_stops_the_job_and_a_restart_mends_it(spark, odd_tables, tmp_path, monkeypatch, name):
+def test_a_failure_between_two_stores_stops_the_job_and_a_restart_mends_it(
+    spark, odd_tables, tmp_path, monkeypatch, name
+):
     data, output = Deliveries(tmp_path / "data", odd_tables, parts=2), tmp_path / "output"
     data.deliver(0)
     JOBS[name](spark, data.folder, output=output)
@@ -100,7 +102,9 @@ def test_a_running_query_picks_up_messages_batch_by_batch(spark, odd_tables, tmp
     data.deliver(0)
     accounts, collection = account_table(spark, tmp_path / "accounts"), collection_table(spark, tmp_path / "collection")
     feeds = [account_feed(accounts, AS_OF), collection_feed(collection)]
-    query = start_ingest(message_log(spark, data.folder).subscribe(), feeds, str(tmp_path / "checkpoint"), every="100 milliseconds")
+    query = start_ingest(
+        message_log(spark, data.folder).subscribe(), feeds, str(tmp_path / "checkpoint"), every="100 milliseconds"
+    )
     try:
         for part in (1, 2):
             query.processAllAvailable()
@@ -110,10 +114,14 @@ def test_a_running_query_picks_up_messages_batch_by_batch(spark, odd_tables, tmp
         query.stop()
 
     assert collection.batch_count() == 3
-    assert_matches_sql(accounts.read().select(*ACCOUNT_COLUMNS), f"{WITH_TOPIC} SELECT {ACCOUNT} FROM current_records", data.folder)
+    assert_matches_sql(
+        accounts.read().select(*ACCOUNT_COLUMNS), f"{WITH_TOPIC} SELECT {ACCOUNT} FROM current_records", data.folder
+    )
     assert_matches_sql(collection.read().select(*DOCUMENT_FIELDS), f"{WITH_TOPIC} FROM new_documents", data.folder)
     assert max(bag(collection.read().select("doc_id")).values()) == 1
-    assert not any(secret in stored_text(tmp_path / "accounts") for secret in ("made-up", "555-01", "AB1 2CD", "@mail0"))
+    assert not any(
+        secret in stored_text(tmp_path / "accounts") for secret in ("made-up", "555-01", "AB1 2CD", "@mail0")
+    )
 
 
 def test_a_new_checkpoint_does_not_pass_for_a_replay(spark, tmp_path):
@@ -143,7 +151,7 @@ def test_the_console_shows_records_without_raw_contacts(spark, tmp_path, capsys)
 def test_every_profile_is_either_accepted_or_quarantined_with_its_text(spark, odd_dir, tmp_path):
     ingest.ingest_quarantine(spark, odd_dir, output=tmp_path)
     accepted = record_table(spark, tmp_path / "accepted").read()
-    rejects = FolderTable(spark, tmp_path / "quarantine", REJECT_SCHEMA).read()
+    rejects = open_table(spark, tmp_path / "quarantine").read()
     places = POSITION.split(", ")
     both = accepted.select(*places).union(rejects.where("item_no IS NOT NULL").select(*places))
     assert bag(both) == bag(run_sql(f"{WITH_TOPIC} SELECT {POSITION} FROM profiles", odd_dir))
@@ -167,7 +175,9 @@ def assert_one_of_each_copy(passed, messages):
 
 def test_resent_messages_pass_once(spark, sample_dir, tmp_path):
     listed = ingest.stream_message_dedup(spark, sample_dir, output=tmp_path)
-    assert_one_of_each_copy(records(FolderTopic(spark, tmp_path / "topic").read()), table_rows(sample_dir, "profile_messages"))
+    assert_one_of_each_copy(
+        records(FolderTopic(spark, tmp_path / "topic").read()), table_rows(sample_dir, "profile_messages")
+    )
     sets_of_copies = f"""{WITH_TOPIC}
         SELECT DISTINCT producer, sha256(msg_value) AS payload_hash, octet_length(msg_value)::INT AS payload_bytes
         FROM payloads WHERE msg_value IS NOT NULL"""
@@ -193,6 +203,16 @@ def test_a_late_message_joins_sessions_that_are_exactly_the_gap_away(spark, tmp_
     assert sizes_after(300) == [3, 1]
 
 
+def test_a_batch_rewrites_only_the_sessions_that_it_changes(spark, tmp_path):
+    add_rows(tmp_path, "profile_messages", [message(hour, "x", seconds=3600 * hour) for hour in range(50)])
+    live.stream_producer_sessions(spark, tmp_path, output=tmp_path / "output")
+    add_rows(tmp_path, "profile_messages", [message(50, "x", seconds=-1), message(51, "x", seconds=3600 * 40)])
+    sessions = live.stream_producer_sessions(spark, tmp_path, output=tmp_path / "output")
+    assert_matches_sql(sessions, SQL["stream_producer_sessions"], tmp_path)
+    written = open_table(spark, tmp_path / "output/checkpoint/sessions").read_batches().groupBy("batch").count()
+    assert sorted(count for _, count in bag(written)) == [3, 50]
+
+
 def test_an_account_that_moves_leaves_its_country_and_an_older_profile_does_not_bring_it_back(spark, tmp_path):
     def census_after(offset, country):
         add_rows(tmp_path, "profile_messages", [message(offset, [person("a", country=country, age=offset)])])
@@ -209,7 +229,11 @@ def test_withdrawing_consent_removes_an_account_and_granting_restores_it(spark,
     def served_after(consent_id, is_granted):
         event = {"consent_id": consent_id, "profile_id": "a", "purpose": "analytics", "is_granted": is_granted}
         add_rows(tmp_path, "consent_events", [event | {"decided_at": NEW_YEAR}])
-        return set(bag(consent.stream_consent_gate(spark, tmp_path, output=tmp_path / "output").select("consent_id", "country")))
+        return set(
+            bag(
+                consent.stream_consent_gate(spark, tmp_path, output=tmp_path / "output").select("consent_id", "country")
+            )
+        )
 
     assert served_after(1, True) == {(1, "Veld")}
     assert served_after(2, False) == set()
@@ -251,7 +275,9 @@ def test_progress_adds_up_and_the_backlog_runs_down(spark, odd_tables, tmp_path)
             partition = row["msg_partition"]
             stored_up_to[partition] = max(stored_up_to[partition], row["last_offset"])
             arrived = messages[::3] if row["batch_id"] == 0 else messages
-            ahead = [m for m in arrived if m["msg_partition"] == partition and m["msg_offset"] > stored_up_to[partition]]
+            ahead = [
+                m for m in arrived if m["msg_partition"] == partition and m["msg_offset"] > stored_up_to[partition]
+            ]
             assert row["backlog_messages"] == len(ahead) and row["duration_ms"] > 0
     documents = sum(row["rows_written"] for row in progress if row["sink"] == "collection")
     assert documents == sum(len(profiles_of(row)) for row in messages)

@@ -9,12 +9,24 @@ from rosterline.plans.shared_sql import WITH_TOPIC, age_on
 from rosterline.sources.backups import parse_backup
 from rosterline.sources.stores import open_table
 from rosterline.sources.tables import read_table
-from tests.support import SQL, assert_matches_sql, bag, envelopes_of, leaf, records, results_of, strict_loads, table_rows
+from tests.support import (
+    SQL,
+    assert_matches_sql,
+    bag,
+    envelopes_of,
+    leaf,
+    records,
+    results_of,
+    strict_loads,
+    table_rows,
+)
 
 
 def test_a_second_recovery_adds_nothing(spark, odd_dir, tmp_path):
     upkeep.recover_skipped_profiles(spark, odd_dir, output=tmp_path)
-    assert_matches_sql(upkeep.recover_skipped_profiles(spark, odd_dir, output=tmp_path), SQL["recover_skipped_profiles"], odd_dir)
+    assert_matches_sql(
+        upkeep.recover_skipped_profiles(spark, odd_dir, output=tmp_path), SQL["recover_skipped_profiles"], odd_dir
+    )
 
 
 def test_merging_the_increments_again_changes_nothing(spark, odd_dir, tmp_path):
@@ -26,7 +38,11 @@ def test_merging_the_increments_again_changes_nothing(spark, odd_dir, tmp_path):
 def test_a_restore_sets_unusable_lines_aside_and_a_second_adds_nothing(spark, odd_dir, tmp_path):
     restored = upkeep.collection_restore(spark, odd_dir, output=tmp_path)
     lines = table_rows(odd_dir, "collection_dump")
-    unusable = {(row["line_id"], row["doc"]) for row in lines if not isinstance(leaf(strict_loads(row["doc"])[1], "_id.$oid"), str)}
+    unusable = {
+        (row["line_id"], row["doc"])
+        for row in lines
+        if not isinstance(leaf(strict_loads(row["doc"])[1], "_id.$oid"), str)
+    }
     assert set(bag(open_table(spark, tmp_path / "unusable").read())) == unusable
     again = maintenance.restore_documents(restored, parse_backup(read_table(spark, odd_dir, "collection_dump")))
     assert again.where("is_restored").isEmpty()
@@ -34,7 +50,9 @@ def test_a_restore_sets_unusable_lines_aside_and_a_second_adds_nothing(spark, od
 
 def test_backfill_and_compaction_are_done_after_one_run(spark, odd_dir):
     merged = upkeep.archive_backfill_merge(spark, odd_dir)
-    assert bag(maintenance.backfill_accounts(merged, read_table(spark, odd_dir, "profile_archive"), AS_OF)) == bag(merged)
+    assert bag(
+        maintenance.backfill_accounts(merged, read_table(spark, odd_dir, "profile_archive"), AS_OF)
+    ) == bag(merged)
     compacted = upkeep.collection_compaction(spark, odd_dir).drop("copies")
     assert bag(maintenance.compact_documents(compacted).drop("copies")) == bag(compacted)
 
