@@ -1,12 +1,14 @@
-"""Folder operations on whatever file system Spark is configured to reach."""
+"""Folders and file streams on whatever file system Spark is configured to reach."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from rosterline.session import BATCH_BYTES_PER_CORE, tuning
 
 
 class Folder:
@@ -27,11 +29,6 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._at(""))
 
-    def as_stream_source(self) -> str:
-        """The path for a file stream, which takes only folders and globs: a lone file becomes a glob."""
-        parent, slash, name = self.path.rpartition("/")
-        return f"{parent}{slash}{{{name}}}" if self.is_file() else self.path
-
     def names(self, pattern: str) -> list[str]:
         """The sorted base names of everything that matches a glob."""
         return sorted(status.getPath().getName() for status in self._fs.globStatus(self._at(pattern)) or ())
@@ -76,3 +73,17 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """A Parquet file or folder as a stream that picks up every file once, in batches of bounded size."""
+    # By default Spark ignores a file that turns up with a modification time more than a week old.
+    options = {"maxFileAge": "36500d", **(options or {})}
+    if "maxFilesPerTrigger" not in options:
+        batch_bytes = tuning(spark, BATCH_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes))
+    if Folder(spark, path).is_file():
+        # The file source takes only folders and globs; braces make a glob of a single name.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(**options).parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.schemas import TABLE_SCHEMAS
-from rosterline.sources.files import Folder
+from rosterline.sources.files import stream_parquet
 from rosterline.sources.topics import FolderTopic
 
 
@@ -20,8 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream that picks up files as they are added."""
-    source = Folder(spark, table_path(data_dir, name)).as_stream_source()
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(source)
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def message_log(spark: SparkSession, data_dir: str, **options: str) -> FolderTopic:

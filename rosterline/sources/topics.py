@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rosterline.operators.ordered import scan_groups, sum_before
 from rosterline.operators.skew import lookup
 from rosterline.schemas import MESSAGE_KEY, MESSAGE_SCHEMA, column_names
-from rosterline.sources.files import Folder
+from rosterline.sources.files import Folder, stream_parquet
 from rosterline.sources.stores import batch_folder
 from rosterline.workspace import pin, stage
 
@@ -69,8 +69,7 @@ class FolderTopic:
         return self._scan(f"{MESSAGE_SCHEMA}, headers MAP<STRING, STRING>")
 
     def subscribe(self, start: Start = EARLIEST) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self._options)
-        return self._deliver(reader.parquet(self._folder.as_stream_source()), start)
+        return self._deliver(stream_parquet(self.spark, self._folder.path, MESSAGE_SCHEMA, self._options), start)
 
     def end_offsets(self) -> dict[int, int]:
         """The next offset of each partition. Subscribing from these skips all that is there now."""

@@ -6,10 +6,15 @@ from pathlib import Path
 import pytest
 
 from rosterline.schemas import TABLE_SCHEMAS
-from rosterline.session import EDGES_PER_TASK, MIN_CROWDED_ROWS, build_session, configured
+from rosterline.session import BATCH_BYTES_PER_CORE, EDGES_PER_TASK, MIN_CROWDED_ROWS, build_session, configured
 from tests.made_up import OddTables, add_rows
 
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_CROWDED_ROWS: "4", EDGES_PER_TASK: "12"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    MIN_CROWDED_ROWS: "4",
+    EDGES_PER_TASK: "12",
+    BATCH_BYTES_PER_CORE: "1",
+}
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +37,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths that very many would: no broadcasts, salted keys, sliced groups."""
+    """Make a few rows take the paths that very many would: no broadcasts, salted keys, a batch per file."""
     with configured(spark, AS_IF_LARGE):
         yield
 

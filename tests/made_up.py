@@ -89,14 +89,14 @@ def person(
     return {"login": {"uuid": account_id}, "email": email, "location": {"country": country}, "dob": {"age": age}}
 
 
-def add_rows(data_dir: Path, table: str, rows: list[dict]) -> None:
+def add_rows(data_dir: Path, table: str, rows: list[dict]) -> Path:
     """Add one Parquet file to a table's folder, as a new delivery would."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table]))
     hidden = folder / "_arriving"
     pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
-    hidden.rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    return hidden.rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
 class OddTables:

@@ -1,5 +1,6 @@
 """Streams across several batches, restarts and crashes."""
 
+import os
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -133,6 +134,13 @@ def test_a_new_checkpoint_does_not_pass_for_a_replay(spark, tmp_path):
     assert collection.read().count() == 2
 
 
+def test_a_file_that_turns_up_with_an_old_date_is_not_ignored(spark, tmp_path):
+    add_rows(tmp_path, "profile_messages", [message(1, "x")])
+    ingest.message_stream_source(spark, tmp_path, output=tmp_path / "output")
+    os.utime(add_rows(tmp_path, "profile_messages", [message(0, "x")]), (10**9, 10**9))
+    assert ingest.message_stream_source(spark, tmp_path, output=tmp_path / "output").count() == 2
+
+
 def test_a_subscription_can_start_at_given_offsets(spark, tmp_path):
     add_rows(tmp_path, "profile_messages", [message(offset, "x", partition=offset % 2) for offset in range(4)])
     start = message_log(spark, tmp_path).end_offsets()
