@@ -40,6 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         deployment.publish(read_table(spark, arguments.data_dir, "api_responses"), arguments.label)
     elif arguments.command == "ingest":
         deployment.start_ingest().awaitTermination()
+    elif arguments.command == "erase":
+        deployment.erase(read_table(spark, arguments.data_dir, "subject_requests"))
     else:
         _deliver(deployment.dashboard(), arguments)
 
@@ -65,6 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--label", help="a folder topic takes each label only once")
     commands.add_parser("ingest", parents=[config], help="stream the topic into the stores")
     commands.add_parser("dashboard", parents=[config, result], help="compute the charts from the collection")
+    erase = commands.add_parser("erase", parents=[config], help="apply erasure requests to the stores")
+    erase.add_argument("data_dir")
     return parser
 
 

@@ -24,11 +24,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterline.operators.erasure import erase_documents
 from rosterline.operators.messages import as_single_documents
 from rosterline.operators.packing import pack_responses
+from rosterline.operators.subjects import without_subjects
 from rosterline.operators.summaries import number_panels, panel_totals, panels
 from rosterline.sources.connectors import Console, cassandra_accounts, mongodb_collection
-from rosterline.sources.stores import account_table, collection_table, record_table
+from rosterline.sources.stores import FolderTable, account_table, collection_table, record_table
 from rosterline.sources.topics import EARLIEST, FolderTopic, KafkaTopic
 from rosterline.streaming.dedup import drop_resent
 from rosterline.streaming.ingest import account_feed, collection_feed, preview_feed, start_ingest
@@ -43,7 +45,7 @@ _OTHER_SETTINGS = ("checkpoint", "every", "start", "as_of", "packed", "drop_rese
 
 
 class Deployment:
-    """Producer, ingest and dashboard over one configured topic and its stores."""
+    """Producer, ingest, dashboard and erasure over one configured topic and its stores."""
 
     def __init__(self, spark: SparkSession, settings: Mapping[str, Any]):
         unknown = sorted(set(settings) - {*_KINDS, *_OTHER_SETTINGS})
@@ -86,6 +88,25 @@ class Deployment:
         """The four charts over the collection as it is now."""
         return number_panels(panels(panel_totals(self._open("collection").read())))
 
+    def erase(self, requests: DataFrame) -> list[str]:
+        """Apply erasure requests to the configured stores, which must be folders. Stop ingest first.
+
+        Returns the folders with earlier versions, which still hold the erased rows and are yours to remove.
+        """
+        stores = {name: self._open(name) for name in ("collection", "preview") if name in self.settings}
+        stores = {name: store for name, store in stores.items() if not isinstance(store, Console)}
+        # The keyed table goes last, because it alone knows the emails of those who gave only their id.
+        stores["accounts"] = accounts = self._open("accounts")
+        if not all(isinstance(store, FolderTable) for store in stores.values()):
+            raise ValueError("a Spark connector cannot delete rows; erase them in the database itself")
+        superseded = []
+        for name, store in stores.items():
+            if name != "collection":
+                superseded += store.rewrite(without_subjects(store.read(), requests))
+            elif "email" in store.schema.names:
+                superseded += store.rewrite(erase_documents(store.read(), accounts.read(), requests))
+        return superseded
+
     def _open(self, section: str):
         settings = dict(self.settings.get(section, {}))
         kind = settings.pop("kind", None)

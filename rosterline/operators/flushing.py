@@ -31,7 +31,8 @@ def assign_messages(fetches: DataFrame, size: int, max_wait: timedelta, block_ro
     """
     block_rows = max(block_rows, size, 2)
     steps = _document_steps(fetches, size, max_wait, block_rows)
-    return _enter_slots(steps, fetches.count(), size, block_rows).selectExpr(
+    most_steps = fetches.groupBy("producer").count().agg(F.max("count")).first()[0] or 0
+    return _enter_slots(steps, most_steps, size, block_rows).selectExpr(
         "producer",
         "label AS response_id",
         f"slot DIV {size} + 1 AS message_no",

@@ -1,14 +1,17 @@
 """An exact join of accounts whose names are at most two edits apart, without listing all pairs.
 
-Cut a name into segments. Two edits can damage at most two of them, so a near name contains all the others,
-in order and shifted by at most two places. Each name therefore gets one signature per choice of two
-segments, made of its length and the other segments, and only names that share a signature are compared.
-The more names share a country and birth date, the more segments are used, so that more has to agree.
+Names start in buckets by country, birth date and length, and are compared only within small buckets.
+
+A large bucket is split. Cut its texts into segments: two edits can damage at most two of them, so a near
+text contains all the others, in order and shifted by at most two places. For each choice of two segments, a
+text moves to the bucket named by the rest, and takes along just those two as its new text. Buckets that are
+still large are split again, so neither a placeholder birth date nor a shared first name leaves a large one.
 """
 
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,15 +20,20 @@ from pyspark.sql import functions as F
 from rosterline.functions.dates import readable_date
 from rosterline.operators.skew import join_many_to_many, lookup
 from rosterline.session import shuffle_partitions
-from rosterline.workspace import pin
+from rosterline.workspace import pin, stage
 
 MAX_EDITS = 2
 _BLOCK = ("country", "birth_date")
-_FEWEST_SEGMENTS, _MOST_SEGMENTS = 2, 10
+_FEWEST_SEGMENTS, _MOST_SEGMENTS = 3, 10
+_SEGMENTS_FOR_SIZE = "ceil(log(12, size))"
+_SAMPLED_ROWS_PER_BUCKET = 50
 
 # The characters of a name as 64 bits. An edit sets at most one of them and clears at most one.
 _LETTERS = "aggregate(split(name, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter)))"
 
+# An entry stands for a name as the longer one of a pair, by `growth` characters. The shorter has this length.
+_LENGTH = "(char_length(text) - growth)"
+
 
 def near_duplicates(accounts: DataFrame) -> DataFrame:
     """`left_id`, `right_id` and `name_distance` of all pairs with one country and birth date and near names."""
@@ -34,10 +42,15 @@ def near_duplicates(accounts: DataFrame) -> DataFrame:
         .select("id", "country", readable_date("birthday").alias("birth_date"), F.col("full_name").alias("name"))
         .dropna()
     )
-    names = pin(people.groupBy(*_BLOCK, "name").count())
+    names = pin(people.groupBy("name", *_BLOCK).count())
     repeated = names.where("count > 1").selectExpr(*_BLOCK, "name", "name AS other_name", "0 AS name_distance")
-    name_pairs = pin(near_names(names.drop("count")).unionByName(repeated))
+    return _account_pairs(stage(near_names(names.drop("count")).unionByName(repeated)), people)
 
+
+def _account_pairs(name_pairs: DataFrame, people: DataFrame) -> DataFrame:
+    """Every account of the one name with every account of the other."""
+    paired_names = name_pairs.selectExpr("explode(array(name, other_name)) AS name", *_BLOCK).distinct()
+    people = pin(lookup(people, paired_names, ["name", *_BLOCK], "left_semi"))
     others = people.withColumnsRenamed({"id": "other_id", "name": "other_name"})
     with_one = join_many_to_many(name_pairs, people, ["name", *_BLOCK])
     return (
@@ -47,61 +60,86 @@ def near_duplicates(accounts: DataFrame) -> DataFrame:
     )
 
 
-def near_names(names: DataFrame, growth_per_segment: float = 12) -> DataFrame:
+def near_names(names: DataFrame, bucket_rows: int = 500) -> DataFrame:
     """Each unordered pair of different names of one block that are near: `name`, `other_name`, `name_distance`.
 
-    A block gets one more segment for each factor of `growth_per_segment` in its size. Only speed depends on it.
+    Buckets of more than about `bucket_rows` entries are split. The result does not depend on that number.
     """
-    segments = f"least(greatest(ceil(log({growth_per_segment}, count)), {_FEWEST_SEGMENTS}), {_MOST_SEGMENTS})"
-    blocks = names.groupBy(*_BLOCK).count().where("count > 1").selectExpr(*_BLOCK, f"{segments} AS segments")
-    # Names multiply into signatures, so they are spread over more tasks than their own size would call for.
-    spread = lookup(names, blocks, _BLOCK).repartition(shuffle_partitions(names.sparkSession), "name", *_BLOCK)
-    names = pin(spread.withColumn("letters", F.expr(_LETTERS)))
-
-    signed = _signatures(names)
-    shorter = signed.where("growth = 0 AND shift = 0").drop("growth", "shift")
-    longer = signed.withColumnsRenamed({"name": "other_name", "letters": "other_letters"})
+    entries = _first_entries(names)
+    pairs = []
+    while True:
+        large = stage(_large_buckets(entries, bucket_rows))
+        pairs.append(_pairs_within(lookup(entries, large, "bucket", "left_anti"), is_crowded=False))
+        fewest_segments, most_segments = large.agg(F.min("segments"), F.max("segments")).first()
+        if most_segments is None:
+            break
+        in_large = lookup(entries, large, "bucket")
+        if fewest_segments < _FEWEST_SEGMENTS:
+            # Texts too short to cut differ in at most two places, so these buckets are full of true pairs.
+            pairs.append(_pairs_within(in_large.where(f"segments < {_FEWEST_SEGMENTS}"), is_crowded=True))
+        if most_segments < _FEWEST_SEGMENTS:
+            break
+        entries = _split(in_large.where(f"segments >= {_FEWEST_SEGMENTS}"))
+    return reduce(DataFrame.union, pairs).distinct()
+
+
+def _first_entries(names: DataFrame) -> DataFrame:
+    """Each name in the buckets of its own length, where it `may_be_shorter`, and of the two below."""
     return (
-        join_many_to_many(longer, shorter, ["signature", *_BLOCK], may_broadcast=False)
-        .where(f"greatest(bit_count(letters & ~other_letters), bit_count(other_letters & ~letters)) <= {MAX_EDITS}")
-        .where("growth > 0 OR shift > 0 OR name < other_name")
-        .selectExpr(
-            *_BLOCK,
-            f"levenshtein(name, other_name, {MAX_EDITS}) AS name_distance",
-            "least(name, other_name) AS name",
-            "greatest(name, other_name) AS other_name",
-        )
-        .where("name_distance > 0")
-        .distinct()
+        names.selectExpr(*_BLOCK, "name", f"{_LETTERS} AS letters", "name AS text")
+        .withColumn("growth", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
+        .withColumns({"bucket": F.xxhash64(*_BLOCK, F.expr(_LENGTH)), "may_be_shorter": F.expr("growth = 0")})
+    )
+
+
+def _large_buckets(entries: DataFrame, bucket_rows: int) -> DataFrame:
+    """The buckets to split, with their number of `segments`. The larger the bucket, the more has to agree."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_BUCKET / bucket_rows)
+    wanted = f"greatest({_SEGMENTS_FOR_SIZE}, {_FEWEST_SEGMENTS})"
+    return (
+        entries.selectExpr("bucket", f"{_LENGTH} AS length")
+        .sample(fraction, seed=0)
+        .groupBy("bucket")
+        .agg((F.count("*") / fraction).alias("size"), F.min("length").alias("length"))
+        .where(f"size > {bucket_rows}")
+        .selectExpr("bucket", f"least({wanted}, {_MOST_SEGMENTS}, length) AS segments")
     )
 
 
-def _signatures(names: DataFrame) -> DataFrame:
-    """One row per name and damage pattern, with the `signature` of the name that it would have come from."""
-    length = "(char_length(name) - growth)"
+def _split(entries: DataFrame) -> DataFrame:
+    """Move each entry into one smaller bucket per pattern of damage that fits its `growth`."""
+    spark = entries.sparkSession
 
     def start(segment: str) -> str:
-        return f"({segment}) * {length} DIV segments"
+        return f"({segment}) * {_LENGTH} DIV segments"
 
-    signature = f"""xxhash64(
-        {", ".join(_BLOCK)}, {length}, i, j,
-        left(name, {start("i")}),
-        substr(name, {start("i + 1")} + shift + 1, {start("j")} - {start("i + 1")}),
-        substr(name, {start("j + 1")} + growth + 1))"""
+    cuts = ["0", start("i"), f"{start('i + 1')} + shift", f"{start('j')} + shift", f"{start('j + 1')} + growth"]
+    before, first, between, second, after = (
+        F.expr(f"substr(text, {begin} + 1, {end} - ({begin}))")
+        for begin, end in itertools.pairwise([*cuts, "char_length(text)"])
+    )
+    # Entries multiply here, so they are spread over more tasks than their own size would call for.
+    spread = pin(entries.repartition(shuffle_partitions(spark), "name", "bucket"))
     # A fixed table of less than a thousand rows.
-    patterns = F.broadcast(names.sparkSession.createDataFrame(_damage_patterns()))
-    return names.join(patterns, "segments").selectExpr(
-        f"{signature} AS signature", *_BLOCK, "name", "letters", "growth", "shift"
+    patterns = F.broadcast(spark.createDataFrame(_damage_patterns()))
+    return spread.join(patterns, ["segments", "growth"]).select(
+        *_BLOCK,
+        "name",
+        "letters",
+        "growth",
+        F.concat(first, second).alias("text"),
+        F.xxhash64("bucket", "i", "j", before, between, after).alias("bucket"),
+        F.expr("may_be_shorter AND shift = 0").alias("may_be_shorter"),
     )
 
 
 def _damage_patterns() -> pa.Table:
-    """The ways in which two edits, in segments `i` and `j`, can turn a name into one that is not shorter.
+    """The ways in which two edits, in segments `i` and `j`, can turn a text into one that is not shorter.
 
     `shift` is how far the segments between them move, and `growth` how far those after them do. A deletion
-    followed by an insertion is left out, being an insertion followed by a deletion from the other name's side.
+    followed by an insertion is left out, being an insertion followed by a deletion from the other text's side.
+    Two edits in a single segment count as damage to it and to its neighbour.
     """
-    # Two edits in a single segment count as damage to it and to its neighbour.
     neighbouring = [(0, 0), (0, 1), (0, 2)]
     apart = [(0, 0), (1, 0), (0, 1), (1, 1), (1, 2)]
     return pa.Table.from_pylist(
@@ -112,3 +150,26 @@ def _damage_patterns() -> pa.Table:
             for shift, growth in (neighbouring if j == i + 1 else apart)
         ]
     )
+
+
+def _pairs_within(entries: DataFrame, is_crowded: bool) -> DataFrame:
+    """The near names among the entries of each bucket. The tests are part of the join, cheapest first."""
+    keys = ["bucket", *_BLOCK]
+    shorter = entries.where("may_be_shorter").select(*keys, "name", "letters")
+    longer = entries.selectExpr(*keys, "name AS other_name", "letters AS other_letters", "may_be_shorter AS is_mutual")
+    # Spark underestimates entries that it has multiplied, and must not take them for small enough to broadcast.
+    if is_crowded:
+        met = join_many_to_many(longer, shorter, keys, may_broadcast=False)
+    else:
+        met = longer.join(shorter.hint("merge"), keys)
+    return (
+        met.where(f"greatest(bit_count(letters & ~other_letters), bit_count(other_letters & ~letters)) <= {MAX_EDITS}")
+        .where("NOT is_mutual OR name < other_name")
+        .selectExpr(
+            *_BLOCK,
+            f"levenshtein(name, other_name, {MAX_EDITS}) AS name_distance",
+            "least(name, other_name) AS name",
+            "greatest(name, other_name) AS other_name",
+        )
+        .where("name_distance > 0")
+    )

@@ -153,11 +153,16 @@ def stream_message_dedup(spark: SparkSession, data_dir: str, *, output: str | No
 
 
 def stream_progress_monitor(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF, files_per_batch: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Feed both stores at their own pace, logging offsets, rows, duration and backlog per batch and partition."""
     folder = output_folder(spark, output, "progress")
-    topic = message_log(spark, data_dir, maxFilesPerTrigger=str(files_per_batch))
+    topic = message_log(spark, data_dir, {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else None)
     feeds = [
         account_feed(account_table(spark, f"{folder}/accounts"), as_of),
         collection_feed(collection_table(spark, f"{folder}/collection")),

@@ -14,7 +14,7 @@ from rosterline.plans.defaults import output_folder
 from rosterline.schemas import POSITION, POSITION_SCHEMA
 from rosterline.sources.stores import FolderTable, KeyedTable
 from rosterline.sources.tables import message_log, read_table, stream_table
-from rosterline.streaming.batches import live_table, read_live, start_upserts
+from rosterline.streaming.batches import few_state_partitions, live_table, read_live, start_upserts
 from rosterline.streaming.sessions import session_table, start_producer_sessions
 from rosterline.streaming.summaries import sliding_arrivals, start_country_census, start_dashboard
 
@@ -43,7 +43,9 @@ def stream_quality_monitor(
 
 def _catch_up(aggregated: DataFrame, keys: list[str], folder: str) -> DataFrame:
     table = live_table(aggregated.sparkSession, f"{folder}/figures", aggregated.schema.toDDL(), keys)
-    start_upserts(aggregated, table, f"{folder}/checkpoint").awaitTermination()
+    with few_state_partitions(aggregated.sparkSession):
+        query = start_upserts(aggregated, table, f"{folder}/checkpoint")
+    query.awaitTermination()
     return read_live(table)
 
 

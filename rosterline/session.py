@@ -11,10 +11,10 @@ from pyspark.sql import SparkSession
 MIN_CROWDED_ROWS = "spark.rosterline.minCrowdedRows"
 # The number of graph edges that one task may hold in memory.
 EDGES_PER_TASK = "spark.rosterline.edgesPerTask"
-# The bytes of files per core that make one micro-batch, so that a long backlog is saved as it is worked off.
-BATCH_BYTES_PER_CORE = "spark.rosterline.batchBytesPerCore"
+# The bytes of files per shuffle partition in one micro-batch. A long backlog is thus saved as it is worked off.
+BATCH_BYTES = "spark.rosterline.batchBytesPerPartition"
 
-_TUNING_DEFAULTS = {MIN_CROWDED_ROWS: 10_000, EDGES_PER_TASK: 200_000, BATCH_BYTES_PER_CORE: 512 << 20}
+_TUNING_DEFAULTS = {MIN_CROWDED_ROWS: 10_000, EDGES_PER_TASK: 200_000, BATCH_BYTES: 512 << 20}
 
 # No result depends on these; jobs also run in sessions that were built elsewhere.
 RECOMMENDED_SETTINGS = {

@@ -8,7 +8,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterline.session import BATCH_BYTES_PER_CORE, tuning
+from rosterline.session import BATCH_BYTES, shuffle_partitions, tuning
 
 
 class Folder:
@@ -80,8 +80,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping
     # By default Spark ignores a file that turns up with a modification time more than a week old.
     options = {"maxFileAge": "36500d", **(options or {})}
     if "maxFilesPerTrigger" not in options:
-        batch_bytes = tuning(spark, BATCH_BYTES_PER_CORE) * spark.sparkContext.defaultParallelism
-        options.setdefault("maxBytesPerTrigger", str(batch_bytes))
+        options.setdefault("maxBytesPerTrigger", str(tuning(spark, BATCH_BYTES) * shuffle_partitions(spark)))
     if Folder(spark, path).is_file():
         # The file source takes only folders and globs; braces make a glob of a single name.
         parent, slash, name = path.rpartition("/")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.schemas import TABLE_SCHEMAS
@@ -23,7 +25,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def message_log(spark: SparkSession, data_dir: str, **options: str) -> FolderTopic:
+def message_log(spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> FolderTopic:
     """The `profile_messages` table as a topic."""
     return FolderTopic(spark, table_path(data_dir, "profile_messages"), options=options)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rosterline.operators.ordered import scan_groups, sum_before
 from rosterline.operators.skew import lookup
 from rosterline.schemas import MESSAGE_KEY, MESSAGE_SCHEMA, column_names
+from rosterline.session import shuffle_partitions
 from rosterline.sources.files import Folder, stream_parquet
 from rosterline.sources.stores import batch_folder
 from rosterline.workspace import pin, stage
@@ -166,7 +167,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start if isinstance(start, str) else json.dumps({self.name: dict(start)}),
             "failOnDataLoss": "false",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(shuffle_partitions(self.spark)),
             **self.options,
         }
 

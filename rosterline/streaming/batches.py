@@ -6,13 +6,16 @@ it the query works through what is available and then stops.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterline.session import configured, shuffle_partitions
 from rosterline.sources.stores import DELETED, KeyedTable, Sink
 
 _BATCH_NO = "batch_no"
@@ -97,6 +100,14 @@ def start_upserts(
     return start_batches(aggregated, upsert, checkpoint, every, "update")
 
 
+def few_state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """For starting a query whose state has a row per label or period, and none per account or message.
+
+    Each state partition writes files in every batch, and such state is too small to need many.
+    """
+    return configured(spark, {"spark.sql.shuffle.partitions": str(math.ceil(math.sqrt(shuffle_partitions(spark))))})
+
+
 def write_live(table: KeyedTable, rows: DataFrame, batch: Batch) -> bool:
     """Upsert one batch into a `live_table`. False if it was there already."""
     return table.write(rows.withColumn(_BATCH_NO, F.lit(batch.number)), batch.label)

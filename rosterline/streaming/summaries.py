@@ -1,7 +1,7 @@
 """Figures that are kept current from the message stream.
 
-No query here has a watermark: a late message revises the figures that it belongs to. State is per group,
-never per profile, and each batch is aggregated inside its tasks before it meets the state.
+No query here has a watermark: a late message revises the figures that it belongs to. State is per group or
+account, and each batch is aggregated inside its tasks before it meets the state.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from rosterline.operators.sketches import fold_into_counters
 from rosterline.operators.summaries import TOTALS, add_up, age_totals, panel_totals, panels, summarise_by
 from rosterline.schemas import DOCUMENT_FIELDS
 from rosterline.sources.stores import VERSIONS_FOR_READERS, FolderTable, KeyedTable
-from rosterline.streaming.batches import Batch, start_batches, start_upserts
+from rosterline.streaming.batches import Batch, few_state_partitions, start_batches, start_upserts
 from rosterline.workspace import cached
 
 
@@ -50,7 +50,8 @@ def start_dashboard(
         return panels(changed.join(earlier, ["dimension", "label"], "left").withColumns(sums))
 
     totals = panel_totals(parse_profiles(messages, *DOCUMENT_FIELDS))
-    return start_upserts(totals, table, checkpoint, every, finish=with_baseline)
+    with few_state_partitions(messages.sparkSession):
+        return start_upserts(totals, table, checkpoint, every, finish=with_baseline)
 
 
 def start_country_census(

@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 
 from rosterline.schemas import TABLE_SCHEMAS
-from rosterline.session import BATCH_BYTES_PER_CORE, EDGES_PER_TASK, MIN_CROWDED_ROWS, build_session, configured
+from rosterline.session import BATCH_BYTES, EDGES_PER_TASK, MIN_CROWDED_ROWS, build_session, configured
 from tests.made_up import OddTables, add_rows
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     MIN_CROWDED_ROWS: "4",
     EDGES_PER_TASK: "12",
-    BATCH_BYTES_PER_CORE: "1",
+    BATCH_BYTES: "1",
 }
 
 

@@ -1,6 +1,7 @@
 """The command line and the configured system."""
 
 import json
+import shutil
 
 import pytest
 
@@ -8,7 +9,9 @@ from rosterline.cli import main
 from rosterline.deployment import Deployment
 from rosterline.plans import all_jobs
 from rosterline.plans.shared_sql import leading_date
-from tests.made_up import add_rows, message, person
+from rosterline.sources.stores import open_table
+from rosterline.sources.tables import read_table
+from tests.made_up import NEW_YEAR, add_rows, message, person
 from tests.support import SQL, assert_matches_sql, bag, stored_text
 
 
@@ -79,6 +82,23 @@ def test_ingest_can_drop_retries_read_unpacked_messages_and_store_no_email(spark
     assert "ana@" not in stored_text(tmp_path / "collection")
 
 
+def test_erasure_reaches_every_configured_store(spark, tmp_path):
+    people = [person("gone", "gone@mail.example", "Secretia"), person("stays", "stays@mail.example", "Veld")]
+    add_rows(tmp_path, "profile_messages", [message(0, people)])
+    request = {"request_id": 1, "kind": "erasure", "profile_id": "gone", "received_at": NEW_YEAR}
+    add_rows(tmp_path, "subject_requests", [request])
+    stores = {name: {"kind": "folder", "path": tmp_path / name} for name in ("accounts", "collection", "preview")}
+    topic = {"kind": "folder", "path": tmp_path / "profile_messages.parquet"}
+    deployment = Deployment(spark, {"checkpoint": str(tmp_path / "checkpoint"), "topic": topic, **stores})
+    deployment.start_ingest().awaitTermination()
+
+    for folder in deployment.erase(read_table(spark, tmp_path, "subject_requests")):
+        shutil.rmtree(folder)
+    for name in stores:
+        assert bag(open_table(spark, tmp_path / name).read().select("country")) == {("Veld",): 1}
+        assert "Secretia" not in stored_text(tmp_path / name)
+
+
 @pytest.mark.parametrize(
     "settings", [{"chekpoint": "x"}, {"checkpoint": "x"}, {"checkpoint": "x", "accounts": {"kind": "mongodb"}}]
 )

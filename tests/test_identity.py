@@ -129,8 +129,11 @@ def test_near_duplicates_are_all_near_pairs(spark, data_dir):
     ) == all_near_pairs(table_rows(data_dir, "user_profiles"))
 
 
-@pytest.mark.parametrize("growth_per_segment", [12, 1.8])
-def test_signatures_miss_no_typo_at_any_place_and_for_any_number_of_segments(spark, growth_per_segment):
+@pytest.mark.parametrize("bucket_rows, segments", [(500, None), (4, None), (10, 4), (10, 7), (10, 10)])
+def test_splitting_buckets_misses_no_typo_at_any_place(spark, monkeypatch, bucket_rows, segments):
+    if segments:
+        # Only very large buckets would get this many segments by their size.
+        monkeypatch.setattr("rosterline.operators.similarity._SEGMENTS_FOR_SIZE", str(segments))
     chance, letters = random.Random(0), "abcdefg é🌿"
 
     def with_typos(name):
@@ -146,5 +149,5 @@ def test_signatures_miss_no_typo_at_any_place_and_for_any_number_of_segments(spa
         names += [(str(size), date(1900, 1, 1), name) for name in block]
         measured = ((str(size), *pair, edit_distance(*pair)) for pair in itertools.combinations(block, 2))
         expected.update(row for row in measured if row[-1] <= 2)
-    found = near_names(frame(spark, names, "country STRING, birth_date DATE, name STRING"), growth_per_segment)
+    found = near_names(frame(spark, names, "country STRING, birth_date DATE, name STRING"), bucket_rows)
     assert bag(found.select("country", "name", "other_name", "name_distance")) == expected
