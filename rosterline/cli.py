@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from rosterline.deployment import Deployment
 from rosterline.plans import AREAS, all_jobs, jobs_of
 from rosterline.session import build_session
-from rosterline.sources.tables import read_table
+from rosterline.sources.tables import read_table, stream_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(arguments.master)
     deployment = Deployment.from_file(spark, arguments.config)
     if arguments.command == "publish":
-        deployment.publish(read_table(spark, arguments.data_dir, "api_responses"), arguments.label)
+        deployment.start_publishing(stream_table(spark, arguments.data_dir, "api_responses")).awaitTermination()
     elif arguments.command == "ingest":
         deployment.start_ingest().awaitTermination()
     elif arguments.command == "erase":
@@ -62,9 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
-    publish = commands.add_parser("publish", parents=[config], help="put fetched responses on the topic")
+    publish = commands.add_parser("publish", parents=[config], help="put newly fetched responses on the topic")
     publish.add_argument("data_dir")
-    publish.add_argument("--label", help="a folder topic takes each label only once")
     commands.add_parser("ingest", parents=[config], help="stream the topic into the stores")
     commands.add_parser("dashboard", parents=[config, result], help="compute the charts from the collection")
     erase = commands.add_parser("erase", parents=[config], help="apply erasure requests to the stores")

@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.operators.erasure import erase_documents
 from rosterline.operators.messages import as_single_documents
-from rosterline.operators.packing import pack_responses
 from rosterline.operators.subjects import without_subjects
 from rosterline.operators.summaries import number_panels, panel_totals, panels
 from rosterline.sources.connectors import Console, cassandra_accounts, mongodb_collection
@@ -34,6 +33,7 @@ from rosterline.sources.stores import FolderTable, account_table, collection_tab
 from rosterline.sources.topics import EARLIEST, FolderTopic, KafkaTopic
 from rosterline.streaming.dedup import drop_resent
 from rosterline.streaming.ingest import account_feed, collection_feed, preview_feed, start_ingest
+from rosterline.streaming.producer import start_publishing
 
 _KINDS = {
     "topic": {"folder": FolderTopic, "kafka": KafkaTopic},
@@ -58,9 +58,9 @@ class Deployment:
     def from_file(cls, spark: SparkSession, path: str) -> Deployment:
         return cls(spark, tomllib.loads(Path(path).read_text(encoding="utf-8")))
 
-    def publish(self, responses: DataFrame, batch: str | None = None) -> None:
-        """Pack fetched responses into messages, open batches too, and put them on the topic."""
-        self._open("topic").publish(pack_responses(responses, flush_open=True), batch)
+    def start_publishing(self, responses: DataFrame) -> StreamingQuery:
+        """Put a stream of fetched responses on the topic, resuming after those published before."""
+        return start_publishing(responses, self._open("topic"), self._checkpoint("publish"), self.settings.get("every"))
 
     def start_ingest(self) -> StreamingQuery:
         """Stream the topic into those of `accounts`, `collection` and `preview` that are configured.
@@ -75,14 +75,14 @@ class Deployment:
             "preview": lambda sink: preview_feed(sink, as_of),
         }
         feeds = [make(self._open(section)) for section, make in makers.items() if section in self.settings]
-        if not feeds or "checkpoint" not in self.settings:
-            raise ValueError(f"ingest needs a checkpoint and at least one of {list(makers)}")
+        if not feeds:
+            raise ValueError(f"ingest needs at least one of {list(makers)}")
         messages = self._open("topic").subscribe(self.settings.get("start", EARLIEST))
         if self.settings.get("drop_resent", False):
             messages = drop_resent(messages)
         if not self.settings.get("packed", True):
             messages = as_single_documents(messages)
-        return start_ingest(messages, feeds, self.settings["checkpoint"], self.settings.get("every"))
+        return start_ingest(messages, feeds, self._checkpoint("ingest"), self.settings.get("every"))
 
     def dashboard(self) -> DataFrame:
         """The four charts over the collection as it is now."""
@@ -107,6 +107,11 @@ class Deployment:
                 superseded += store.rewrite(erase_documents(store.read(), accounts.read(), requests))
         return superseded
 
+    def _checkpoint(self, query: str) -> str:
+        if "checkpoint" not in self.settings:
+            raise ValueError("a stream needs the setting `checkpoint`")
+        return f"{self.settings['checkpoint']}/{query}"
+
     def _open(self, section: str):
         settings = dict(self.settings.get(section, {}))
         kind = settings.pop("kind", None)

@@ -60,8 +60,7 @@ def document_id(instant: Column | str, *identity: Column | str) -> Column:
 
     A replayed write gets the same id again, so stores that upsert by id do not double it.
     """
-    seconds = F.lpad(F.hex(F.pmod(F.unix_seconds(instant), F.lit(1 << 32))), 8, "0")
-    return F.lower(F.concat(seconds, F.lpad(F.hex(F.xxhash64(*identity)), 16, "0")))
+    return F.format_string("%08x%016x", F.pmod(F.unix_seconds(instant), F.lit(1 << 32)), F.xxhash64(*identity))
 
 
 def insertion_time(doc_id: Column | str) -> Column:

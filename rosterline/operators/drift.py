@@ -34,16 +34,10 @@ _FIELDS_OF_VALUE = """transform(
 
 def observed_fields(messages: DataFrame) -> DataFrame:
     """Every path and JSON type that occurs in a profile, at any depth, and whether the schema declares it."""
-    objects = split_documents(messages).select(
-        F.lit(None).cast("string").alias("field_path"),
-        F.explode(untyped_elements(F.col("document"), RESULTS)).alias("value"),
-        F.lit(1).alias("occurrences"),
-        F.col("msg_time").alias("first_seen"),
-        F.col("msg_time").alias("last_seen"),
-    )
     passes = []
     # An object that repeats a name is well-formed; as at ingest, its last value counts.
     with configured(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        objects = _untyped_profiles(messages)
         while not passes or not objects.isEmpty():
             visits = pin(_visit_fields(_one_per_shape(objects)))
             passes.append(visits.drop("value"))
@@ -56,6 +50,17 @@ def observed_fields(messages: DataFrame) -> DataFrame:
     )
 
 
+def _untyped_profiles(messages: DataFrame) -> DataFrame:
+    """Each profile as a `value` at the root, seen once."""
+    return split_documents(messages).select(
+        F.lit(None).cast("string").alias("field_path"),
+        F.explode(untyped_elements(F.col("document"), RESULTS)).alias("value"),
+        F.lit(1).alias("occurrences"),
+        F.col("msg_time").alias("first_seen"),
+        F.col("msg_time").alias("last_seen"),
+    )
+
+
 def _sightings() -> list[Column]:
     return [
         F.sum("occurrences").alias("occurrences"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from functools import partial, reduce
 
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 from rosterline.functions.kernels import contract_edges, search_from_seeds
 from rosterline.operators.skew import lookup, lookup_each
 from rosterline.session import EDGES_PER_TASK, tuning
-from rosterline.workspace import stage
+from rosterline.workspace import pin, stage
 
 _ENDS = ("a", "b")
+_REACHED_SCHEMA = "node STRING, hops INT, origin BIGINT"
 _STEPS_BETWEEN_SPLITS = 4
 
 
@@ -27,18 +27,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     since edges may lie in any task, a node with very many of them does no harm.
     """
     most_edges = tuning(edges.sparkSession, EDGES_PER_TASK)
-    merges = []
-    for seed in itertools.count():
-        edges = stage(edges)
-        if edges.count() <= most_edges:
-            break
-        merges.append(stage(_merge_neighbours(edges, seed, most_edges)))
+    edges, merges = pin(edges), []
+    while edges.count() > most_edges:
+        merges.append(stage(_merge_neighbours(edges, len(merges), most_edges)))
         renamed = lookup_each(edges, {end: merges[-1].toDF(end, f"new_{end}") for end in _ENDS})
         between = renamed.where("new_a != new_b")
-        edges = between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+        edges = stage(between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct())
 
     # What is left is known to fit in one task, which merges it completely.
-    components = stage(_merge_neighbours(edges.coalesce(1), seed, most_edges))
+    components = pin(_merge_neighbours(edges.coalesce(1), len(merges), most_edges))
     for merge in reversed(merges):
         later = components.toDF("component", "merged_into")
         followed = lookup(merge, later, "component", "left")
@@ -46,8 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_neighbours(edges: DataFrame, seed: int, most_edges: int) -> DataFrame:
-    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
+def _merge_neighbours(edges: DataFrame, pass_no: int, most_edges: int) -> DataFrame:
+    ranked = edges.selectExpr("a", "b", f"xxhash64({pass_no}, a) AS a_rank", f"xxhash64({pass_no}, b) AS b_rank")
     roots = ranked.mapInArrow(partial(contract_edges, most_edges=most_edges), "node STRING, root STRING, rank BIGINT")
     return roots.groupBy("node").agg(F.min_by("root", F.struct("rank", "root")).alias("component"))
 
@@ -60,16 +57,15 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     advances by joins, and after a few steps the unvisited rest is split into components again.
     """
     most_edges = tuning(edges.sparkSession, EDGES_PER_TASK)
+    edges, seeds = pin(edges), pin(seeds.select("node", "origin"))
     found, depth = [], 0
     while True:
-        edges, seeds = stage(edges), stage(seeds.select("node", "origin"))
-        small_edges, small_seeds, edges, seeds = _split_by_size(edges, seeds, most_edges)
-        searched = (
-            small_edges.groupBy("bucket")
-            .cogroup(small_seeds.groupBy("bucket"))
-            .applyInArrow(search_from_seeds, "node STRING, hops INT, origin BIGINT")
-        )
+        edges, seeds = _deal_into_buckets(edges, seeds, most_edges)
+        small_edges, small_seeds = (rows.where("bucket IS NOT NULL").groupBy("bucket") for rows in (edges, seeds))
+        searched = small_edges.cogroup(small_seeds).applyInArrow(search_from_seeds, _REACHED_SCHEMA)
         found.append(searched.withColumn("hops", F.col("hops") + depth))
+
+        edges, seeds = (rows.where("bucket IS NULL").drop("bucket") for rows in (edges, seeds))
         for _ in range(_STEPS_BETWEEN_SPLITS):
             if seeds.isEmpty():
                 return reduce(DataFrame.unionByName, found)
@@ -78,28 +74,28 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             depth += 1
 
 
-def _split_by_size(
-    edges: DataFrame, seeds: DataFrame, most_edges: int
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The edges and seeds of small components, dealt into task-sized buckets, and those of the large ones."""
+def _deal_into_buckets(edges: DataFrame, seeds: DataFrame, most_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Add a task-sized `bucket` that holds whole components, or null for a component that is too large.
+
+    Components without a seed may be left out.
+    """
     buckets = math.ceil(edges.select().union(seeds.select()).count() / most_edges)
     if buckets <= 1:
-        bucket = F.lit(0).alias("bucket")
-        return edges.select("*", bucket), seeds.select("*", bucket), edges.limit(0), seeds.limit(0)
+        return edges.withColumn("bucket", F.lit(0)), seeds.withColumn("bucket", F.lit(0))
 
     components = connected_components(edges)
     edges = stage(lookup(edges, components.withColumnRenamed("node", "a"), "a"))
     seeds = stage(lookup(seeds, components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    large = stage(edges.groupBy("component").count().where(f"count > {most_edges}").select("component"))
-
-    def small_part(rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("component"), F.lit(buckets))
-        return lookup(rows, large, "component", "left_anti").withColumn("bucket", bucket).drop("component")
-
-    def large_part(rows: DataFrame) -> DataFrame:
-        return lookup(rows, large, "component", "left_semi").drop("component")
-
-    return small_part(edges), small_part(seeds), large_part(edges), large_part(seeds)
+    placement = stage(
+        edges.select("component", "a")
+        .unionByName(seeds, allowMissingColumns=True)
+        .groupBy("component")
+        .agg(F.count("a").alias("edges"), F.count("node").alias("seeds"))
+        .where("seeds > 0")
+        .selectExpr("component", f"if(edges > {most_edges}, NULL, pmod(xxhash64(component), {buckets})) AS bucket")
+    )
+    edges, seeds = (stage(lookup(rows, placement, "component").drop("component")) for rows in (edges, seeds))
+    return edges, seeds
 
 
 def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -30,11 +30,14 @@ def distinct_estimate(sketch: Column | str) -> Column:
 
 def distinct_users(documents: DataFrame) -> DataFrame:
     """Documents and estimated distinct emails by nationality, by country and for `all`."""
-    overall = documents.withColumn("all", F.lit(None).cast("string"))
+    overall = documents.withColumns({"all": F.lit(None).cast("string"), "documents": F.lit(1)})
+    # A row that counts for nothing keeps `all` in the result when there are no documents.
+    nobody = documents.sparkSession.sql("SELECT 'all' AS dimension, 0 AS documents")
     return (
-        by_dimension(overall, ["nationality", "country", "all"], keep=["email"])
+        by_dimension(overall, ["nationality", "country", "all"], keep=["email", "documents"])
+        .unionByName(nobody, allowMissingColumns=True)
         .groupBy("dimension", "label")
-        .agg(F.count("*").alias("documents"), distinct_sketch("email").alias("sketch"))
+        .agg(F.sum("documents").alias("documents"), distinct_sketch("email").alias("sketch"))
         .select("dimension", "label", "documents", distinct_estimate("sketch").alias("distinct_users"))
     )
 

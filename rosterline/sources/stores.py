@@ -99,8 +99,7 @@ class FolderTable:
         if self.holds(batch):
             return False
         self._check_existing()
-        with self._next_version() as draft:
-            self._save(rows, f"{draft}/{batch_folder(batch)}")
+        self._save_version(rows, batch)
         return True
 
     def rewrite(self, rows: DataFrame) -> list[str]:
@@ -136,6 +135,10 @@ class FolderTable:
     def _save(self, rows: DataFrame, name: str) -> None:
         rows.to(self.schema).write.mode("append").parquet(self._folder.child(name))
 
+    def _save_version(self, rows: DataFrame, batch: str | None) -> None:
+        with self._next_version() as draft:
+            self._save(rows, f"{draft}/{batch_folder(batch)}")
+
     def _batches(self) -> list[str]:
         newest = _versions(self._folder)[-1:]
         return [f"{version}/{name}" for version in newest for name in self._folder.names(f"{version}/{BATCH}=*")]
@@ -171,7 +174,8 @@ class KeyedTable(FolderTable):
     def write(self, rows: DataFrame, batch: str | None = None) -> bool:
         written = super().write(rows, batch)
         if written and self._needs_compaction():
-            self.replace(self.read())
+            # The compacted rows keep the label of the last batch, which is the only one that can be replayed.
+            self._save_version(self.read(), batch)
             self.purge(VERSIONS_FOR_READERS)
         return written
 

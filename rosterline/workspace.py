@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from rosterline.sources.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_staged: list[tuple[Folder, str]] = []
+# What has been staged: until the process ends, or else in the innermost `short_lived_stages` block.
+_staged_by_process: list[tuple[Folder, str]] = []
+_staged = ContextVar("staged", default=_staged_by_process)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,23 +59,34 @@ def stage(rows: DataFrame) -> DataFrame:
     folder, name = Folder(spark, _application_folder(spark)), f"staged-{uuid.uuid4().hex}"
     with folder.building(name) as draft:
         rows.write.mode("append").parquet(folder.child(draft))
-    _staged.append((folder, name))
+    _staged.get().append((folder, name))
     return spark.read.schema(rows.schema).parquet(folder.child(name))
 
 
-@atexit.register
-def discard_staged() -> None:
-    """Delete all that this process has staged, since it holds personal data. Results that read it go stale.
+@contextmanager
+def short_lived_stages() -> Iterator[None]:
+    """Delete what is staged in a block when it ends, for a long-lived process. Use its results inside it.
 
-    This happens when the process ends; a long-lived one can call it between jobs.
+    Otherwise staged tables, which hold personal data, are deleted when the process ends.
     """
+    token = _staged.set([])
+    try:
+        yield
+    finally:
+        _discard(_staged.get())
+        _staged.reset(token)
+
+
+def _discard(staged: list[tuple[Folder, str]]) -> None:
     # At exit the JVM may be gone already.
     with suppress(Py4JError, ConnectionError):
-        while _staged:
-            folder, name = _staged.pop()
+        for folder, name in staged:
             folder.discard(name)
 
 
+atexit.register(_discard, _staged_by_process)
+
+
 @contextmanager
 def cached(rows: DataFrame, *, measured: bool = False) -> Iterator[DataFrame]:
     """Keep rows cached during a block that uses them more than once. Lost blocks are recomputed.

@@ -58,8 +58,9 @@ def test_the_configured_system_publishes_ingests_and_charts(spark, odd_dir, tmp_
     config.write_text(
         "\n".join([f'checkpoint = "{tmp_path / "checkpoint"}"', *sections, '[preview]\nkind = "console"'])
     )
-    main(["publish", str(config), odd_dir])
-    main(["ingest", str(config)])
+    for _ in range(2):
+        main(["publish", str(config), odd_dir])
+        main(["ingest", str(config)])
     main(["dashboard", str(config), "--save", str(tmp_path / "charts")])
     assert_matches_sql(
         spark.read.parquet(str(tmp_path / "charts")).drop("sort_no"), SQL["responses_to_dashboard"], odd_dir

@@ -11,6 +11,7 @@ from tests.support import SQL, assert_matches_sql, bag, run_sql
 
 JOBS = all_jobs()
 ORDERED = ("users_by_nationality", "avg_age_by_nationality", "avg_age_by_country", "email_domain_counts")
+ROWS_FROM_NOTHING = {"approx_distinct_users": [("all", None, 0, 0)]}
 CASES = [(tables, name) for tables in ("sample", "odd") for name in SQL] + [("empty", name) for name in JOBS]
 
 
@@ -40,6 +41,6 @@ def test_job_matches_its_sql(results, folders, tables, name):
     if name in SQL:
         assert_matches_sql(result, SQL[name], folders[tables])
     else:
-        assert result.num_rows == 0
+        assert list(bag(result)) == ROWS_FROM_NOTHING.get(name, [])
     if name in ORDERED:
         assert list(bag(result)) == list(bag(run_sql(SQL[name], folders[tables])))

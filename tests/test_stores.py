@@ -10,7 +10,7 @@ from rosterline.session import configured
 from rosterline.sources.connectors import ConnectorTable, cassandra_accounts, mongodb_collection
 from rosterline.sources.stores import FolderTable, KeyedTable, open_table
 from rosterline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
-from rosterline.workspace import SHARED_FOLDER, discard_staged, shared_folder, stage
+from rosterline.workspace import SHARED_FOLDER, shared_folder, short_lived_stages, stage
 from tests.made_up import NEW_YEAR
 from tests.support import bag, frame, records, stored_text
 
@@ -91,7 +91,8 @@ def test_many_upserts_are_compacted_and_a_replay_stays_harmless(spark, rows, tmp
     for turn in range(16):
         table.write(rows(("a", turn, f"turn {turn}")), f"turn-{turn}")
     assert table.batch_count() == 1
-    table.write(rows(("a", 15, "turn 15")), "turn-15")
+    table.purge()
+    assert not table.write(rows(("a", 15, "turn 15")), "turn-15")
     assert values(table) == ["turn 15"]
 
 
@@ -132,12 +133,11 @@ def test_a_folder_topic_refuses_a_start_that_a_restart_would_move(spark, tmp_pat
         FolderTopic(spark, tmp_path).subscribe("latest")
 
 
-def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
-    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with configured(spark, {SHARED_FOLDER: str(tmp_path)}):
-            assert all(str(tmp_path) in path for path in stage(spark.range(3)).inputFiles())
+def test_intermediate_tables_live_in_the_folder_that_the_session_names_and_are_cleared(spark, tmp_path):
     (tmp_path / "other.txt").write_text("made by someone else")
-    discard_staged()
+    with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with configured(spark, {SHARED_FOLDER: str(tmp_path)}), short_lived_stages():
+            assert {str(tmp_path) in path for path in stage(spark.range(3)).inputFiles()} == {True}
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["other.txt"]
 
 
