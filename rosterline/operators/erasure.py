@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterline.functions.kernels import edit_lines
 from rosterline.functions.text import pseudonym, utf8_text
 from rosterline.operators.messages import RESULTS, leaves, parse_envelopes
-from rosterline.operators.skew import lookup
+from rosterline.operators.skew import join_payloads, lookup
 from rosterline.operators.subjects import ERASURE, mark_named, requests_of_kind
 from rosterline.schemas import MESSAGE_KEY
 from rosterline.workspace import stage
@@ -64,7 +64,7 @@ def apply_message_edits(messages: DataFrame, edits: DataFrame) -> DataFrame:
     edited = cut(F.expr("if(removed_profiles > 0, payload, NULL)"), "kept_lines", "removals")
     whole_lines = F.expr(r"array_join(transform(kept_lines, n -> lines[n]), '\n')")
     return (
-        messages.join(edits, list(MESSAGE_KEY))
+        join_payloads(messages, edits, MESSAGE_KEY)
         .withColumn("payload", utf8_text("msg_value"))
         .withColumn("lines", F.expr(r"if(removed_profiles > 0, NULL, split(payload, '\n'))"))
         .withColumn("msg_value", F.when(F.isnotnull("payload"), F.coalesce(edited, whole_lines)).cast("binary"))

@@ -14,6 +14,7 @@ from rosterline.functions.json import is_json, on_one_line
 from rosterline.operators.flushing import assign_messages
 from rosterline.operators.messages import RESULTS
 from rosterline.operators.ordered import count_before, scan_groups
+from rosterline.operators.skew import join_payloads
 from rosterline.workspace import pin
 
 MESSAGE_SIZE = 5
@@ -35,7 +36,7 @@ def pack_archive(archive: DataFrame, key: str, size: int = MESSAGE_SIZE) -> Data
     numbered = scan_groups(archive.select("archive_id"), [], ["archive_id"], place=count_before())
     documents = archive.select("archive_id", archive_envelope(archive).alias("document"))
     return (
-        documents.join(numbered, "archive_id")
+        join_payloads(documents, numbered, "archive_id")
         .withColumn("message_no", F.expr(f"place DIV {size}"))
         .groupBy("message_no")
         .agg(*_message_body("archive_id"))
@@ -60,7 +61,7 @@ def pack_responses(
     )
     closing = [F.max("fetched_at").alias("msg_time"), F.max("flushes").alias("is_sent")]
     messages = (
-        documents.join(assigned, "response_id")
+        join_payloads(documents, assigned, "response_id")
         .groupBy(F.col("producer").cast("binary").alias("msg_key"), "message_no")
         .agg(*_message_body("response_id"), *closing)
     )

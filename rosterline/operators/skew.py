@@ -114,6 +114,14 @@ def join_many_to_many(
     return left.join(right if may_broadcast else right.hint("merge"), [*keys, *salts]).drop(*salts)
 
 
+def join_payloads(payloads: DataFrame, facts: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Inner join on a unique key, by shuffle, for rows that carry whole JSON texts.
+
+    Spark reckons every text at 20 bytes or at its compressed size, and would broadcast far too many of them.
+    """
+    return payloads.hint("merge").join(facts, _as_list(on))
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

@@ -56,9 +56,10 @@ def decoded(blob: str) -> str:
     start_of_three = f"(?:E0[AB].|E[1-9A-CEF]{tail}|ED[89].)"
     start_of_four = f"(?:F0[9AB].|F[1-3]{tail}|F48.)"
     valid = f"[0-7].|(?:C[2-9A-F]|D.){tail}|{start_of_three}{tail}|{start_of_four}{tail}{tail}"
-    pieces = f"regexp_extract_all(hex({blob}), '{valid}|{start_of_four}(?:{tail})?|{start_of_three}|..')"
+    damaged = f"CASE WHEN encode(decode({blob}, 'ignore')) != {blob} THEN {blob} END"
+    pieces = f"regexp_extract_all(hex({damaged}), '{valid}|{start_of_four}(?:{tail})?|{start_of_three}|..')"
     repaired = f"list_transform({pieces}, lambda piece: if(regexp_full_match(piece, '{valid}'), piece, 'EFBFBD'))"
-    return f"coalesce(try(decode({blob})), decode(unhex(array_to_string({repaired}, ''))))"
+    return f"decode(coalesce(unhex(array_to_string({repaired}, '')), {blob}))"
 
 
 def account_records(profiles: str, keep: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterline.operators import erasure, rectification, subjects
 from rosterline.operators.protection import registered_within
+from rosterline.operators.skew import join_payloads
 from rosterline.plans.defaults import AS_OF, RETENTION_DAYS, output_folder
 from rosterline.schemas import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, MESSAGE_KEY
 from rosterline.sources.stores import FolderTable, publish_table
@@ -77,7 +78,7 @@ def message_log_erasure(spark: SparkSession, data_dir: str, *, output: str | Non
     messages = read_messages(spark, data_dir)
     edits = pin(erasure.plan_message_edits(messages, read_table(spark, data_dir, "subject_requests")))
     cleaned = publish_table(erasure.apply_message_edits(messages, edits), output_folder(spark, output, "log"))
-    return cleaned.join(edits, list(MESSAGE_KEY)).selectExpr(
+    return join_payloads(cleaned, edits, MESSAGE_KEY).selectExpr(
         *MESSAGE_KEY, *erasure.EDIT_COUNTS, "string(msg_value) AS payload"
     )
 

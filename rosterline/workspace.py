@@ -20,6 +20,13 @@ from rosterline.sources.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_CACHE_SETTINGS = {
+    # Compressing the cache costs more than one or two further reads would win back.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise even a tiny batch is cached, and then written, in as many pieces as there are shuffle partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 # What has been staged: until the process ends, or else in the innermost `short_lived_stages` block.
 _staged_by_process: list[tuple[Folder, str]] = []
 _staged = ContextVar("staged", default=_staged_by_process)
@@ -47,9 +54,9 @@ def _application_folder(spark: SparkSession) -> str:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a reliable checkpoint, for a plan that reads them several times."""
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
@@ -93,8 +100,7 @@ def cached(rows: DataFrame, *, measured: bool = False) -> Iterator[DataFrame]:
 
     `measured` fills the cache at once, so that joins with the rows are planned on their true size.
     """
-    # Compressing the cache costs more than the one or two further reads would win back.
-    with configured(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with configured(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
         try:
             if measured:

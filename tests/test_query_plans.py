@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from rosterline.operators.erasure import plan_message_edits
+from rosterline.operators.packing import pack_archive, pack_responses
 from rosterline.operators.quality import screen_messages
 from rosterline.plans import all_jobs
 from rosterline.sources.backups import parse_backup
@@ -65,6 +66,15 @@ def test_one_scan_reads_only_the_columns_needed(spark, odd_dir, name, columns):
     assert re.findall("ReadSchema: struct<(.*)>", plan_of(JOBS[name](spark, odd_dir))) == [columns]
 
 
+def test_payloads_are_joined_by_shuffle_however_small_they_look(spark, odd_dir):
+    for rows in (
+        pack_archive(read_table(spark, odd_dir, "profile_archive"), "key"),
+        pack_responses(read_table(spark, odd_dir, "api_responses")),
+        JOBS["message_log_erasure"](spark, odd_dir),
+    ):
+        assert steps(plan_of(rows), "SortMergeJoin") == 1
+
+
 def test_the_purpose_filter_reaches_the_scan(spark, odd_dir):
     assert "EqualTo(purpose,analytics)" in plan_of(JOBS["consent_filter"](spark, odd_dir))
 
