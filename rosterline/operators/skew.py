@@ -6,11 +6,11 @@ when one of them was just aggregated by the join key. These joins find the crowd
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +36,10 @@ class CrowdedKeys:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the column `PIECES`, which is null for rows of ordinary keys."""
-        table = pa.table({_KEY_HASH: list(self.pieces), PIECES: list(self.pieces.values())})
+        listed = json.dumps([{_KEY_HASH: key, PIECES: pieces} for key, pieces in self.pieces.items()])
+        entries = F.from_json(F.lit(listed), f"ARRAY<STRUCT<{_KEY_HASH}: BIGINT, {PIECES}: BIGINT>>")
         # At most _PIECES_PER_PARTITION rows per shuffle partition, whatever the size of the data.
-        crowded = F.broadcast(rows.sparkSession.createDataFrame(table))
+        crowded = F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(F.inline(entries)))
         hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
         return hashed.join(crowded, _KEY_HASH, "left").drop(_KEY_HASH)
 

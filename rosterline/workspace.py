@@ -8,7 +8,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
@@ -27,6 +27,9 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Once a result is in the shared folder, the shuffle files that led to it only take up the executors' disks.
+_STAGE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # What has been staged: until the process ends, or else in the innermost `short_lived_stages` block.
 _staged_by_process: list[tuple[Folder, str]] = []
 _staged = ContextVar("staged", default=_staged_by_process)
@@ -62,23 +65,28 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like `pin`, but as Parquet: later passes read only their columns, and Spark knows the true size."""
+    return _stage(rows, _staged.get())
+
+
+def _stage(rows: DataFrame, owner: list[tuple[Folder, str]]) -> DataFrame:
     spark = rows.sparkSession
     folder, name = Folder(spark, _application_folder(spark)), f"staged-{uuid.uuid4().hex}"
-    with folder.building(name) as draft:
+    with configured(spark, _STAGE_SETTINGS), folder.building(name) as draft:
         rows.write.mode("append").parquet(folder.child(draft))
-    _staged.get().append((folder, name))
+    owner.append((folder, name))
     return spark.read.schema(rows.schema).parquet(folder.child(name))
 
 
 @contextmanager
-def short_lived_stages() -> Iterator[None]:
-    """Delete what is staged in a block when it ends, for a long-lived process. Use its results inside it.
+def short_lived_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete what is staged in a block when it ends. Yields a `stage` for results that must outlive the block.
 
     Otherwise staged tables, which hold personal data, are deleted when the process ends.
     """
+    outer = _staged.get()
     token = _staged.set([])
     try:
-        yield
+        yield lambda rows: _stage(rows, outer)
     finally:
         _discard(_staged.get())
         _staged.reset(token)
