@@ -92,14 +92,14 @@ def account_changes(messages: DataFrame, accounts: DataFrame) -> DataFrame:
 def account_versions(messages: DataFrame) -> DataFrame:
     """Each account's runs of profiles that agree in the `TRACKED_FIELDS`, with the time for which they held."""
     order = ("msg_time", *POSITION)
-    profiles = with_account_id(parse_profiles(messages, "id", *TRACKED_FIELDS))
+    profiles = pseudonymise(with_account_id(parse_profiles(messages, "id", *TRACKED_FIELDS)), ["email"])
     deliveries = pin(profiles.select("id", *order, F.struct(*TRACKED_FIELDS).alias("tracked")))
     starts = pin(
         scan_groups(deliveries, ["id"], order, previous=last_before(F.col("tracked")), later=count_after())
         .where("NOT tracked <=> previous")
         .drop("previous")
     )
-    versions = scan_groups(
+    return scan_groups(
         starts, ["id"], order, earlier=count_before(), next=first_after(F.struct("msg_time", "later"))
     ).selectExpr(
         "id",
@@ -109,4 +109,3 @@ def account_versions(messages: DataFrame) -> DataFrame:
         "next.msg_time AS valid_to",
         "later - coalesce(next.later, -1) AS deliveries",
     )
-    return pseudonymise(versions, ["email"])

@@ -83,7 +83,7 @@ def lookup_each(
     rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], how: str = "inner", *, costly: bool = False
 ) -> DataFrame:
     """A `lookup` in each table by its key. Crowded keys are sought in `rows`, so no join is run twice."""
-    large = [on for on, table in tables.items() if not _will_be_broadcast(table)]
+    large = [on for on, table in tables.items() if not will_be_broadcast(table)]
     joined = rows = pin(rows) if costly and large else rows
     for on, table in tables.items():
         keys = _as_list(on)
@@ -102,7 +102,7 @@ def join_many_to_many(
     Turn `may_broadcast` off for exploded inputs, whose size Spark underestimates.
     """
     keys = _as_list(on)
-    if may_broadcast and (_will_be_broadcast(right) or _will_be_broadcast(left)):
+    if may_broadcast and (will_be_broadcast(right) or will_be_broadcast(left)):
         return left.join(right, keys)
     crowded_left, crowded_right = find_crowded_keys(left, keys), find_crowded_keys(right, keys)
     salts = []
@@ -146,7 +146,7 @@ def _salt(
     )
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def will_be_broadcast(table: DataFrame) -> bool:
     """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`, as `explain("cost")` shows it."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

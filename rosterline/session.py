@@ -13,8 +13,10 @@ MIN_CROWDED_ROWS = "spark.rosterline.minCrowdedRows"
 EDGES_PER_TASK = "spark.rosterline.edgesPerTask"
 # The bytes of files per shuffle partition in one micro-batch. A long backlog is thus saved as it is worked off.
 BATCH_BYTES = "spark.rosterline.batchBytesPerPartition"
+# The bytes of one bucket of a keyed table, which is what looking up or erasing a key has to read.
+BUCKET_BYTES = "spark.rosterline.bucketBytes"
 
-_TUNING_DEFAULTS = {MIN_CROWDED_ROWS: 10_000, EDGES_PER_TASK: 200_000, BATCH_BYTES: 512 << 20}
+_TUNING_DEFAULTS = {MIN_CROWDED_ROWS: 10_000, EDGES_PER_TASK: 200_000, BATCH_BYTES: 512 << 20, BUCKET_BYTES: 64 << 20}
 
 # No result depends on these; jobs also run in sessions that were built elsewhere.
 RECOMMENDED_SETTINGS = {

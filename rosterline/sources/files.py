@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterline.session import BATCH_BYTES, shuffle_partitions, tuning
 
+# The folders that this run of the program has made. Nothing else is ever deleted.
+_made: set[str] = set()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -18,7 +21,6 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -39,8 +41,11 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The contents of a small file."""
-        with closing(self._fs.open(self._at(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+        return self._read(self._at(name))
+
+    def read_matching(self, pattern: str) -> list[str]:
+        """The contents of the small files that match a glob."""
+        return [self._read(status.getPath()) for status in self._fs.globStatus(self._at(pattern)) or ()]
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file."""
@@ -62,15 +67,26 @@ class Folder:
         except BaseException:
             self._fs.delete(self._at(draft), True)
             raise
-        self._made.add(name)
+        self.claim(name)
+
+    def claim(self, name: str) -> None:
+        """Note that this run has just made a folder, with the `<key>=<value>` folders in it."""
+        _made.add(self.child(name))
+        for part in self.names(f"{name}/*=*"):
+            self.claim(f"{name}/{part}")
 
     def discard(self, name: str) -> bool:
-        """Delete a folder if this object built it, and tell whether it did. Anything else is left alone."""
-        if name not in self._made:
+        """Delete a folder as far as this run made it, and tell whether it is gone. Anything else is left alone."""
+        parts_gone = [self.discard(f"{name}/{part}") for part in self.names(f"{name}/*=*")]
+        if self.child(name) not in _made or not all(parts_gone):
             return False
-        self._made.remove(name)
+        _made.remove(self.child(name))
         return self._fs.delete(self._at(name), True)
 
+    def _read(self, path) -> str:
+        with closing(self._fs.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))
 

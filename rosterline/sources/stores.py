@@ -10,26 +10,35 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterline.operators.ordered import latest_by_key
+from rosterline.operators.skew import lookup, will_be_broadcast
 from rosterline.schemas import ACCOUNT_SCHEMA, DOCUMENT_SCHEMA, POSITION, POSITION_SCHEMA
+from rosterline.session import BUCKET_BYTES, tuning
 from rosterline.sources.files import Folder
 
 BATCH = "batch"
 DELETED = "is_deleted"
+# The column by which rows are marked for `FolderTable.delete`.
+DOOMED = "is_doomed"
 # The label of the rows that a table starts with.
 SEED = "seed"
 # Routine clean-up leaves the version before the newest, for readers that are still at work on it.
 VERSIONS_FOR_READERS = 2
+MOST_BATCHES = 16
 
 _DEFINITION = "_table.json"
-_BATCHES_BETWEEN_SIZE_CHECKS = 16
+_MERGED = f"{BATCH}=~"
+_MERGE_RECORD = "_merge.json"
+_BUCKET = "bucket"
+_MOST_BUCKETS = 1 << 14
 
 logger = logging.getLogger(__name__)
 
@@ -56,8 +65,9 @@ def batch_folder(label: str | None) -> str:
 class FolderTable:
     """Plain Parquet under `<path>/version=<n>/batch=<label>`, of which the newest version is the table.
 
-    Batches and versions appear by one rename each, so readers never see half a write.
-    A table takes one writer at a time.
+    Small batches are merged from time to time into a batch `~<n>`, which is divided into buckets and records
+    what it replaces. A *piece* is a batch as it was written, or one such bucket. Batches and versions appear by
+    one rename each, so readers never see half a write. A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
@@ -73,16 +83,19 @@ class FolderTable:
                 pass
 
     def holds(self, batch: str | None) -> bool:
-        """Whether a batch with this label has been written."""
-        return batch is not None and bool(self._folder.names(f"version=*/{batch_folder(batch)}"))
+        """Whether a batch with this label has been written. Of merged batches, each stream's last is remembered."""
+        if batch is None:
+            return False
+        name = batch_folder(batch)
+        return bool(self._folder.names(f"version=*/{name}")) or name in self._last_merge()["absorbed"]
 
     def batch_count(self) -> int:
-        """The number of batches in the newest version."""
-        return len(self._batches())
+        """The number of batches that make up the table."""
+        return len(_batches_of(self._pieces()))
 
     def seed(self, rows: DataFrame) -> None:
         """Load the rows that the table starts with, unless something has been written to it."""
-        if not self._batches():
+        if not self._names(f"{BATCH}=*"):
             self.replace(rows, SEED)
 
     def write(self, rows: DataFrame, batch: str | None = None) -> bool:
@@ -90,7 +103,11 @@ class FolderTable:
         if self.holds(batch):
             return False
         self.create()
-        with self._folder.building(f"{_versions(self._folder)[-1]}/{batch_folder(batch)}") as draft:
+        if due := self._due_for_merging():
+            # What the last merge replaced was left until now, for readers that were still at work on it.
+            self.purge(VERSIONS_FOR_READERS)
+            self._merge([piece for piece in self._pieces() if _batch_of(piece) in due])
+        with self._folder.building(self._in_newest(batch_folder(batch))) as draft:
             self._save(rows, draft)
         return True
 
@@ -99,49 +116,126 @@ class FolderTable:
         if self.holds(batch):
             return False
         self._check_existing()
-        self._save_version(rows, batch)
+        with self._next_version() as draft:
+            self._save(rows, f"{draft}/{batch_folder(batch)}")
         return True
 
     def rewrite(self, rows: DataFrame) -> list[str]:
         """Replace the table and `purge` its past, for when old rows must be physically gone."""
         self.replace(rows)
-        left_over = self.purge()
-        if left_over:
-            logger.warning("Old rows remain in folders from earlier runs; remove them: %s", left_over)
-        return left_over
+        return self._purge_or_warn()
+
+    def delete(self, mark: Callable[[DataFrame], DataFrame], only: DataFrame | None = None) -> list[str]:
+        """Write anew just the pieces with rows for which `mark` sets `DOOMED`, without those, and `purge`.
+
+        A keyed table can be told to search `only` where the keys of another DataFrame may lie.
+        """
+        pieces = self._pieces() if only is None else self._pieces_that_can_hold(only)
+        piece = F.regexp_extract("_metadata.file_path", f"({BATCH}=[^/]+(/{_BUCKET}=[0-9]+)?)/[^/]+$", 1)
+        doomed = mark(self._scan(pieces).withColumn("_piece", piece)).where(DOOMED)
+        if pieces and (affected := [row["_piece"] for row in doomed.select("_piece").distinct().collect()]):
+            self._merge(affected, lambda rows: mark(rows).where(f"NOT {DOOMED}"))
+        return self._purge_or_warn()
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer part of the table, and may be removed once nobody reads them."""
+        return list(map(self._folder.child, self._superseded(1)))
 
     def purge(self, keep: int = 1) -> list[str]:
-        """Delete all but the newest `keep` versions, as far as this object wrote them.
+        """Delete what is superseded, but for the newest `keep` versions, as far as this run wrote it.
 
-        Versions from earlier runs are never deleted. Their paths are returned, for an operator to remove.
+        Folders from earlier runs are never deleted. Their paths are returned, for an operator to remove.
         """
-        superseded = _versions(self._folder)[:-keep]
-        return [self._folder.child(name) for name in superseded if not self._folder.discard(name)]
+        return [self._folder.child(name) for name in self._superseded(keep) if not self._folder.discard(name)]
 
     def read(self) -> DataFrame:
         """The table's rows as they are now; later writes do not show in the result."""
-        return self.read_batches().drop(BATCH)
+        return self._scan(self._pieces())
 
     def read_batches(self) -> DataFrame:
-        """All rows of the newest version as they were written, with their label in the column `batch`."""
-        labelled = StructType([*self.schema.fields, StructField(BATCH, StringType())])
-        return self.spark.read.schema(labelled).parquet(*map(self._folder.child, _versions(self._folder)[-1:]))
+        """All rows as they are stored, with the label of their batch in the column `batch`."""
+        label = F.regexp_extract("_metadata.file_path", f".*/{BATCH}=([^/]+)/", 1)
+        return self._scan(self._pieces()).withColumn(BATCH, label)
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows of one batch of the newest version. No other batch is listed or opened."""
-        name = f"{_versions(self._folder)[-1]}/{batch_folder(batch)}"
-        return self.spark.read.schema(self.schema).parquet(self._folder.child(name))
+        """The rows of the batch that was written last. No other batch is listed or opened."""
+        return self._scan([batch_folder(batch)])
+
+    def _scan(self, pieces: Iterable[str]) -> DataFrame:
+        version = self._folder.child(self._in_newest(""))
+        return self.spark.read.schema(self.schema).parquet(*(version + piece for piece in pieces))
 
     def _save(self, rows: DataFrame, name: str) -> None:
         rows.to(self.schema).write.mode("append").parquet(self._folder.child(name))
 
-    def _save_version(self, rows: DataFrame, batch: str | None) -> None:
-        with self._next_version() as draft:
-            self._save(rows, f"{draft}/{batch_folder(batch)}")
+    def _due_for_merging(self) -> set[str]:
+        """Once batches are many: the smaller half, and each further one that the merged ones together outweigh.
+
+        A row is thus written again only when the data around it has doubled. The seed keeps its label.
+        """
+        batches = _batches_of(self._pieces())
+        if len(batches) < MOST_BATCHES:
+            return set()
+        due, total = set(), 0
+        for size, batch in sorted((self._size(batch), batch) for batch in batches - {batch_folder(SEED)}):
+            if 2 * len(due) < MOST_BATCHES or size <= total:
+                due, total = due | {batch}, total + size
+        return due
+
+    def _merge(self, pieces: Sequence[str], revise: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        earlier, on_disk = self._last_merge(), set(self._names(f"{BATCH}=*"))
+        name = f"{_MERGED}{earlier['number'] + 1:010d}"
+        absorbed = sorted({*earlier["absorbed"], *(piece for piece in pieces if piece == _batch_of(piece))})
+        last_of_streams = {label.rpartition("-")[0]: label for label in absorbed}.values()
+        rows = self._in_buckets(revise(self._scan(pieces)).to(self.schema), pieces)
+        with self._folder.building(self._in_newest(name)) as draft:
+            rows.write.mode("append").partitionBy(_BUCKET).parquet(self._folder.child(draft))
+            buckets = [f"{name}/{bucket}" for bucket in self._folder.names(f"{draft}/{_BUCKET}=*")]
+            record = {
+                "number": earlier["number"] + 1,
+                "buckets": sorted({*earlier["buckets"], *buckets}.difference(pieces)),
+                "absorbed": sorted(on_disk.intersection(absorbed).union(last_of_streams)),
+            }
+            self._folder.write_text(f"{draft}/{_MERGE_RECORD}", json.dumps(record))
+
+    def _in_buckets(self, rows: DataFrame, pieces: Sequence[str]) -> DataFrame:
+        return rows.withColumn(_BUCKET, F.lit(1))
+
+    def _pieces_that_can_hold(self, keys: DataFrame) -> list[str]:
+        return self._pieces()
+
+    def _last_merge(self) -> dict:
+        """Its `number`, all `buckets` that are part of the table since, and the batches that were `absorbed`."""
+        if merged := self._names(f"{_MERGED}*"):
+            return json.loads(self._folder.read_text(self._in_newest(f"{merged[-1]}/{_MERGE_RECORD}")))
+        return {"number": 0, "buckets": [], "absorbed": []}
+
+    def _pieces(self) -> list[str]:
+        written, merge = self._names(f"{BATCH}=[^~]*"), self._last_merge()
+        return [batch for batch in written if batch not in merge["absorbed"]] + merge["buckets"]
+
+    def _superseded(self, keep: int) -> list[str]:
+        pieces = set(self._pieces())
+        in_use = _batches_of(pieces).union(self._names(f"{_MERGED}*")[-1:])
+        merged = (batch for batch in in_use if batch.startswith(_MERGED))
+        buckets = {f"{batch}/{bucket}" for batch in merged for bucket in self._names(f"{batch}/{_BUCKET}=*")}
+        unused = set(self._names(f"{BATCH}=*")) - in_use | buckets - pieces
+        return _versions(self._folder)[:-keep] + sorted(map(self._in_newest, unused))
+
+    def _purge_or_warn(self) -> list[str]:
+        left_over = self.purge()
+        if left_over:
+            logger.warning("Old rows remain in folders from earlier runs; remove them: %s", left_over)
+        return left_over
+
+    def _in_newest(self, name: str) -> str:
+        return "/".join([*_versions(self._folder)[-1:], name])
 
-    def _batches(self) -> list[str]:
-        newest = _versions(self._folder)[-1:]
-        return [f"{version}/{name}" for version in newest for name in self._folder.names(f"{version}/{BATCH}=*")]
+    def _names(self, pattern: str) -> list[str]:
+        return self._folder.names(self._in_newest(pattern))
+
+    def _size(self, name: str) -> int:
+        return self._folder.size(self._in_newest(name))
 
     def _check_existing(self) -> bool:
         stored = _stored_definition(self._folder)
@@ -162,45 +256,81 @@ class KeyedTable(FolderTable):
 
     An upsert is an append, so it costs as much as the batch and not as much as the table. Reads settle the
     winners. If the schema has an `is_deleted` column, a winner in which it is true removes its key.
+
+    Merged rows are spread over a power of two of buckets by the hash of the first key column. Of n buckets,
+    hash h lies in number n + h mod n, so a bucket's number alone tells which keys it can hold.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], order: Sequence[str]
+        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], order: Sequence[str] = ()
     ):
         super().__init__(spark, path, schema)
         self.keys, self.order = list(keys), list(order)
         self._definition |= {"keys": self.keys, "order": self.order}
 
-    def write(self, rows: DataFrame, batch: str | None = None) -> bool:
-        written = super().write(rows, batch)
-        if written and self._needs_compaction():
-            # The compacted rows keep the label of the last batch, which is the only one that can be replayed.
-            self._save_version(self.read(), batch)
-            self.purge(VERSIONS_FOR_READERS)
-        return written
-
     def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current row of every key, or `only` of the keys in another DataFrame.
+        """The current row of every key, or `only` of those whose first column occurs in another DataFrame.
 
         `where` reaches the scan. It must hold for a key's current row whenever it holds for an earlier one.
         """
-        batches = self._batches()
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder.child, batches))
-        if where is not None:
-            rows = rows.where(where)
-        if only is not None:
-            rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
-        if len(batches) > 1:
-            rows = latest_by_key(rows, self.keys, self.order)
+        rows = self.winners(only, where)
         return rows.where(f"{DELETED} IS NOT TRUE") if DELETED in self.schema.names else rows
 
-    def _needs_compaction(self) -> bool:
-        """True once the small batches outweigh the largest, which keeps rewriting in step with new data."""
-        batches = self._batches()
-        if len(batches) % _BATCHES_BETWEEN_SIZE_CHECKS:
-            return False
-        sizes = [self._folder.size(name) for name in batches]
-        return sum(sizes) >= 2 * max(sizes)
+    def winners(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """Like `read`, but with the rows that delete their key."""
+        pieces, where = self._pieces(), F.lit(True) if where is None else where
+        if only is not None:
+            wanted = only.select(self.keys[0]).distinct()
+            rows = self._scan(self._pieces_that_can_hold(wanted)).where(where)
+            return self._settle(lookup(rows, wanted, self.keys[0], "left_semi")) if pieces else rows.limit(0)
+        if len(batches := _batches_of(pieces)) <= 1:
+            return self._scan(pieces).where(where)
+
+        largest = max(batches, key=self._size)
+        base = self._scan(piece for piece in pieces if _batch_of(piece) == largest).where(where)
+        changes = self._scan(piece for piece in pieces if _batch_of(piece) != largest).where(where)
+        changed = changes.select(F.struct(*self.keys).alias("_changed"))
+        if not will_be_broadcast(changed):
+            return self._settle(base.union(changes))
+        is_changed = F.struct(*self.keys) == F.col("_changed")
+        contested = base.join(changed, is_changed, "left_semi").union(changes)
+        return base.join(changed, is_changed, "left_anti").union(self._settle(contested))
+
+    def _settle(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        rows = rows.select(*self.schema.names, *also_by)
+        return latest_by_key(rows, [*also_by, *self.keys], self.order) if self.order else rows.distinct()
+
+    def _due_for_merging(self) -> set[str]:
+        """Also the batches that are large enough to be divided into buckets."""
+        large = 2 * tuning(self.spark, BUCKET_BYTES)
+        undivided = (piece for piece in self._pieces() if piece == _batch_of(piece))
+        return super()._due_for_merging() | {batch for batch in undivided if self._size(batch) > large}
+
+    def _in_buckets(self, rows: DataFrame, pieces: Sequence[str]) -> DataFrame:
+        buckets = 1 << (sum(map(self._size, pieces)) // tuning(self.spark, BUCKET_BYTES)).bit_length()
+        placed = rows.withColumn(_BUCKET, self._bucket(min(buckets, _MOST_BUCKETS)))
+        return self._settle(placed.repartitionByRange(_BUCKET, *self.keys), _BUCKET)
+
+    def _bucket(self, buckets: int) -> Column:
+        return buckets + F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets))
+
+    def _pieces_that_can_hold(self, keys: DataFrame) -> list[str]:
+        pieces = self._pieces()
+        numbers = [int(piece.partition(f"/{_BUCKET}=")[2] or 1) for piece in pieces]
+        if max(numbers, default=1) == 1:
+            return pieces
+        sizes = {1 << (number.bit_length() - 1) for number in numbers}
+        finest = keys.select(self._bucket(max(sizes))).distinct().collect()
+        needed = {size + bucket % size for (bucket,) in finest for size in sizes}
+        return [piece for piece, number in zip(pieces, numbers) if number in needed]
+
+
+def _batch_of(piece: str) -> str:
+    return piece.partition("/")[0]
+
+
+def _batches_of(pieces: Iterable[str]) -> set[str]:
+    return set(map(_batch_of, pieces))
 
 
 def _versions(folder: Folder) -> list[str]:
@@ -212,6 +342,11 @@ def _stored_definition(folder: Folder) -> dict | None:
     return json.loads(folder.read_text(f"{versions[-1]}/{_DEFINITION}")) if versions else None
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds a folder table. Read as plain Parquet, it would show its superseded rows too."""
+    return bool(Folder(spark, path).names(f"version=*/{_DEFINITION}"))
+
+
 def open_table(spark: SparkSession, path: str) -> FolderTable:
     """An existing folder table, with the schema and keys that it was made with."""
     definition = _stored_definition(Folder(spark, path))

@@ -59,12 +59,13 @@ def start_country_census(
 ) -> StreamingQuery:
     """Keep `totals` per country over each account's current profile, which `residences` remembers.
 
-    A batch adds the profiles that become current and subtracts those that they replace.
+    A batch adds the profiles that become current and subtracts those that they replace, which it finds by
+    reading only the buckets of its own accounts.
     """
 
     def update(profiles: DataFrame, batch: Batch) -> None:
-        with cached(current_profiles(profiles.select(*residences.schema.names)), measured=True) as arrived:
-            replaced = residences.read(only=arrived)
+        latest = current_profiles(profiles.select(*residences.schema.names))
+        with cached(latest, measured=True) as arrived, cached(residences.read(only=arrived)) as replaced:
             leaving = age_totals(replaced, "country").withColumns({name: -F.col(name) for name in TOTALS})
             entering = age_totals(current_profiles(arrived.unionByName(replaced)), "country")
             # Totals go first: should the job stop in between, the replay must not see the new residences

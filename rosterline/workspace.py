@@ -60,7 +60,13 @@ def pin(rows: DataFrame) -> DataFrame:
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    # Spark itself removes these files only if it happens to collect garbage before the process ends.
+    parent, _, name = pinned._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get().rpartition("/")
+    files = Folder(rows.sparkSession, parent)
+    files.claim(name)
+    _staged.get().append((files, name))
+    return pinned
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def _stage(rows: DataFrame, owner: list[tuple[Folder, str]]) -> DataFrame:
 
 @contextmanager
 def short_lived_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Delete what is staged in a block when it ends. Yields a `stage` for results that must outlive the block.
+    """Delete what a block stages or pins when it ends. Yields a `stage` for results that must outlive the block.
 
     Otherwise staged tables, which hold personal data, are deleted when the process ends.
     """

@@ -89,6 +89,10 @@ def person(
     return {"login": {"uuid": account_id}, "email": email, "location": {"country": country}, "dob": {"age": age}}
 
 
+def request(request_id: int, kind: str, account_id: str | None = None, email: str | None = None) -> dict:
+    return {"request_id": request_id, "kind": kind, "profile_id": account_id, "email": email, "received_at": NEW_YEAR}
+
+
 def add_rows(data_dir: Path, table: str, rows: list[dict]) -> Path:
     """Add one Parquet file to a table's folder, as a new delivery would."""
     folder = Path(data_dir) / f"{table}.parquet"

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -117,6 +119,12 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | P
     assert not unexpected and not missing, f"unexpected {list(unexpected)[:3]}, missing {list(missing)[:3]}"
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def stored_text(folder: str | Path) -> str:
     """Everything in the Parquet files below a folder, hidden and superseded ones too."""
     files = [path for path in Path(folder).rglob("*.parquet") if path.is_file()]

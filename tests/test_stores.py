@@ -1,18 +1,20 @@
 """Folder tables, connectors, topics and the shared folder."""
 
 import json
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from rosterline.schemas import DOCUMENT_SCHEMA, MESSAGE_SCHEMA
-from rosterline.session import configured
+from rosterline.session import BUCKET_BYTES, configured
 from rosterline.sources.connectors import ConnectorTable, cassandra_accounts, mongodb_collection
-from rosterline.sources.stores import FolderTable, KeyedTable, open_table
+from rosterline.sources.stores import DOOMED, MOST_BATCHES, FolderTable, KeyedTable, open_table
 from rosterline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
-from rosterline.workspace import SHARED_FOLDER, shared_folder, short_lived_stages, stage
+from rosterline.workspace import SHARED_FOLDER, pin, shared_folder, short_lived_stages, stage
 from tests.made_up import NEW_YEAR
-from tests.support import bag, frame, records, stored_text
+from tests.support import bag, frame, plan_of, records, stored_text
 
 SCHEMA = "key STRING, turn INT, value STRING, is_deleted BOOLEAN"
 
@@ -69,13 +71,25 @@ def test_a_label_cannot_leave_the_table(spark, rows, tmp_path):
         FolderTable(spark, tmp_path, SCHEMA).write(rows(), "../elsewhere")
 
 
-def test_a_rewrite_deletes_its_own_past_and_only_reports_that_of_others(spark, rows, tmp_path):
-    FolderTable(spark, tmp_path, SCHEMA).write(rows(("a", 1, "from an earlier run")))
-    table = FolderTable(spark, tmp_path, SCHEMA)
-    table.replace(rows(("a", 2, "from this run")))
+def test_a_rewrite_deletes_what_this_run_wrote_and_only_reports_the_rest(spark, rows, tmp_path):
+    FolderTable(spark, tmp_path / "source", SCHEMA).write(rows(("a", 1, "from an earlier run")), "old")
+    path = shutil.copytree(tmp_path / "source", tmp_path / "table")
+    (path / "notes").mkdir()
+    FolderTable(spark, path, SCHEMA).write(rows(("a", 2, "from this run")))
+    FolderTable(spark, path, SCHEMA).replace(rows(("a", 2, "from this run")))
+    shutil.copytree(next(path.glob("version=*1/batch=old")), max(path.glob("version=*")) / "batch=foreign")
+    table = FolderTable(spark, path, SCHEMA)
     left_over = table.rewrite(rows(("a", 3, "current")))
-    assert values(table) == ["current"] and "from this run" not in stored_text(tmp_path)
-    assert ["from an earlier run" in stored_text(path) for path in left_over] == [True]
+    assert values(table) == ["current"] and "from this run" not in stored_text(path) and (path / "notes").exists()
+    assert ["from an earlier run" in stored_text(folder) for folder in left_over] == [True, True]
+
+
+def test_rows_of_an_earlier_run_are_hidden_by_a_delete_and_their_folder_is_reported(spark, rows, tmp_path):
+    FolderTable(spark, tmp_path / "source", SCHEMA).write(rows(("a", 1, "gone"), ("b", 1, "stays")), "old")
+    table = open_table(spark, shutil.copytree(tmp_path / "source", tmp_path / "table"))
+    left_over = table.delete(lambda stored: stored.withColumn(DOOMED, stored["key"] == "a"))
+    assert values(table) == ["stays"] and table.holds("old")
+    assert left_over == table.superseded() == [str(next(tmp_path.glob("table/*/batch=old")))]
 
 
 def test_the_greatest_order_wins_whenever_it_was_written(spark, rows, tmp_path):
@@ -86,14 +100,40 @@ def test_the_greatest_order_wins_whenever_it_was_written(spark, rows, tmp_path):
     assert bag(table.read(only=rows(("b",), ("c",))).select("value")) == {("new b",): 1}
 
 
-def test_many_upserts_are_compacted_and_a_replay_stays_harmless(spark, rows, tmp_path):
+@pytest.mark.parametrize("is_keyed", [True, False])
+def test_many_small_batches_leave_few_folders_and_a_replay_stays_harmless(spark, rows, tmp_path, is_keyed):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], ["turn"]) if is_keyed else FolderTable(spark, tmp_path, SCHEMA)
+    table.seed(spark.range(50_000).selectExpr("sha2(string(id), 256) AS key"))
+    turns = range(3 * MOST_BATCHES)
+    for turn in turns:
+        table.write(rows(("a", turn)), f"turn-{turn:02d}")
+        assert table.batch_count() <= MOST_BATCHES and len(list(tmp_path.glob("*/batch=*"))) <= 2 * MOST_BATCHES
+    assert not table.write(rows(("a", 99)), f"turn-{turns[-1]}")
+    stored = sorted(row["turn"] for row in records(table.read().where("key = 'a'")))
+    assert stored == list(turns[-1:] if is_keyed else turns)
+
+
+def test_a_few_keys_are_read_and_deleted_in_their_own_buckets_only(spark, rows, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], ["turn"])
-    for turn in range(16):
-        table.write(rows(("a", turn, f"turn {turn}")), f"turn-{turn}")
-    assert table.batch_count() == 1
-    table.purge()
-    assert not table.write(rows(("a", 15, "turn 15")), "turn-15")
-    assert values(table) == ["turn 15"]
+    table.seed(spark.range(5000).selectExpr("string(id) AS key", "0 AS turn", "sha2(string(id), 256) AS value"))
+    with configured(spark, {BUCKET_BYTES: "20000"}):
+        table.write(rows(("7", 1, "new")))
+    before, looked_up = set(table.read().inputFiles()), table.read(only=rows(("7",), ("8",)))
+    assert bag(looked_up.select("key", "turn")) == {("7", 1): 1, ("8", 0): 1}
+    assert spark.read.parquet(*looked_up.inputFiles()).count() < 1000
+
+    assert table.delete(lambda stored: stored.withColumn(DOOMED, stored["key"] == "7")) == []
+    assert table.read().count() == 4999 and "'7'" not in stored_text(tmp_path)
+    assert len(before - set(table.read().inputFiles())) <= 3 < len(before) / 4
+
+
+def test_a_read_after_a_small_upsert_shuffles_only_the_keys_that_changed(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], ["turn"])
+    table.seed(spark.range(5000).selectExpr("string(id) AS key", "1 AS turn"))
+    table.write(rows(("7", 2, "new"), ("8", 0, "late")))
+    untouched, _, contested = plan_of(table.read(), "simple").partition("+- SortAggregate")
+    assert "LeftAnti" in untouched and "Exchange hash" not in untouched and "LeftSemi" in contested
+    assert bag(table.read().select("value")) == {(None,): 4999, ("new",): 1}
 
 
 def test_a_connector_table_stores_its_columns_under_the_target_names(spark, tmp_path):
@@ -141,6 +181,17 @@ def test_intermediate_tables_live_in_the_folder_that_the_session_names_and_are_c
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["other.txt"]
 
 
+def test_pinned_rows_are_cleared_and_kept_results_outlive_their_block(spark):
+    shared_folder(spark)
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.glob("rdd-*"))
+    with short_lived_stages() as keep:
+        pinned = pin(spark.range(3))
+        assert set(checkpoints.glob("rdd-*")) - before
+        kept = keep(pinned)
+    assert not set(checkpoints.glob("rdd-*")) - before and kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "k8s://https://host"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
