@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -72,11 +74,24 @@ def parse_object_array(text: Column, field: str, schema: str) -> Column:
     is no object keeps its place and has only null fields.
     """
 
-    def elements(parsed: Column) -> Column:
-        found = F.coalesce(parsed[field], _parse_one_by_one(text, field, schema), F.array())
-        return F.when(F.isnotnull(parsed), found)
+    def elements(quoted: Column) -> Column:
+        def or_one_by_one(parsed: Column) -> Column:
+            found = F.coalesce(parsed[field], _parse_one_by_one(quoted, field, schema), F.array())
+            return F.when(F.isnotnull(parsed), found)
 
-    return _with_value(parse_object(text, f"`{field}` ARRAY<STRUCT<{schema}>>"), elements)
+        return _with_value(parse_object(quoted, f"`{field}` ARRAY<STRUCT<{schema}>>"), or_one_by_one)
+
+    return _with_value(_with_quoted_fractions(text), elements)
+
+
+def _with_quoted_fractions(text: Column) -> Column:
+    """Put quotes around each member that is a number but no integer, so that 0.0005 is not read as 5.0E-4.
+
+    Such a number is null in any field but a text field, with quotes or without. Validity does not change.
+    """
+    skipped = rf'(?:"{_STRING_BODY}"|[^":]++|:(?!\s*+{_FRACTION}))*+'
+    quoted = F.regexp_replace(text, rf"\G({skipped}:\s*+)({_FRACTION})", '$1"$2"')
+    return F.when(text.rlike(r":(?<![0-9]:)\s*+-?[0-9]++[.eE]"), quoted).otherwise(text)
 
 
 def element_texts(text: Column, field: str) -> Column:
@@ -86,13 +101,13 @@ def element_texts(text: Column, field: str) -> Column:
 
 def _parse_one_by_one(text: Column, field: str, schema: str) -> Column:
     """The slow way for arrays with a stray scalar among their objects, which `from_json` drops whole."""
-    values = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "ARRAY<VARIANT>")
+    # A string that holds an object's text differs from an object only in a copy in which all strings are marked.
+    marked = element_texts(F.regexp_replace(text, f'"({_STRING_BODY})"', '"_$1"'), f"_{field}")
 
-    def parse(element: Column, value: Column) -> Column:
-        is_string = F.equal_null(F.schema_of_variant(value), F.lit("STRING"))
-        return F.when(~is_string, F.from_json(element, f"STRUCT<{schema}>"))
+    def parse(element: Column, twin: Column) -> Column:
+        return F.when(twin.startswith("{"), F.from_json(element, f"STRUCT<{schema}>"))
 
-    return F.zip_with(element_texts(text, field), F.coalesce(values, F.array()), parse)
+    return F.zip_with(element_texts(text, field), marked, parse)
 
 
 def without_line_feeds(text: Column) -> Column:

@@ -147,3 +147,15 @@ def test_cutting_elements_out_keeps_numbers_as_written():
     document = '{"n": 1e999, "r\\u0065sults" : [ {"age": 41.0} , 2, 0.12345678901234567890123 ] }'
     edited = without_elements(document, "results", [1])
     assert edited == '{"n": 1e999, "r\\u0065sults" : [{"age": 41.0}, 0.12345678901234567890123] }'
+
+
+def test_numbers_in_text_fields_keep_their_digits_and_strings_are_never_taken_for_objects(spark):
+    expected = {
+        '{"r": [{"t": 0.0005}, {"t":12345678.5}, {"t": -12.50}, {"t": 7}]}': ["0.0005", "12345678.5", "-12.50", "7"],
+        r'{"r": [{"t": "5.0E-4"}, {"t": "\": 1.5", "n": 1.5}]}': ["5.0E-4", '": 1.5'],
+        r'{"a": 1, "a": 2, "r": ["{\"t\": \"ghost@x\"}", {"t": "real"}]}': [None, "real"],
+        '{"r": [{"t": 01.5}]}': None,
+        '{"r": [{"t": 1.}]}': None,
+        '{"r": [{"t": 1.5e}]}': None,
+    }
+    check(spark, parse_object_array(F.col("v"), "r", "t STRING, n INT")["t"], expected)
