@@ -1,25 +1,28 @@
 """Guessing a missing nationality or age from an account's other fields.
 
-Features are hashed into a fixed number of slots, so a model's size does not grow with the data and values
-that were never seen need no special case. Both models are fitted in one pass.
+Values that were never seen in training need no special case in either model.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF
-from pyspark.ml.functions import vector_to_array
+import math
+
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions.dates import band, readable_date
 from rosterline.models.holdout import IS_TEST, IS_TRAIN, holdout_split
+from rosterline.operators.skew import lookup
+from rosterline.workspace import stage
 
 MIN_AGE, MAX_AGE = 1, 110
 
-# Twice the number of nationalities in the world; anything rarer than these is a misspelling.
-_MOST_CLASSES = 512
+# Naive Bayes counts each token as seen this often more with each nationality, supposing so many tokens in all.
+_SMOOTHING, _VOCABULARY = 0.01, 4096
+# The standard errors by which names must beat the country alone before they are used.
+_CLEAR_LEAD = 2
 
 # The country, the surname's ending and the letters of the name, which give away script and accents.
 # The first two are listed twice, to hold their own against the many letters.
@@ -31,26 +34,57 @@ _NAME_TOKENS = r"""array_compact(
 
 
 def predict_nationality(accounts: DataFrame) -> DataFrame:
-    """`id`, `split`, the stored `nationality`, the `predicted` one and its `confidence`, by naive Bayes."""
-    rows = accounts.select(
-        "id", holdout_split(F.col("nationality") != "", "id"), "nationality", F.expr(_NAME_TOKENS).alias("tokens")
-    )
-    commonest = rows.where(IS_TRAIN).groupBy("nationality").count().orderBy(F.desc("count"), "nationality")
-    names = [row.nationality for row in commonest.take(_MOST_CLASSES)]
-    if not names:
-        return rows.selectExpr("id", "split", "nationality", "string(NULL) AS predicted", "0D AS confidence")
-
-    classes = F.lit(names)
-    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 12).transform(rows)
-    train = hashed.where(IS_TRAIN).withColumn("label", F.array_position(classes, F.col("nationality")) - 1)
-    model = NaiveBayes(smoothing=0.01).fit(train.where("label >= 0"))
-    return model.transform(hashed).select(
-        "id",
-        "split",
-        "nationality",
-        F.get(classes, F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    """`id`, `split`, the stored `nationality`, the `predicted` one and its `confidence`.
+
+    The plain guess is the commonest nationality of the account's country. Naive Bayes over name and country
+    overrides it only if that clearly wins on a slice of the training rows. All counts are tables, so there may
+    be any number of nationalities.
+    """
+    split, tokens = holdout_split(F.col("nationality") != "", "id"), F.expr(_NAME_TOKENS).alias("tokens")
+    row_no, place = F.monotonically_increasing_id().alias("row_no"), F.struct("country").alias("place")
+    rows = stage(accounts.select(row_no, "id", split, "nationality", place, tokens))
+    train = rows.where(IS_TRAIN)
+    guessed = _guess_by_country(train, rows)
+    if _names_help(train):
+        guessed = guessed.join(_guess_by_name(train, rows), "row_no", "left")
+        guessed = guessed.withColumn("guess", F.coalesce("name_guess", "guess"))
+    return guessed.selectExpr("id", "split", "nationality", "guess.predicted", "zeroifnull(guess.confidence) confidence")
+
+
+def _names_help(train: DataFrame) -> bool:
+    is_set_aside = F.pmod(F.xxhash64("id"), F.lit(4)) == 0
+    fitted, judged = train.where(~is_set_aside), train.where(is_set_aside)
+    both = _guess_by_country(fitted, judged).join(_guess_by_name(fitted, judged), "row_no")
+    right = (f"count_if({guess}.predicted = nationality)" for guess in ("name_guess", "guess"))
+    wins, losses = both.where("name_guess.predicted != guess.predicted").selectExpr(*right).first()
+    return wins - losses > _CLEAR_LEAD * math.sqrt(wins + losses)
+
+
+def _guess_by_country(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the `guess` of the country's commonest nationality, or of the commonest of all for an unseen country."""
+    counts = stage(train.groupBy("place", "nationality").count())
+    commonest = F.min_by("nationality", F.struct(-F.col("count"), "nationality")).alias("predicted")
+    guess = F.struct((F.max("count") / F.sum("count")).alias("confidence"), commonest).alias("guess")
+    guessed = lookup(rows, counts.groupBy("place").agg(guess), "place", "left")
+    return guessed.withColumn("guess", F.coalesce("guess", counts.agg(guess).scalar()))
+
+
+def _guess_by_name(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """`row_no` and `name_guess` by naive Bayes, among the nationalities seen with any of the row's tokens."""
+    counts = train.select("nationality", F.explode("tokens").alias("token")).groupBy("token", "nationality").count()
+    gain = F.struct("nationality", F.log1p(F.col("count") / _SMOOTHING).alias("gain"))
+    gains = stage(counts.groupBy("token").agg(F.collect_list(gain).alias("gains")))
+    unseen = F.log(_SMOOTHING / (F.sum(F.size("tokens")) + _SMOOTHING * _VOCABULARY))
+    classes = stage(train.groupBy("nationality").agg(F.log(F.count("*")).alias("prior"), unseen.alias("unseen")))
+
+    tokens = rows.select("row_no", F.size("tokens").alias("length"), F.explode("tokens").alias("token"))
+    evidence = lookup(tokens, gains, "token").select("row_no", "length", F.inline("gains"))
+    summed = evidence.groupBy("row_no", "length", "nationality").agg(F.round(F.sum("gain"), 9).alias("gain"))
+    option = F.struct(F.expr("prior + length * unseen + gain AS score"), "nationality")
+    by_row = lookup(summed, classes, "nationality", costly=True).groupBy("row_no")
+    ranked = by_row.agg(F.sort_array(F.collect_list(option), asc=False).alias("options"))
+    confidence = "1 / aggregate(options, 0D, (total, option) -> total + exp(option.score - options[0].score))"
+    return ranked.selectExpr("row_no", f"struct({confidence} confidence, options[0].nationality predicted) name_guess")
 
 
 def nationality_accuracy(predictions: DataFrame) -> DataFrame:
@@ -63,6 +97,7 @@ def nationality_accuracy(predictions: DataFrame) -> DataFrame:
 def predict_age(accounts: DataFrame) -> DataFrame:
     """`id`, `split`, the stored `age` and a `predicted_age`, by ridge regression. The birthday is not used.
 
+    Features are hashed into a fixed number of slots, so the model's size does not grow with the data.
     The year of registration is a category and not a number, so that placeholder dates bend nothing.
     """
     year = F.year(readable_date("inscription"))

@@ -19,6 +19,7 @@ _STARTS = 8
 _CANDIDATES_PER_CENTRE = 8
 # Refinement ends when no centre is further than this many degrees from the mean of its points.
 _TOLERANCE = 0.05
+_MOST_PASSES = 500
 
 
 def plain_coordinates(archive: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def cluster_points(points: DataFrame, clusters: int) -> DataFrame:
     """Add to each point (`lat`, `lon`) the `cluster_no`, `centre_lat` and `centre_lon` of its nearest centre."""
     points = pin(points)
     centres = _best_start(_grid_summary(points), clusters)
-    while True:
+    for _ in range(_MOST_PASSES):
         assigned = points.withColumn("cluster_no", _nearest(centres))
         means = centres.copy()
         for cluster_no, lat, lon in assigned.groupBy("cluster_no").avg("lat", "lon").collect():
@@ -46,6 +47,8 @@ def cluster_points(points: DataFrame, clusters: int) -> DataFrame:
         if np.linalg.norm(means - centres, axis=1).max() <= _TOLERANCE:
             break
         centres = means
+    else:
+        raise RuntimeError(f"the centres still move after {_MOST_PASSES} passes over the points")
     lats, lons = (F.get(F.lit(axis), "cluster_no") for axis in centres.T.tolist())
     return assigned.withColumns({"centre_lat": lats, "centre_lon": lons})
 
@@ -93,7 +96,7 @@ def _spread_out(places: np.ndarray, weights: np.ndarray, clusters: int, random:
 
 def _settle(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Lloyd's iteration on the weighted cells."""
-    while True:
+    for _ in range(_MOST_PASSES):
         owners = _squared_distances(places, centres).argmin(axis=1)
         means = centres.copy()
         for owner in np.unique(owners):
@@ -101,6 +104,7 @@ def _settle(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.
         if np.linalg.norm(means - centres, axis=1).max() <= _TOLERANCE:
             return means
         centres = means
+    raise RuntimeError(f"the centres still move after {_MOST_PASSES} passes over the grid")
 
 
 def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:

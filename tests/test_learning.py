@@ -13,7 +13,8 @@ from rosterline.models.imputation import predict_age, predict_nationality
 from rosterline.models.locations import cluster_points
 from rosterline.plans import learning
 from rosterline.sources.tables import read_table
-from tests.support import bag, leaf, records, table_rows
+from tests.made_up import add_rows
+from tests.support import bag, frame, leaf, records, table_rows
 
 HELD_OUT = "right(id, 1) IN ('0', '1', '2', '3')"
 
@@ -56,6 +57,25 @@ def test_nationality(spark, data_dir, tmp_path):
         assert accuracy >= 0.05 + mean(commonest.get(row["country"]) == row["nationality"] for row in rows["test"])
 
 
+def test_every_nationality_can_be_predicted_however_many_there_are(spark):
+    rows = [(f"{n}-{digit}", f"N{n}", f"Land {n}", "Ana", "Berg") for n in range(600) for digit in "0456789"]
+    accounts = frame(spark, rows, "id STRING, nationality STRING, country STRING, first STRING, last STRING")
+    assert predict_nationality(accounts).where("NOT predicted <=> nationality").isEmpty()
+
+
+def test_names_that_mean_nothing_do_not_outvote_the_country(spark, sample_dir, tmp_path):
+    accounts = table_rows(sample_dir, "user_profiles")
+    others = np.random.default_rng(0).permutation(accounts)
+    shuffled = [row | {name: other[name] for name in ("first", "last")} for row, other in zip(accounts, others)]
+    add_rows(tmp_path, "user_profiles", shuffled)
+    rows = joined(learning.nationality_imputation(spark, tmp_path), shuffled, "id")
+    by_country = defaultdict(Counter)
+    for row in rows["train"]:
+        by_country[row["country"]][row["nationality"]] += 1
+    for row in rows["test"]:
+        assert by_country[row["country"]][row["predicted"]] == max(by_country[row["country"]].values(), default=0)
+
+
 def test_age(spark, data_dir, tmp_path):
     rows = joined(
         learning.age_imputation(spark, data_dir, output=tmp_path), table_rows(data_dir, "user_profiles"), "id"
