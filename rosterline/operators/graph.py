@@ -15,7 +15,7 @@ from rosterline.workspace import pin, stage
 
 _ENDS = ("a", "b")
 _REACHED_SCHEMA = "node STRING, hops INT, origin BIGINT"
-_STEPS_BETWEEN_SPLITS = 4
+_STEPS_TO_FIRST_SPLIT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,8 +53,9 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """`node`, `hops` and `origin` for all that can be reached from the seeds, which are `node` and `origin`.
 
     `hops` is the distance to the nearest seed and `origin` the least among the seeds at that distance.
-    Components that fit in a task are searched there, whatever their depth. In larger ones the frontier
-    advances by joins, and after a few steps the unvisited rest is split into components again.
+    Components that fit in a task are searched there, whatever their depth. In larger ones only the frontier
+    is joined with the edges. Each time the depth has doubled, the unvisited rest is split into components
+    again, so the edges are written a logarithmic number of times.
     """
     most_edges = tuning(edges.sparkSession, EDGES_PER_TASK)
     edges, seeds = pin(edges), pin(seeds.select("node", "origin"))
@@ -66,12 +67,14 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         found.append(searched.withColumn("hops", F.col("hops") + depth))
 
         edges, seeds = (rows.where("bucket IS NULL").drop("bucket") for rows in (edges, seeds))
-        for _ in range(_STEPS_BETWEEN_SPLITS):
+        levels = []
+        for _ in range(max(depth, _STEPS_TO_FIRST_SPLIT)):
             if seeds.isEmpty():
-                return reduce(DataFrame.unionByName, found)
-            found.append(seeds.withColumn("hops", F.lit(depth)))
-            edges, seeds = _advance(edges, seeds)
-            depth += 1
+                return reduce(DataFrame.unionByName, found + levels)
+            levels.append(seeds.withColumn("hops", F.lit(depth)))
+            seeds, depth = _next_frontier(edges, levels), depth + 1
+        found.append(stage(reduce(DataFrame.unionByName, levels)))
+        edges = stage(lookup_each(edges, {end: found[-1].selectExpr(f"node AS {end}") for end in _ENDS}, "left_anti"))
 
 
 def _deal_into_buckets(edges: DataFrame, seeds: DataFrame, most_edges: int) -> tuple[DataFrame, DataFrame]:
@@ -98,12 +101,9 @@ def _deal_into_buckets(edges: DataFrame, seeds: DataFrame, most_edges: int) -> t
     return edges, seeds
 
 
-def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges that do not touch the frontier, and the next frontier."""
-    edges = stage(lookup_each(edges, {end: frontier.toDF(end, f"{end}_origin") for end in _ENDS}, "left"))
-    reached = (
-        edges.where("(a_origin IS NULL) != (b_origin IS NULL)")
-        .groupBy(F.expr("if(a_origin IS NULL, a, b)").alias("node"))
-        .agg(F.expr("min(coalesce(a_origin, b_origin)) AS origin"))
-    )
-    return edges.where("a_origin IS NULL AND b_origin IS NULL").select("a", "b"), stage(reached)
+def _next_frontier(edges: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The neighbours of the last level that are new. Others can only lie in that level or the one before it."""
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    reached = lookup(arcs, levels[-1], "node").groupBy(F.col("neighbour").alias("node"))
+    visited = reduce(DataFrame.unionByName, levels[-2:])
+    return stage(reached.agg(F.min("origin").alias("origin")).join(visited, "node", "left_anti"))
