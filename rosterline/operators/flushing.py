@@ -27,7 +27,8 @@ def assign_messages(fetches: DataFrame, size: int, max_wait: timedelta, block_ro
     """Place each fetch (`producer`, `fetched_at`, `response_id`) in a message.
 
     Gives `producer`, `response_id`, `message_no` from 1, a `place` that orders the producer's documents, and
-    whether the fetch `flushes` its batch. No task holds more than `block_rows` steps at once.
+    whether the fetch `flushes` its batch. No task holds more than `block_rows` steps at once. An optional column
+    `last_sent` gives the time of the producer's previous message.
     """
     block_rows = max(block_rows, size, 2)
     steps = _document_steps(fetches, size, max_wait, block_rows)
@@ -46,17 +47,19 @@ def _document_steps(fetches: DataFrame, size: int, max_wait: timedelta, block_ro
     numbered = scan_groups(fetches, ["producer"], ["fetched_at", "response_id"], place=count_before())
     # The last fetches of a block are repeated in the next one, whose first fetches look back at them.
     own_block, next_block = f"place DIV {block_rows}", f"(place + {size}) DIV {block_rows}"
+    waiting_since = "coalesce(last_sent, fetched_at)" if "last_sent" in fetches.columns else "fetched_at"
     overlapping = numbered.selectExpr(
         "producer",
         f"explode(sequence({own_block}, {next_block})) AS block",
         "place",
         "response_id AS label",
         "unix_micros(fetched_at) AS time",
+        f"unix_micros({waiting_since}) AS since",
     )
     in_block = Window.partitionBy("producer", "block").orderBy("place")
 
     def move(filled: int) -> Column:
-        last_sent = F.coalesce(F.lag("time", filled + 1).over(in_block), F.first("time").over(in_block))
+        last_sent = F.coalesce(F.lag("time", filled + 1).over(in_block), F.first("since").over(in_block))
         return F.when(F.col("time") - last_sent >= micros(max_wait), size - filled).otherwise(1)
 
     return overlapping.withColumn("moves", F.array(*map(move, range(size)))).where(f"block = {own_block}")

@@ -1,10 +1,11 @@
 """The producer's side: encode profiles as envelopes and pack documents into outgoing messages.
 
-Each message has the headers `message_no`, `doc_count`, and `first_id` and `last_id` of its source rows.
+Each message has the headers `message_no`, `doc_count`, and the `ids`, `first_id` and `last_id` of its source rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from rosterline.functions.json import is_json, on_one_line
 from rosterline.operators.flushing import assign_messages
 from rosterline.operators.messages import RESULTS
 from rosterline.operators.ordered import count_before, scan_groups
-from rosterline.operators.skew import join_payloads
+from rosterline.operators.skew import join_payloads, lookup
 from rosterline.workspace import pin
 
 MESSAGE_SIZE = 5
@@ -27,12 +28,18 @@ def archive_envelope(archive: DataFrame) -> Column:
     return F.to_json(F.struct(F.array(profile).alias(RESULTS)))
 
 
-def pack_archive(archive: DataFrame, key: str, size: int = MESSAGE_SIZE) -> DataFrame:
+def pack_archive(archive: DataFrame, key: str | Sequence[str], size: int = MESSAGE_SIZE) -> DataFrame:
     """Messages that hold the archive in export order, `size` envelopes each, numbered from 0.
 
-    Only the ids are put in order; the profiles join them afterwards.
+    Several keys are used in turn, so that several tasks and partitions share the load; the header then holds a
+    message's number among all. Only the ids are put in order; the profiles join them afterwards.
     """
     _require_size(size)
+    keys = [key] if isinstance(key, str) else list(dict.fromkeys(key))
+    in_turn = {
+        "msg_key": F.lit(keys)[F.col("message_no") % len(keys)].cast("binary"),
+        "message_no": F.expr(f"message_no DIV {len(keys)}"),
+    }
     numbered = scan_groups(archive.select("archive_id"), [], ["archive_id"], place=count_before())
     documents = archive.select("archive_id", archive_envelope(archive).alias("document"))
     return (
@@ -40,21 +47,30 @@ def pack_archive(archive: DataFrame, key: str, size: int = MESSAGE_SIZE) -> Data
         .withColumn("message_no", F.expr(f"place DIV {size}"))
         .groupBy("message_no")
         .agg(*_message_body("archive_id"))
-        .withColumns({"msg_key": F.lit(key.encode()), "msg_time": F.current_timestamp()})
+        .withColumns(in_turn | {"msg_time": F.current_timestamp()})
     )
 
 
 def pack_responses(
-    responses: DataFrame, size: int = MESSAGE_SIZE, max_wait: timedelta = MAX_WAIT, *, flush_open: bool = False
+    responses: DataFrame,
+    size: int = MESSAGE_SIZE,
+    max_wait: timedelta = MAX_WAIT,
+    *,
+    flush_open: bool = False,
+    published: DataFrame | None = None,
 ) -> DataFrame:
     """Messages keyed by producer and numbered from 1, from the responses whose body is well-formed JSON.
 
     A message is sent when it has `size` documents, or `max_wait` has passed since the one before. Each
     producer's last batch may still be open; it is included only with `flush_open`.
+    Given the messages `published` before, with their headers, each producer carries on where it stopped.
     """
     _require_size(size)
-    fetches = pin(responses.where(is_json(F.col("body"))).select("producer", "fetched_at", "response_id").distinct())
-    assigned = pin(assign_messages(fetches, size, max_wait))
+    fetches = responses.where(is_json(F.col("body"))).select("producer", "fetched_at", "response_id").distinct()
+    if published is None:
+        assigned = pin(assign_messages(pin(fetches), size, max_wait))
+    else:
+        assigned = pin(_assign_after(published, fetches, size, max_wait))
     # Bodies stay out of the ordering, and repeated ones are dropped before they are shuffled.
     documents = responses.groupBy("response_id").agg(
         F.any_value("fetched_at").alias("fetched_at"), on_one_line(F.any_value("body")).alias("document")
@@ -68,12 +84,24 @@ def pack_responses(
     return (messages if flush_open else messages.where("is_sent")).drop("is_sent")
 
 
+def _assign_after(published: DataFrame, fetches: DataFrame, size: int, max_wait: timedelta) -> DataFrame:
+    """`assign_messages` for the fetches that are in no published message, with numbers and waits continued."""
+    sent = published.selectExpr("explode(CAST(split(headers.ids, ',') AS ARRAY<BIGINT>)) AS response_id")
+    by_producer = published.groupBy(F.col("msg_key").cast("string").alias("producer"))
+    last = pin(by_producer.agg(F.expr("max(struct(bigint(headers.message_no) AS number, msg_time)) AS last")))
+    waiting = lookup(fetches.join(sent, "response_id", "left_anti"), last, "producer", "left", costly=True)
+    assigned = assign_messages(pin(waiting.selectExpr("* EXCEPT (last)", "last.msg_time AS last_sent")), size, max_wait)
+    numbered = lookup(assigned, last, "producer", "left", costly=True)
+    return numbered.withColumn("message_no", F.expr("message_no + zeroifnull(last.number)")).drop("last")
+
+
 def _message_body(source_id: str) -> list[Column]:
     """Aggregates that join the few documents of one message in the order of their `place`."""
     lines = F.sort_array(F.collect_list(F.struct("place", "document")))["document"]
     headers = {
         "message_no": F.col("message_no"),
         "doc_count": F.count("*"),
+        "ids": F.array_join(F.sort_array(F.collect_list(source_id)), ","),
         "first_id": F.min_by(source_id, "place"),
         "last_id": F.max_by(source_id, "place"),
     }

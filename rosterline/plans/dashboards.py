@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rosterline.operators import summaries
 from rosterline.operators.messages import parse_profiles
 from rosterline.plans.defaults import CUT_OFF, output_folder
-from rosterline.sources.stores import FolderTable
-from rosterline.sources.tables import read_messages, read_table
+from rosterline.sources.stores import VERSIONS_FOR_READERS, FolderTable
+from rosterline.sources.tables import message_log, read_table
+from rosterline.streaming.batches import Batch, start_batches
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,18 +92,23 @@ def incremental_summary_merge(
 ) -> DataFrame:
     """Store a summary of the collection, then merge in the messages before and after `cut_off`.
 
-    A merge reads only the stored summary and its own messages, and is skipped if it was done before.
+    A merge reads only the stored summary and its own messages. A rerun merges the messages that have come since.
     """
-    keys = ("nationality", "country")
+    keys, folder = ("nationality", "country"), output_folder(spark, output, "summary")
     schema = f"nationality STRING, country STRING, {summaries.TOTALS_SCHEMA}, new_count BIGINT"
-    stored = FolderTable(spark, output_folder(spark, output, "summary"), schema)
+    stored = FolderTable(spark, f"{folder}/summary", schema)
     base = summaries.age_totals(read_table(spark, data_dir, "user_collection"), *keys)
     stored.seed(base.withColumn("new_count", F.lit(0)))
 
-    messages, is_early = read_messages(spark, data_dir), F.col("msg_time") < cut_off
-    for label, increment in (("before-cut-off", is_early), ("after-cut-off", ~is_early)):
-        added = summaries.age_totals(parse_profiles(messages.where(increment), *keys, "age"), *keys)
-        stored.replace(summaries.add_up(stored.read(), added.withColumn("new_count", F.col("user_count")), keys), label)
+    def merge(messages: DataFrame, batch: Batch) -> None:
+        is_early = (F.col("msg_time") < cut_off).eqNullSafe(True)
+        for name, increment in (("early", is_early), ("late", ~is_early)):
+            added = summaries.age_totals(parse_profiles(messages.where(increment), *keys, "age"), *keys)
+            merged = summaries.add_up(stored.read(), added.withColumn("new_count", F.col("user_count")), keys)
+            stored.replace(merged, f"{name}-{batch.label}")
+        stored.purge(VERSIONS_FOR_READERS)
+
+    start_batches(message_log(spark, data_dir).subscribe(), merge, f"{folder}/checkpoint").awaitTermination()
     return stored.read().select(*keys, "user_count", "new_count", summaries.mean_age())
 
 

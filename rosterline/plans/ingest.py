@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.text import utf8_text
 from rosterline.operators.messages import decode_messages
-from rosterline.operators.packing import pack_responses
 from rosterline.operators.summaries import panel_totals, panels
 from rosterline.plans.defaults import AS_OF, CUT_OFF, output_folder
 from rosterline.schemas import (
@@ -21,8 +20,9 @@ from rosterline.schemas import (
     POSITION_SCHEMA,
 )
 from rosterline.sources.connectors import Console
+from rosterline.sources.files import Folder
 from rosterline.sources.stores import BATCH, SEED, FolderTable, account_table, collection_table, record_table
-from rosterline.sources.tables import message_log, read_table
+from rosterline.sources.tables import message_log, read_table, stream_table
 from rosterline.sources.topics import EARLIEST, FolderTopic, Start
 from rosterline.streaming.batches import await_all, start_appends
 from rosterline.streaming.dedup import drop_resent
@@ -34,6 +34,7 @@ from rosterline.streaming.ingest import (
     start_ingest,
     start_screening,
 )
+from rosterline.streaming.producer import start_publishing
 from rosterline.streaming.progress import PROGRESS_SCHEMA, start_monitored_feed
 
 
@@ -85,7 +86,7 @@ def append_sink(spark: SparkSession, data_dir: str, *, output: str | None = None
 
 
 def console_sink(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF, show: int = 0
+    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = AS_OF, show: int = 20
 ) -> DataFrame:
     """Preview the records that ingest makes, null ids included, printing the first `show` of each batch."""
     folder = output_folder(spark, output, "preview")
@@ -101,9 +102,11 @@ def stream_checkpoint_resume(
     """Rehearse an outage: ingest the log up to `stop_at`, restart for the rest, and restart once more.
 
     Lists every stored profile with the run that stored it and whether the keyed table's row stems from it.
-    The last run finds nothing new, so it must not appear.
+    The last run finds nothing new, so it must not appear. A rehearsal cannot be resumed: `output` must be unused.
     """
     folder = output_folder(spark, output, "restart")
+    if Folder(spark, folder).names("topic"):
+        raise FileExistsError(f"{folder} holds an earlier rehearsal; choose a new output folder")
     topic = FolderTopic(spark, f"{folder}/topic")
     accounts = account_table(spark, f"{folder}/accounts")
     traceable_documents = f"{DOCUMENT_SCHEMA}, {POSITION_SCHEMA}, id STRING, run_no INT"
@@ -180,7 +183,8 @@ def responses_to_dashboard(
     """Run the whole system: publish the fetched responses, ingest them, and chart the stored collection."""
     folder = output_folder(spark, output, "system")
     topic = FolderTopic(spark, f"{folder}/topic")
-    topic.publish(pack_responses(read_table(spark, data_dir, "api_responses"), flush_open=True), "responses")
+    topic.create()
+    start_publishing(stream_table(spark, data_dir, "api_responses"), topic, f"{folder}/publishing").awaitTermination()
     collection = collection_table(spark, f"{folder}/collection")
     feeds = [account_feed(account_table(spark, f"{folder}/accounts"), as_of), collection_feed(collection)]
     start_ingest(topic.subscribe(), feeds, f"{folder}/checkpoint").awaitTermination()

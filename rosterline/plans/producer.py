@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterline.operators.messages import leaves
 from rosterline.operators.packing import MAX_WAIT, MESSAGE_SIZE, archive_envelope, pack_archive, pack_responses
 from rosterline.plans.defaults import output_folder
-from rosterline.sources.tables import read_table
-from rosterline.sources.topics import DEFAULT_TOPIC, FolderTopic
+from rosterline.sources.tables import LiveFolder, read_table
+from rosterline.sources.topics import DEFAULT_TOPIC, FolderTopic, Topic
+
+REPLAY_KEYS = tuple(f"archive-replay-{number}" for number in range(64))
 
 
 def publish_messages(
@@ -25,11 +28,14 @@ def publish_messages(
     """Pack each producer's fetched responses into messages, publish them, and list them as read back.
 
     A message goes out when it holds `size` documents or the producer has waited `max_wait_seconds` since its
-    last one. Bodies that are not JSON are skipped, and a batch that is still open stays unpublished.
+    last one. Bodies that are not JSON are skipped, and a batch that is still open stays unpublished. A rerun
+    sends only what the topic's headers do not list yet.
     """
     responses = read_table(spark, data_dir, "api_responses")
-    target = FolderTopic(spark, output_folder(spark, output, "topic"), topic)
-    target.publish(pack_responses(responses, size, timedelta(seconds=max_wait_seconds)))
+    target = _target(spark, data_dir, output, topic)
+    published = target.read_with_headers()
+    published = None if published.isEmpty() else published
+    target.publish(pack_responses(responses, size, timedelta(seconds=max_wait_seconds), published=published))
     return target.read_with_headers().selectExpr(
         "string(msg_key) AS msg_key",
         "bigint(headers.message_no) AS message_no",
@@ -54,11 +60,14 @@ def pack_messages(
     output: str | None = None,
     topic: str = DEFAULT_TOPIC,
     size: int = MESSAGE_SIZE,
-    key: str = "archive-replay",
+    key: str | Sequence[str] = REPLAY_KEYS,
 ) -> DataFrame:
-    """Replay the archive onto a topic in export order, `size` envelopes to a message, and list the messages."""
+    """Replay the archive onto a topic in export order, `size` envelopes to a message, and list the messages.
+
+    Messages take the keys in turn. A single key keeps them all in order, at the pace of one partition.
+    """
     archive = read_table(spark, data_dir, "profile_archive")
-    target = FolderTopic(spark, output_folder(spark, output, "topic"), topic)
+    target = _target(spark, data_dir, output, topic)
     target.publish(pack_archive(archive, key, size))
     return target.read_with_headers().selectExpr(
         "bigint(headers.message_no) AS message_no",
@@ -67,3 +76,12 @@ def pack_messages(
         "int(headers.doc_count) AS doc_count",
         "string(msg_value) AS payload",
     )
+
+
+def _target(spark: SparkSession, data_dir: str, output: str | None, name: str) -> Topic:
+    """The folder `output` if there is one, or else the live topic, or else a new folder."""
+    is_live = isinstance(data_dir, LiveFolder) and not output
+    target = data_dir.topic if is_live else FolderTopic(spark, output_folder(spark, output, "topic"), name)
+    if isinstance(target, FolderTopic):
+        target.create()
+    return target

@@ -1,35 +1,68 @@
-"""The input tables of a data folder. Each is `<name>.parquet`, a single file or a folder of files."""
+"""The input tables of a data folder. Each is `<name>.parquet`: a file, a folder of files, or a folder table."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rosterline.schemas import TABLE_SCHEMAS
 from rosterline.sources.files import stream_parquet
-from rosterline.sources.topics import FolderTopic
+from rosterline.sources.stores import is_table, open_table
+from rosterline.sources.topics import FolderTopic, Topic
 
+MESSAGES = "profile_messages"
 
-def table_path(data_dir: str, name: str) -> str:
+
+class Store(Protocol):
+    def read(self) -> DataFrame:
+        """The rows that are there now."""
+
+
+@dataclass(frozen=True)
+class LiveFolder:
+    """A data folder in which a running system's topic and `stores` take the place of the tables of their names."""
+
+    path: str
+    topic: Topic
+    stores: Mapping[str, Store]
+
+    def __str__(self) -> str:
+        return str(self.path)
+
+
+def table_path(data_dir: str | LiveFolder, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str | LiveFolder, name: str) -> DataFrame:
+    """The current rows of a table, in its declared schema."""
+    live = {MESSAGES: data_dir.topic, **data_dir.stores} if isinstance(data_dir, LiveFolder) else {}
+    path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
+    if name in live or is_table(spark, path):
+        return (live.get(name) or open_table(spark, path)).read().select(*StructType.fromDDL(schema).names)
+    return spark.read.schema(schema).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str | LiveFolder, name: str) -> DataFrame:
     """A table as a stream that picks up files as they are added."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+    if name == MESSAGES:
+        return message_log(spark, data_dir).subscribe()
+    if is_table(spark, path := table_path(data_dir, name)):
+        raise ValueError(f"{path} is a folder table, whose files are replaced; it cannot be read as a stream")
+    return stream_parquet(spark, path, TABLE_SCHEMAS[name])
 
 
-def message_log(spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> FolderTopic:
-    """The `profile_messages` table as a topic."""
-    return FolderTopic(spark, table_path(data_dir, "profile_messages"), options=options)
+def message_log(spark: SparkSession, data_dir: str | LiveFolder, options: Mapping[str, str] | None = None) -> Topic:
+    """The live topic, or else the `profile_messages` table as a topic with the given file source options."""
+    if isinstance(data_dir, LiveFolder):
+        return data_dir.topic
+    return FolderTopic(spark, table_path(data_dir, MESSAGES), options=options)
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_messages(spark: SparkSession, data_dir: str | LiveFolder) -> DataFrame:
     """All messages of the topic, for a job that parses them."""
     return message_log(spark, data_dir).read()

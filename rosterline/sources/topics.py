@@ -28,8 +28,7 @@ DEFAULT_TOPIC = "user_profiles"
 # Where reading begins: "earliest", "latest" (Kafka only), or the first offset to read per partition.
 Start = str | Mapping[int, int]
 
-# Spark cuts files into splits of at least 4 MiB, so a smaller log would be parsed by one or two cores.
-_TOO_SMALL_TO_SPLIT = range(1 << 20, 8 << 20)
+_END_OFFSETS = "_end_offsets_{entries}.json"
 
 
 class Topic(Protocol):
@@ -38,6 +37,9 @@ class Topic(Protocol):
     def read(self, start: Start = EARLIEST) -> DataFrame:
         """The messages that are there now."""
 
+    def read_with_headers(self) -> DataFrame:
+        """All messages with the `headers` that they were published with."""
+
     def subscribe(self, start: Start = EARLIEST) -> DataFrame:
         """The messages as a stream. A query that has a checkpoint resumes from that."""
 
@@ -66,7 +68,6 @@ class FolderTopic:
         return self._deliver(self._scan(MESSAGE_SCHEMA), start)
 
     def read_with_headers(self) -> DataFrame:
-        """All messages with the `headers` that they were published with."""
         return self._scan(f"{MESSAGE_SCHEMA}, headers MAP<STRING, STRING>")
 
     def subscribe(self, start: Start = EARLIEST) -> DataFrame:
@@ -74,13 +75,22 @@ class FolderTopic:
 
     def end_offsets(self) -> dict[int, int]:
         """The next offset of each partition. Subscribing from these skips all that is there now."""
-        if not self._folder.is_file() and not self._folder.names("[^_.]*"):
+        entries = len(self._folder.names("[^_.]*"))
+        if not entries and not self._folder.is_file():
             return {}
-        return dict(self._scan(MESSAGE_SCHEMA).groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
+        # The last publisher noted them, which holds as long as nothing else has been added.
+        if noted := self._folder.read_matching(f"batch=*/{_END_OFFSETS.format(entries=entries)}"):
+            return dict(json.loads(noted[0]))
+        return _end_offsets(self._scan(MESSAGE_SCHEMA))
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
-        if not self._holds(batch):
-            self.write(self._place(messages), batch)
+        if self._holds(batch):
+            return
+        ends, entries = self.end_offsets(), len(self._folder.names("[^_.]*")) + 1
+        with self._folder.building(batch_folder(batch)) as draft:
+            self._place(messages, ends).write.mode("append").parquet(self._folder.child(draft))
+            ends |= _end_offsets(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self._folder.child(f"{draft}/part-*")))
+            self._folder.write_text(f"{draft}/{_END_OFFSETS.format(entries=entries)}", json.dumps(list(ends.items())))
 
     def create(self) -> None:
         self._folder.create()
@@ -96,7 +106,7 @@ class FolderTopic:
     def _holds(self, batch: str | None) -> bool:
         return batch is not None and bool(self._folder.names(batch_folder(batch)))
 
-    def _place(self, messages: DataFrame) -> DataFrame:
+    def _place(self, messages: DataFrame, ends: Mapping[int, int]) -> DataFrame:
         """Give each key a run of consecutive offsets in its partition.
 
         Only the runs are put in order, so the payloads of a busy key stay spread over all tasks.
@@ -109,7 +119,7 @@ class FolderTopic:
         )
         length = F.expr("last_no - first_no + 1")
         runs = scan_groups(pin(runs), ["msg_partition"], ["_key"], run_start=sum_before(length))
-        shift = _per_partition(self.end_offsets()) + F.expr("run_start - first_no")
+        shift = _per_partition(ends) + F.expr("run_start - first_no")
         shifts = stage(runs.select("_key", "msg_partition", shift.alias("shift")))
         return (
             lookup(keyed, shifts, "_key")
@@ -123,20 +133,32 @@ class FolderTopic:
 
     def _deliver(self, messages: DataFrame, start: Start) -> DataFrame:
         if isinstance(start, Mapping):
-            messages = messages.where(F.col("msg_offset") >= _per_partition(start))
-        elif start != EARLIEST:
+            return messages.where(_from_offsets(start))
+        if start != EARLIEST:
             raise ValueError(f"a folder topic starts at {EARLIEST!r} or at offsets such as its end_offsets()")
-        if self._folder.is_file() and self._folder.size() in _TOO_SMALL_TO_SPLIT:
-            return messages.repartition(self.spark.sparkContext.defaultParallelism, *MESSAGE_KEY)
         return messages
 
 
+def _end_offsets(messages: DataFrame) -> dict[int, int]:
+    return dict(messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
+
+
 def _per_partition(offsets: Mapping[int, int]) -> Column:
     """The offset listed for a row's partition, or 0."""
     cases = " ".join(f"WHEN {int(partition)} THEN {int(offset)}L" for partition, offset in offsets.items())
     return F.expr(f"CASE msg_partition {cases} ELSE 0L END" if cases else "0L")
 
 
+def _from_offsets(offsets: Mapping[int, int]) -> str:
+    """Plain comparisons, by which Parquet skips the row groups that lie before the offsets."""
+    each = (f"(msg_partition != {int(partition)} OR msg_offset >= {int(at)}L)" for partition, at in offsets.items())
+    # A row group that mixes partitions can be ruled out only by a bound that holds for all of them.
+    in_range = range(min(offsets, default=0), max(offsets, default=0) + 1)
+    least = min(int(offsets.get(partition, 0)) for partition in in_range)
+    common = f"(msg_partition < {in_range[0]} OR msg_partition > {in_range[-1]} OR msg_offset >= {least}L)"
+    return " AND ".join([common, *each])
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic, through the spark-sql-kafka connector. `options` go to the connector."""
@@ -149,6 +171,11 @@ class KafkaTopic:
     def read(self, start: Start = EARLIEST) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options(start)))
 
+    def read_with_headers(self) -> DataFrame:
+        records = self.spark.read.load(format="kafka", includeHeaders="true", **self.read_options(EARLIEST))
+        headers = "map_from_entries(transform(headers, h -> struct(h.key, string(h.value)))) AS headers"
+        return from_kafka_records(records, headers)
+
     def subscribe(self, start: Start = EARLIEST) -> DataFrame:
         return from_kafka_records(self.spark.readStream.load(format="kafka", **self.read_options(start)))
 
@@ -172,10 +199,10 @@ class KafkaTopic:
         }
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The Kafka source's rows in the message schema."""
+def from_kafka_records(records: DataFrame, *more: str) -> DataFrame:
+    """The Kafka source's rows in the message schema, followed by `more` expressions."""
     columns = ("offset", "partition", "topic", "key", "value", "timestamp")
-    return records.select(*columns).toDF(*column_names(MESSAGE_SCHEMA))
+    return records.selectExpr(*map("`{}` AS {}".format, columns, column_names(MESSAGE_SCHEMA)), *more)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.operators.packing import pack_responses
+from rosterline.operators.skew import lookup
+from rosterline.sources.stores import KeyedTable
 from rosterline.sources.topics import Topic
 from rosterline.streaming.batches import Batch, start_batches
 from rosterline.workspace import short_lived_stages
@@ -15,11 +17,14 @@ def start_publishing(responses: DataFrame, topic: Topic, checkpoint: str, every:
     """Pack each micro-batch of responses into messages and put them on the topic.
 
     Open batches are flushed with their micro-batch, so no document waits longer than the trigger interval.
-    A response that is delivered again in a later micro-batch is published again.
+    The ids that have been seen are kept with the checkpoint, so a response that comes again is left out.
     """
+    seen = KeyedTable(responses.sparkSession, f"{checkpoint}/seen", "response_id BIGINT", ["response_id"])
 
     def publish(fetched: DataFrame, batch: Batch) -> None:
         with short_lived_stages():
-            topic.publish(pack_responses(fetched, flush_open=True), batch.label)
+            unseen = lookup(fetched, seen.read(only=fetched), "response_id", "left_anti")
+            topic.publish(pack_responses(unseen, flush_open=True), batch.label)
+            seen.write(fetched.select("response_id").distinct(), batch.label)
 
     return start_batches(responses, publish, checkpoint, every)

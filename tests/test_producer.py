@@ -8,13 +8,14 @@ from datetime import timedelta
 import pytest
 
 from rosterline.operators.messages import leaves, parse_profiles
-from rosterline.operators.packing import assign_messages
+from rosterline.operators.packing import assign_messages, pack_archive
 from rosterline.operators.quality import offset_gaps
 from rosterline.plans import producer
 from rosterline.schemas import PROFILE_LEAVES
+from rosterline.session import configured
 from rosterline.sources.tables import read_table
-from rosterline.sources.topics import FolderTopic
-from tests.made_up import NEW_YEAR
+from rosterline.sources.topics import FolderTopic, to_kafka_records
+from tests.made_up import NEW_YEAR, add_rows
 from tests.support import bag, frame, leaf, records, strict_loads, table_rows
 
 
@@ -116,3 +117,25 @@ def test_a_second_replay_continues_the_offsets_with_its_own_settings(spark, odd_
     assert list(bag(log.select("topic", "msg_key", "msg_offset", "headers.doc_count"))) == [
         ("again", b"replay", offset, count) for offset, count in enumerate(["100", "23", "50", "50", "23"])
     ]
+
+
+def test_reruns_publish_what_one_run_would_and_nothing_twice(spark, sample_dir, tmp_path):
+    responses = sorted(table_rows(sample_dir, "api_responses"), key=lambda row: (row["fetched_at"], row["response_id"]))
+    for arrived in (responses[:250], responses[200:], []):
+        add_rows(tmp_path, "api_responses", arrived)
+        published = producer.publish_messages(spark, tmp_path, output=tmp_path / "topic")
+    assert bag(published) == bag(producer.publish_messages(spark, sample_dir))
+
+
+def test_publishing_does_not_scan_the_topic(spark, odd_dir, tmp_path, monkeypatch):
+    topic, messages = FolderTopic(spark, tmp_path), pack_archive(read_table(spark, odd_dir, "profile_archive"), "k", 50)
+    monkeypatch.delattr(FolderTopic, "_scan")
+    for _ in range(2):
+        topic.publish(messages)
+    assert list(topic.end_offsets().values()) == [6]
+
+
+def test_a_replay_is_sent_to_kafka_by_several_tasks(spark, odd_dir):
+    outgoing = to_kafka_records(pack_archive(read_table(spark, odd_dir, "profile_archive"), producer.REPLAY_KEYS))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert len(bag(outgoing.selectExpr("spark_partition_id()"))) == 4
