@@ -31,7 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         unknown = sorted(set(settings) - set(_settings_of(job)))
         if unknown:
             parser.error(f"{arguments.job} has no setting {unknown}; it takes {_settings_of(job)}")
-        _deliver(job(build_session(arguments.master), arguments.data_dir, **settings), arguments)
+        spark, data_dir = build_session(arguments.master), arguments.data_dir
+        if arguments.live:
+            data_dir = Deployment.from_file(spark, arguments.live).tables(data_dir)
+        _deliver(job(spark, data_dir, **settings), arguments)
         return
 
     spark = build_session(arguments.master)
@@ -39,9 +42,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "publish":
         deployment.start_publishing(stream_table(spark, arguments.data_dir, "api_responses")).awaitTermination()
     elif arguments.command == "ingest":
-        deployment.start_ingest().awaitTermination()
+        requests = stream_table(spark, arguments.requests, "subject_requests") if arguments.requests else None
+        deployment.start_ingest(requests).awaitTermination()
     elif arguments.command == "erase":
         deployment.erase(read_table(spark, arguments.data_dir, "subject_requests"))
+    elif arguments.command == "rectify":
+        deployment.rectify(read_table(spark, arguments.data_dir, "profile_corrections"))
+    elif arguments.command == "expire":
+        deployment.expire(arguments.days)
+    elif arguments.command == "superseded":
+        for path in deployment.superseded():
+            print(path)
     else:
         _deliver(deployment.dashboard(), arguments)
 
@@ -62,12 +73,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--live", metavar="CONFIG", help="read the topic and the stores that this TOML file names")
     publish = commands.add_parser("publish", parents=[config], help="put newly fetched responses on the topic")
     publish.add_argument("data_dir")
-    commands.add_parser("ingest", parents=[config], help="stream the topic into the stores")
+    ingest = commands.add_parser("ingest", parents=[config], help="stream the topic into the stores")
+    ingest.add_argument("--requests", metavar="DATA_DIR", help="also erase as requests arrive in this data folder")
     commands.add_parser("dashboard", parents=[config, result], help="compute the charts from the collection")
     erase = commands.add_parser("erase", parents=[config], help="apply erasure requests to the stores")
     erase.add_argument("data_dir")
+    rectify = commands.add_parser("rectify", parents=[config], help="apply corrections to the stores")
+    rectify.add_argument("data_dir")
+    expire = commands.add_parser("expire", parents=[config], help="delete accounts registered more than DAYS ago")
+    expire.add_argument("days", type=int)
+    commands.add_parser("superseded", parents=[config], help="list the stores' old folders, for you to remove")
     return parser
 
 

@@ -17,35 +17,54 @@ Each section's `kind` picks a class or function below, and its other keys are pa
 from __future__ import annotations
 
 import tomllib
+import uuid
 from collections.abc import Mapping
+from datetime import date
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterline.operators.erasure import erase_documents
+from rosterline.operators import summaries
 from rosterline.operators.messages import as_single_documents
-from rosterline.operators.subjects import without_subjects
-from rosterline.operators.summaries import number_panels, panel_totals, panels
+from rosterline.operators.protection import registered_within
+from rosterline.operators.rectification import rectify, rectify_documents
+from rosterline.operators.subjects import ERASURE, hashed_requests
 from rosterline.sources.connectors import Console, cassandra_accounts, mongodb_collection
-from rosterline.sources.stores import FolderTable, account_table, collection_table, record_table
+from rosterline.sources.stores import (
+    DOOMED,
+    VERSIONS_FOR_READERS,
+    FolderTable,
+    account_table,
+    collection_table,
+    record_table,
+)
+from rosterline.sources.tables import LiveFolder
 from rosterline.sources.topics import EARLIEST, FolderTopic, KafkaTopic
+from rosterline.streaming.batches import Batch
 from rosterline.streaming.dedup import drop_resent
-from rosterline.streaming.ingest import account_feed, collection_feed, preview_feed, start_ingest
+from rosterline.streaming.erasure import SuppressionList, start_guarded_ingest
+from rosterline.streaming.ingest import Feed, account_feed, collection_feed, preview_feed
 from rosterline.streaming.producer import start_publishing
+from rosterline.workspace import short_lived_stages, stage
 
+_SUMMARY_KEYS = ("dimension", "label")
+_SUMMARY_SCHEMA = f"dimension STRING, label STRING, {summaries.TOTALS_SCHEMA}"
 _KINDS = {
     "topic": {"folder": FolderTopic, "kafka": KafkaTopic},
     "accounts": {"folder": account_table, "cassandra": cassandra_accounts},
     "collection": {"folder": collection_table, "mongodb": mongodb_collection},
     "preview": {"folder": record_table, "console": lambda spark, **settings: Console(**settings)},
+    "summaries": {"folder": lambda spark, path: FolderTable(spark, path, _SUMMARY_SCHEMA)},
+    "suppressed": {"folder": SuppressionList},
 }
 _OTHER_SETTINGS = ("checkpoint", "every", "start", "as_of", "packed", "drop_resent")
 
 
 class Deployment:
-    """Producer, ingest, dashboard and erasure over one configured topic and its stores."""
+    """Producer, ingest, dashboard and privacy duties over one configured topic and its stores."""
 
     def __init__(self, spark: SparkSession, settings: Mapping[str, Any]):
         unknown = sorted(set(settings) - {*_KINDS, *_OTHER_SETTINGS})
@@ -60,61 +79,126 @@ class Deployment:
 
     def start_publishing(self, responses: DataFrame) -> StreamingQuery:
         """Put a stream of fetched responses on the topic, resuming after those published before."""
-        return start_publishing(responses, self._open("topic"), self._checkpoint("publish"), self.settings.get("every"))
+        return start_publishing(responses, self.open("topic"), self._checkpoint("publish"), self.settings.get("every"))
 
-    def start_ingest(self) -> StreamingQuery:
+    def start_ingest(self, requests: DataFrame | None = None) -> StreamingQuery:
         """Stream the topic into those of `accounts`, `collection` and `preview` that are configured.
 
-        Ages are taken on the day of each batch unless `as_of` is set. `drop_resent = true` leaves out
-        retried messages, and `packed = false` reads each message as one document.
+        Erased people are kept out, a stream of `requests` erases more as they come, and `summaries` follow the
+        collection. Ages are taken on the day of each batch unless `as_of` is set. `drop_resent = true` leaves
+        out retried messages, and `packed = false` reads each message as one document.
         """
-        as_of = self.settings.get("as_of")
-        makers = {
-            "accounts": lambda sink: account_feed(sink, as_of),
-            "collection": collection_feed,
-            "preview": lambda sink: preview_feed(sink, as_of),
-        }
-        feeds = [make(self._open(section)) for section, make in makers.items() if section in self.settings]
-        if not feeds:
-            raise ValueError(f"ingest needs at least one of {list(makers)}")
-        messages = self._open("topic").subscribe(self.settings.get("start", EARLIEST))
+        feeds, suppressed = self._feeds(), self._suppressed()
+        messages = self.open("topic").subscribe(self.settings.get("start", EARLIEST))
         if self.settings.get("drop_resent", False):
             messages = drop_resent(messages)
         if not self.settings.get("packed", True):
             messages = as_single_documents(messages)
-        return start_ingest(messages, feeds, self._checkpoint("ingest"), self.settings.get("every"))
+        if "accounts" in self.settings:
+            self.open("accounts").create()
+            suppressed.seed(self.open("accounts").read())
+        progress = self._checkpoint("ingest"), self.settings.get("every")
+        return start_guarded_ingest(messages, requests, feeds, suppressed, *progress, after_batch=self._summarise)
+
+    def tables(self, data_dir: str) -> LiveFolder:
+        """What to pass to any job as its data folder, so that it reads this system's topic and stores."""
+        sections = {"user_profiles": "accounts", "user_collection": "collection"}
+        stores = {table: self.open(section) for table, section in sections.items() if section in self.settings}
+        return LiveFolder(data_dir, self.open("topic"), stores)
 
     def dashboard(self) -> DataFrame:
         """The four charts over the collection as it is now."""
-        return number_panels(panels(panel_totals(self._open("collection").read())))
+        return summaries.number_panels(summaries.panels(summaries.panel_totals(self.open("collection").read())))
 
     def erase(self, requests: DataFrame) -> list[str]:
-        """Apply erasure requests to the configured stores, which must be folders. Stop ingest first.
+        """Apply erasure requests to the stores, which must be folders, and to all later ingest. Stop ingest first.
 
-        Returns the folders with earlier versions, which still hold the erased rows and are yours to remove.
+        Returns the superseded folders of earlier runs, which still hold erased rows and are yours to remove.
         """
-        stores = {name: self._open(name) for name in ("collection", "preview") if name in self.settings}
-        stores = {name: store for name, store in stores.items() if not isinstance(store, Console)}
-        # The keyed table goes last, because it alone knows the emails of those who gave only their id.
-        stores["accounts"] = accounts = self._open("accounts")
-        if not all(isinstance(store, FolderTable) for store in stores.values()):
-            raise ValueError("a Spark connector cannot delete rows; erase them in the database itself")
-        superseded = []
-        for name, store in stores.items():
-            if name != "collection":
-                superseded += store.rewrite(without_subjects(store.read(), requests))
-            elif "email" in store.schema.names:
-                superseded += store.rewrite(erase_documents(store.read(), accounts.read(), requests))
-        return superseded
-
-    def _checkpoint(self, query: str) -> str:
-        if "checkpoint" not in self.settings:
-            raise ValueError("a stream needs the setting `checkpoint`")
-        return f"{self.settings['checkpoint']}/{query}"
-
-    def _open(self, section: str):
+        suppressed, accounts = self._suppressed(), self._folder("accounts").read()
+        with short_lived_stages():
+            suppressed.add(hashed_requests(requests, ERASURE), accounts, uuid.uuid4().hex)
+            # The whole list is applied, in case an earlier call stopped between two stores.
+            left_over = suppressed.erase(suppressed.entries(), self._feeds())
+        self._summarise()
+        return left_over
+
+    def rectify(self, corrections: DataFrame) -> list[str]:
+        """Apply corrections to the keyed table and the collection. Conditions and result are those of `erase`."""
+        accounts, suppressed, left_over = self._folder("accounts"), self._suppressed(), []
+        with short_lived_stages():
+            # The keyed table goes last, because it knows the documents' owners by their old emails.
+            if "collection" in self.settings and "email" in (documents := self._folder("collection")).schema.names:
+                left_over += documents.rewrite(rectify_documents(documents.read(), accounts.read(), corrections))
+            corrected = stage(rectify(accounts.read(), corrections, self.settings.get("as_of")))
+            suppressed.seed(accounts.read())
+            suppressed.remember(corrected.where("is_corrected"))
+            left_over += accounts.rewrite(corrected)
+        self._summarise()
+        return left_over
+
+    def expire(self, days: int) -> list[str]:
+        """Delete the accounts that registered more than `days` ago. Conditions and result are those of `erase`."""
+        accounts = self._folder("accounts")
+        is_retained = registered_within(days, self.settings.get("as_of") or date.today())
+        with short_lived_stages():
+            expired = stage(accounts.read().where(~is_retained).select("id", F.lit(True).alias(DOOMED)))
+            return accounts.delete(lambda rows: rows.join(expired, "id", "left").fillna({DOOMED: False}), expired)
+
+    def superseded(self) -> list[str]:
+        """The folders of all stores that are no longer read, and that may hold erased or corrected rows."""
+        stores = (self.open(section) for section in _KINDS if section in self.settings)
+        return [path for store in stores if isinstance(store, FolderTable) for path in store.superseded()]
+
+    def open(self, section: str):
+        """The topic or store that a section describes."""
         settings = dict(self.settings.get(section, {}))
         kind = settings.pop("kind", None)
         if kind not in _KINDS[section]:
             raise ValueError(f"[{section}] needs a kind, one of {list(_KINDS[section])}")
         return _KINDS[section][kind](self.spark, **settings)
+
+    def _feeds(self) -> list[Feed]:
+        as_of = self.settings.get("as_of")
+        makers = {
+            "accounts": lambda sink: account_feed(sink, as_of),
+            "collection": collection_feed,
+            "preview": lambda sink: preview_feed(sink, as_of),
+        }
+        feeds = [make(self.open(section)) for section, make in makers.items() if section in self.settings]
+        if not feeds:
+            raise ValueError(f"ingest needs at least one of {list(makers)}")
+        return feeds
+
+    def _summarise(self, batch: Batch | None = None, has_erased: bool = True) -> None:
+        """Add a batch's documents to the totals by nationality and country, or count anew after a removal."""
+        if "summaries" not in self.settings:
+            return
+
+        def totals(documents: DataFrame) -> DataFrame:
+            return summaries.age_totals(summaries.by_dimension(documents, ["nationality", "country"]), *_SUMMARY_KEYS)
+
+        stored, collection = self.open("summaries"), self._folder("collection")
+        if has_erased or not stored.batch_count():
+            current = totals(collection.read())
+        elif stored.holds(batch.label):
+            return
+        else:
+            current = summaries.add_up(stored.read(), totals(collection.read_batch(batch.label)), _SUMMARY_KEYS)
+        stored.replace(current, batch and batch.label)
+        stored.purge(VERSIONS_FOR_READERS)
+
+    def _suppressed(self) -> SuppressionList:
+        if "suppressed" in self.settings:
+            return self.open("suppressed")
+        return SuppressionList(self.spark, self._checkpoint("suppressed"))
+
+    def _folder(self, section: str) -> FolderTable:
+        if not isinstance(store := self.open(section), FolderTable):
+            raise ValueError(f"[{section}] must be a folder for this; a Spark connector cannot delete rows")
+        return store
+
+    def _checkpoint(self, query: str) -> str:
+        if "checkpoint" not in self.settings:
+            raise ValueError("a stream needs the setting `checkpoint`")
+        return f"{self.settings['checkpoint']}/{query}"

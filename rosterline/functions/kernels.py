@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks receive these functions by value, so executors need no installed copy of the package.
@@ -72,10 +73,15 @@ def search_from_seeds(edges: pa.Table, seeds: pa.Table) -> pa.Table:
     return pa.table(list(map(list, zip(*queue))), schema=schema) if queue else schema.empty_table()
 
 
-def edit_lines(payload: str | None, kept: Iterable[int], removals: Iterable[Sequence[int]], field: str) -> str | None:
+def edit_payloads(payloads: pa.Array, kept: pa.Array, removals: pa.Array, fields: pa.Array) -> pa.Array:
+    """`edit_lines` for the payloads of a batch that are not null. The other rows are never unpacked."""
+    wanted = payloads.is_valid()
+    columns = (column.filter(wanted).to_pylist() for column in (payloads, kept, removals, fields))
+    return pc.replace_with_mask(payloads, wanted, pa.array(map(edit_lines, *columns), payloads.type))
+
+
+def edit_lines(payload: str, kept: Iterable[int], removals: Iterable[Sequence[int]], field: str) -> str:
     """The `kept` lines of a payload, less the array elements that `removals` give as (line, place)."""
-    if payload is None:
-        return None
     lines, places = payload.split("\n"), defaultdict(list)
     for line, place in removals:
         places[line].append(place)

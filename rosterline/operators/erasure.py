@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.functions.kernels import edit_lines
+from rosterline.functions.kernels import edit_payloads
 from rosterline.functions.text import pseudonym, utf8_text
 from rosterline.operators.messages import RESULTS, leaves, parse_envelopes
+from rosterline.operators.profiles import pseudonymise
 from rosterline.operators.skew import join_payloads, lookup
-from rosterline.operators.subjects import ERASURE, mark_named, requests_of_kind
+from rosterline.operators.subjects import ERASURE, hashed_requests, mark_named, requests_of_kind
 from rosterline.schemas import MESSAGE_KEY
 from rosterline.workspace import stage
 
@@ -27,14 +26,26 @@ def erase_documents(documents: DataFrame, accounts: DataFrame, requests: DataFra
     return lookup(hashed, stage(erased), "_email_hash", "left_anti").drop("_email_hash")
 
 
-def erase_archive(archive: DataFrame, requests: DataFrame) -> DataFrame:
-    """The nested profiles whose id and raw email no erasure request gives."""
-    marked = mark_named(archive.select("*", *leaves("id")), requests_of_kind(requests, ERASURE))
-    return marked.where("NOT is_named").select(*archive.columns)
+def with_their_accounts(subjects: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The subjects, and by id every account that has used one of their emails. All emails are hashed."""
+    by_email = subjects.groupBy("email").agg(F.min("request_id").alias("request_id"))
+    accounts = lookup(aliases.dropna(), by_email, "email").select("request_id", "id").distinct()
+    return subjects.unionByName(accounts, allowMissingColumns=True)
+
+
+def erase_archive(archive: DataFrame, accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The nested profiles without those that have a requested email or belong to an erased account.
+
+    An account is erased by its id, or by an email that it has in the keyed table or in any archived profile.
+    """
+    profiles = archive.select(F.struct("*").alias("row"), *leaves("id"), pseudonym("email").alias("email"))
+    aliases = profiles.drop("row").union(accounts.select("id", "email"))
+    erased = stage(with_their_accounts(hashed_requests(requests, ERASURE), aliases))
+    return mark_named(profiles, erased).where("NOT is_named").select("row.*")
 
 
-def plan_message_edits(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """What erasure does to each message. Only ids and emails meet the requests, never the payloads.
+def plan_message_edits(messages: DataFrame, subjects: DataFrame) -> DataFrame:
+    """What erasing the hashed `subjects` does to each message. Only ids and emails meet them, never the payloads.
 
     Gives the `EDIT_COUNTS`, the `kept_lines`, which are those that could be checked, and the `removals` as
     pairs of line and item number.
@@ -45,7 +56,7 @@ def plan_message_edits(messages: DataFrame, requests: DataFrame) -> DataFrame:
     )
     identities = items.select("*", *leaves("id", "email", root="profile.")).drop("profile")
     return (
-        mark_named(identities, requests_of_kind(requests, ERASURE), costly=True)
+        mark_named(pseudonymise(identities, ["email"]), subjects, costly=True)
         .groupBy(*MESSAGE_KEY)
         .agg(
             F.expr("int(count(item_no) - count_if(is_named)) AS kept_profiles"),
@@ -58,15 +69,15 @@ def plan_message_edits(messages: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def apply_message_edits(messages: DataFrame, edits: DataFrame) -> DataFrame:
-    """The messages with their values edited as `plan_message_edits` says."""
+    """The messages with their values edited as `plan_message_edits` says, and their `EDIT_COUNTS`."""
     # Python sees only the payloads that lose a profile.
-    cut = F.udf(partial(edit_lines, field=RESULTS), "string", useArrow=True)
-    edited = cut(F.expr("if(removed_profiles > 0, payload, NULL)"), "kept_lines", "removals")
+    cut = F.arrow_udf(edit_payloads, "string")
+    edited = cut(F.expr("if(removed_profiles > 0, payload, NULL)"), "kept_lines", "removals", F.lit(RESULTS))
     whole_lines = F.expr(r"array_join(transform(kept_lines, n -> lines[n]), '\n')")
     return (
         join_payloads(messages, edits, MESSAGE_KEY)
         .withColumn("payload", utf8_text("msg_value"))
         .withColumn("lines", F.expr(r"if(removed_profiles > 0, NULL, split(payload, '\n'))"))
         .withColumn("msg_value", F.when(F.isnotnull("payload"), F.coalesce(edited, whole_lines)).cast("binary"))
-        .select(*messages.columns)
+        .select(*messages.columns, *EDIT_COUNTS)
     )

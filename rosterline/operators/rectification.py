@@ -1,17 +1,22 @@
-"""Applying people's corrections to the keyed table, alone or together with its other privacy duties."""
+"""Applying people's corrections to the stores, alone or together with other privacy duties."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterline.functions.text import pseudonym
 from rosterline.operators.profiles import DERIVED_FROM, derived_columns, pseudonymise
+from rosterline.operators.skew import lookup
 from rosterline.operators.subjects import ERASURE, hashed_requests, mark_named
 from rosterline.schemas import ACCOUNT_COLUMNS
+from rosterline.workspace import stage
 
 CORRECTABLE_COLUMNS = ("first", "last", "email", "phone", "birthday", "city", "state", "country")
+CORRECTION_ORDER = ("submitted_at", "correction_id")
 
 
 def rectify(accounts: DataFrame, corrections: DataFrame, as_of: date | None) -> DataFrame:
@@ -19,11 +24,33 @@ def rectify(accounts: DataFrame, corrections: DataFrame, as_of: date | None) ->
 
     A derived column is rebuilt only when one of its inputs got a value.
     """
-    latest = [
-        F.expr(f"max_by({name}, if({name} IS NULL, NULL, struct(submitted_at, correction_id))) AS {name}")
-        for name in CORRECTABLE_COLUMNS
-    ]
-    fixes = pseudonymise(corrections.groupBy(F.col("profile_id").alias("id")).agg(*latest))
+    return apply_fixes(accounts, pseudonymise(_latest_values(corrections, CORRECTABLE_COLUMNS)), as_of)
+
+
+def rectify_documents(documents: DataFrame, accounts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The documents with their owner's corrected email and country, and a `status` that tells what was done.
+
+    A document's owners are the accounts with its email. If there are several and one of them sent a correction,
+    nobody can tell whose document it is: it is left alone and called ambiguous.
+    """
+    fixes = _latest_values(corrections.dropna("all", subset=["email", "country"]), ["email", "country"])
+    owners = accounts.select("id", "email").join(fixes.selectExpr("id", "struct(email, country) AS fix"), "id", "left")
+    by_email = owners.groupBy(F.col("email").alias("email_hash"))
+    concerned = by_email.agg(F.count("*").alias("owners"), F.max("fix").alias("fix")).dropna()
+    matched = lookup(documents.withColumn("email_hash", pseudonym("email")), stage(concerned), "email_hash", "left")
+    values = {name: F.expr(f"coalesce(if(owners = 1, fix.{name}, NULL), {name})") for name in ("email", "country")}
+    status = "CASE WHEN owners IS NULL THEN 'untouched' WHEN owners > 1 THEN 'ambiguous' ELSE 'corrected' END AS status"
+    return matched.withColumns(values).selectExpr(*documents.columns, status)
+
+
+def _latest_values(corrections: DataFrame, columns: Sequence[str]) -> DataFrame:
+    order = F.struct(*CORRECTION_ORDER)
+    latest = (F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in columns)
+    return corrections.groupBy(F.col("profile_id").alias("id")).agg(*latest)
+
+
+def apply_fixes(accounts: DataFrame, fixes: DataFrame, as_of: date | None) -> DataFrame:
+    """`rectify` for `fixes` that are already one pseudonymised row per `id`, with null for what stays."""
 
     def if_inputs_changed(name: str, value: Column) -> Column:
         new_input = F.coalesce(*(f"_fix.{source}" for source in DERIVED_FROM[name]))

@@ -20,6 +20,7 @@ AREAS = (
     "profiles",
     "dashboards",
     "live",
+    "system",
     "quality",
     "upkeep",
     "subjects",

@@ -7,15 +7,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.operators import erasure, rectification, subjects
+from rosterline.operators import erasure, holdings, rectification, subjects
 from rosterline.operators.protection import registered_within
-from rosterline.operators.skew import join_payloads
 from rosterline.plans.defaults import AS_OF, RETENTION_DAYS, output_folder
 from rosterline.schemas import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, MESSAGE_KEY
-from rosterline.sources.stores import FolderTable, publish_table
+from rosterline.sources.stores import FolderTable, account_table, publish_table
 from rosterline.sources.tables import message_log, read_messages, read_table, stream_table
-from rosterline.streaming.privacy import SuppressingStore
-from rosterline.workspace import pin, stage
+from rosterline.streaming.erasure import SuppressionList, start_guarded_ingest
+from rosterline.streaming.ingest import account_feed
+from rosterline.workspace import short_lived_stages, stage
 
 
 def subject_access(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -37,6 +37,16 @@ def subject_rectification(
     return publish_table(corrected.select(*ACCOUNT_COLUMNS), output_folder(spark, output, "accounts"))
 
 
+def collection_rectification(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write the collection with corrected emails and countries, and flag documents whose owner is uncertain."""
+    corrected = rectification.rectify_documents(
+        read_table(spark, data_dir, "user_collection"),
+        read_table(spark, data_dir, "user_profiles"),
+        read_table(spark, data_dir, "profile_corrections"),
+    )
+    return publish_table(corrected, output_folder(spark, output, "collection"))
+
+
 def subject_objection(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the accounts that may still be analysed, because no objection to processing names them."""
     accounts = read_table(spark, data_dir, "user_profiles")
@@ -63,8 +73,8 @@ def collection_erasure(spark: SparkSession, data_dir: str, *, output: str | None
 
 def archive_erasure(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the archive without erased people, so that no backfill brings them back; list what remains."""
-    archive = read_table(spark, data_dir, "profile_archive")
-    remaining = erasure.erase_archive(archive, read_table(spark, data_dir, "subject_requests"))
+    archive, accounts = read_table(spark, data_dir, "profile_archive"), read_table(spark, data_dir, "user_profiles")
+    remaining = erasure.erase_archive(archive, accounts, read_table(spark, data_dir, "subject_requests"))
     return publish_table(remaining, output_folder(spark, output, "archive")).selectExpr(
         "archive_id", "login.uuid AS id", "email"
     )
@@ -75,12 +85,32 @@ def message_log_erasure(spark: SparkSession, data_dir: str, *, output: str | Non
 
     Keys, offsets, times and everyone else's profiles stay, so the cleaned log can still be replayed.
     """
-    messages = read_messages(spark, data_dir)
-    edits = pin(erasure.plan_message_edits(messages, read_table(spark, data_dir, "subject_requests")))
-    cleaned = publish_table(erasure.apply_message_edits(messages, edits), output_folder(spark, output, "log"))
-    return join_payloads(cleaned, edits, MESSAGE_KEY).selectExpr(
-        *MESSAGE_KEY, *erasure.EDIT_COUNTS, "string(msg_value) AS payload"
-    )
+    messages, requests = read_messages(spark, data_dir), read_table(spark, data_dir, "subject_requests")
+    edits = erasure.plan_message_edits(messages, subjects.hashed_requests(requests, subjects.ERASURE))
+    cleaned = stage(erasure.apply_message_edits(messages, edits))
+    publish_table(cleaned.select(*messages.columns), output_folder(spark, output, "log"))
+    return cleaned.selectExpr(*MESSAGE_KEY, *erasure.EDIT_COUNTS, "string(msg_value) AS payload")
+
+
+def erasure_across_stores(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Erase requesters from working copies of all six places that hold profiles, verify that, and give a receipt.
+
+    Who goes is judged on the input tables, which never change, so a run that stopped half way is simply repeated.
+    """
+    folder = output_folder(spark, output, "erasure")
+    tables = {name: read_table(spark, data_dir, name) for name in holdings.STORES}
+    stores = {name: FolderTable(spark, f"{folder}/{name}", rows.schema) for name, rows in tables.items()}
+    requesters = subjects.hashed_requests(read_table(spark, data_dir, "subject_requests"), subjects.ERASURE)
+    with short_lived_stages():
+        records = stage(holdings.records_in(tables).distinct())
+        erased = stage(holdings.verdicts(requesters, records))
+        for name, store in stores.items():
+            store.seed(tables[name])
+            store.rewrite(holdings.without_erased(name, store.read(), erased))
+        remaining = holdings.records_in({name: store.read() for name, store in stores.items()})
+        if survivors := subjects.mark_named(remaining, requesters, costly=True).where("is_named").count():
+            raise RuntimeError(f"{survivors} records with a requested id or email are still in the stores")
+        return publish_table(holdings.receipt(records, erased), f"{folder}/receipt")
 
 
 def stream_erasure_suppression(
@@ -88,13 +118,11 @@ def stream_erasure_suppression(
 ) -> DataFrame:
     """Apply erasure requests as they arrive, and keep resent profiles from bringing an account back."""
     folder = output_folder(spark, output, "suppression")
-    store = SuppressingStore(spark, folder)
+    accounts = account_table(spark, f"{folder}/accounts")
+    feeds, suppressed = [account_feed(accounts, as_of)], SuppressionList(spark, f"{folder}/suppressed")
     messages, requests = message_log(spark, data_dir).subscribe(), stream_table(spark, data_dir, "subject_requests")
-    store.start(messages, requests, f"{folder}/checkpoint", as_of).awaitTermination()
-    # A batch never stores what it erases itself, so only earlier batches can hold rows to scrub.
-    if store.accounts.batch_count() > 1:
-        store.scrub()
-    return store.accounts.read().select("id", "email", "nationality", "country")
+    start_guarded_ingest(messages, requests, feeds, suppressed, f"{folder}/checkpoint").awaitTermination()
+    return accounts.read().select("id", "email", "nationality", "country")
 
 
 def privacy_maintenance_run(

@@ -1,6 +1,6 @@
 """What the jobs in `subjects` return with their default settings, as DuckDB SQL."""
 
-from rosterline.plans.shared_sql import WITH_TOPIC, age_on, is_named, leading_date, utc
+from rosterline.plans.shared_sql import WITH_TOPIC, age_on, is_named, leading_date, strict_json, utc
 
 _LATEST_VALUES = ",\n           ".join(
     f'last("{name}" ORDER BY submitted_at, correction_id) FILTER ("{name}" IS NOT NULL) AS "{name}"'
@@ -44,11 +44,52 @@ WHERE NOT EXISTS (SELECT 1 FROM subject_requests r WHERE r.kind = 'erasure' AND
                   WHERE r.kind = 'erasure' AND a.email = sha256(d.email))
 """
 
+COLLECTION_RECTIFICATION = f"""{_WITH_FIXES}, owned AS (
+    SELECT a.email AS email_hash, count(*) AS owners, max(f.email) AS new_email, max(f.country) AS new_country
+    FROM user_profiles a LEFT JOIN fixes f ON f.profile_id = a.id
+    GROUP BY a.email HAVING coalesce(new_email, new_country) IS NOT NULL
+)
+SELECT doc_id, if(owners = 1, coalesce(new_email, d.email), d.email) AS email, nationality,
+       if(owners = 1, coalesce(new_country, d.country), d.country) AS country, age,
+       CASE WHEN owners IS NULL THEN 'untouched' WHEN owners = 1 THEN 'corrected' ELSE 'ambiguous' END AS status
+FROM user_collection d LEFT JOIN owned ON email_hash = sha256(d.email)
+"""
+
 ARCHIVE_ERASURE = f"""
-SELECT * FROM (SELECT archive_id, login.uuid AS id, email FROM profile_archive) p
+WITH archived AS (SELECT archive_id, login.uuid AS id, email FROM profile_archive),
+aliases AS (SELECT id, email FROM user_profiles UNION SELECT id, sha256(email) FROM archived)
+SELECT * FROM archived p ANTI JOIN (SELECT id FROM aliases a WHERE {is_named("erasure", "a.id", "a.email")}) USING (id)
 WHERE NOT {is_named("erasure", "p.id", "sha256(p.email)")}
 """
 
+ERASURE_ACROSS_STORES = f"""{WITH_TOPIC}, held AS MATERIALIZED (
+    SELECT 'user_profiles' AS store, id AS row_key, id, email FROM (SELECT DISTINCT * FROM user_profiles)
+    UNION ALL SELECT 'user_collection', doc_id, NULL, sha256(email) FROM (SELECT DISTINCT * FROM user_collection)
+    UNION ALL SELECT 'profile_archive', archive_id::TEXT, login.uuid, sha256(email) FROM profile_archive
+    UNION ALL SELECT 'collection_dump', line_id::TEXT, NULL, sha256(({strict_json("doc")}) ->> '$.email')
+    FROM collection_dump
+    UNION ALL SELECT 'profile_messages', msg_partition || ':' || msg_offset, uuid, sha256(email) FROM profiles
+    UNION ALL SELECT 'api_responses', response_id::TEXT, profile ->> '$.login.uuid', sha256(profile ->> '$.email')
+    FROM (SELECT response_id, unnest(json_extract({strict_json("body")}, '$.results[*]')) AS profile
+          FROM (SELECT DISTINCT * FROM api_responses))
+), asked AS (
+    SELECT request_id, profile_id AS id, sha256(email) AS email FROM subject_requests WHERE kind = 'erasure'
+), aliases AS (
+    SELECT DISTINCT id, email FROM held WHERE id IS NOT NULL
+), judged AS (
+    SELECT store, row_key, least(
+        (SELECT min(request_id) FROM asked r WHERE r.id = h.id),
+        (SELECT min(request_id) FROM asked r WHERE r.email = h.email),
+        (SELECT min(request_id) FROM asked r JOIN aliases a ON a.email = r.email WHERE a.id = h.id),
+        (SELECT min(request_id) FROM asked r JOIN aliases a ON a.id = r.id
+         WHERE a.email = h.email AND h.store IN ('user_collection', 'collection_dump'))
+    ) AS first_request
+    FROM held h
+)
+SELECT store, row_key, count(*) AS erased_records, min(first_request) AS request_id
+FROM judged WHERE first_request IS NOT NULL GROUP BY ALL
+"""
+
 STREAM_ERASURE_SUPPRESSION = f"""{WITH_TOPIC}
 SELECT id, email, nationality, country
 FROM current_records ANTI JOIN (SELECT id FROM records p WHERE {is_named("erasure", "p.id", "p.email")}) USING (id)

@@ -19,6 +19,7 @@ from rosterline.sources.stores import Sink
 from rosterline.streaming.batches import Batch, advance_state, start_batches
 from rosterline.workspace import cached
 
+COLLECTION = "collection"
 REJECT_SCHEMA = f"{POSITION_SCHEMA}, reason STRING, raw_text STRING"
 
 
@@ -39,7 +40,7 @@ def account_feed(sink: Sink, as_of: date | None = None) -> Feed:
 
 def collection_feed(sink: Sink, keep: Sequence[str] = POSITION) -> Feed:
     """One analytics document per profile, with `email_domain` and `keep` for a sink that declares them."""
-    return Feed("collection", DOCUMENT_FIELDS, lambda profiles: with_domain(as_documents(profiles, keep)), sink)
+    return Feed(COLLECTION, DOCUMENT_FIELDS, lambda profiles: with_domain(as_documents(profiles, keep)), sink)
 
 
 def preview_feed(sink: Sink, as_of: date | None = None) -> Feed:

@@ -1,24 +1,15 @@
-"""Privacy rules enforced while profiles arrive. Results do not depend on how the two streams interleave."""
+"""Consent enforced while profiles arrive. Results do not depend on how the two streams interleave."""
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.operators.consent import decisions
 from rosterline.operators.messages import parse_profiles
-from rosterline.operators.ordered import latest_by_key
-from rosterline.operators.profiles import ACCOUNT_FIELDS, curate, current_profiles, pseudonymise, with_account_id
-from rosterline.operators.skew import lookup
-from rosterline.operators.subjects import ERASURE, requests_of_kind
-from rosterline.schemas import ACCOUNT_SCHEMA, POSITION, POSITION_SCHEMA
-from rosterline.sources.stores import DELETED, FolderTable, KeyedTable
-from rosterline.streaming.batches import Batch, start_batches
-from rosterline.workspace import cached
+from rosterline.operators.profiles import with_account_id
+from rosterline.schemas import POSITION
+from rosterline.sources.stores import DELETED
 
 SERVED_SCHEMA = f"id STRING, consent_id BIGINT, nationality STRING, country STRING, age INT, {DELETED} BOOLEAN"
 _SERVED_FIELDS = ("nationality", "country", "age")
@@ -43,69 +34,3 @@ def gate_by_consent(messages: DataFrame, events: DataFrame, purpose: str) -> Dat
         *(f"if(decision.is_granted, profile.{name}, NULL) AS {name}" for name in _SERVED_FIELDS),
         f"NOT decision.is_granted AS {DELETED}",
     )
-
-
-class SuppressingStore:
-    """A keyed table that erased accounts cannot return to.
-
-    `suppressed` lists ids and email hashes, one per row. `aliases` remembers every email hash that an
-    account has used, because a request may give an old address. None of the three holds a raw email.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{ACCOUNT_SCHEMA}, {POSITION_SCHEMA}, {DELETED} BOOLEAN"
-        self.accounts = KeyedTable(spark, f"{path}/accounts", schema, ["id"], [DELETED, *POSITION])
-        self.aliases = FolderTable(spark, f"{path}/aliases", "id STRING, email STRING")
-        self.suppressed = FolderTable(spark, f"{path}/suppressed", "id STRING, email STRING")
-
-    def start(
-        self,
-        messages: DataFrame,
-        requests: DataFrame,
-        checkpoint: str,
-        as_of: date | None = None,
-        every: str | None = None,
-    ) -> StreamingQuery:
-        """Ingest profiles and apply erasure requests, each as they come."""
-        profiles = with_account_id(parse_profiles(messages, *ACCOUNT_FIELDS)).drop("msg_time")
-        arrivals = profiles.unionByName(requests_of_kind(requests, ERASURE), allowMissingColumns=True)
-        for table in (self.accounts, self.aliases, self.suppressed):
-            table.create()
-        return start_batches(arrivals, partial(self._apply, as_of=as_of), checkpoint, every)
-
-    def scrub(self) -> list[str]:
-        """Rewrite the files so that erased accounts, which reads already hide, are physically gone.
-
-        Returns the superseded folders of earlier runs, which are left for an operator to remove.
-        """
-        aliases = self._unsuppressed(self.aliases.read().distinct())
-        return self.accounts.rewrite(self.accounts.read()) + self.aliases.rewrite(aliases)
-
-    def _apply(self, arrivals: DataFrame, batch: Batch, as_of: date | None) -> None:
-        marked = arrivals.withColumn("is_request", F.isnotnull("request_id"))
-        distinct = latest_by_key(marked, ["id", "email", "is_request"], POSITION)
-        profiles = distinct.where("NOT is_request")
-        aliases = pseudonymise(profiles.select("id", "email").dropna(), ["email"])
-        erasures = pseudonymise(distinct.where("is_request").select("id", "email"), ["email"])
-        with cached(distinct), cached(erasures, measured=True):
-            # The list goes first, so that a batch which stops half way has stored nothing that it forbids.
-            self.suppressed.write(self._entries_for(erasures, aliases), batch.label)
-            deletions = self.suppressed.read_batch(batch.label).select("id", F.lit(True).alias(DELETED)).dropna()
-            upserts = curate(current_profiles(self._unsuppressed(profiles)), as_of)
-            self.accounts.write(upserts.unionByName(deletions, allowMissingColumns=True), batch.label)
-            self.aliases.write(self._unsuppressed(aliases), batch.label)
-
-    def _entries_for(self, erasures: DataFrame, aliases: DataFrame) -> DataFrame:
-        """What new requests and new aliases add to the list. Old ones have met each other before."""
-        new_emails = erasures.select("email").dropna().distinct()
-        all_emails = self.suppressed.read().select("email").dropna().union(new_emails).distinct()
-        ids = (
-            erasures.select("id")
-            .dropna()
-            .union(lookup(self.aliases.read(), new_emails, "email", "left_semi").select("id"))
-            .union(lookup(aliases, all_emails, "email", "left_semi").select("id"))
-        )
-        return ids.distinct().unionByName(new_emails, allowMissingColumns=True)
-
-    def _unsuppressed(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.suppressed.read().select("id").dropna().distinct(), "id", "left_anti")

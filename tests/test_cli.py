@@ -1,7 +1,6 @@
 """The command line and the configured system."""
 
 import json
-import shutil
 
 import pytest
 
@@ -93,8 +92,7 @@ def test_erasure_reaches_every_configured_store(spark, tmp_path):
     deployment = Deployment(spark, {"checkpoint": str(tmp_path / "checkpoint"), "topic": topic, **stores})
     deployment.start_ingest().awaitTermination()
 
-    for folder in deployment.erase(read_table(spark, tmp_path, "subject_requests")):
-        shutil.rmtree(folder)
+    assert deployment.erase(read_table(spark, tmp_path, "subject_requests")) == []
     for name in stores:
         assert bag(open_table(spark, tmp_path / name).read().select("country")) == {("Veld",): 1}
         assert "Secretia" not in stored_text(tmp_path / name)

@@ -5,12 +5,15 @@ import json
 import pytest
 
 from rosterline.operators import protection
+from rosterline.operators.erasure import erase_archive
+from rosterline.operators.maintenance import backfill_accounts
 from rosterline.operators.rectification import rectify
 from rosterline.operators.summaries import panel_totals, panels
 from rosterline.plans import subjects
 from rosterline.plans.defaults import AS_OF
 from rosterline.sources.stores import open_table
 from rosterline.sources.tables import read_table
+from tests.made_up import add_rows
 from tests.support import SQL, assert_matches_sql, bag, envelopes_of, leaf, records, results_of, stored_text, table_rows
 
 
@@ -45,12 +48,25 @@ def test_erased_people_are_cut_out_of_the_log_and_all_else_stays(spark, data_dir
     assert any(row["removed_profiles"] for row in reported.values())
 
 
-def test_no_file_of_the_store_keeps_an_erased_account(spark, sample_dir, tmp_path):
-    remaining = {row["id"] for row in records(subjects.subject_erasure(spark, sample_dir, output=tmp_path))}
-    erased = {row["id"] for row in table_rows(sample_dir, "user_profiles")} - remaining
-    on_disk = stored_text(tmp_path)
-    assert erased and not any(account_id in on_disk for account_id in erased)
-    assert_matches_sql(subjects.subject_erasure(spark, sample_dir, output=tmp_path), SQL["subject_erasure"], sample_dir)
+def test_no_file_of_the_store_keeps_an_account_that_a_later_request_erases(spark, sample_dir, tmp_path):
+    accounts, requests = (table_rows(sample_dir, table) for table in ("user_profiles", "subject_requests"))
+    add_rows(tmp_path, "user_profiles", accounts)
+    for arrived in (requests[::2], requests[1::2], []):
+        add_rows(tmp_path, "subject_requests", arrived)
+        remaining = subjects.subject_erasure(spark, tmp_path, output=tmp_path / "output")
+        assert_matches_sql(remaining, SQL["subject_erasure"], tmp_path)
+        erased = {row["id"] for row in accounts} - {row["id"] for row in records(remaining)}
+        on_disk = stored_text(tmp_path / "output")
+        assert erased and not any(account_id in on_disk for account_id in erased)
+
+
+def test_a_backfill_from_the_erased_archive_brings_nobody_back(spark, sample_dir):
+    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+    accounts, requests = (read_table(spark, data_dir, table) for table in ("user_profiles", "subject_requests"))
+    remaining = subjects.subject_erasure(spark, data_dir)
+    archive = erase_archive(read_table(spark, data_dir, "profile_archive"), accounts, requests)
+    erased = accounts.join(remaining, "id", "left_anti")
+    assert backfill_accounts(remaining, archive, AS_OF).join(erased, "id", "left_semi").isEmpty()
 
 
 def test_every_access_request_is_answered_or_listed_as_unmatched(spark, odd_dir, tmp_path):

@@ -1,31 +1,31 @@
 """The shape of physical plans: what is read, how often JSON is parsed, and what is shuffled."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
+from pyspark.util import PythonEvalType
 
-from rosterline.operators.erasure import plan_message_edits
+from rosterline.operators.erasure import apply_message_edits, plan_message_edits
 from rosterline.operators.packing import pack_archive, pack_responses
 from rosterline.operators.quality import screen_messages
+from rosterline.operators.subjects import ERASURE, hashed_requests
 from rosterline.plans import all_jobs
 from rosterline.sources.backups import parse_backup
-from rosterline.sources.tables import read_messages, read_table
+from rosterline.sources.tables import message_log, read_messages, read_table
+from tests.support import plan_of
 
 JOBS = all_jobs()
 
 
-def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
 def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def message_edits(spark, data_dir):
+    subjects = hashed_requests(read_table(spark, data_dir, "subject_requests"), ERASURE)
+    return plan_message_edits(read_messages(spark, data_dir), subjects)
+
+
 def parses(plan):
     return plan.count("from_json(StructField(sealed,")
 
@@ -42,7 +42,7 @@ def test_filters_and_checks_do_not_repeat_the_parse(spark, odd_dir):
         JOBS["ingest_quality_report"](spark, odd_dir),
         JOBS["upsert_change_feed"](spark, odd_dir),
         screen_messages(messages, "id").where("reason IS NULL"),
-        plan_message_edits(messages, read_table(spark, odd_dir, "subject_requests")),
+        message_edits(spark, odd_dir),
         parse_backup(read_table(spark, odd_dir, "collection_dump")).where("doc_id IS NOT NULL"),
     ):
         assert parses(plan_of(rows)) == 1
@@ -70,11 +70,26 @@ def test_payloads_are_joined_by_shuffle_however_small_they_look(spark, odd_dir):
     for rows in (
         pack_archive(read_table(spark, odd_dir, "profile_archive"), "key"),
         pack_responses(read_table(spark, odd_dir, "api_responses")),
-        JOBS["message_log_erasure"](spark, odd_dir),
+        apply_message_edits(read_messages(spark, odd_dir), message_edits(spark, odd_dir)),
     ):
         assert steps(plan_of(rows), "SortMergeJoin") == 1
 
 
+def test_the_log_is_edited_in_batches_and_reported_on_without_another_shuffle(spark, odd_dir):
+    editing = plan_of(apply_message_edits(read_messages(spark, odd_dir), message_edits(spark, odd_dir)), "simple")
+    assert re.findall(r"EvalPython.*, (\d+)$", editing, re.MULTILINE) == [str(PythonEvalType.SQL_SCALAR_ARROW_UDF)]
+    assert steps(plan_of(JOBS["message_log_erasure"](spark, odd_dir)), "Exchange") == 0
+
+
+def test_the_size_of_the_log_does_not_change_the_plan(spark, sample_dir):
+    assert steps(plan_of(JOBS["curated_profiles"](spark, sample_dir.replace("sf0.01", "sf0.1"))), "Exchange") == 0
+
+
+def test_start_offsets_reach_the_scan(spark, odd_dir):
+    plan = plan_of(message_log(spark, odd_dir).read({0: 70, 1: 90}))
+    assert "GreaterThanOrEqual(msg_offset,70)" in plan and "GreaterThanOrEqual(msg_offset,90)" in plan
+
+
 def test_the_purpose_filter_reaches_the_scan(spark, odd_dir):
     assert "EqualTo(purpose,analytics)" in plan_of(JOBS["consent_filter"](spark, odd_dir))
 

@@ -19,7 +19,7 @@ from tests.made_up import NEW_YEAR, add_rows, message, person, sha256
 from tests.support import SQL, assert_matches_sql, bag, profiles_of, records, run_sql, stored_text, table_rows
 
 JOBS = all_jobs()
-STREAMED_TABLES = ("profile_messages", "consent_events", "subject_requests")
+STREAMED_TABLES = ("profile_messages", "consent_events", "subject_requests", "profile_corrections", "api_responses")
 
 
 class Deliveries:
@@ -73,6 +73,10 @@ def fail_on_write(monkeypatch, nth):
         "stream_producer_sessions",
         "stream_consent_gate",
         "stream_erasure_suppression",
+        "incremental_summary_merge",
+        "responses_to_dashboard",
+        "live_deployment_run",
+        "live_account_upkeep",
     ],
 )
 def test_late_deliveries_a_restart_and_a_replay_give_the_result_of_one_batch(spark, odd_tables, tmp_path, name):
@@ -98,6 +102,22 @@ def test_a_failure_between_two_stores_stops_the_job_and_a_restart_mends_it(
     assert_matches_sql(JOBS[name](spark, data.folder, output=output), SQL[name], data.folder)
 
 
+@pytest.mark.parametrize("name", ["incremental_summary_merge", "responses_to_dashboard"])
+def test_a_rerun_takes_up_new_input_only(spark, tmp_path, name):
+    add_rows(tmp_path, "user_collection", [])
+    for offsets, response_ids in (([0], [1]), ([1], [1, 2]), ([], [])):
+        add_rows(tmp_path, "profile_messages", [message(offset, [person("a")]) for offset in offsets])
+        response = {"producer": "p", "fetched_at": NEW_YEAR, "body": '{"results": [{}]}'}
+        add_rows(tmp_path, "api_responses", [response | {"response_id": number} for number in response_ids])
+        assert_matches_sql(JOBS[name](spark, tmp_path, output=tmp_path / "output"), SQL[name], tmp_path)
+
+
+def test_a_rehearsal_refuses_the_folder_of_an_earlier_one(spark, odd_dir, tmp_path):
+    (tmp_path / "topic").mkdir()
+    with pytest.raises(FileExistsError):
+        ingest.stream_checkpoint_resume(spark, odd_dir, output=tmp_path)
+
+
 def test_a_running_query_picks_up_messages_batch_by_batch(spark, odd_tables, tmp_path):
     data = Deliveries(tmp_path / "data", odd_tables, parts=3)
     data.deliver(0)
@@ -151,7 +171,7 @@ def test_a_subscription_can_start_at_given_offsets(spark, tmp_path):
 
 def test_the_console_shows_records_without_raw_contacts(spark, tmp_path, capsys):
     add_rows(tmp_path, "profile_messages", [message(0, [person(None, "a@b.example", "Veld")])])
-    ingest.console_sink(spark, tmp_path, show=5)
+    ingest.console_sink(spark, tmp_path)
     printed = capsys.readouterr().out
     assert "Veld" in printed and "a@b.example" not in printed
 
@@ -262,7 +282,7 @@ def test_erasure_by_an_old_email_is_physical_and_lasting(spark, tmp_path):
     assert ids_after([], [request]) == {"stays"}
     assert ids_after([message(1, [profiles[1], person("second", "old@mail.example")])], []) == {"stays"}
 
-    assert "Secretia" not in stored_text(max((output / "accounts").glob("version=*")))
+    assert "Secretia" not in stored_text(output)
     assert "@" not in stored_text(output) and sha256("old@mail.example") in stored_text(output / "suppressed")
 
 
