@@ -6,10 +6,12 @@ only their texts, so all its weight goes to what tells them apart. Every machine
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +74,8 @@ class LanguageModel:
         vector = features(text)
         family, family_margin = self.among_families.decide(vector)
         language, margin = self.within_family[family].decide(vector)
-        return self.families[family][language], float(np.tanh(2 * max(0, min(family_margin, margin))))
+        certainties = [math.tanh(2 * max(0, won_by)) for won_by in (family_margin, margin) if won_by < math.inf]
+        return self.families[family][language], fmean(certainties or [1])
 
 
 def train(
@@ -108,8 +111,9 @@ def train(
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and a `score` from 0 to 1 to every row, in place of any columns of these names.
 
-    Only the text is used, and all of it. The score grows with the narrowest margin on the way to the answer.
-    A text that is null or has no letter gets `und` and 0, as does any text if the model knows no language.
+    Only the text is used, and all of it. The score is the mean certainty of the two steps: near 1 for a plain
+    case, near 0.5 for a mixture of two known languages, and near 0 for a text unlike any of them. A text that
+    is null or has no letter gets `und` and 0, as does any text if the model knows no language.
     """
     predicted = documents.select(bundled(), _prediction(model).alias("prediction")).select("*", "prediction.*")
     return unbundled(predicted, "lang_pred", "score")
