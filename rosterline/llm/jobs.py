@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterline.llm import language
 from rosterline.llm.corpus import or_empty, read_documents, read_embeddings, word_count
+from rosterline.llm.fingerprints import Fingerprinter
 from rosterline.llm.jaccard import near_duplicate_groups
 from rosterline.llm.license_rules import RULES
 from rosterline.llm.licenses import scan_licenses
@@ -48,6 +49,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, to keep and to compare with those of later versions or other corpora."""
+    return read_documents(spark, data_dir).select("doc_id", Fingerprinter().fingerprint("text").alias("fingerprint"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_documents(spark, data_dir))
