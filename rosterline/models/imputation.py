@@ -48,7 +48,8 @@ def predict_nationality(accounts: DataFrame) -> DataFrame:
     if _names_help(train):
         guessed = guessed.join(_guess_by_name(train, rows), "row_no", "left")
         guessed = guessed.withColumn("guess", F.coalesce("name_guess", "guess"))
-    return guessed.selectExpr("id", "split", "nationality", "guess.predicted", "zeroifnull(guess.confidence) confidence")
+    confidence = F.zeroifnull("guess.confidence").alias("confidence")
+    return guessed.select("id", "split", "nationality", "guess.predicted", confidence)
 
 
 def _names_help(train: DataFrame) -> bool:

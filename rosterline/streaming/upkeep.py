@@ -63,10 +63,10 @@ class MaintainedAccounts:
             corrected = apply_fixes(current, self._fixes_for(current), self._as_of)
             write_live(self._table, self._expire(corrected), batch)
 
-            expired = current.where(~self._is_retained).selectExpr("id", "true AS has_expired")
+            gone = current.where(~self._is_retained).selectExpr("id", "true AS has_expired")
             has_values = F.expr(f"has_expired IS TRUE AND {DELETED} IS NOT TRUE")
-            if not expired.isEmpty():
-                self._table.delete(lambda rows: rows.join(expired, "id", "left").withColumn(DOOMED, has_values), expired)
+            if not gone.isEmpty():
+                self._table.delete(lambda rows: rows.join(gone, "id", "left").withColumn(DOOMED, has_values), gone)
 
     def _fixes_for(self, current: DataFrame) -> DataFrame:
         """Per id, the corrected value of each field, unless the account's profile is newer than the correction."""

@@ -38,7 +38,7 @@ class Deliveries:
 
 def forget_last_commit(output):
     """Leave the checkpoint as a crash would that came after a batch's writes and before its commit."""
-    commits = Path(output) / "checkpoint" / "commits"
+    (commits,) = (Path(output) / "checkpoint").rglob("commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)

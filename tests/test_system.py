@@ -26,7 +26,8 @@ def test_jobs_answer_from_the_stores_that_were_ingested_erased_and_corrected(spa
     people = [person("gone", "gone@mail.example", "Secretia"), person("stays", "old@mail.example", "Veld", 30)]
     correction = {"correction_id": 1, "profile_id": "stays", "email": "new@mail.example", "country": "Ávra"}
     requests = [request(1, "erasure", "gone"), request(2, "access", "gone"), request(3, "access", "stays")]
-    deliver(tmp_path, profile_messages=[message(0, people)], subject_requests=requests, profile_corrections=[correction])
+    deliver(tmp_path, profile_messages=[message(0, people)], subject_requests=requests)
+    deliver(tmp_path, profile_corrections=[correction])
     paths = {"topic": "profile_messages.parquet", "accounts": "user_profiles.parquet", "collection": "collection"}
     sections = {name: {"kind": "folder", "path": tmp_path / path} for name, path in paths.items()}
     deployment = Deployment(spark, {"checkpoint": str(tmp_path / "checkpoint"), "as_of": AS_OF, **sections})
