@@ -88,20 +88,19 @@ def train(
     """
     labelled = documents.where(F.isnotnull("lang") & has_letter("text"))
     labelled = labelled.select("lang", F.xxhash64("text").alias("draw"), "text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("rank")
-    drawn = labelled.drop("text").distinct().select("*", rank).where(F.col("rank") <= examples_per_side)
-    last_draws = dict(drawn.groupBy("lang").agg(F.max("draw")).take(_MOST_LANGUAGES + 1))
+    last_bands = dict(_last_bands(labelled, examples_per_side).take(_MOST_LANGUAGES + 1))
 
-    grouped = _group_by_family(last_draws, families)
+    grouped = _group_by_family(last_bands, families)
     votes = [grouped, *([[language] for language in family] for family in grouped)]
     contests = [sides for options in votes for sides in combinations(options, 2)]
-    if len(last_draws) > _MOST_LANGUAGES or len(contests) > _MOST_MACHINES:
+    if len(last_bands) > _MOST_LANGUAGES or len(contests) > _MOST_MACHINES:
         raise ValueError("there are too many different labels for one model; clean them, or group them in `families`")
 
     weights = np.empty((0, FEATURES), np.float32)
     if contests:
-        last_draw = F.map_from_arrays(F.lit(list(last_draws)), F.lit(list(last_draws.values())))[F.col("lang")]
-        sample = labelled.where(F.col("draw") <= last_draw).dropDuplicates(["lang", "draw"]).select("*", rank)
+        last_band = F.map_from_arrays(F.lit(list(last_bands)), F.lit(list(last_bands.values())))[F.col("lang")]
+        drawn = labelled.where(_band() <= last_band).dropDuplicates(["lang", "draw"])
+        sample = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(_band(), "draw")))
         weights = _fit_machines(sample, contests, examples_per_side)
     ends = np.cumsum([len(options) * (len(options) - 1) // 2 for options in votes])
     among, *within = (Vote(len(options), rows) for options, rows in zip(votes, np.split(weights, ends)))
@@ -141,6 +140,18 @@ def _prediction(model: LanguageModel) -> Column:
     return F.arrow_udf(predict, "lang_pred STRING, score DOUBLE")(F.make_valid_utf8("text"))
 
 
+def _band() -> Column:
+    """The draws cut into some 250 bands, each a fifth wider than the one before."""
+    return F.floor(4 * F.log2(F.shiftrightunsigned("draw", 1) + 1.0))
+
+
+def _last_bands(labelled: DataFrame, examples: int) -> DataFrame:
+    """Per language, the band that completes its examples. Counting bands spares one task ranking a whole language."""
+    counts = labelled.select("lang", "draw").distinct().groupBy("lang", _band().alias("band")).count()
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("band")) - F.col("count")
+    return counts.withColumn("before", before).where(F.col("before") < examples).groupBy("lang").agg(F.max("band"))
+
+
 def _group_by_family(languages: Iterable[str], families: Mapping[str, str]) -> list[list[str]]:
     family_of = {language: (family,) for family, members in families.items() for language in members.split()}
     grouped = defaultdict(list)
