@@ -20,6 +20,8 @@ from rosterline.workspace import short_lived_stages, stage
 
 # The share of a shard up to which a group is never split.
 _WHOLE_GROUP_SHARE = 0.02
+# The part number of a group that is not split.
+_WHOLE = -1
 _PREFIX_BYTES = 6
 
 
@@ -40,8 +42,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add `shard` and `slot`, the row's place in its shard from 0, in place of any columns of these names.
 
-    Give either the number of `shards` or the `target_bytes` of one. Rows with the same `group` stay together
-    unless they outweigh both the largest row and a fiftieth of a shard; then a cut may run through them.
+    Give either the number of `shards` or the `target_bytes` of one. Rows with the same `group` stay together.
+    Only where even bytes demand it does a cut run through a heavy group: one that outweighs both the largest
+    row and a fiftieth of a shard.
     A null size counts as 0, and a coordinate that is null or not finite as the least of its dimension.
     Repeated rows get a slot each. If rows are few or uneven enough, some shards stay empty.
     """
@@ -61,9 +64,9 @@ def assign_shards(
 
     with short_lived_stages() as keep:
         heaviest_whole = max(largest or 0, _WHOLE_GROUP_SHARE * (total or 0) / shards)
-        members = stage(_in_units(rows.select("row_id", "weight", "group", *axes).withColumns(scaled), heaviest_whole))
-        corner = (F.min(axis).alias(axis) for axis in axes)
-        units = members.groupBy("group", "part").agg(F.sum("weight").alias("weight"), *corner)
+        points = rows.select("row_id", "weight", "group", *axes).withColumns(scaled)
+        members = stage(_in_units(points, axes, heaviest_whole))
+        units = _gathered(members, ["group", "part"], axes)
         units = stage(units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
         for _ in range((shards - 1).bit_length()):
             units = stage(_split_nodes(units, axes))
@@ -82,20 +85,34 @@ def _finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def _in_units(rows: DataFrame, heaviest_whole: float) -> DataFrame:
-    """Add `part`, so that `group` and `part` name what moves as one: a light group, or one row of a heavy group."""
-    heavy = rows.groupBy("group").agg((F.sum("weight") > heaviest_whole).alias("is_heavy")).where("is_heavy")
-    marked = lookup(rows, stage(heavy), "group", "left")
-    return marked.withColumn("part", F.expr("if(is_heavy, row_id, 0L)")).drop("is_heavy")
+def _gathered(rows: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """The rows of each key as one point, with all their weight and their least coordinates."""
+    return rows.groupBy(*keys).agg(F.sum("weight").alias("weight"), *(F.min(axis).alias(axis) for axis in axes))
+
+
+def _in_units(rows: DataFrame, axes: Sequence[str], heaviest_whole: float) -> DataFrame:
+    """Add `part`, so that `group` and `part` name what moves as one: a light group, or one row of a heavy group.
+
+    The rows of a heavy group all get its coordinates.
+    """
+    heavy = _gathered(rows, ["group"], axes).where(F.col("weight") > heaviest_whole)
+    marked = lookup(rows, stage(heavy.select("group", F.struct(*axes).alias("heavy"))), "group", "left")
+    part = F.when(F.isnotnull("heavy"), F.col("row_id")).otherwise(_WHOLE)
+    return marked.withColumns({"part": part} | {axis: F.coalesce(f"heavy.{axis}", axis) for axis in axes}).drop("heavy")
 
 
 def _split_nodes(units: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Move every unit to a child of its node. A node is its first `shard` and its number of `leaves`."""
     spreads = F.array(*(F.round(F.stddev_pop(axis), 6) for axis in axes))
     widest = F.array_position(spreads, F.array_max(spreads)).cast("int")
-    nodes = stage(units.groupBy("shard").agg(F.sum("weight").alias("total"), widest.alias("widest")))
-    along = lookup(units, nodes, "shard").withColumn("position", F.element_at(F.array(*axes), F.col("widest")))
-    summed = scan_groups(along, ["shard"], ["position", *axes, "group", "part"], before=sum_before(F.col("weight")))
+    centre = F.array(*(F.try_divide(F.sum(F.col("weight") * F.col(axis)), F.sum("weight")) for axis in axes))
+    described = F.sum("weight").alias("total"), widest.alias("widest"), F.element_at(centre, widest).alias("middle")
+    along = lookup(units, stage(units.groupBy("shard").agg(*described)), "shard")
+    along = along.withColumn("position", F.element_at(F.array(*axes), F.col("widest")))
+    # A heavy group lines up at the end that it is nearer to, so that the cut falls among light ones if it can.
+    along = along.withColumn("end", F.expr(f"if(part = {_WHOLE}, 0, if(position < middle, -1, 1))"))
+    order = ["end", "position", *axes, "group", "part"]
+    summed = scan_groups(along, ["shard"], order, before=sum_before(F.col("weight")))
     goes_left = F.expr("before + weight / 2 < total * ((leaves DIV 2) / leaves)")
     left_leaves = F.shiftright("leaves", 1)
     children = {

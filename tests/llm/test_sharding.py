@@ -44,6 +44,12 @@ def test_bytes_are_even_although_one_text_is_a_third_of_the_rows(spark, tmp_path
     assert all(shard_of[n] == shard_of[n + 2000] for n in range(8, 2000))
 
 
+def test_a_heavy_group_at_the_median_stays_whole_and_light_rows_make_up_for_it(spark):
+    points = spark.range(100).selectExpr("id", "if(id BETWEEN 35 AND 64, 35, id) AS copy_of")
+    shards = by_shard(assign_shards(points, F.lit(1), [F.col("id")], F.col("copy_of"), shards=2).collect())
+    assert [(len(shards[n]), sum(row.copy_of == 35 for row in shards[n])) for n in (0, 1)] == [(50, 30), (50, 0)]
+
+
 def test_odd_sizes_and_coordinates(spark):
     odd = [(1, 10**12, 0.0), (2, None, math.nan), (3, 0, None), (4, 5, math.inf)]
     rows = spark.createDataFrame(odd, "id INT, n LONG, x DOUBLE")
