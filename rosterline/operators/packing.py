@@ -76,8 +76,9 @@ def pack_responses(
         F.any_value("fetched_at").alias("fetched_at"), on_one_line(F.any_value("body")).alias("document")
     )
     closing = [F.max("fetched_at").alias("msg_time"), F.max("flushes").alias("is_sent")]
+    # Spark drops an outer join on a unique key where no body is asked for, as when a topic works out offsets.
     messages = (
-        join_payloads(documents, assigned, "response_id")
+        assigned.join(documents.hint("merge"), "response_id", "left")
         .groupBy(F.col("producer").cast("binary").alias("msg_key"), "message_no")
         .agg(*_message_body("response_id"), *closing)
     )

@@ -75,6 +75,11 @@ def test_payloads_are_joined_by_shuffle_however_small_they_look(spark, odd_dir):
         assert steps(plan_of(rows), "SortMergeJoin") == 1
 
 
+def test_message_numbers_are_found_without_reading_the_bodies_again(spark, odd_dir):
+    plan = plan_of(pack_responses(read_table(spark, odd_dir, "api_responses")).select("msg_key", "message_no"))
+    assert "Join" not in plan and "Scan parquet" not in plan
+
+
 def test_the_log_is_edited_in_batches_and_reported_on_without_another_shuffle(spark, odd_dir):
     editing = plan_of(apply_message_edits(read_messages(spark, odd_dir), message_edits(spark, odd_dir)), "simple")
     assert re.findall(r"EvalPython.*, (\d+)$", editing, re.MULTILINE) == [str(PythonEvalType.SQL_SCALAR_ARROW_UDF)]
