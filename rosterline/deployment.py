@@ -170,8 +170,8 @@ class Deployment:
             raise ValueError(f"ingest needs at least one of {list(makers)}")
         return feeds
 
-    def _summarise(self, batch: Batch | None = None, has_erased: bool = True) -> None:
-        """Add a batch's documents to the totals by nationality and country, or count anew after a removal."""
+    def _summarise(self, batch: Batch | None = None, only_added: bool = False) -> None:
+        """Add a batch's documents to the totals by nationality and country, or count anew after other changes."""
         if "summaries" not in self.settings:
             return
 
@@ -179,12 +179,10 @@ class Deployment:
             return summaries.age_totals(summaries.by_dimension(documents, ["nationality", "country"]), *_SUMMARY_KEYS)
 
         stored, collection = self.open("summaries"), self._folder("collection")
-        if has_erased or not stored.batch_count():
-            current = totals(collection.read())
-        elif stored.holds(batch.label):
-            return
-        else:
+        if only_added and stored.batch_count():
             current = summaries.add_up(stored.read(), totals(collection.read_batch(batch.label)), _SUMMARY_KEYS)
+        else:
+            current = totals(collection.read())
         stored.replace(current, batch and batch.label)
         stored.purge(VERSIONS_FOR_READERS)
 

@@ -110,11 +110,12 @@ def start_guarded_ingest(
     suppressed: SuppressionList,
     checkpoint: str,
     every: str | None = None,
-    after_batch: Callable[[Batch, bool], None] = lambda batch, has_erased: None,
+    after_batch: Callable[[Batch, bool], None] = lambda batch, only_added: None,
 ) -> StreamingQuery:
     """Like `start_ingest`, but nothing erased gets in, and a stream of `requests` deletes what is stored.
 
     Every step of a batch is labelled or can be repeated, so a batch that stops half way is finished on restart.
+    `after_batch` is told whether the batch has only added rows, and did so for the first time.
     """
     fields = dict.fromkeys(["id", "email", *(field for feed in feeds for field in feed.fields)])
     stream = parse_profiles(messages, *fields).withColumn("is_request", F.lit(False))
@@ -130,15 +131,15 @@ def start_guarded_ingest(
             if has_erased := not added.isEmpty():
                 suppressed.erase(added, feeds)
 
-            barred = suppressed.concerning(accounts)
+            barred, written = suppressed.concerning(accounts), []
             for feed in feeds:
                 kinds = [_ERASED_ACCOUNT, _ADDRESS_OF_RAW_EMAIL] if feed.name == COLLECTION else [_ERASED_ACCOUNT]
                 allowed = _mark(profiles, barred, kinds).where(f"NOT {DOOMED}")
                 if feed.name == COLLECTION:
                     suppressed.remember_documents(allowed, batch.label)
-                feed.sink.write(feed.shape(allowed), batch.label)
+                written.append(feed.sink.write(feed.shape(allowed), batch.label))
             suppressed.remember(accounts, batch.label)
-            after_batch(batch, has_erased)
+            after_batch(batch, all(written) and not has_erased)
 
     for feed in feeds:
         feed.sink.create()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ PROGRESS_SCHEMA = (
     "rows_written BIGINT, backlog_messages BIGINT, duration_ms BIGINT, finished_at TIMESTAMP"
 )
 
+logger = logging.getLogger(__name__)
+
 
 def start_monitored_feed(
     topic: Topic, feed: Feed, log: FolderTable, checkpoint: str, every: str | None = None
@@ -41,6 +44,8 @@ def start_monitored_feed(
             F.count("*").alias("messages"),
         )
         with cached(feed.shape(parse_profiles(messages, *feed.fields))) as rows, cached(spans):
+            # The table gets its row only afterwards, so this is all that a sink which hangs leaves behind.
+            logger.info("Writing batch %d to the %s sink", batch.number, feed.name)
             started = time.monotonic()
             feed.sink.write(rows, batch.label)
             duration_ms = round(1000 * (time.monotonic() - started))
