@@ -29,7 +29,8 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_key() -> Column:
     """The column `key`, which joins a document to what was found about it even if its id is null or shared."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # With the nullable fields that it has when read back from Parquet, or a join would cast it and shuffle again.
+    return F.struct("doc_id", F.xxhash64("text")).cast("STRUCT<doc_id: BIGINT, text_hash: BIGINT>").alias("key")
 
 
 def or_empty(text: Column | str) -> Column:
