@@ -1,8 +1,8 @@
 """Packing of token pieces into as few fixed-length training sequences as a genetic search can find.
 
-Pieces are dealt at random into regions of bounded size, which are packed independently. Each region is evolved
+Pieces are dealt evenly into regions of bounded size, which are packed independently. Each region is evolved
 on several islands, in different tasks. After each epoch, every island sends its best packing to the next one.
-The sequences that the regions could not fill are then pooled and packed once more.
+The sequences that the regions could not fill well are then pooled and packed once more.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from rosterline.workspace import stage
 
 SEQUENCE_TOKENS = 2048
 
+_WELL_FILLED = 0.9
+
 
 @dataclass(frozen=True)
 class Search:
@@ -50,10 +52,11 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, search: Search = Se
     loose = items.where(F.col("length").between(1, capacity - 1)).select(F.col("length").cast("int"), "item")
     places = _pack_regions(loose, capacity, search)
     if loose.count() > search.region_pieces:
-        unfilled = places.where(F.col("load") < capacity)
+        is_filled = F.col("load") >= _WELL_FILLED * capacity
+        unfilled = places.where(~is_filled)
         pooled = _pack_regions(unfilled, capacity, replace(search, seed=search.seed + 1))
         if pooled.where("offset = 0").count() < unfilled.where("offset = 0").count():
-            places = places.where(F.col("load") == capacity).union(pooled)
+            places = places.where(is_filled).union(pooled)
     placed = items.join(places.select("item", "sequence_id", "offset"), "item", "left")
     placed = placed.withColumns({"sequence_id": F.coalesce("sequence_id", "item"), "offset": F.zeroifnull("offset")})
     return unbundled(placed, "sequence_id", "offset")
@@ -77,7 +80,10 @@ def sequences(packed: DataFrame) -> DataFrame:
 def _pack_regions(pieces: DataFrame, capacity: int, search: Search) -> DataFrame:
     """For each `item` with its `length`: `sequence_id`, `offset`, and the `load` of the whole sequence."""
     region_count = max(1, math.ceil(pieces.count() / search.region_pieces))
-    by_region = pieces.groupBy(F.pmod(F.xxhash64("item", F.lit(search.seed)), F.lit(region_count)).alias("region"))
+    # Each task deals its pieces in order of length from a random region on, so all regions get the same mixture.
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id(), F.lit(search.seed))
+    dealt = pieces.sortWithinPartitions("length", "item").withColumn("region", F.pmod(turn, F.lit(region_count)))
+    by_region = dealt.groupBy("region")
     regions = by_region.agg(F.sort_array(F.collect_list(F.struct("length", "item"))).alias("all"))
     regions = stage(regions.select("region", "all.length", "all.item"))
 
