@@ -6,26 +6,26 @@ Ids travel as bytes, four per id and little-endian, which is how trainers read t
 from __future__ import annotations
 
 import os
-import re
 import struct
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterline.llm.corpus import or_empty
 from rosterline.llm.expressions import let
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# The different words that one task remembers, about 100 MB. Further words are encoded each time they occur.
-_REMEMBERED_WORDS = 600_000
-_LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
+# Latin letters, followed by nothing or by a rest that begins with an ASCII digit or punctuation mark.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>(?:[0-9[:punct:]].*)?)$"
+_TEXTS_PER_PART = 512
 # A made-up text on which a tokenizer shows whether it treats each word on its own.
-_TRIAL_TEXT = " Über  naïve words,\tplain or NOT.\n\nIt's 12.5% señor... é 日本語 ß.\r\n"
+_TRIAL_TEXT = " Über  naïve words,\tplain or NOT.\n\nIt's 12.5% a4 x_y señor... é 日本語 ß.\r\n"
 
 
 def default_tokenizer_file() -> str:
@@ -61,55 +61,60 @@ def _token_ids(spark: SparkSession, tokenizer_file: str, end_id: int) -> Column:
     definition = spark.sparkContext.broadcast(tokenizers.Tokenizer.from_file(tokenizer_file).to_str())
 
     def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, end = text_encoder(tokenizers.Tokenizer.from_str(definition.value)), _as_bytes([end_id])
+        encode, end = text_encoder(tokenizers.Tokenizer.from_str(definition.value)), struct.pack("<I", end_id)
         for texts in batches:
-            yield pa.array((encode(text.as_py() or b"") + end for text in texts.cast(pa.large_binary())), pa.binary())
+            yield from (pc.binary_join_element_wise(ids, end, b"") for ids in encode(texts.cast(pa.string())))
+            pa.default_memory_pool().release_unused()
 
-    return F.arrow_udf(encode_all, "BINARY")("text")
+    return F.arrow_udf(encode_all, "BINARY")(F.make_valid_utf8(or_empty("text")))
 
 
-def text_encoder(tokenizer: tokenizers.Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to ids. Where the tokenizer allows, it encodes each different word only once."""
+def text_encoder(tokenizer: tokenizers.Tokenizer) -> Callable[[pa.Array], Iterator[pa.Array]]:
+    """A function that yields the ids of some texts in parts. If it can, it encodes each different word only once."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def whole(text: bytes) -> bytes:
-        return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    if tokenizer.normalizer and tokenizer.pre_tokenizer:
-        by_word, trial = _WordIds(tokenizer, whole).encode, _TRIAL_TEXT.encode()
-        if by_word(trial) == whole(trial):
-            return by_word
-    return whole
-
-
-class _WordIds(dict):
-    """The ids of the words seen so far.
-
-    Most of a tokenizer's time goes into normalising and splitting. For a word of Latin letters, both come down
-    to respelling each letter, so such a word goes straight to the tokenizer's model.
-    """
-
-    def __init__(self, tokenizer: tokenizers.Tokenizer, encode_whole: Callable[[bytes], bytes]):
-        super().__init__()
-        self._encode_whole, self._tokenize = encode_whole, tokenizer.model.tokenize
-        self._marks = {mark: encode_whole(mark.encode()) for mark in ("", ".", ",")}
-        normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = ["".join(part for part, _ in split(normalise(chr(code)))) for code in range(256)]
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
-            tokens = self._tokenize(plain[1].translate(self._spelling))
-            ids = _as_bytes([token.id for token in tokens]) + self._marks[plain[2]]
-        else:
-            ids = self._encode_whole(word)
-        if len(self) < _REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
-
-
-def _as_bytes(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    encoder, trial = _Encoder(tokenizer), pa.array([_TRIAL_TEXT])
+    if tokenizer.normalizer and tokenizer.pre_tokenizer and list(encoder.by_word(trial)) == list(encoder.whole(trial)):
+        return encoder.by_word
+    return encoder.whole
+
+
+class _Encoder:
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        self._tokenizer = tokenizer
+        self._id_bytes = [struct.pack("<I", number) for number in range(max(tokenizer.get_vocab().values()) + 1)]
+
+    def whole(self, texts: pa.Array) -> Iterator[pa.Array]:
+        yield _once_per_value(self._encode, texts)
+
+    def by_word(self, texts: pa.Array) -> Iterator[pa.Array]:
+        words = pc.ascii_split_whitespace(texts)
+        offsets, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+        letters, rests = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        rests = _once_per_value(self._encode, pc.coalesce(rests, words.dictionary))
+        ids = pc.binary_join_element_wise(self._letters(letters.fill_null("")), rests, b"")
+        for first in range(0, len(texts), _TEXTS_PER_PART):
+            bounds = offsets[first : first + _TEXTS_PER_PART + 1]
+            of_words = ids.take(words.indices[bounds[0] : bounds[-1]])
+            yield pc.binary_join(pa.ListArray.from_arrays(bounds - bounds[0], of_words), b"")
+
+    def _encode(self, text: str) -> bytes:
+        return b"".join(map(self._id_bytes.__getitem__, self._tokenizer.encode(text, add_special_tokens=False).ids))
+
+    def _letters(self, words: pa.Array) -> pa.Array:
+        """The ids of words of Latin letters, straight from the tokenizer's model.
+
+        Most of a tokenizer's time goes into normalising and splitting, which here come down to respelling letters.
+        """
+        normalise, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        spelling = ["".join(part for part, _ in split(normalise(chr(code)))) for code in range(256)]
+        spelling[ord(" ")] = " "
+        respelled = " ".join(words.to_numpy(zero_copy_only=False)).translate(spelling)
+        tokenize, id_bytes = self._tokenizer.model.tokenize, self._id_bytes
+        words = pc.split_pattern(pa.array([respelled]), " ").flatten()[: len(words)]
+        return _once_per_value(lambda word: b"".join([id_bytes[token.id] for token in tokenize(word)]), words)
+
+
+def _once_per_value(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    texts = texts.dictionary_encode()
+    return pa.array(map(encode, texts.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(texts.indices)

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,7 +32,8 @@ def test_shortcuts_give_the_ids_of_the_tokenizer_itself(vocabulary):
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=255) | st.text(max_size=2)).map("".join))
     def agrees(text):
-        assert encode(text.encode()) == id_bytes(tokenizer, text)
+        texts = [text, "", text]
+        assert pa.chunked_array(encode(pa.array(texts))).to_pylist() == [id_bytes(tokenizer, each) for each in texts]
 
     agrees()
 
