@@ -148,7 +148,7 @@ def _name_components(documents: DataFrame, components: DataFrame) -> DataFrame:
     placed = lookup(documents.withColumn("node", node), components, "node", "left")
     placed = stage(placed.select("key", "size", F.coalesce("component", "node").alias("component")))
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("first")
-    named = placed.groupBy("component").agg(first, F.count("*").alias("component_size"))
+    named = stage(placed.groupBy("component").agg(first, F.count("*").alias("component_size")))
     return lookup(placed, named, "component").selectExpr(
         "key",
         "key.doc_id",
