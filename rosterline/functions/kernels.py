@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import sys
@@ -55,22 +56,21 @@ def _lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 
 
 def search_from_seeds(edges: pa.Table, seeds: pa.Table) -> pa.Table:
-    """Breadth-first search over edges (a, b) from seeds (node, origin); the least origin wins a tie."""
+    """Shortest paths over edges (a, b) from seeds (node, hops, origin); the least origin wins a tie."""
     neighbours = defaultdict(list)
     for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
         neighbours[a].append(b)
         neighbours[b].append(a)
-    # Seeds queue in origin order, so the first visit of a node comes from the least of its nearest origins.
-    seeds = seeds.sort_by("origin")
-    queue = [(node, 0, origin) for node, origin in zip(seeds["node"].to_pylist(), seeds["origin"].to_pylist())]
-    visited = {node for node, _, _ in queue}
-    for node, hops, origin in queue:
-        for neighbour in neighbours[node]:
-            if neighbour not in visited:
-                visited.add(neighbour)
-                queue.append((neighbour, hops + 1, origin))
+    queue, reached = sorted(zip(*(seeds[name].to_pylist() for name in ("hops", "origin", "node")))), {}
+    while queue:
+        hops, origin, node = heapq.heappop(queue)
+        if node not in reached:
+            reached[node] = node, hops, origin
+            for neighbour in neighbours[node]:
+                if neighbour not in reached:
+                    heapq.heappush(queue, (hops + 1, origin, neighbour))
     schema = pa.schema({"node": pa.string(), "hops": pa.int32(), "origin": pa.int64()})
-    return pa.table(list(map(list, zip(*queue))), schema=schema) if queue else schema.empty_table()
+    return pa.table(list(map(list, zip(*reached.values()))), schema=schema) if reached else schema.empty_table()
 
 
 def edit_payloads(payloads: pa.Array, kept: pa.Array, removals: pa.Array, fields: pa.Array) -> pa.Array:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,10 @@ from pyspark.sql import functions as F
 from rosterline.functions.kernels import contract_edges, search_from_seeds
 from rosterline.operators.skew import lookup, lookup_each
 from rosterline.session import EDGES_PER_TASK, tuning
-from rosterline.workspace import pin, stage
+from rosterline.workspace import pin, short_lived_stages, stage
 
 _ENDS = ("a", "b")
 _REACHED_SCHEMA = "node STRING, hops INT, origin BIGINT"
-_STEPS_TO_FIRST_SPLIT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,16 +27,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     since edges may lie in any task, a node with very many of them does no harm.
     """
     most_edges = tuning(edges.sparkSession, EDGES_PER_TASK)
+    outline, merges = _contracted(edges, most_edges)
+    # What is left is known to fit in one task, which merges it completely.
+    return _composed([*merges, pin(_merge_neighbours(outline.coalesce(1), len(merges), most_edges))])
+
+
+def _contracted(edges: DataFrame, most_edges: int) -> tuple[DataFrame, list[DataFrame]]:
+    """An outline of the graph with at most `most_edges` edges, and the merges of nodes that led to it."""
     edges, merges = pin(edges), []
     while edges.count() > most_edges:
         merges.append(stage(_merge_neighbours(edges, len(merges), most_edges)))
         renamed = lookup_each(edges, {end: merges[-1].toDF(end, f"new_{end}") for end in _ENDS})
         between = renamed.where("new_a != new_b")
         edges = stage(between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct())
+    return edges, merges
 
-    # What is left is known to fit in one task, which merges it completely.
-    components = pin(_merge_neighbours(edges.coalesce(1), len(merges), most_edges))
-    for merge in reversed(merges):
+
+def _composed(merges: Sequence[DataFrame]) -> DataFrame:
+    """The `component` in which each `node` of the first merge lies after the last."""
+    *earlier, components = merges
+    for merge in reversed(earlier):
         later = components.toDF("component", "merged_into")
         followed = lookup(merge, later, "component", "left")
         components = stage(followed.selectExpr("node", "coalesce(merged_into, component) AS component"))
@@ -53,28 +63,22 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """`node`, `hops` and `origin` for all that can be reached from the seeds, which are `node` and `origin`.
 
     `hops` is the distance to the nearest seed and `origin` the least among the seeds at that distance.
-    Components that fit in a task are searched there, whatever their depth. In larger ones only the frontier
-    is joined with the edges. Each time the depth has doubled, the unvisited rest is split into components
-    again, so the edges are written a logarithmic number of times.
+    Components that fit in a task are searched there, whatever their depth. Larger ones are cut into regions
+    that do, so the number of passes follows the borders that a shortest path crosses and not its hops.
     """
     most_edges = tuning(edges.sparkSession, EDGES_PER_TASK)
-    edges, seeds = pin(edges), pin(seeds.select("node", "origin"))
-    found, depth = [], 0
-    while True:
-        edges, seeds = _deal_into_buckets(edges, seeds, most_edges)
-        small_edges, small_seeds = (rows.where("bucket IS NOT NULL").groupBy("bucket") for rows in (edges, seeds))
-        searched = small_edges.cogroup(small_seeds).applyInArrow(search_from_seeds, _REACHED_SCHEMA)
-        found.append(searched.withColumn("hops", F.col("hops") + depth))
-
-        edges, seeds = (rows.where("bucket IS NULL").drop("bucket") for rows in (edges, seeds))
-        levels = []
-        for _ in range(max(depth, _STEPS_TO_FIRST_SPLIT)):
-            if seeds.isEmpty():
-                return reduce(DataFrame.unionByName, found + levels)
-            levels.append(seeds.withColumn("hops", F.lit(depth)))
-            seeds, depth = _next_frontier(edges, levels), depth + 1
-        found.append(stage(reduce(DataFrame.unionByName, levels)))
-        edges = stage(lookup_each(edges, {end: found[-1].selectExpr(f"node AS {end}") for end in _ENDS}, "left_anti"))
+    edges, seeds = _deal_into_buckets(pin(edges), pin(seeds.selectExpr("node", "0 AS hops", "origin")), most_edges)
+    found = _search_buckets(edges.where("bucket IS NOT NULL"), seeds.where("bucket IS NOT NULL"))
+    edges, seeds = (rows.where("bucket IS NULL").drop("bucket") for rows in (edges, seeds))
+    if seeds.isEmpty():
+        return found
+    with short_lived_stages() as keep:
+        return found.union(keep(_search_across_borders(_cut_into_regions(edges, seeds, most_edges), seeds)))
+
+
+def _search_buckets(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """What the seeds of each `bucket` reach over its edges."""
+    return edges.groupBy("bucket").cogroup(seeds.groupBy("bucket")).applyInArrow(search_from_seeds, _REACHED_SCHEMA)
 
 
 def _deal_into_buckets(edges: DataFrame, seeds: DataFrame, most_edges: int) -> tuple[DataFrame, DataFrame]:
@@ -101,9 +105,32 @@ def _deal_into_buckets(edges: DataFrame, seeds: DataFrame, most_edges: int) -> t
     return edges, seeds
 
 
-def _next_frontier(edges: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The neighbours of the last level that are new. Others can only lie in that level or the one before it."""
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    reached = lookup(arcs, levels[-1], "node").groupBy(F.col("neighbour").alias("node"))
-    visited = reduce(DataFrame.unionByName, levels[-2:])
-    return stage(reached.agg(F.min("origin").alias("origin")).join(visited, "node", "left_anti"))
+def _cut_into_regions(edges: DataFrame, seeds: DataFrame, most_edges: int) -> DataFrame:
+    """Add a task-sized `bucket` to the edges of large components, such that shortest paths seldom leave theirs.
+
+    A search of the outline tells roughly which seed is nearest to an edge and how far away. The edges are cut
+    in that order. It only saves passes: any other cut would give the same result.
+    """
+    outline, merges = _contracted(edges, most_edges)
+    parts = _composed(merges)
+    seeded = lookup(seeds, parts, "node").select("component").distinct()
+    seeded = seeded.selectExpr("component AS node", "0 AS hops", "xxhash64(component) AS origin", "0 AS bucket")
+    rough = stage(_search_buckets(outline.withColumn("bucket", F.lit(0)), seeded).withColumnRenamed("node", "part"))
+    placed = lookup(lookup(edges, parts.toDF("a", "part"), "a"), rough, "part", "left", costly=True)
+    regions = placed.repartitionByRange(math.ceil(edges.count() / most_edges), "origin", "hops", "part", *_ENDS)
+    return stage(regions.select(*_ENDS, F.spark_partition_id().alias("bucket")))
+
+
+def _search_across_borders(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Search the buckets with seeds, and then those with a border node that has come nearer, until none has."""
+    ends = edges.select(F.explode(F.array(*_ENDS)).alias("node"), "bucket")
+    homes = stage(ends.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
+    frontier, known = stage(seeds.join(homes, "node")), seeds.limit(0)
+    while not frontier.isEmpty():
+        starts = frontier.select(*seeds.columns, F.explode("buckets").alias("bucket"))
+        active = edges.join(starts.select("bucket").distinct(), "bucket", "left_semi")
+        offers = _search_buckets(active, starts).withColumn("is_new", F.lit(True))
+        rivals = offers.unionByName(known.withColumn("is_new", F.lit(False))).groupBy("node")
+        known = stage(rivals.agg(F.min(F.struct("hops", "origin", "is_new")).alias("best")).select("node", "best.*"))
+        frontier = stage(known.where("is_new").join(homes.where("size(buckets) > 1"), "node"))
+    return known.drop("is_new")

@@ -4,9 +4,11 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
+from rosterline.operators import graph
 from rosterline.operators.graph import connected_components, nearest_seeds
 from rosterline.operators.similarity import near_names
 from rosterline.plans import identity
@@ -99,6 +101,29 @@ def test_search_in_components_too_large_for_a_task(spark, awkward_edges):
     assert bag(found) == nearest(edge_links(awkward_edges), seeds)
 
 
+def test_a_long_chain_takes_a_pass_per_region_and_not_per_hop(spark, monkeypatch):
+    chain = [(f"c{n}", f"c{n + 1}") for n in range(3000)]
+    edges, seeds = random.Random(0).sample(chain, len(chain)), [("c0", 3), ("c400", 1)]
+    monkeypatch.setattr(graph, "_search_buckets", passes := Mock(wraps=graph._search_buckets))
+    with configured(spark, {EDGES_PER_TASK: "1000"}):
+        found = nearest_seeds(
+            frame(spark, edges, "a STRING, b STRING"), frame(spark, seeds, "node STRING, origin BIGINT")
+        )
+    assert bag(found) == nearest(edge_links(edges), seeds)
+    assert passes.call_count < 20
+
+
+def test_a_shorter_way_through_another_region_replaces_the_first_one_found(spark):
+    chance = random.Random(0)
+    edges = sorted({tuple(f"n{n}" for n in chance.sample(range(150), 2)) for _ in range(300)})
+    seeds = [(f"n{n}", chance.randrange(3)) for n in range(6)]
+    with configured(spark, {EDGES_PER_TASK: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = nearest_seeds(
+            frame(spark, edges, "a STRING, b STRING"), frame(spark, seeds, "node STRING, origin BIGINT")
+        )
+    assert bag(found) == nearest(edge_links(edges), seeds)
+
+
 def edit_distance(one, other, bound=2):
     """The Levenshtein distance, or one more than the bound if it is greater."""
     common = next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
