@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterline.session import BATCH_BYTES, shuffle_partitions, tuning
 
 # The folders that this run of the program has made. Nothing else is ever deleted.
 _made: set[str] = set()
 
+# Spark spells the same path now as file:/a and now as file:///a.
+_SCHEME_END = ":/+"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -91,6 +96,16 @@ class Folder:
         return self._hadoop_path(self.child(name))
 
 
+def source_files(rows: DataFrame) -> list[str]:
+    """A name for each file that rows are read from."""
+    return [re.sub(_SCHEME_END, ":/", path) for path in rows.inputFiles()]
+
+
+def source_file() -> Column:
+    """Which of the `source_files` a row is from. Files that a filter on this rules out are not opened."""
+    return F.regexp_replace("_metadata.file_path", _SCHEME_END, ":/")
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """A Parquet file or folder as a stream that picks up every file once, in batches of bounded size."""
     # By default Spark ignores a file that turns up with a modification time more than a week old.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterline.operators.messages import parse_profiles
 from rosterline.sources.stores import FolderTable
 from rosterline.sources.topics import Topic
+from rosterline.streaming.backlog import Backlog
 from rosterline.streaming.batches import Batch, start_batches
 from rosterline.streaming.ingest import Feed
 from rosterline.workspace import cached
@@ -20,6 +22,7 @@ PROGRESS_SCHEMA = (
     "sink STRING, batch_id BIGINT, msg_partition INT, first_offset BIGINT, last_offset BIGINT, messages BIGINT, "
     "rows_written BIGINT, backlog_messages BIGINT, duration_ms BIGINT, finished_at TIMESTAMP"
 )
+_BACKLOG_SCHEMA = pa.schema({"msg_partition": pa.int32(), "backlog_messages": pa.int64()})
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +39,7 @@ def start_monitored_feed(
     log.create()
     # One number per partition of the topic.
     next_offsets = dict(log.read().groupBy("msg_partition").agg(F.max("last_offset") + 1).dropna().collect())
+    backlog = Backlog(topic)
 
     def deliver(messages: DataFrame, batch: Batch) -> None:
         spans = messages.groupBy("msg_partition").agg(
@@ -53,11 +57,12 @@ def start_monitored_feed(
             for partition, last_offset in spans.select("msg_partition", "last_offset").collect():
                 next_offsets[partition] = max(next_offsets.get(partition, 0), last_offset + 1)
             written = rows.groupBy("msg_partition").agg(F.count("*").alias("rows_written"))
-            backlog = topic.read(next_offsets).groupBy("msg_partition").agg(F.count("*").alias("backlog_messages"))
+            counts = backlog.count(next_offsets)
+            waiting = pa.table([list(counts), list(counts.values())], schema=_BACKLOG_SCHEMA)
             facts = {"sink": feed.name, "batch_id": batch.number, "duration_ms": duration_ms}
             log.write(
                 spans.join(written, "msg_partition", "left")
-                .join(backlog, "msg_partition", "full")
+                .join(rows.sparkSession.createDataFrame(waiting), "msg_partition", "full")
                 .fillna(0, ["messages", "rows_written", "backlog_messages"])
                 .withColumns({name: F.lit(value) for name, value in facts.items()})
                 .withColumn("finished_at", F.current_timestamp()),
