@@ -8,14 +8,17 @@ exactly one JSON value; validating and parsing thus take a single pass.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# What `from_json` makes of such a number in a text field.
+_PRINTED_DOUBLE = r'^"?-?(?:[0-9]++\.[0-9]|Infinity)'
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -74,24 +77,43 @@ def parse_object_array(text: Column, field: str, schema: str) -> Column:
     is no object keeps its place and has only null fields.
     """
 
-    def elements(quoted: Column) -> Column:
+    def elements(document: Column) -> Column:
         def or_one_by_one(parsed: Column) -> Column:
-            found = F.coalesce(parsed[field], _parse_one_by_one(quoted, field, schema), F.array())
+            found = F.coalesce(parsed[field], _parse_one_by_one(document, field, schema), F.array())
             return F.when(F.isnotnull(parsed), found)
 
-        return _with_value(parse_object(quoted, f"`{field}` ARRAY<STRUCT<{schema}>>"), or_one_by_one)
+        return _with_value(parse_object(document, f"`{field}` ARRAY<STRUCT<{schema}>>"), or_one_by_one)
 
-    return _with_value(_with_quoted_fractions(text), elements)
+    def may_be_reprinted(element: Column) -> Column:
+        leaves = F.array(F.lit(""), *_text_leaves(element, element_type))
+        return F.exists(leaves, lambda leaf: leaf.rlike(_PRINTED_DOUBLE))
+
+    def attempt(found: Column, is_first: Column) -> Column:
+        # Searching a document for fractions costs half as much as parsing it, so it is done only on suspicion.
+        document = F.when(is_first, text).when(F.exists(found, may_be_reprinted), _with_quoted_fractions(text))
+        return _with_value(document, lambda chosen: F.when(F.isnull(chosen), found).otherwise(elements(chosen)))
+
+    element_type = StructType.fromDDL(schema)
+    return F.aggregate(F.lit([True, False]), F.lit(None).cast(ArrayType(element_type)), attempt)
+
+
+def _text_leaves(value: Column, kind: DataType) -> Iterator[Column]:
+    if isinstance(kind, StringType):
+        yield value
+    elif isinstance(kind, StructType):
+        for member in kind:
+            yield from _text_leaves(value[member.name], member.dataType)
 
 
 def _with_quoted_fractions(text: Column) -> Column:
     """Put quotes around each member that is a number but no integer, so that 0.0005 is not read as 5.0E-4.
 
     Such a number is null in any field but a text field, with quotes or without. Validity does not change.
+    Null if there is nothing to quote.
     """
     skipped = rf'(?:"{_STRING_BODY}"|[^":]++|:(?!\s*+{_FRACTION}))*+'
     quoted = F.regexp_replace(text, rf"\G({skipped}:\s*+)({_FRACTION})", '$1"$2"')
-    return F.when(text.rlike(r":(?<![0-9]:)\s*+-?[0-9]++[.eE]"), quoted).otherwise(text)
+    return F.when(text.rlike(r":(?<![0-9]:)\s*+-?[0-9]++[.eE]"), quoted)
 
 
 def element_texts(text: Column, field: str) -> Column:

@@ -154,6 +154,9 @@ def test_numbers_in_text_fields_keep_their_digits_and_strings_are_never_taken_fo
         '{"r": [{"t": 0.0005}, {"t":12345678.5}, {"t": -12.50}, {"t": 7}]}': ["0.0005", "12345678.5", "-12.50", "7"],
         r'{"r": [{"t": "5.0E-4"}, {"t": "\": 1.5", "n": 1.5}]}': ["5.0E-4", '": 1.5'],
         r'{"a": 1, "a": 2, "r": ["{\"t\": \"ghost@x\"}", {"t": "real"}]}': [None, "real"],
+        '{"r": [{"t": 1e999}]}': ["1e999"],
+        '{"r": [5, {"t": -1E-999}]}': [None, "-1E-999"],
+        '{"r": [{"t": "plain", "n": 1.5}]}': ["plain"],
         '{"r": [{"t": 01.5}]}': None,
         '{"r": [{"t": 1.}]}': None,
         '{"r": [{"t": 1.5e}]}': None,
