@@ -25,6 +25,8 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
+        # Some tests take shuffle output away again and again.
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Thousands of tiny jobs: let them share generated code, and keep checkpoint bookkeeping short.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
