@@ -1,13 +1,15 @@
 """Exact top-k search by inner product, with exhaustive term-at-a-time accumulation.
 
 Vectors are sparse: `terms` lists the dimensions, each once, and `weights` their integer values. Queries and
-candidates are cut into blocks of bounded size, and each task scores one block against another.
+candidates are cut into blocks of bounded size, and each task scores one block against another. Query blocks take
+turns in passes whose results are saved, so the shuffle files on disk do not grow with the number of queries.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterline.session import shuffle_partitions
+from rosterline.workspace import short_lived_stages, stage
 
 _MATCH_COLUMNS = ("query_id", "vec_id", "score")
 # The scores accumulated at a time; so few that they stay in the processor's cache.
@@ -49,14 +52,28 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    queries, candidates = (rows.select("vec_id", "terms", "weights").dropna() for rows in (queries, candidates))
+    queries = queries.groupBy("vec_id").agg(F.min(F.struct("terms", "weights")).alias("v")).select("vec_id", "v.*")
+    with short_lived_stages() as keep:
+        queries = stage(queries)
+        query_blocks, candidate_blocks = (math.ceil(rows.count() / block_rows) or 1 for rows in (queries, candidates))
+        # A pass takes just enough query blocks to give every task some work.
+        per_pass = min(query_blocks, math.ceil(shuffle_partitions(queries.sparkSession) / candidate_blocks))
+        passes = math.ceil(query_blocks / per_pass)
+        turns = (queries.where(F.pmod(F.hash("vec_id"), F.lit(passes)) == turn) for turn in range(passes))
+        found = [keep(_search_blocks(turn, candidates, k, per_pass, candidate_blocks)) for turn in turns]
+    return reduce(DataFrame.union, found)
+
+
+def _search_blocks(
+    queries: DataFrame, candidates: DataFrame, k: int, query_blocks: int, candidate_blocks: int
+) -> DataFrame:
+    """Let every block of the queries meet every block of the candidates, and merge each query's best matches."""
 
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         found = [np.empty((len(_MATCH_COLUMNS), 0), np.int64), *_best_in_block(query_block, candidate_block, k)]
         return pa.table(list(np.hstack(found)), names=_MATCH_COLUMNS)
 
-    queries, candidates = (rows.select("vec_id", "terms", "weights").dropna() for rows in (queries, candidates))
-    queries = queries.groupBy("vec_id").agg(F.min(F.struct("terms", "weights")).alias("v")).select("vec_id", "v.*")
-    query_blocks, candidate_blocks = (max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, candidates))
     cell, tasks = ("query_block", "candidate_block"), shuffle_partitions(queries.sparkSession)
     queries = queries.withColumns(dict(zip(cell, (_own_block(query_blocks), _every_block(candidate_blocks)))))
     candidates = candidates.withColumns(dict(zip(cell, (_every_block(query_blocks), _own_block(candidate_blocks)))))
