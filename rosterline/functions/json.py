@@ -86,7 +86,8 @@ def parse_object_array(text: Column, field: str, schema: str) -> Column:
 
     def may_be_reprinted(element: Column) -> Column:
         leaves = F.array(F.lit(""), *_text_leaves(element, element_type))
-        return F.exists(leaves, lambda leaf: leaf.rlike(_PRINTED_DOUBLE))
+        # Quotes, signs and digits sort before letters, which spares most texts the pattern.
+        return F.exists(leaves, lambda leaf: (leaf < "A") & leaf.rlike(_PRINTED_DOUBLE))
 
     def attempt(found: Column, is_first: Column) -> Column:
         # Searching a document for fractions costs half as much as parsing it, so it is done only on suspicion.
