@@ -43,6 +43,13 @@ CHARTS = {
     "avg_age_by_nationality": [("", None), ("QM", 25)],
     "avg_age_by_country": [(" veld", 30), ("Veld", 20), ("Ávra", 70)],
     "nationality_summary": [("", 1, None), ("QM", 2, 25), (None, 1, 70)],
+    "country_summary": [(" veld", 30), ("Veld", 20), ("Ávra", 70)],
+    "collection_minimisation": [
+        ("1", "x", "QM", "Veld", 20),
+        ("2", "x", "QM", " veld", 30),
+        ("3", "X", "", "Veld", None),
+        ("4", "", None, "Ávra", 70),
+    ],
     "email_domain_counts": [("x", 2), ("", 1), ("X", 1)],
     "email_domain_share": [("x", 2, 0.5), ("", 1, 0.25), ("X", 1, 0.25)],
     "top_domains_per_country": [
@@ -169,3 +176,167 @@ def test_the_change_feed_compares_each_last_profile_with_its_stored_row(check):
     profiles = [person("a", "other@x"), person("a", "a@x", "Veld"), person("b", "", None), person("c"), person(None)]
     expected = [("a", "unchanged", ""), ("b", "update", "country,email"), ("c", "insert", "")]
     check("upsert_change_feed", expected, user_profiles=stored, profile_messages=[message(0, profiles)])
+
+
+def test_blank_lines_use_up_a_number_and_carriage_returns_stay(check):
+    broken, absent = (message(offset) | {"msg_value": value} for offset, value in [(1, b"a\xff"), (2, None)])
+    log = [message(0, "x\r", " \t\r", "", "x\r"), broken, absent]
+    expected = [(0, 0, 0, "x\r"), (0, 0, 3, "x\r"), (0, 1, 0, "a\ufffd")]
+    check("split_packed_messages", expected, profile_messages=log)
+    check("decode_payload", [("x\r\n \t\r\n\nx\r", 10), ("a\ufffd", 2), (None, None)], "payload payload_bytes")
+
+
+ANA = {
+    "login": {"uuid": "a"},
+    "nat": "QM",
+    "email": " A@x",
+    "name": {"first": "Ana", "last": ""},
+    "location": {"city": "Orn", "country": "Veld", "postcode": 70},
+    "dob": {"date": "1994-02-05T10:00:00Z", "age": 29},
+}
+MIXED_LOG = [message(0, "", [ANA, None], "<html>", "{}"), message(1, " ", seconds=86_400)]
+TOPIC_VIEWS = {
+    "explode_profiles": ("line_no item_no uuid postcode", [(1, 0, "a", "70"), (1, 1, None, None)]),
+    "flatten_profile": ("id nationality birthday", [("a", "QM", "1994-02-05T10:00:00Z"), (None, None, None)]),
+    "curated_profiles": (
+        "id full_name full_address email age",
+        [("a", "Ana ", "Orn, Veld", sha256(" A@x"), 30), (None, "", "", None, None)],
+    ),
+    "filter_keyed_profiles": ("id email", [("a", sha256(" A@x"))]),
+    "analytics_projection": ("email nationality country age", [(" A@x", "QM", "Veld", 29), (None,) * 4]),
+    "age_consistency_report": ("*", [("QM", 1, 0, 1, 0, 0, 0), (None, 1, 1, 0, 0, 0, None)]),
+    "ingest_quality_report": ("*", [(date(2024, 1, 1), 1, 0, 3, 1, 1, 2, 1, 1), (date(2024, 1, 2), 1, 1, *[0] * 6)]),
+}
+
+
+@pytest.mark.parametrize("job", TOPIC_VIEWS)
+def test_views_of_a_log_with_a_full_profile_a_null_one_and_junk(check, job):
+    columns, expected = TOPIC_VIEWS[job]
+    check(job, expected, columns, profile_messages=MIXED_LOG)
+
+
+def test_drift_descends_into_objects_but_not_into_arrays(check):
+    log = [message(0, [{"dob": {"age": 4}, "Nat": [{"x": 1}]}, {"dob": {"age": "4", "era": None}}, 7])]
+    declared = [("dob", "object", 2, True), ("dob.age", "number", 1, True), ("dob.age", "string", 1, True)]
+    expected = [*declared, ("dob.era", "null", 1, False), ("Nat", "array", 1, False)]
+    check("schema_drift_report", expected, "field_path json_type occurrences is_declared", profile_messages=log)
+
+
+def test_versions_follow_message_time_and_a_return_starts_a_new_one(check):
+    moves = [(3, "Veld"), (0, "Veld"), (1, "Veld"), (2, None), (2, None)]
+    log = [message(n, [person("a", country=country)], seconds=second) for n, (second, country) in enumerate(moves)]
+    start, left, back = (datetime(2024, 1, 1, second=second) for second in (0, 2, 3))
+    expected = [(1, "Veld", start, left, 2), (2, None, left, back, 2), (3, "Veld", back, None, 1)]
+    columns = "version_no country valid_from valid_to deliveries"
+    check("profile_version_history", expected, columns, profile_messages=log)
+
+
+def test_a_decision_is_in_force_from_its_very_instant(check):
+    sent = [("a", -1), ("a", 0), ("a", 86_400), ("b", 0), ("c", 86_400), ("d", 0), (None, 0)]
+    log = [message(n, [person(account)], seconds=second) for n, (account, second) in enumerate(sent)]
+    decided = [(1, 9, "refused"), (2, 1, "granted"), (3, 3, "refused"), (4, 5, "refused")]
+    expected = decided + [(offset, None, "none") for offset in (0, 5, 6)]
+    tables = {"profile_messages": log, "consent_events": CONSENTS * 2}
+    check("consent_at_ingest_audit", expected, "msg_offset consent_id status", **tables)
+
+
+def test_a_document_is_charted_only_if_all_its_owners_consent(check):
+    documents = [*DOCUMENTS, {"doc_id": "5", "email": "shared@x", "nationality": "QM", "age": 99}]
+    consents = [*CONSENTS, CONSENTS[2] | {"consent_id": 10}]
+    tables = {"user_collection": documents, "user_profiles": ACCOUNTS, "consent_events": consents}
+    check("consented_nationality_summary", [("QM", 2, 25)], **tables)
+
+
+ARCHIVE = rows(
+    "archive_id email phone dob",
+    (1, " A@x", "", {"date": "1994-02-02T00:00:00+14:00", "age": -12}),
+    (2, None, "  ", {"date": "2024-06-01"}),
+    (3, None, "🌿🌿🌿", {"date": "2023-02-29"}),
+    (4, None, None, None),
+)
+
+
+def test_contact_fields_are_hashed_as_they_stand(check):
+    phones = [(None, sha256("handover-1:  ")), (None, sha256("handover-1:🌿🌿🌿")), (None, None)]
+    expected = [(sha256(" A@x"), sha256("handover-1:")), *phones]
+    check("hash_contact_fields", expected, "email_hash phone_salted", profile_archive=ARCHIVE)
+
+
+def test_the_two_age_rules_differ_before_a_birthday_and_in_the_future(check):
+    expected = [(1, date(1994, 2, 2), 30, 29), (2, date(2024, 6, 1), 0, -1), (3, *[None] * 3), (4, *[None] * 3)]
+    check("age_from_birth_date", expected, profile_archive=ARCHIVE)
+
+
+def test_completeness_counts_null_parents_blanks_and_code_points(spark, tmp_path):
+    add_rows(tmp_path, "profile_archive", ARCHIVE)
+    leaves = bag(JOBS["field_completeness"](spark, tmp_path))
+    filled = {leaf for leaf in leaves if leaf[1:] != (4, 0, 0, None)}
+    assert len(leaves) == 23 and filled == {
+        ("email", 3, 0, 1, 4),
+        ("phone", 1, 2, 3, 3),
+        ("dob.date", 1, 0, 3, 25),
+        ("dob.age", 3, 0, 1, 3),
+    }
+
+
+def test_stores_agree_if_their_sets_of_values_do(check):
+    accounts = [*ACCOUNTS, {"id": "e", "email": sha256("")}]
+    documents = rows("doc_id email nationality", ("1", "a@x", "qm"), ("2", "shared@x", "QM"), ("3", "A@x", "QM"))
+    outcomes = [("a@x", 1, 1, "differ"), ("shared@x", 2, 1, "agree"), ("A@x", 0, 1, "collection_only")]
+    expected = [(sha256(email), *rest) for email, *rest in [*outcomes, ("", 1, 0, "keyed_only")]]
+    check("store_reconciliation", expected, user_profiles=accounts, user_collection=documents)
+
+
+def test_documents_take_each_latest_correction_unless_their_owner_is_uncertain(check):
+    documents = rows("doc_id email country", ("1", "a@x", "Veld"), ("2", "shared@x", "Veld"), ("3", None, "Veld"))
+    corrections = rows(
+        "correction_id profile_id submitted_at email country",
+        (1, "a", day(1), None, ""),
+        (2, "a", day(0), "first@x", "Ávra"),
+        (3, "a", day(0), "second@x", None),
+        (4, "b", day(0), "b@x", None),
+        (5, "d", day(0), "d@x", None),
+    )
+    expected = [("second@x", "", "corrected"), ("shared@x", "Veld", "ambiguous"), (None, "Veld", "untouched")]
+    tables = {"user_collection": documents, "user_profiles": ACCOUNTS, "profile_corrections": corrections * 2}
+    check("collection_rectification", expected, "email country status", **tables)
+
+
+def test_the_inventory_counts_a_record_once_however_it_matches(check):
+    people = [person("a", "a@x"), person("a"), person("z", "a@x"), person(None)]
+    asked = [request(1, "access", "a", "a@x"), request(2, "erasure", "a", "shared@x"), request(3, "objection")]
+    tables = {
+        "subject_requests": asked * 2,
+        "user_profiles": ACCOUNTS,
+        "user_collection": DOCUMENTS,
+        "profile_archive": [profile | {"archive_id": number} for number, profile in enumerate(people)],
+        "profile_messages": [message(0, people), message(1, people)],
+    }
+    check("subject_data_inventory", [(1, 1, 2, 3, 6), (2, 3, 2, 2, 4), (3, 0, 0, 0, 0)], **tables)
+
+
+def test_the_analysis_copy_bands_ages_downwards_and_keeps_nulls(check):
+    expected = [(sha256(f"release-1:{name}"), None, age) for name, age in zip("abcd", (-10, 10, 10, None))]
+    check("anonymise_profiles", expected, "id username age", user_profiles=ACCOUNTS)
+
+
+def test_an_unknown_place_is_told_from_a_subtotal_by_its_level(check):
+    expected = [(level, None, None, None, 4, 1, 26 / 3) for level in ("world", "country", "state", "city")]
+    check("location_rollup", expected, user_profiles=ACCOUNTS)
+
+
+def test_accounts_are_released_in_fives_and_the_rest_stand_out(check):
+    homes = [*[("Orn", 31)] * 5, *[("Orn", 36)] * 3, *[("Yle", 30)] * 2, ("Sel", 70)]
+    accounts = rows("id country city age", *((str(n), "Veld", *home) for n, home in enumerate(homes)))
+    accounts[0]["email"] = sha256("a@x")
+    released = [(0, None, 30, "Veld", None, "Orn", 5), (1, None, 30, "Veld", None, None, 5)]
+    check("k_anonymous_release", released, user_profiles=accounts)
+    check("reidentification_risk", [("Veld", 11, 1, 3, 1)], user_collection=DOCUMENTS)
+
+
+def test_the_audit_draws_a_second_account_from_the_hundred_and_first_on(check):
+    strata = {"Veld": [f"v{n}" for n in range(100)], None: [f"n{n}" for n in range(101)]}
+    known, unknown = (sorted(ids, key=lambda name: sha256(f"audit-2024-02:{name}")) for ids in strata.values())
+    accounts = [{"id": name, "country": country} for country, ids in strata.items() for name in ids]
+    expected = [(known[0], "Veld", 100, 1), (unknown[0], None, 101, 1), (unknown[1], None, 101, 2)]
+    check("audit_sample", expected, user_profiles=accounts)
