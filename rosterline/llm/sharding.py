@@ -77,8 +77,11 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write one Parquet file per shard, in slot order, to the folders `shard=<n>` below a new path."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the shards as Parquet to the folders `shard=<n>` below a new path.
+
+    A shard may be far too large for one task, so each file holds a run of its slots. File names follow slot order.
+    """
+    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _finite(value: Column) -> Column:

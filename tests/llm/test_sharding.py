@@ -2,11 +2,13 @@ import math
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rosterline.llm.jobs import shard_manifest
 from rosterline.llm.sharding import assign_shards, write_shards
+from rosterline.session import configured
 from tests.llm.corpora import frame, prose, unordered, with_clashing_columns
 
 
@@ -28,6 +30,16 @@ def test_a_square_is_cut_into_quadrants_of_the_target_bytes(spark, as_if_large,
     assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == 4
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path):
+    assigned = spark.range(4000).selectExpr("int(id % 2) AS shard", "1999 - id DIV 2 AS slot")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(assigned, str(tmp_path / "shards"))
+    for shard in (0, 1):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(2000))
+
+
 def test_bytes_are_even_although_one_text_is_a_third_of_the_rows(spark, tmp_path):
     chance = random.Random(1)
     pairs = [prose(chance, chance.randint(3, 20)) for _ in range(2000)] * 2
