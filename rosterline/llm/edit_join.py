@@ -1,4 +1,4 @@
-"""All pairs of different lines within a few edits, by segment partition (Pass-Join; Li, Deng, Wang and Feng, 2011).
+"""Different lines within a few edits of each other, by segment partition (Pass-Join; Li, Deng, Wang and Feng, 2011).
 
 A line is cut into one segment more than the edits allowed, so a similar line holds at least one of them
 unchanged. Segments are indexed by line length and number. Each line probes the indexes of its own and of
@@ -8,6 +8,7 @@ their text fetched and compared. Everything here is done by Spark's own function
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from rosterline.llm.corpus import digest
 from rosterline.llm.edit_distance import edit_distance_within
 from rosterline.llm.expressions import let
+from rosterline.operators.ordered import count_before, scan_groups
 from rosterline.operators.skew import join_many_to_many, join_payloads, lookup, lookup_each
 from rosterline.workspace import short_lived_stages, stage
 
@@ -58,17 +60,52 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
 
     `a` and `b` are the lines' `digest`s. Nulls are ignored, and repeated lines count once.
     """
-    lines = lines.where("line IS NOT NULL").select(digest("line").alias("digest"), "line")
     with short_lived_stages() as keep:
-        keyed = stage(_keyed(lines, max_edits))
-        hits = _index_hits(keyed, max_edits)
-        suspects = stage(_suspects(lines, keyed, hits, max_edits))
-        candidates = stage(_candidates(hits, suspects, max_edits))
-        texts = suspects.select("line_id", "digest", "line")
-        pairs = lookup_each(candidates, {f"{end}_id": texts.toDF(f"{end}_id", end, f"{end}_line") for end in "ab"})
-        distance = edit_distance_within(F.col("a_line"), F.col("b_line"), max_edits)
-        # A filter on the distance would be pushed into the join, and compute it a second time.
-        return keep(pairs.select("a", "b", F.explode(F.array_compact(F.array(distance))).alias("distance")))
+        suspects, entries = _bucketed(lines, max_edits, lambda met: met.withColumn("rank", F.col("line_id")))
+        owners = entries.where("owns").selectExpr("bucket", "rank AS other", "parity AS other_parity")
+        pairs = join_many_to_many(entries.drop("owns"), owners, "bucket").where("rank != other")
+        pairs = pairs.withColumns({"rank": F.least("rank", "other"), "other": F.greatest("rank", "other")})
+        return keep(_verified(pairs, suspects, max_edits).select("a", "b", "distance"))
+
+
+def earliest_similar(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+    """Of the `similar_lines`, each line `a` with the earliest line `b` that comes before it, and their `distance`.
+
+    `firsts` has the `digest` of every line with its `earliest` place, which no two lines share.
+
+    A large group of near copies is never expanded into pairs. Each line is first compared with the heads of the
+    lists that it probes, and then only with the lines that come before the best match so far.
+    """
+
+    def ranked(met: DataFrame) -> DataFrame:
+        placed = stage(met.join(firsts.select("digest", "earliest"), "digest"))
+        return stage(scan_groups(placed, [], ["earliest"], rank=count_before()).drop("earliest"))
+
+    with short_lived_stages() as keep:
+        suspects, entries = _bucketed(lines, max_edits, ranked)
+        # A bucket has one list of owners and one of visitors. Visitors need not meet each other.
+        listed = entries.selectExpr("xxhash64(bucket, owns) AS list", "rank AS other", "parity AS other_parity")
+        probed = entries.withColumn("owns", F.expr("explode(if(owns, array(true, false), array(true)))"))
+        probed = probed.selectExpr("xxhash64(bucket, owns) AS list", "rank", "parity")
+        head = F.min("other").alias("other"), F.min_by("other_parity", "other").alias("other_parity")
+        behind_heads = stage(lookup(probed, stage(listed.groupBy("list").agg(*head)), "list").where("other < rank"))
+        links = stage(_verified(behind_heads, suspects, max_edits))
+        links = links.union(_verified(_before_best_match(behind_heads, links, listed), suspects, max_edits))
+        earliest = F.min_by(F.struct("b", "distance"), "other").alias("match")
+        return keep(links.groupBy("a").agg(earliest).select("a", "match.*"))
+
+
+def _bucketed(
+    lines: DataFrame, max_edits: int, ranked: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The `_suspects` and their `_entries`. `ranked` adds a different `rank` to each `digest` that it is given."""
+    lines = lines.where("line IS NOT NULL").select(digest("line").alias("digest"), "line")
+    keyed = stage(_keyed(lines, max_edits))
+    hits = _index_hits(keyed, max_edits)
+    met = hits.groupBy("line_id").agg((F.max("owners") > _CROWDED_SEGMENT).alias("is_crowded"))
+    wanted = ranked(stage(keyed.select("line_id", "digest").join(met, "line_id")))
+    suspects = stage(_suspects(lines, wanted, max_edits))
+    return suspects, stage(_entries(hits, suspects))
 
 
 def _keyed(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -90,10 +127,8 @@ def _index_hits(keyed: DataFrame, max_edits: int) -> DataFrame:
     return met.drop("owner").unionByName(sole_owners)
 
 
-def _suspects(lines: DataFrame, keyed: DataFrame, hits: DataFrame, max_edits: int) -> DataFrame:
+def _suspects(lines: DataFrame, wanted: DataFrame, max_edits: int) -> DataFrame:
     """The lines that met another, with their text and the summaries that rule out most pairs."""
-    met = hits.groupBy("line_id").agg((F.max("owners") > _CROWDED_SEGMENT).alias("is_crowded"))
-    wanted = stage(keyed.select("line_id", "digest").join(met, "line_id"))
 
     def summaries(codes: Column) -> Column:
         projections = F.when(F.col("is_crowded"), _projections(codes, max_edits))
@@ -101,7 +136,7 @@ def _suspects(lines: DataFrame, keyed: DataFrame, hits: DataFrame, max_edits: in
 
     summary = let(F.transform(F.split("line", ""), lambda character: F.ascii(character)), summaries)
     texts = join_payloads(lines.dropDuplicates(["digest"]), wanted, "digest")
-    return texts.withColumn("summary", summary).select("line_id", "digest", "line", "summary.*")
+    return texts.withColumn("summary", summary).select("line_id", "rank", "digest", "line", "summary.*")
 
 
 def _bigram_parity(codes: Column) -> Column:
@@ -124,15 +159,34 @@ def _projections(codes: Column, max_edits: int) -> Column:
     )
 
 
-def _candidates(hits: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """`a_id` and `b_id` of the pairs that share a segment and that no summary rules out."""
+def _entries(hits: DataFrame, suspects: DataFrame) -> DataFrame:
+    """`bucket`, `rank`, `parity` and `owns`. Similar lines share a bucket that at least one of them owns."""
     parts = F.when(F.col("owners") > _CROWDED_SEGMENT, F.col("projections")).otherwise(F.array(F.lit(0)))
     entries = hits.join(suspects.drop("digest", "line"), "line_id").withColumn("part", F.explode(parts))
-    entries = stage(entries.select(F.xxhash64("key", "part").alias("bucket"), "line_id", "parity", "owns"))
-    owners = entries.where("owns").selectExpr("bucket", "line_id AS owner", "parity AS owner_parity")
-    return (
-        join_many_to_many(entries.drop("owns"), owners, "bucket")
-        .where(f"line_id != owner AND bit_count(parity ^ owner_parity) <= {4 * max_edits}")
-        .selectExpr("least(line_id, owner) AS a_id", "greatest(line_id, owner) AS b_id")
-        .distinct()
-    )
+    return entries.select(F.xxhash64("key", "part").alias("bucket"), "rank", "parity", "owns")
+
+
+def _before_best_match(behind_heads: DataFrame, links: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pair each line with those in its lists that lie after the head and before its best link, or else itself.
+
+    Lists are cut into bands that double in width from the head on, so an early match meets only a short stretch.
+    """
+    best = links.groupBy("rank").agg(F.min("other").alias("best"))
+    bounded = behind_heads.join(best, "rank", "left")
+    bounded = bounded.selectExpr("list", "rank", "parity", "other AS head", "coalesce(best, rank) AS bound")
+    unsettled = stage(bounded.where("head < bound").withColumn("band", F.expr("length(bin(bound - head))")))
+    bands = stage(unsettled.groupBy("list", "head").agg(F.collect_set("band").alias("bands")))
+    within = "explode(filter(bands, band -> band >= length(bin(other - head)))) AS band"
+    rivals = lookup(listed, bands, "list").where("head < other").selectExpr("list", within, "other", "other_parity")
+    return join_many_to_many(unsettled, stage(rivals), ["list", "band"]).where("other < bound")
+
+
+def _verified(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+    """Each pair of `rank` and `other` that is within `max_edits`, once, with digests `a` and `b` and `distance`."""
+    plausible = pairs.where(f"bit_count(parity ^ other_parity) <= {4 * max_edits}")
+    texts = suspects.select("rank", "digest", "line")
+    ends = {"rank": texts.toDF("rank", "a", "a_line"), "other": texts.toDF("other", "b", "b_line")}
+    filled = lookup_each(stage(plausible.select(*ends).distinct()), ends)
+    distance = edit_distance_within(F.col("a_line"), F.col("b_line"), max_edits)
+    # A filter on the distance would be pushed into the join, and compute it a second time.
+    return filled.select(*ends, "a", "b", F.explode(F.array_compact(F.array(distance))).alias("distance"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.llm.corpus import WORD, bundled, digest, document_key, unbundled
-from rosterline.llm.edit_join import similar_lines
+from rosterline.llm.edit_join import earliest_similar
 from rosterline.llm.expressions import let
 from rosterline.operators.skew import lookup
 from rosterline.workspace import short_lived_stages, stage
@@ -28,11 +28,13 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: i
     """
     lines = documents.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(_NOT_BLANK))
+    long_lines = lines.where(F.length(F.substring("line", 1, min_chars)) >= min_chars)
     with short_lived_stages() as keep:
-        pairs = similar_lines(lines.where(F.length(F.substring("line", 1, min_chars)) >= min_chars), max_edits)
         place = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key", "line_no")
         places = stage(lines.select(digest("line").alias("digest"), place.alias("place")))
-        repeats = lookup(places, stage(_earliest_matches(places, pairs)), "digest").where("place > earliest")
+        firsts = stage(places.groupBy("digest").agg(F.min("place").alias("earliest"), F.count("*").alias("copies")))
+        matches = _earliest_matches(firsts, earliest_similar(long_lines, firsts, max_edits))
+        repeats = lookup(places, stage(matches), "digest").where("place > earliest")
         removal = F.struct(
             "place.line_no",
             F.col("earliest.key.doc_id").alias("of_doc_id"),
@@ -51,10 +53,9 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: i
     return unbundled(cleaned, "text", "n_lines", "removed", "is_emptied")
 
 
-def _earliest_matches(places: DataFrame, pairs: DataFrame) -> DataFrame:
+def _earliest_matches(firsts: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each `digest` that repeats or resembles another: the `earliest` place of a match, and its `distance`."""
-    firsts = stage(places.groupBy("digest").agg(F.min("place").alias("earliest"), F.count("*").alias("copies")))
-    neighbours = pairs.union(pairs.select("b", "a", "distance")).toDF("line", "digest", "distance")
+    neighbours = pairs.toDF("line", "digest", "distance")
     similar = lookup(neighbours, firsts, "digest").selectExpr("line AS digest", "earliest", "distance")
     equal = firsts.where("copies > 1").selectExpr("digest", "earliest", "0 AS distance")
     first_match = F.min(F.struct("earliest", "distance")).alias("match")

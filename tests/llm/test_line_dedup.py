@@ -1,9 +1,11 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, islice
 
 import pytest
 from pyspark.sql import functions as F
 
+from rosterline.llm import edit_join
 from rosterline.llm.corpus import digest
 from rosterline.llm.edit_distance import edit_distance_within
 from rosterline.llm.edit_join import probes, similar_lines
@@ -49,6 +51,33 @@ def test_the_join_finds_all_pairs_also_among_lines_that_crowd_a_segment(spark, a
     assert sorted(found) == [pair for pair in compared if pair[2]]
 
 
+def test_each_removed_line_names_the_earliest_match_of_a_brute_force_search(spark, as_if_large):
+    chance = random.Random(4)
+    seeds = [prose(chance, count) for count in (3, 5, 7)]
+    lines = ["".join(mutated(chance, seed, chance.randint(0, 3), "abé😀")) for seed in seeds for _ in range(50)]
+    lines += [f"the same opening {chance.randrange(10**4)}" for _ in range(100)]
+    chance.shuffle(lines)
+    cleaned = remove_repeated_lines(frame(spark, enumerate(lines)), min_chars=1)
+    for row, line in zip(cleaned.orderBy("doc_id").collect(), lines, strict=True):
+        compared = ((0, earlier, 0, distance_within(line, lines[earlier], 2)) for earlier in range(row.doc_id))
+        assert row.removed == list(islice((match for match in compared if match[3] is not None), 1))
+
+
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
+    notice, verify, pairs_made = "This notice was made up for a test.", edit_join._verified, []
+    copies = [f"{notice[:at]}{chr(0x4E00 + n)}{notice[at + 1 :]}" for n in range(60) for at in range(len(notice))]
+
+    def counting(pairs, *rest):
+        pairs_made.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(edit_join, "_verified", counting)
+    cleaned = remove_repeated_lines(frame(spark, enumerate([notice.replace("test", "joke"), *copies])))
+    originals = Counter(removal.of_doc_id for row in cleaned.collect() for removal in row.removed)
+    assert originals == {1: len(copies) - 1}
+    assert sum(pairs_made) < 50 * len(copies)
+
+
 def test_the_first_of_similar_lines_stays_in_odd_documents(spark):
     notice, long_line = "This page was made up for a test.", prose(random.Random(3), 40_000)
     documents = [
