@@ -32,11 +32,18 @@ class Probe(NamedTuple):
     segment: int
     shift: int
 
-    def key(self, line: Column, length: Column, max_edits: int) -> Column:
-        other_length = length.cast("long") - self.shorter_by
-        start, end = (F.floor(other_length * cut / (max_edits + 1)) for cut in (self.segment, self.segment + 1))
-        substring = F.substr(line, (start + (self.shift + 1)).cast("int"), (end - start).cast("int"))
-        return F.xxhash64(other_length, F.lit(self.segment), substring)
+    def key(self, max_edits: int) -> Column:
+        """The hash by which that segment is indexed, for rows that come `_with_cuts`."""
+        other_length = F.col("length") - self.shorter_by
+
+        def bytes_before(cut: int) -> Column:
+            if not 0 < cut <= max_edits:
+                return F.length("bytes") if cut else F.lit(0)
+            characters = F.floor(other_length * cut / (max_edits + 1)) + self.shift - F.col(f"characters{cut}")
+            return F.col(f"bytes{cut}") + F.octet_length(F.left(f"around{cut}", characters.cast("int")))
+
+        start, end = bytes_before(self.segment), bytes_before(self.segment + 1)
+        return F.xxhash64(other_length, F.lit(self.segment), F.substr("bytes", start + 1, end - start))
 
 
 def probes(max_edits: int) -> list[Probe]:
@@ -110,12 +117,29 @@ def _bucketed(
 
 def _keyed(lines: DataFrame, max_edits: int) -> DataFrame:
     """One narrow row per different line: `digest`, the `keys` of its probes, and a `line_id`."""
-    line, length = F.col("line"), F.col("length")
-    keys = {f"key{number}": probe.key(line, length, max_edits) for number, probe in enumerate(probes(max_edits))}
-    distinct = lines.withColumn("length", F.length("line")).withColumns(keys).select("digest", *keys).distinct()
+    keys = {f"key{number}": probe.key(max_edits) for number, probe in enumerate(probes(max_edits))}
+    distinct = _with_cuts(lines, max_edits).withColumns(keys).select("digest", *keys).distinct()
     return distinct.select("digest", F.array(*keys).alias("keys"), F.monotonically_increasing_id().alias("line_id"))
 
 
+def _with_cuts(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Add `length` and `bytes`, and per cut the text `around` it with the `characters` and `bytes` before that.
+
+    Spark finds a character by walking from the start of the text. This walks once per cut and not once per probe.
+    """
+    lines = lines.withColumns({"length": F.length("line").cast("long"), "bytes": F.col("line").cast("binary")})
+    # Probes move a cut back by up to two characters per edit and on by one. A character has up to four bytes.
+    back, width = 2 * max_edits, 4 * 3 * max_edits
+    for cut in range(1, max_edits + 1):
+        before = f"int(greatest(0, length * {cut} DIV {max_edits + 1} - {back}))"
+        lines = (
+            lines.selectExpr("*", f"{before} AS characters{cut}")
+            .selectExpr("*", f"octet_length(left(line, characters{cut})) AS bytes{cut}")
+            .selectExpr("*", f"string(substr(bytes, bytes{cut} + 1, {width})) AS around{cut}")
+        )
+    return lines
+
+
 def _index_hits(keyed: DataFrame, max_edits: int) -> DataFrame:
     """`key` and `line_id` wherever a line meets another, with whether it `owns` the segment and how many do."""
     segments = keyed.select("line_id", F.explode(F.slice("keys", 1, max_edits + 1)).alias("key"))

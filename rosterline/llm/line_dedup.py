@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from string import whitespace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.llm.corpus import WORD, bundled, digest, document_key, unbundled
+from rosterline.llm.corpus import bundled, digest, document_key, unbundled
 from rosterline.llm.edit_join import earliest_similar
 from rosterline.llm.expressions import let
 from rosterline.operators.skew import lookup
 from rosterline.workspace import short_lived_stages, stage
 
-_NOT_BLANK = WORD.removesuffix("+")
-
 
 def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """The documents without each line that equals an earlier line or is within `max_edits` edits of one.
@@ -27,7 +27,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: i
     id and text are one document and get the same result. Different texts under one id are ordered by their hash.
     """
     lines = documents.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(_NOT_BLANK))
+    lines = lines.where(~_is_blank("line"))
     long_lines = lines.where(F.length(F.substring("line", 1, min_chars)) >= min_chars)
     with short_lived_stages() as keep:
         place = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key", "line_no")
@@ -49,10 +49,14 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: i
     rebuilt = let(F.split("carried.text", "\n"), lambda all_lines: _without(all_lines, F.col("removed.line_no")))
     # Behind a generator a text is rebuilt once, however many columns and filters draw on it.
     cleaned = marked.select("*", F.inline(F.array(rebuilt)))
-    cleaned = cleaned.withColumn("is_emptied", (F.size("removed") > 0) & ~F.col("text").rlike(_NOT_BLANK))
+    cleaned = cleaned.withColumn("is_emptied", (F.size("removed") > 0) & _is_blank("text"))
     return unbundled(cleaned, "text", "n_lines", "removed", "is_emptied")
 
 
+def _is_blank(text: str) -> Column:
+    return F.ltrim(text, F.lit(whitespace)) == ""
+
+
 def _earliest_matches(firsts: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each `digest` that repeats or resembles another: the `earliest` place of a match, and its `distance`."""
     neighbours = pairs.toDF("line", "digest", "distance")
