@@ -80,9 +80,9 @@ def sequences(packed: DataFrame) -> DataFrame:
 def _pack_regions(pieces: DataFrame, capacity: int, search: Search) -> DataFrame:
     """For each `item` with its `length`: `sequence_id`, `offset`, and the `load` of the whole sequence."""
     region_count = max(1, math.ceil(pieces.count() / search.region_pieces))
-    # Each task deals its pieces in order of length from a random region on, so all regions get the same mixture.
+    # Each task deals one range of lengths, in order, from a random region on, so all regions get the same mixture.
     turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id(), F.lit(search.seed))
-    dealt = pieces.sortWithinPartitions("length", "item").withColumn("region", F.pmod(turn, F.lit(region_count)))
+    dealt = pieces.orderBy("length", "item").withColumn("region", F.pmod(turn, F.lit(region_count)))
     by_region = dealt.groupBy("region")
     regions = by_region.agg(F.sort_array(F.collect_list(F.struct("length", "item"))).alias("all"))
     regions = stage(regions.select("region", "all.length", "all.item"))
