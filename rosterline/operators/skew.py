@@ -147,6 +147,11 @@ def _salt(
 
 
 def will_be_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`, as `explain("cost")` shows it."""
+    """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(table) <= threshold
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The table's size as `explain("cost")` shows it."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

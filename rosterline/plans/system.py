@@ -48,7 +48,7 @@ def live_deployment_run(
     backups.write_lines(backups.encode_backup(documents.read()), f"{folder}/exports/{uuid.uuid4().hex}")
     shown = ("email", "nationality", "country")
     listed = documents.read().selectExpr("'collection'", "NULL", *shown)
-    return keyed.read().selectExpr("'keyed' AS store", "id", *shown).union(listed)
+    return keyed.read_columns("id", *shown).selectExpr("'keyed' AS store", "id", *shown).union(listed)
 
 
 def live_account_upkeep(

@@ -15,8 +15,16 @@ EDGES_PER_TASK = "spark.rosterline.edgesPerTask"
 BATCH_BYTES = "spark.rosterline.batchBytesPerPartition"
 # The bytes of one bucket of a keyed table, which is what looking up or erasing a key has to read.
 BUCKET_BYTES = "spark.rosterline.bucketBytes"
+# The most rows of a sieve, which is broadcast. Up to about ten keys per row, it holds back nearly all other keys.
+SIEVE_WORDS = "spark.rosterline.sieveWords"
 
-_TUNING_DEFAULTS = {MIN_CROWDED_ROWS: 10_000, EDGES_PER_TASK: 200_000, BATCH_BYTES: 512 << 20, BUCKET_BYTES: 64 << 20}
+_TUNING_DEFAULTS = {
+    MIN_CROWDED_ROWS: 10_000,
+    EDGES_PER_TASK: 200_000,
+    BATCH_BYTES: 512 << 20,
+    BUCKET_BYTES: 64 << 20,
+    SIEVE_WORDS: 1 << 20,
+}
 
 # No result depends on these; jobs also run in sessions that were built elsewhere.
 RECOMMENDED_SETTINGS = {

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterline.operators.ordered import latest_by_key
-from rosterline.operators.skew import lookup, will_be_broadcast
+from rosterline.operators.sieve import matching
+from rosterline.operators.skew import will_be_broadcast
 from rosterline.schemas import ACCOUNT_SCHEMA, DOCUMENT_SCHEMA, POSITION, POSITION_SCHEMA
 from rosterline.session import BUCKET_BYTES, tuning
 from rosterline.sources.files import Folder
@@ -183,11 +184,15 @@ class FolderTable:
         return due
 
     def _merge(self, pieces: Sequence[str], revise: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        self._write_buckets(revise(self._scan(pieces)), sum(map(self._size, pieces)), pieces)
+
+    def _write_buckets(self, rows: DataFrame, size: int, pieces: Sequence[str] = ()) -> None:
+        """Write about `size` bytes of rows as a merged batch that takes the place of `pieces`."""
         earlier, on_disk = self._last_merge(), set(self._names(f"{BATCH}=*"))
         name = f"{_MERGED}{earlier['number'] + 1:010d}"
         absorbed = sorted({*earlier["absorbed"], *(piece for piece in pieces if piece == _batch_of(piece))})
         last_of_streams = {label.rpartition("-")[0]: label for label in absorbed}.values()
-        rows = self._in_buckets(revise(self._scan(pieces)).to(self.schema), pieces)
+        rows = self._in_buckets(rows.to(self.schema), size)
         with self._folder.building(self._in_newest(name)) as draft:
             rows.write.mode("append").partitionBy(_BUCKET).parquet(self._folder.child(draft))
             buckets = [f"{name}/{bucket}" for bucket in self._folder.names(f"{draft}/{_BUCKET}=*")]
@@ -198,7 +203,7 @@ class FolderTable:
             }
             self._folder.write_text(f"{draft}/{_MERGE_RECORD}", json.dumps(record))
 
-    def _in_buckets(self, rows: DataFrame, pieces: Sequence[str]) -> DataFrame:
+    def _in_buckets(self, rows: DataFrame, size: int) -> DataFrame:
         return rows.withColumn(_BUCKET, F.lit(1))
 
     def _pieces_that_can_hold(self, keys: DataFrame) -> list[str]:
@@ -268,6 +273,12 @@ class KeyedTable(FolderTable):
         self.keys, self.order = list(keys), list(order)
         self._definition |= {"keys": self.keys, "order": self.order}
 
+    def seed_in_buckets(self, rows: DataFrame, row_bytes: int) -> None:
+        """Like `seed`, for rows of about `row_bytes` each, but no later write has to divide them into buckets."""
+        if not self._names(f"{BATCH}=*"):
+            self.create()
+            self._write_buckets(rows, rows.count() * row_bytes)
+
     def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current row of every key, or `only` of those whose first column occurs in another DataFrame.
 
@@ -276,13 +287,18 @@ class KeyedTable(FolderTable):
         rows = self.winners(only, where)
         return rows.where(f"{DELETED} IS NOT TRUE") if DELETED in self.schema.names else rows
 
+    def read_columns(self, *names: str) -> DataFrame:
+        """Some columns of the current rows. After a plain `read`, Spark would shuffle the other columns too."""
+        needed = {*names, *self.keys, *self.order, DELETED}
+        schema = StructType([field for field in self.schema if field.name in needed])
+        return KeyedTable(self.spark, self._folder.path, schema, self.keys, self.order).read().select(*names)
+
     def winners(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """Like `read`, but with the rows that delete their key."""
         pieces, where = self._pieces(), F.lit(True) if where is None else where
         if only is not None:
-            wanted = only.select(self.keys[0]).distinct()
-            rows = self._scan(self._pieces_that_can_hold(wanted)).where(where)
-            return self._settle(lookup(rows, wanted, self.keys[0], "left_semi")) if pieces else rows.limit(0)
+            rows = self._scan(self._pieces_that_can_hold(only)).where(where)
+            return self._settle(matching(rows, only, self.keys[0])) if pieces else rows.limit(0)
         if len(batches := _batches_of(pieces)) <= 1:
             return self._scan(pieces).where(where)
 
@@ -306,8 +322,8 @@ class KeyedTable(FolderTable):
         undivided = (piece for piece in self._pieces() if piece == _batch_of(piece))
         return super()._due_for_merging() | {batch for batch in undivided if self._size(batch) > large}
 
-    def _in_buckets(self, rows: DataFrame, pieces: Sequence[str]) -> DataFrame:
-        buckets = 1 << (sum(map(self._size, pieces)) // tuning(self.spark, BUCKET_BYTES)).bit_length()
+    def _in_buckets(self, rows: DataFrame, size: int) -> DataFrame:
+        buckets = 1 << (size // tuning(self.spark, BUCKET_BYTES)).bit_length()
         placed = rows.withColumn(_BUCKET, self._bucket(min(buckets, _MOST_BUCKETS)))
         return self._settle(placed.repartitionByRange(_BUCKET, *self.keys), _BUCKET)
 

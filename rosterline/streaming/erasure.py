@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.operators.messages import parse_profiles
 from rosterline.operators.profiles import as_documents, pseudonymise, with_account_id
-from rosterline.operators.skew import lookup, lookup_each
+from rosterline.operators.sieve import Sieve, matching
+from rosterline.operators.skew import lookup_each, will_be_broadcast
 from rosterline.operators.subjects import ERASURE, requests_of_kind
 from rosterline.sources.connectors import ConnectorTable
 from rosterline.sources.stores import DOOMED, FolderTable, KeyedTable
@@ -27,6 +28,9 @@ _REQUESTED_ID = "'id:' || id"
 _REQUESTED_EMAIL = "'email:' || email"
 _ADDRESS_OF_RAW_EMAIL = "'address:' || sha2(email, 256)"
 
+# A stored link is a hashed email and an id, neither of which compresses.
+_LINK_BYTES = 100
+
 
 class SuppressionList:
     """Who has been erased, and which further erasures a request would imply. It holds no raw email.
@@ -46,10 +50,10 @@ class SuppressionList:
 
     def seed(self, accounts: DataFrame) -> None:
         """Learn the emails of the accounts that were stored before the list began."""
-        self._links.seed(_links(accounts))
+        self._links.seed_in_buckets(_links(accounts), _LINK_BYTES)
 
     def remember(self, accounts: DataFrame, batch: str | None = None) -> None:
-        """Learn that each `id` uses the hashed `email` beside it."""
+        """Learn that each `id` uses the hashed `email` beside it. Repeated pairs only take up room."""
         self._links.write(_links(accounts), batch)
 
     def remember_documents(self, profiles: DataFrame, batch: str) -> None:
@@ -62,8 +66,8 @@ class SuppressionList:
         """
         kinds = ", ".join([_ERASED_ACCOUNT, _REQUESTED_ID, _ERASED_ADDRESS, _REQUESTED_EMAIL])
         asked, links = subjects.selectExpr(f"explode(array({kinds})) AS entry").dropna(), _links(accounts)
-        in_force = self._entries.read(only=links).union(asked).distinct()
-        followed = lookup(links, in_force, "entry", "left_semi")
+        in_force = stage(self._entries.read(only=links).union(asked))
+        followed = matching(links, in_force, "entry")
         if not subjects.isEmpty():
             followed = followed.union(self._links.read(only=asked))
         due = stage(asked.union(followed.select("implied")).distinct())
@@ -74,14 +78,14 @@ class SuppressionList:
         """Delete from the feeds' stores what the entries erase. Returns what `FolderTable.purge` had to leave."""
         accounts = entries.where("entry LIKE 'account:%'").selectExpr("substr(entry, instr(entry, ':') + 1) AS id")
         entries = stage(entries.union(self._documents.read(only=accounts).selectExpr(_ERASED_DOCUMENT).distinct()))
-        left_over = []
+        sieve, left_over = _sieve_if_many(entries), []
         for feed in feeds:
             if isinstance(feed.sink, ConnectorTable):
                 raise ValueError("a Spark connector cannot delete rows; erase them in the database itself")
             if isinstance(feed.sink, FolderTable):
                 by_address = [_ADDRESS_OF_RAW_EMAIL] if "email" in feed.sink.schema.names else []
                 kinds = [_ERASED_DOCUMENT, *by_address] if feed.name == COLLECTION else [_ERASED_ACCOUNT]
-                left_over += feed.sink.delete(partial(_mark, entries=entries, kinds=kinds))
+                left_over += feed.sink.delete(partial(_mark, entries=entries, sieve=sieve, kinds=kinds))
         return left_over
 
     def concerning(self, accounts: DataFrame) -> DataFrame:
@@ -92,13 +96,31 @@ class SuppressionList:
 
 def _links(accounts: DataFrame) -> DataFrame:
     both_ways = f"stack(2, {_REQUESTED_EMAIL}, {_ERASED_ACCOUNT}, {_REQUESTED_ID}, {_ERASED_ADDRESS})"
-    return accounts.select("id", "email").dropna().distinct().selectExpr(f"{both_ways} AS (entry, implied)")
+    return accounts.select("id", "email").dropna().selectExpr(f"{both_ways} AS (entry, implied)")
+
+
+def _sieve_if_many(entries: DataFrame) -> Sieve | None:
+    return None if will_be_broadcast(_listed(entries, "entry")) else Sieve.of(entries, "entry").staged()
+
+
+def _listed(entries: DataFrame, name: str) -> DataFrame:
+    return entries.selectExpr(f"entry AS {name}", f"true AS {name}_is_listed")
+
+
+def _mark(rows: DataFrame, entries: DataFrame, sieve: Sieve | None, kinds: Sequence[str]) -> DataFrame:
+    """Add `DOOMED`: whether the row's entry of one of these kinds is among the entries.
+
+    With a `sieve` of the entries, only the rows that pass it are shuffled to meet them.
+    """
+    if sieve is None:
+        return _mark_by_join(rows, entries, kinds)
+    suspects, others = sieve.split(rows, *map(F.expr, kinds))
+    return _mark_by_join(suspects, entries, kinds).union(others.withColumn(DOOMED, F.lit(False)))
 
 
-def _mark(rows: DataFrame, entries: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Add `DOOMED`: whether the row's entry of one of these kinds is among the entries."""
+def _mark_by_join(rows: DataFrame, entries: DataFrame, kinds: Sequence[str]) -> DataFrame:
     own = {f"_entry{number}": F.expr(kind) for number, kind in enumerate(kinds)}
-    listed = {name: entries.selectExpr(f"entry AS {name}", f"true AS {name}_is_listed") for name in own}
+    listed = {name: _listed(entries, name) for name in own}
     is_listed = F.coalesce(*(f"{name}_is_listed" for name in own), F.lit(False))
     return lookup_each(rows.withColumns(own), listed, "left").select(*rows.columns, is_listed.alias(DOOMED))
 
@@ -132,9 +154,10 @@ def start_guarded_ingest(
                 suppressed.erase(added, feeds)
 
             barred, written = suppressed.concerning(accounts), []
+            sieve = _sieve_if_many(barred)
             for feed in feeds:
                 kinds = [_ERASED_ACCOUNT, _ADDRESS_OF_RAW_EMAIL] if feed.name == COLLECTION else [_ERASED_ACCOUNT]
-                allowed = _mark(profiles, barred, kinds).where(f"NOT {DOOMED}")
+                allowed = _mark(profiles, barred, sieve, kinds).where(f"NOT {DOOMED}")
                 if feed.name == COLLECTION:
                     suppressed.remember_documents(allowed, batch.label)
                 written.append(feed.sink.write(feed.shape(allowed), batch.label))
