@@ -13,7 +13,7 @@ from rosterline.functions.text import pseudonym
 from rosterline.operators.erasure import apply_message_edits, plan_message_edits, with_their_accounts
 from rosterline.operators.messages import as_single_documents, leaves, parse_profiles
 from rosterline.operators.skew import lookup
-from rosterline.operators.subjects import mark_named
+from rosterline.operators.subjects import mark_named, possibly_named
 
 STORES = ("user_profiles", "user_collection", "profile_archive", "collection_dump", "profile_messages", "api_responses")
 # Their records have an email but no account.
@@ -31,19 +31,24 @@ def verdicts(subjects: DataFrame, records: DataFrame) -> DataFrame:
 
     An email takes along every account that used it, and an account's id the documents with any of its emails.
     """
-    aliases = records.select("id", "email").dropna().distinct()
+    aliases = possibly_named(records.select("id", "email").where("id IS NOT NULL AND email IS NOT NULL"), subjects)
     named_ids = subjects.groupBy("id").agg(F.min("request_id").alias("request_id"))
     addresses = lookup(aliases, named_ids, "id").selectExpr("request_id", "email", "true AS only_documents")
     everywhere = with_their_accounts(subjects, aliases).withColumn("only_documents", F.lit(False))
-    return everywhere.unionByName(addresses, allowMissingColumns=True)
+    return everywhere.unionByName(addresses.distinct(), allowMissingColumns=True)
 
 
 def receipt(records: DataFrame, erased: DataFrame) -> DataFrame:
-    """Per `store` and `row_key` that loses records to the verdicts: how many, and the least `request_id`."""
-    is_document = F.col("store").isin(*_DOCUMENT_STORES)
-    documents = mark_named(records.where(is_document), erased)
-    others = mark_named(records.where(~is_document), erased.where("NOT only_documents"))
-    by_row = documents.unionByName(others).where("is_named").groupBy("store", "row_key")
+    """Per `store` and `row_key` that loses records to the verdicts: how many, and the least `request_id`.
+
+    Repeated records count once.
+    """
+    suspects, is_document = possibly_named(records, erased), F.col("store").isin(*_DOCUMENT_STORES)
+    documents = mark_named(suspects.where(is_document), erased, by=["email"])
+    others = mark_named(suspects.where(~is_document), erased.where("NOT only_documents"))
+    named = documents.unionByName(others).where("is_named")
+    once = named.selectExpr("store", "row_key", "request_id", "struct(place, id, email) AS record").distinct()
+    by_row = once.groupBy("store", "row_key")
     return by_row.agg(F.count("*").alias("erased_records"), F.min("request_id").alias("request_id"))
 
 
@@ -58,7 +63,8 @@ def without_erased(store: str, rows: DataFrame, erased: DataFrame) -> DataFrame:
         edited = apply_message_edits(messages, plan_message_edits(messages.distinct(), erased))
         remaining = edited.withColumn("body", F.expr("string(msg_value)")).where("body != ''")
     else:
-        remaining = mark_named(_identified(store, rows), erased).where("NOT is_named").select("row.*")
+        keys = ["email"] if store in _DOCUMENT_STORES else ["id", "email"]
+        remaining = mark_named(_identified(store, rows), erased, by=keys).where("NOT is_named").select("row.*")
     return remaining.select(*rows.columns)
 
 

@@ -6,6 +6,7 @@ pseudonyms, so a request's email is hashed before it is compared.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
 
@@ -17,8 +18,9 @@ from rosterline.functions.text import pseudonym
 from rosterline.operators.messages import leaves, parse_profiles
 from rosterline.operators.ordered import scan_groups, sum_after, sum_before
 from rosterline.operators.profiles import pseudonymise
-from rosterline.operators.skew import join_many_to_many, lookup, lookup_each
-from rosterline.workspace import pin
+from rosterline.operators.sieve import Sieve
+from rosterline.operators.skew import join_many_to_many, lookup, lookup_each, will_be_broadcast
+from rosterline.workspace import pin, stage
 
 ACCESS = "access"
 ERASURE = "erasure"
@@ -35,20 +37,38 @@ def hashed_requests(requests: DataFrame, kind: str) -> DataFrame:
     return pseudonymise(requests_of_kind(requests, kind), ["email"])
 
 
-def mark_named(rows: DataFrame, subjects: DataFrame, *, costly: bool = False) -> DataFrame:
-    """Add `is_named` and the least `request_id` among the `subjects` that have the row's `id` or its `email`."""
+def mark_named(
+    rows: DataFrame, subjects: DataFrame, *, by: Sequence[str] = ("id", "email"), costly: bool = False
+) -> DataFrame:
+    """Add `is_named` and the least `request_id` among the `subjects` that have the row's `id` or its `email`.
+
+    For rows that can have only one of the two, naming it in `by` saves a lookup.
+    """
     named = {
-        key: subjects.where(F.isnotnull(key)).groupBy(key).agg(F.min("request_id").alias(f"_by_{key}"))
-        for key in ("id", "email")
+        key: subjects.where(F.isnotnull(key)).groupBy(key).agg(F.min("request_id").alias(f"_by_{key}")) for key in by
     }
-    first = F.least("_by_id", "_by_email")
+    found = [f"_by_{key}" for key in by]
+    first = reduce(F.least, map(F.col, found))
     return (
         lookup_each(rows, named, "left", costly=costly)
         .withColumns({"is_named": F.isnotnull(first), "request_id": first})
-        .drop("_by_id", "_by_email")
+        .drop(*found)
     )
 
 
+def possibly_named(rows: DataFrame, subjects: DataFrame) -> DataFrame:
+    """At least the rows whose `id` or `email` one of the `subjects` has, for exact lookups that want no others.
+
+    Each lookup in subjects too many to broadcast reads its rows twice and shuffles them, so these are sieved once.
+    """
+    if will_be_broadcast(subjects):
+        return rows
+    sieve = Sieve.of(subjects.selectExpr("explode(array(id, email)) AS identifier").dropna(), "identifier")
+    # Whole stores have no ids, and would get through together if null happened to pass.
+    suspects, _ = sieve.split(rows, F.coalesce("id", "email"), "email")
+    return stage(suspects)
+
+
 def first_request_per_account(accounts: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
     """`id` and least `request_id` of every account that a request of the given kind names."""
     subjects = hashed_requests(requests, kind)

@@ -102,13 +102,14 @@ def erasure_across_stores(spark: SparkSession, data_dir: str, *, output: str | N
     stores = {name: FolderTable(spark, f"{folder}/{name}", rows.schema) for name, rows in tables.items()}
     requesters = subjects.hashed_requests(read_table(spark, data_dir, "subject_requests"), subjects.ERASURE)
     with short_lived_stages():
-        records = stage(holdings.records_in(tables).distinct())
+        requesters, records = stage(requesters), stage(holdings.records_in(tables))
         erased = stage(holdings.verdicts(requesters, records))
         for name, store in stores.items():
             store.seed(tables[name])
             store.rewrite(holdings.without_erased(name, store.read(), erased))
         remaining = holdings.records_in({name: store.read() for name, store in stores.items()})
-        if survivors := subjects.mark_named(remaining, requesters, costly=True).where("is_named").count():
+        suspects = subjects.possibly_named(remaining.select("id", "email"), requesters)
+        if survivors := subjects.mark_named(suspects, requesters).where("is_named").count():
             raise RuntimeError(f"{survivors} records with a requested id or email are still in the stores")
         return publish_table(holdings.receipt(records, erased), f"{folder}/receipt")
 
