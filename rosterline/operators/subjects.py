@@ -56,12 +56,13 @@ def mark_named(
     )
 
 
-def possibly_named(rows: DataFrame, subjects: DataFrame) -> DataFrame:
+def possibly_named(rows: DataFrame, subjects: DataFrame, *, costly: bool = False) -> DataFrame:
     """At least the rows whose `id` or `email` one of the `subjects` has, for exact lookups that want no others.
 
     Each lookup in subjects too many to broadcast reads its rows twice and shuffles them, so these are sieved once.
+    `costly` rows are sieved however few the subjects are, so that they are computed only once.
     """
-    if will_be_broadcast(subjects):
+    if will_be_broadcast(subjects) and not costly:
         return rows
     sieve = Sieve.of(subjects.selectExpr("explode(array(id, email)) AS identifier").dropna(), "identifier")
     # Whole stores have no ids, and would get through together if null happened to pass.
@@ -75,9 +76,15 @@ def first_request_per_account(accounts: DataFrame, requests: DataFrame, kind: st
     return mark_named(accounts.select("id", "email"), subjects).where("is_named").select("id", "request_id")
 
 
-def accounts_named_by(accounts: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
-    """One row per request of a kind and account that it names: `request_id` and the account's columns."""
+def accounts_named_by(accounts: DataFrame, requests: DataFrame, kind: str, *, costly: bool = False) -> DataFrame:
+    """One row per request of a kind and account that it names: `request_id` and the account's columns.
+
+    Both inputs are read several times; pass `costly` to have them read once, and what may match staged.
+    """
     subjects = hashed_requests(requests, kind).distinct()
+    if costly:
+        subjects = stage(subjects)
+        accounts = possibly_named(accounts, subjects, costly=True)
     by_id = lookup(subjects.drop("email").dropna(), accounts, "id")
     with_email = subjects.where("email IS NOT NULL").withColumnRenamed("id", "_named_id")
     by_email = join_many_to_many(accounts, with_email, "email").where("NOT id <=> _named_id")

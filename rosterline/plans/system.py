@@ -20,6 +20,7 @@ from rosterline.sources import backups
 from rosterline.sources.stores import FolderTable, publish_table
 from rosterline.sources.tables import MESSAGES, read_table, stream_table, table_path
 from rosterline.streaming.upkeep import MaintainedAccounts
+from rosterline.workspace import short_lived_stages
 
 
 def live_deployment_run(
@@ -71,13 +72,15 @@ def live_account_upkeep(
     store.start(read_table(spark, data_dir, "user_profiles"), messages, corrections).awaitTermination()
 
     requests = read_table(spark, data_dir, "subject_requests")
-    records = subjects.accounts_named_by(store.read(), requests, subjects.ACCESS)
-    export = FolderTable(spark, f"{folder}/export", records.schema)
-    export.rewrite(records)
+    with short_lived_stages():
+        records = subjects.accounts_named_by(store.read(), requests, subjects.ACCESS, costly=True)
+        export = FolderTable(spark, f"{folder}/export", records.schema)
+        export.rewrite(records)
     publish_table(subjects.unmatched_requests(requests, subjects.ACCESS, export.read()), f"{folder}/unmatched")
     counts = export.read().groupBy("id").agg(F.count_distinct("request_id").alias("requests"))
     shown = ("id", "first", "last", "email", "phone", "birthday", "city", "state", "country", "inscription")
-    return store.read().join(counts, "id", "left").select(*shown, F.zeroifnull("requests").alias("access_requests"))
+    listed = store.read(shown).join(counts, "id", "left")
+    return listed.select(*shown, F.zeroifnull("requests").alias("access_requests"))
 
 
 def _topic(data_dir: str, topic: Mapping | None) -> Mapping:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from rosterline.operators.ordered import latest_by_key
 from rosterline.operators.profiles import ACCOUNT_FIELDS, curate, current_profiles, pseudonymise, with_account_id
 from rosterline.operators.protection import registered_within
 from rosterline.operators.rectification import CORRECTABLE_COLUMNS, CORRECTION_ORDER, apply_fixes
+from rosterline.operators.skew import estimated_bytes
 from rosterline.schemas import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, POSITION, POSITION_SCHEMA
 from rosterline.sources.stores import DELETED, DOOMED, KeyedTable
 from rosterline.streaming.batches import Batch, live_table, start_batches, write_live
@@ -36,8 +38,8 @@ class MaintainedAccounts:
         self._checkpoint, self._as_of = checkpoint, as_of
         self._is_retained = registered_within(retention_days, as_of)
 
-    def read(self) -> DataFrame:
-        return self._table.read().select(*ACCOUNT_COLUMNS)
+    def read(self, columns: Sequence[str] = ACCOUNT_COLUMNS) -> DataFrame:
+        return self._table.read_columns(*columns)
 
     def start(
         self, accounts: DataFrame, messages: DataFrame, corrections: DataFrame, every: str | None = None
@@ -70,7 +72,11 @@ class MaintainedAccounts:
 
     def _fixes_for(self, current: DataFrame) -> DataFrame:
         """Per id, the corrected value of each field, unless the account's profile is newer than the correction."""
-        fixes = self._fixes.read(only=current).join(current.select("id", "msg_time"), "id")
+        fixes = self._fixes.read()
+        # The join drops other accounts' corrections anyway. Doing so beforehand pays only if they outweigh the batch.
+        if estimated_bytes(fixes) > estimated_bytes(current):
+            fixes = self._fixes.read(only=current)
+        fixes = fixes.join(current.select("id", "msg_time"), "id")
         values = (F.expr(f"max(if(field = '{name}', value, NULL)) AS {name}") for name in CORRECTABLE_COLUMNS)
         return fixes.where("(msg_time > submitted_at) IS NOT TRUE").groupBy("id").agg(*values)
 

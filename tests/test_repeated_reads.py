@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.operators import holdings
-from rosterline.plans import subjects
-from tests.made_up import add_rows, message, person, request
+from rosterline.plans import subjects, system
+from rosterline.schemas import ACCOUNT_COLUMNS
+from rosterline.sources.stores import KeyedTable, open_table
+from rosterline.streaming.upkeep import MaintainedAccounts
+from tests.made_up import NEW_YEAR, add_rows, message, person, request, sha256
 from tests.support import bag, frame
 
 PEOPLE = 200
@@ -71,3 +74,45 @@ def test_records_that_survive_an_erasure_are_noticed(spark, tmp_path, monkeypatc
     monkeypatch.setattr(holdings, "without_erased", lambda store, rows, erased: rows)
     with pytest.raises(RuntimeError, match="^3 records"):
         subjects.erasure_across_stores(spark, tmp_path)
+
+
+def test_upkeep_reads_its_table_once_to_export_and_once_to_list(spark, tmp_path, monkeypatch, either_size, reads):
+    emails = {"a": sha256("shared@x"), "b": sha256("shared@x"), "": None, "unasked": None}
+    accounts = [{"id": key, "email": email, "inscription": "2020-01-01"} for key, email in emails.items()]
+    asked = [("a", "shared@x"), ("", None), (None, None), ("nobody", "nobody@x")]
+    add_rows(tmp_path, "user_profiles", accounts)
+    add_rows(tmp_path, "subject_requests", [request(n, "access", *subject) for n, subject in enumerate(asked)] * 2)
+    add_rows(tmp_path, "profile_messages", [])
+    add_rows(tmp_path, "profile_corrections", [])
+    read = MaintainedAccounts.read
+    monkeypatch.setattr(MaintainedAccounts, "read", lambda *arguments: counted(read(*arguments), reads))
+
+    listed = system.live_account_upkeep(spark, tmp_path, output=tmp_path / "output")
+    assert bag(listed.select("id", "access_requests")) == {("a", 1): 1, ("b", 1): 1, ("", 1): 1, ("unasked", 0): 1}
+    export, unmatched = (open_table(spark, tmp_path / "output" / name).read() for name in ("export", "unmatched"))
+    assert export.columns == ["request_id", *ACCOUNT_COLUMNS]
+    assert bag(export.select("request_id", "id")) == {(0, "a"): 1, (0, "b"): 1, (1, ""): 1}
+    assert bag(unmatched.select("request_id")) == {(2,): 1, (3,): 1}
+    assert reads.value == 2 * len(accounts)
+
+
+@pytest.mark.parametrize("others", [0, 5 * PEOPLE])
+def test_corrections_are_picked_out_only_if_they_outweigh_the_batch(spark, tmp_path, monkeypatch, others):
+    ids = ["a", "a", None, *(sha256(str(n)) for n in range(others))]
+    fix = {"submitted_at": NEW_YEAR, "country": "Veld"}
+    corrections = [fix | {"correction_id": n, "profile_id": key} for n, key in enumerate(ids)]
+    add_rows(tmp_path, "profile_corrections", corrections)
+    add_rows(tmp_path, "user_profiles", [{"id": key, "inscription": "2020-01-01"} for key in "ab"])
+    add_rows(tmp_path, "profile_messages", [])
+    add_rows(tmp_path, "subject_requests", [])
+    winners, searched = KeyedTable.winners, []
+
+    def noted(table, only=None, *arguments, **settings):
+        if only is not None:
+            searched.append(table.keys)
+        return winners(table, only, *arguments, **settings)
+
+    monkeypatch.setattr(KeyedTable, "winners", noted)
+    listed = system.live_account_upkeep(spark, tmp_path)
+    assert bag(listed.select("id", "country")) == {("a", "Veld"): 1, ("b", None): 1}
+    assert (["id", "field"] in searched) == bool(others)
