@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,9 @@ class SuppressionList:
             if isinstance(feed.sink, FolderTable):
                 by_address = [_ADDRESS_OF_RAW_EMAIL] if "email" in feed.sink.schema.names else []
                 kinds = [_ERASED_DOCUMENT, *by_address] if feed.name == COLLECTION else [_ERASED_ACCOUNT]
-                left_over += feed.sink.delete(partial(_mark, entries=entries, sieve=sieve, kinds=kinds))
+                with ExitStack() as caches:
+                    mark = partial(_mark, entries=entries, sieve=sieve, kinds=kinds, caches=caches)
+                    left_over += feed.sink.delete(mark)
         return left_over
 
     def concerning(self, accounts: DataFrame) -> DataFrame:
@@ -107,14 +110,20 @@ def _listed(entries: DataFrame, name: str) -> DataFrame:
     return entries.selectExpr(f"entry AS {name}", f"true AS {name}_is_listed")
 
 
-def _mark(rows: DataFrame, entries: DataFrame, sieve: Sieve | None, kinds: Sequence[str]) -> DataFrame:
+def _mark(
+    rows: DataFrame, entries: DataFrame, sieve: Sieve | None, kinds: Sequence[str], caches: ExitStack
+) -> DataFrame:
     """Add `DOOMED`: whether the row's entry of one of these kinds is among the entries.
 
-    With a `sieve` of the entries, only the rows that pass it are shuffled to meet them.
+    With a `sieve` of the entries, only the rows that pass it are shuffled to meet them. Each kind reads those
+    once more to find its crowded keys, so for several kinds they are cached until `caches` is closed.
     """
     if sieve is None:
         return _mark_by_join(rows, entries, kinds)
     suspects, others = sieve.split(rows, *map(F.expr, kinds))
+    if len(kinds) > 1:
+        # Not staged, which would put erased people's raw emails into the shared folder.
+        suspects = caches.enter_context(cached(suspects))
     return _mark_by_join(suspects, entries, kinds).union(others.withColumn(DOOMED, F.lit(False)))
 
 
@@ -146,10 +155,11 @@ def start_guarded_ingest(
         stream = stream.unionByName(erasures, allowMissingColumns=True)
 
     def apply(arrivals: DataFrame, batch: Batch) -> None:
-        with short_lived_stages(), cached(arrivals):
-            named = stage(pseudonymise(arrivals.select("id", "email", "is_request").distinct(), ["email"]))
-            profiles, accounts = arrivals.where("NOT is_request"), named.where("NOT is_request")
-            added = suppressed.add(named.where("is_request"), accounts, batch.label)
+        with short_lived_stages(), cached(arrivals), ExitStack() as caches:
+            profiles = arrivals.where("NOT is_request")
+            accounts = stage(pseudonymise(profiles.select("id", "email").distinct(), ["email"]))
+            subjects = stage(pseudonymise(arrivals.where("is_request").select("id", "email"), ["email"]))
+            added = suppressed.add(subjects, accounts, batch.label)
             if has_erased := not added.isEmpty():
                 suppressed.erase(added, feeds)
 
@@ -157,7 +167,7 @@ def start_guarded_ingest(
             sieve = _sieve_if_many(barred)
             for feed in feeds:
                 kinds = [_ERASED_ACCOUNT, _ADDRESS_OF_RAW_EMAIL] if feed.name == COLLECTION else [_ERASED_ACCOUNT]
-                allowed = _mark(profiles, barred, sieve, kinds).where(f"NOT {DOOMED}")
+                allowed = _mark(profiles, barred, sieve, kinds, caches).where(f"NOT {DOOMED}")
                 if feed.name == COLLECTION:
                     suppressed.remember_documents(allowed, batch.label)
                 written.append(feed.sink.write(feed.shape(allowed), batch.label))

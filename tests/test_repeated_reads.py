@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rosterline.operators import holdings
 from rosterline.plans import subjects, system
 from rosterline.schemas import ACCOUNT_COLUMNS
-from rosterline.sources.stores import KeyedTable, open_table
+from rosterline.sources.stores import FolderTable, KeyedTable, collection_table, open_table
+from rosterline.streaming.erasure import SuppressionList
+from rosterline.streaming.ingest import collection_feed
 from rosterline.streaming.upkeep import MaintainedAccounts
 from tests.made_up import NEW_YEAR, add_rows, message, person, request, sha256
 from tests.support import bag, frame
@@ -116,3 +118,38 @@ def test_corrections_are_picked_out_only_if_they_outweigh_the_batch(spark, tmp_p
     listed = system.live_account_upkeep(spark, tmp_path)
     assert bag(listed.select("id", "country")) == {("a", "Veld"): 1, ("b", None): 1}
     assert (["id", "field"] in searched) == bool(others)
+
+
+def test_live_erasure_reads_documents_once_to_find_and_twice_to_rewrite(
+    spark, tmp_path, monkeypatch, as_if_large, reads
+):
+    kept = [(f"d{n}", f"{n}@x") for n in range(PEOPLE)] + [(None, None), (None, None), ("", "")]
+    erased = [("gone", None), ("gone", "1@x")] + [(f"d{n}", "crowded@x") for n in range(PEOPLE // 4)]
+    documents = collection_table(spark, tmp_path / "documents")
+    documents.seed(frame(spark, kept + erased, "doc_id STRING, email STRING"))
+    monkeypatch.setattr(documents, "_scan", lambda pieces: counted(FolderTable._scan(documents, pieces), reads))
+    entries = frame(spark, [("document:gone",), (f"address:{sha256('crowded@x')}",)], "entry STRING")
+    caches = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    SuppressionList(spark, tmp_path / "list").erase(entries, [collection_feed(documents)])
+    assert reads.value <= 3 * len(kept + erased)
+    assert bag(documents.read().select("doc_id", "email")) == {row: kept.count(row) for row in kept}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
+
+
+def test_live_requests_are_read_without_the_profiles_of_their_batch(spark, tmp_path, monkeypatch):
+    profiles = [person("a", "a@x"), person(None, "a@x"), person("b"), person("b"), person(None)]
+    add_rows(tmp_path, "profile_messages", [message(0, profiles)])
+    add_rows(tmp_path, "subject_requests", [request(1, "erasure", "a"), request(2, "erasure")] * 2)
+    add_rows(tmp_path, "user_profiles", [])
+    add_rows(tmp_path, "user_collection", [])
+    add, scanned = SuppressionList.add, set()
+
+    def noted(suppressed, requesters, *arguments):
+        scanned.update(bag(spark.read.parquet(*requesters.inputFiles()).select("id")))
+        return add(suppressed, requesters, *arguments)
+
+    monkeypatch.setattr(SuppressionList, "add", noted)
+    stored = system.live_deployment_run(spark, tmp_path)
+    assert bag(stored.select("store", "id", "email")) == {("keyed", "b", None): 1, ("collection", None, None): 3}
+    assert scanned == {("a",), (None,)}
